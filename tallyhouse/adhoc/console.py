@@ -41,6 +41,8 @@ class SqlConsole:
         """
         if text is None or not text.strip():
             raise RefusedQuery("There is no SQL text.")
+        if "${" in text:
+            raise RefusedQuery("Spark would fill in ${...} from its settings or environment.")
         _require_plain_names(self._parse_single_query(text))
         result = self.spark.sql(text)
         _require_stored_tables_only(_tree(result._jdf.queryExecution().analyzed()))

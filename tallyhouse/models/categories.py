@@ -1,8 +1,8 @@
 """Suggest a category for a product from the words of its name.
 
 Every word votes for the categories of the stored products that carry it. A vote is the square of
-the category's share of the word, so a word that belongs to one category outweighs any number
-that are spread over all. The model is a table that is joined, so its vocabulary has no limit.
+the category's share of the word, so a word that belongs to one category counts for much more
+than one that is spread over all. The model is a joined table, so its vocabulary has no limit.
 """
 
 from pyspark.sql import Column, DataFrame

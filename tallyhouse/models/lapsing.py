@@ -7,7 +7,7 @@ them lies exactly a year back, in the same season; the other is as recent as the
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +26,12 @@ def lapse_chances(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFram
     offsets = sorted({0, horizon_days, max(YEAR_DAYS, horizon_days)})
     dates = [cutoff - timedelta(days) for days in offsets]
     snapshots = stage(_snapshots(lines.where(F.col("order_date") < cutoff), dates, horizon_days))
-    snapshots = snapshots.withColumn("features", _features())
     examples = snapshots.where(F.col("as_of") < cutoff)
     current = snapshots.where(F.col("as_of") == cutoff)
 
     lapsed, seen = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
     if 0 < lapsed < seen:
-        current = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples).transform(current)
-        chance = vector_to_array(F.col("probability"))[1]
+        chance = _fit_logistic(examples, _features())
     else:
         # With a single outcome there is nothing to tell apart, so all get the smoothed rate.
         chance = F.lit((lapsed + 1) / (seen + 2))
@@ -60,8 +58,16 @@ def _snapshots(lines: DataFrame, dates: list[date], horizon_days: int) -> DataFr
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     active_days = F.col("known_days") - F.col("silent_days")
     missed_orders = F.col("silent_days") * F.col("order_days") / (active_days + MONTH_DAYS)
     measures = ["silent_days", "order_days", "recent_order_days", active_days, missed_orders]
-    return array_to_vector(F.array(F.sqrt("silent_days"), *map(F.log1p, measures)))
+    return [F.sqrt("silent_days"), *map(F.log1p, measures)]
+
+
+def _fit_logistic(examples: DataFrame, features: list[Column]) -> Column:
+    """The fitted probability of ``label`` as a plain expression, so scoring ships no model."""
+    training = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    terms = [weight * value for weight, value in zip(map(float, model.coefficients), features)]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -37,9 +37,10 @@ def segment_customers(profiles: DataFrame, segments: int, seed: int) -> DataFram
     customer would get a segment to itself. All three measures are then standardized.
     """
     profiles = stage(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0).cast("bigint"))
     point = F.array("recency_days", F.log1p("order_days"), F.log1p(F.greatest("total", F.lit(0))))
+    if not profiles.agg(F.min(point) < F.max(point)).first()[0]:
+        # K-means cannot be fitted to fewer than two distinct points.
+        return profiles.withColumn("segment", F.lit(0).cast("bigint"))
     points = profiles.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     model = Pipeline(stages=[scaler, KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)]).fit(points)

@@ -62,7 +62,8 @@ def best_sellers(db: Database, share: float) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"),
         F.count("*").alias("lines"),
     )
-    merged = sketches.agg(
+    # With a constant key, an empty table gives no row instead of a sketch that cannot be read.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("lines").alias("all_lines"),
     )

@@ -26,24 +26,19 @@ def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
 
 def require_sound(db: Database) -> None:
     """Raise unless the six tables have unique keys, no nulls and no dangling references."""
-    flawed = key_and_null_counts(db, STORED_TABLES).where("null_rows > 0 OR repeated_keys > 0")
-    dangling = (
-        missing_parents(db, STORED_TABLES)
-        .groupBy("child_table", "child_column")
-        .agg(F.sum("orphan_rows").alias("orphan_rows"))
+    counts = key_and_null_counts(db, STORED_TABLES).withColumnsRenamed(
+        {"null_rows": "nulls", "repeated_keys": "repeated keys"}
     )
-    flaw = F.format_string(
-        "%s.%s has %d nulls and %d repeated keys",
-        "table_name",
-        "column_name",
-        "null_rows",
-        "repeated_keys",
+    flaws = counts.unpivot(["table_name", "column_name"], ["nulls", "repeated keys"], "flaw", "n")
+    orphans = (
+        missing_parents(db, STORED_TABLES)
+        .groupBy("child_table", "child_column", F.lit("orphans"))
+        .agg(F.sum("orphan_rows"))
     )
-    orphans = F.format_string("%s.%s has %d orphans", "child_table", "child_column", "orphan_rows")
-    # At most one finding per declared column and reference.
-    findings = flawed.select(flaw).union(dangling.select(orphans)).collect()
-    if findings:
-        raise IntegrityError("; ".join(sorted(finding[0] for finding in findings)))
+    # At most three findings per declared column.
+    if findings := sorted(flaws.union(orphans).where("n > 0").collect()):
+        messages = [f"{table}.{column} has {n} {flaw}" for table, column, flaw, n in findings]
+        raise IntegrityError("; ".join(messages))
 
 
 def _orphans(db: Database, child: Table, parent: Table) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import STORED_TABLES, Table, require_schema
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import rewriting, stage
 
 
 class Database:
@@ -99,7 +99,8 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
         partition = staged.where(F.col(column) == value).drop(column)
         partition.write.parquet(f"{path}/{column}={value}", mode="overwrite")
 
-    run_concurrently(rows.sparkSession, replace, values)
+    with rewriting(rows.sparkSession, path):
+        run_concurrently(rows.sparkSession, replace, values)
 
 
 def write_database(

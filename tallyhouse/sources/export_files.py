@@ -26,6 +26,8 @@ FIELDS = CUSTOMER_FIELDS + LIST_FIELDS
 RECORD_ORDER = ("file_name", "line_no")
 EXPORT_ORDER = (*RECORD_ORDER, "item_no")
 
+_SPLIT = ["file_path", "split_start"]
+
 
 def read_records(spark: SparkSession, export_folder: str) -> DataFrame:
     """Parse a folder of export files into one row per record, with its file and line number.
@@ -53,7 +55,7 @@ def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
 def text_splits(reader, export_folder: str) -> DataFrame:
     """Lines from a batch or stream reader, each with the piece of the file that it came from."""
     return reader.text(export_folder, lineSep="\n").select(
-        _file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
@@ -61,7 +63,7 @@ def text_splits(reader, export_folder: str) -> DataFrame:
 
 def records_of_splits(splits: DataFrame) -> DataFrame:
     """Parse and number the output of ``text_splits``, which must not have been shuffled."""
-    parsed = _split_fields(splits, ["file_name", "split_start"])
+    parsed = _split_fields(splits, _SPLIT)
     return _number_lines(parsed).where(F.col("line_no") > 1)
 
 
@@ -77,8 +79,9 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
 
 
 def _file_name() -> Column:
-    """Spark reports the name percent-encoded, but leaves a plus sign as it is."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """Spark reports paths percent-encoded, but leaves a plus sign as it is."""
+    name = F.substring_index("file_path", "/", -1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 def _split_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -96,16 +99,15 @@ def _number_lines(splits: DataFrame) -> DataFrame:
     A task reads each of its splits front to back, so a counter orders the lines of a split.
     What a split's lines must be shifted by follows from one summary row per split.
     """
-    split = ["file_name", "split_start"]
     counted = stage(splits.withColumn("counter", F.monotonically_increasing_id()))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
-        counted.groupBy(*split)
+        counted.groupBy(_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
-        .select(*split, (lines_so_far - F.col("last_counter")).alias("shift"))
+        .withColumns({"file_name": _file_name(), "shift": lines_so_far - F.col("last_counter")})
     )
-    return counted.join(stage(shifts), split).select(
+    return counted.join(stage(shifts), _SPLIT).select(
         "file_name",
         (F.col("counter") + F.col("shift")).alias("line_no"),
-        *(column for column in splits.columns if column not in split),
+        *(column for column in splits.columns if column not in _SPLIT),
     )

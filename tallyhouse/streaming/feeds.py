@@ -26,7 +26,9 @@ def follow_export(
     spark: SparkSession, export_folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The lines of export files as they arrive. A batch always holds whole files."""
-    return text_splits(_reader(spark, bytes_per_batch), export_folder)
+    # Without this option, one file name with unusual characters makes Spark read the rest twice.
+    reader = _reader(spark, bytes_per_batch).option("recursiveFileLookup", True)
+    return text_splits(reader, export_folder)
 
 
 @dataclass(frozen=True)

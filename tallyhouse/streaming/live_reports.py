@@ -60,7 +60,8 @@ def track_quarterly_leaders(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         added = QUARTERLY_SALES.add(quarterly_totals(valued_lines(db, batch)), into.folder, batch_id)
-        quarters = added.agg(F.collect_set("order_date")).first()[0]
+        starts = added.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
+        quarters = [F.date_from_unix_date(F.lit(start)) for start in starts]
         totals = QUARTERLY_SALES.read(db.spark, into.folder)
         touched = totals.where(F.col("order_date").isin(quarters))
         QUARTERLY_LEADERS.add(quarterly_leaders(touched, places), into.folder, batch_id)
