@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import STORED_TABLES
 
-_TABLE_NAMES = {table.name for table in STORED_TABLES}
+# The six tables and their columns, in declared order, as the report headings spell them.
+BUSINESS_NAMES = {
+    "Region": ("RegionID", "Region"),
+    "Country": ("CountryID", "Country", "RegionID"),
+    "Customer": ("CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"),
+    "ProductCategory": ("ProductCategoryID", "ProductCategory", "ProductCategoryDescription"),
+    "Product": ("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"),
+    "OrderDetail": ("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"),
+}
 
 # Plan nodes that run code of the caller's choosing: reflect(), java_method() and TRANSFORM.
 _FOREIGN_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
@@ -27,12 +35,19 @@ class RefusedQuery(ValueError):
 
 
 class SqlConsole:
-    """Makes the six tables of ``db`` visible by name in its session, and answers queries."""
+    """Makes the six tables of ``db`` visible by name in its session, and answers queries.
 
-    def __init__(self, db: Database):
+    With ``business_names``, they can also be queried under the ``BUSINESS_NAMES``.
+    """
+
+    def __init__(self, db: Database, business_names: bool = False):
         self.spark = db.spark
-        for table in STORED_TABLES:
-            db[table].createOrReplaceTempView(table.name)
+        self._views = {table.name: db[table] for table in STORED_TABLES}
+        if business_names:
+            for table, (name, columns) in zip(STORED_TABLES, BUSINESS_NAMES.items(), strict=True):
+                self._views[name] = db[table].select(table.columns).toDF(*columns)
+        for name, rows in self._views.items():
+            rows.createOrReplaceTempView(name)
 
     def query(self, text: str | None) -> DataFrame:
         """The lazy result of ``text``, in Spark SQL. Comments and a closing semicolon may stay.
@@ -45,7 +60,7 @@ class SqlConsole:
             raise RefusedQuery("Spark would fill in ${...} from its settings or environment.")
         _require_plain_names(self._parse_single_query(text))
         result = self.spark.sql(text)
-        _require_stored_tables_only(_tree(result._jdf.queryExecution().analyzed()))
+        self._require_own_views_only(_tree(result._jdf.queryExecution().analyzed()))
         return result
 
     def _parse_single_query(self, text: str) -> list[dict]:
@@ -58,6 +73,22 @@ class SqlConsole:
             raise RefusedQuery(f"Not a single read-only query: {first_line(error)}") from None
         return _tree(statement)
 
+    def _require_own_views_only(self, analyzed: list[dict]) -> None:
+        nodes = list(_all_nodes(analyzed))
+        if any(_kind(node) in _FOREIGN_CODE for node in nodes):
+            raise RefusedQuery("Queries may not call Java methods or scripts.")
+        subqueries = [node["plan"] for node in nodes if isinstance(node.get("plan"), list)]
+        if any(self._reads_elsewhere(iter(plan)) for plan in (analyzed, *subqueries)):
+            raise RefusedQuery(f"Queries may only read {', '.join(self._views)}.")
+
+    def _reads_elsewhere(self, plan: Iterator[dict]) -> bool:
+        """Consume one subtree from nodes in pre-order, and tell if it has a foreign source."""
+        node = next(plan)
+        children = [self._reads_elsewhere(plan) for _ in range(node["num-children"])]
+        if _kind(node) == "View":
+            return node["desc"]["identifier"]["table"] not in self._views
+        return any(children) if children else _kind(node) not in _SELF_CONTAINED
+
 
 def first_line(error: Exception) -> str:
     """What went wrong, without the plan or stack trace that Spark appends."""
@@ -72,25 +103,6 @@ def _require_plain_names(parsed: list[dict]) -> None:
             raise RefusedQuery("Tables must be named plainly, without a database, path or formula.")
 
 
-def _require_stored_tables_only(analyzed: list[dict]) -> None:
-    nodes = list(_all_nodes(analyzed))
-    if any(_kind(node) in _FOREIGN_CODE for node in nodes):
-        raise RefusedQuery("Queries may not call Java methods or scripts.")
-    subqueries = [node["plan"] for node in nodes if isinstance(node.get("plan"), list)]
-    for plan in (analyzed, *subqueries):
-        if _reads_elsewhere(iter(plan)):
-            raise RefusedQuery(f"Queries may only read {', '.join(sorted(_TABLE_NAMES))}.")
-
-
-def _reads_elsewhere(plan: Iterator[dict]) -> bool:
-    """Consume one subtree from nodes in pre-order, and tell whether it has a foreign source."""
-    node = next(plan)
-    children = [_reads_elsewhere(plan) for _ in range(node["num-children"])]
-    if _kind(node) == "View":
-        return node["desc"]["identifier"]["table"] not in _TABLE_NAMES
-    return any(children) if children else _kind(node) not in _SELF_CONTAINED
-
-
 def _tree(plan) -> list[dict]:
     return json.loads(plan.toJSON())
 

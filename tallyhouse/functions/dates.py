@@ -29,6 +29,12 @@ def quarter_start(day: Column | str) -> Column:
     return F.trunc(day, "quarter")
 
 
+def hour_start(moment: str) -> Column:
+    """The start of a zoneless timestamp's hour. ``date_trunc`` would go through a time zone."""
+    midnight = F.col(moment).cast("date").cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
 def month_name(month: Column | str) -> Column:
     """The full English name of a month numbered 1 to 12."""
     return F.try_element_at(F.lit(MONTH_NAMES), month)

@@ -18,6 +18,16 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_if_padded(text: Column) -> Column:
+    """``strip`` for stored values that are rarely padded.
+
+    Trimming walks the whole string. Looking at its outer bytes first is several times faster.
+    """
+    first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
+    unpadded = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(strip(text))
+
+
 def single_spaced(text: Column | str) -> Column:
     """The words of ``text``, joined by single spaces."""
     return F.regexp_replace(strip(text), f"[{WHITE_SPACE}]+", " ")

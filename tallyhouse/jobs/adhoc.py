@@ -30,10 +30,16 @@ GROUP BY region_name, category_name
 
 
 def adhoc_sql(
-    spark: SparkSession, folder: str, sql: str = SALES_BY_REGION_AND_CATEGORY
+    spark: SparkSession,
+    folder: str,
+    sql: str = SALES_BY_REGION_AND_CATEGORY,
+    business_names: bool = False,
 ) -> DataFrame:
-    """Run one read-only Spark SQL query over the six stored tables. Anything else is refused."""
-    return SqlConsole(open_database(spark, folder)).query(sql)
+    """Run one read-only Spark SQL query over the six stored tables. Anything else is refused.
+
+    ``business_names`` also allows names in the style of the reports, as in ``Customer.FirstName``.
+    """
+    return SqlConsole(open_database(spark, folder), business_names).query(sql)
 
 
 def run_saved_queries(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

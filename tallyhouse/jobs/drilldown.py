@@ -106,7 +106,7 @@ def rounded_line_amounts(spark: SparkSession, folder: str) -> DataFrame:
 def named_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every order line of a known customer and product with their names and its amount."""
     db = open_database(spark, folder)
-    lines = valued_lines(db).join(sales.named_customers(db), "customer_id")
+    lines = sales.with_customer(db, valued_lines(db))
     return lines.select("order_id", "name", "product_name", "order_date", "quantity", "amount")
 
 
@@ -148,7 +148,7 @@ def monthly_rounding_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Total the sales of every product that has order lines."""
-    totals = total_by(valued_lines(open_database(spark, folder)), "product_id")
+    totals = sales.product_totals(open_database(spark, folder))
     return totals.select("product_id", round_money("amount").alias("total"))
 
 
@@ -176,8 +176,7 @@ def top_customers_per_country(
 ) -> DataFrame:
     """Find the customers who bring each country the most sales, ties kept."""
     db = open_database(spark, folder)
-    homes = db.customers.join(db.countries, "country_id").select("customer_id", "country_name")
-    totals = total_by(valued_lines(db), "customer_id").join(homes, "customer_id")
+    totals = sales.with_country(db, total_by(valued_lines(db), "customer_id"))
     return top_ranked(totals, ["country_name"], "amount", places).select(
         "country_name", "customer_id", round_money("amount").alias("total"), "rank"
     )

@@ -87,7 +87,7 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load(spark: SparkSession, export_folder: str, target: str | None) -> Database:
     tables = normalize(read_records(spark, export_folder))
-    tables.load(schema.ORDER_DETAIL)
+    tables.load(*schema.STORED_TABLES)
     require_sound(tables)
     return write_database(tables, output_folder(spark, target))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs.analysis import YEAR_END
 from tallyhouse.models import categories, forecast, lapsing, recommendations, segments
-from tallyhouse.plans.sales import categorized_products
+from tallyhouse.plans.sales import with_category
 from tallyhouse.sources.database import open_database
 from tallyhouse.sources.export_files import landed_records
 
@@ -47,4 +47,4 @@ def predict_product_category(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest a category, from the name alone, for each product that is new in the export."""
     db = open_database(spark, folder)
     names = categories.new_product_names(landed_records(spark, folder), db.products)
-    return categories.predict_categories(categorized_products(db), names)
+    return categories.predict_categories(with_category(db, db.products), names)

@@ -51,9 +51,9 @@ def forecast_sales(db: Database, first_month: date, months: int) -> DataFrame:
 
 def _monthly_history(db: Database, start: Column) -> DataFrame:
     """Sales per category and ``step``, the months from ``start``; 0 in months without lines."""
-    totals = monthly_category_totals(db, db.lines.where(F.col("order_date") < start)).select(
-        "category_id", (month_number("month_start") - month_number(start)).alias("step"), "amount"
-    )
+    months = monthly_category_totals(db, db.lines.where(F.col("order_date") < start))
+    step = month_number("month_start") - month_number(start)
+    totals = stage(months.select("category_id", step.alias("step"), "amount"))
     since_first_sale = F.sequence(F.min("step"), F.lit(-1)).alias("steps")
     calendar = totals.groupBy("category_id").agg(since_first_sale)
     return (

@@ -30,8 +30,9 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
 
     Only purchases before ``cutoff`` are looked at, and only products among them are offered.
     """
-    bought = purchases(db).where(F.col("order_date") < cutoff).join(db.products, "product_id")
-    history = stage(bought.select("customer_id", "product_id", "category_id").distinct())
+    bought = purchases(db).where(F.col("order_date") < cutoff).select("customer_id", "product_id")
+    categories = db.products.select("product_id", "category_id")
+    history = stage(bought.distinct().join(categories, "product_id"))
     shelves = F.array(F.col("category_id").cast("string"), F.lit(WHOLE_RANGE))
     shelved = history.withColumn("shelf", F.explode(shelves))
 

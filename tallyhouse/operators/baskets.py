@@ -37,12 +37,13 @@ def shared_pairs(purchases: DataFrame, min_buyers: int, block_size: int = BLOCK_
     wide_baskets = stage(bought.groupBy(*_BASKET).count().where(F.col("count") > block_size))
     bought = bought.join(reach, "item", "left_semi")
 
-    held_back = _widest_buyers(bought, wide_baskets, min_buyers - 1)
-    proposing = join_lookup(bought, held_back.where("held_back"), ["buyer", "item"], "left_anti")
-    proposed = _pairs_by_block(proposing, wide_baskets, block_size)
-    counts = proposed.groupBy(*_PAIR).agg(F.count_distinct("buyer").alias("buyers"))
-    if not wide_baskets.isEmpty():
-        counts = _add_confirmations(stage(counts), stage(held_back))
+    if wide_baskets.isEmpty():
+        counts = _count_pairs(bought, wide_baskets, block_size)
+    else:
+        histories = stage(_widest_buyers(bought, wide_baskets, min_buyers - 1))
+        proposing = bought.join(histories.where("held_back"), ["buyer", "item"], "left_anti")
+        proposed = stage(_count_pairs(proposing, wide_baskets, block_size))
+        counts = _add_confirmations(proposed, histories)
     return (
         counts.where(F.col("buyers") >= min_buyers)
         .join(reach.toDF("item_a", "buyers_a"), "item_a")
@@ -69,12 +70,15 @@ def frequent_sets(purchases: DataFrame, support: Fraction, min_baskets: int) ->
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .select(F.slice("later", 1, 0).alias("items"), "later", F.lit(1).alias("baskets"))
     )
-    occurrences, levels = _extend(baskets), []
-    while not levels or levels[-1].count() > len(levels) + 1:
-        occurrences = stage(_extend(_merge_extensible(occurrences)))
-        counts = occurrences.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    candidates, levels = _extend(_extend(stage(_merge_extensible(baskets)))), []
+    while True:
+        counts = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
         levels.append(stage(counts.where(F.col("baskets") >= needed)))
-        occurrences = occurrences.join(levels[-1], "items", "left_semi")
+        # A frequent set of n items has n frequent subsets that are one item shorter.
+        if levels[-1].count() < len(levels) + 2:
+            break
+        frequent = candidates.join(levels[-1], "items", "left_semi")
+        candidates = _extend(stage(_merge_extensible(frequent)))
     return union_all(levels).withColumn("support", F.try_divide("baskets", F.lit(all_baskets)))
 
 
@@ -99,7 +103,7 @@ def _widest_buyers(bought: DataFrame, wide_baskets: DataFrame, places: int) -> D
     """
     widths = wide_baskets.groupBy("buyer").agg(F.max("count").alias("width"))
     histories = (
-        join_lookup(bought, widths, "buyer")
+        stage(join_lookup(bought, widths, "buyer"))
         .groupBy("buyer", "item", "width")
         .agg(F.collect_set("basket").alias("baskets"))
     )
@@ -110,7 +114,7 @@ def _widest_buyers(bought: DataFrame, wide_baskets: DataFrame, places: int) -> D
     )
 
 
-def _pairs_by_block(bought: DataFrame, wide_baskets: DataFrame, block_size: int) -> DataFrame:
+def _count_pairs(bought: DataFrame, wide_baskets: DataFrame, block_size: int) -> DataFrame:
     """Match items within a basket, one pair of its blocks at a time. Most have a single block."""
     blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
     dealt = bought.join(wide_baskets, _BASKET, "left").select(
@@ -121,7 +125,8 @@ def _pairs_by_block(bought: DataFrame, wide_baskets: DataFrame, block_size: int)
     )
     first = dealt.toDF(*_BASKET, "item_a", "block_a", "block_b")
     second = dealt.toDF(*_BASKET, "item_b", "block_b", "block_a")
-    return first.join(second, [*_BASKET, "block_a", "block_b"]).where("item_a < item_b")
+    pairs = first.join(second, [*_BASKET, "block_a", "block_b"]).where("item_a < item_b")
+    return pairs.groupBy(*_PAIR).agg(F.count_distinct("buyer").alias("buyers"))
 
 
 def _add_confirmations(counts: DataFrame, histories: DataFrame) -> DataFrame:

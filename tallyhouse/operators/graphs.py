@@ -1,10 +1,13 @@
 """Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup
-from tallyhouse.sources.storage import checkpoint, stage
+from tallyhouse.sources.storage import stage
+
+# Steps that are planned together share one shuffle of the edges.
+STEPS_PER_STAGE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,25 +28,41 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     ``edges`` has one row per pair of nodes, with a ``weight``. A node without outgoing edges
     spreads its score over all nodes.
+
+    What every node gets alike, from jumps and from such dead ends, is kept as the value of one
+    extra node, null. A score is that value plus the node's own. Each step is then a single join
+    and sum, and no total has to be fetched between steps.
     """
-    outflow = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("outflow"))
-    nodes = stage(nodes.join(outflow, "node", "left"))
+    nodes = stage(nodes)
     count = max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(1 / count))
-    for _ in range(iterations):
-        stranded = Observation()
-        stranded_score = F.sum(F.when(F.isnull("outflow"), F.col("score"))).alias("score")
-        scores = checkpoint(scores.observe(stranded, stranded_score))
-        share = scores.select(F.col("node").alias("src"), F.expr("score / outflow AS share"))
-        received = (
-            edges.join(share, "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("share")).alias("received"))
+    links = stage(_with_shared_node(nodes, edges, count))
+    values = nodes.sparkSession.range(1).select(F.lit(None).alias("node"), F.lit(1 / count))
+    values = values.toDF("node", "value")
+    jumps = F.when(F.isnull("dst"), (1 - damping) / count).otherwise(0)
+    for step in range(1, iterations + 1):
+        values = (
+            links.join(values, F.col("src").eqNullSafe(F.col("node")))
+            .groupBy("dst")
+            .agg(jumps + damping * F.sum(F.col("share") * F.col("value")))
+            .toDF("node", "value")
         )
-        base = (1 - damping + damping * (stranded.get["score"] or 0)) / count
-        score = base + damping * F.nvl("received", F.lit(0))
-        scores = nodes.join(received, "node", "left").select("node", "outflow", score.alias("score"))
-    return scores.select("node", "score")
+        if step % STEPS_PER_STAGE == 0 or step == iterations:
+            values = stage(values)
+    shared = values.where(F.isnull("node")).select("value").scalar()
+    score = shared + F.nvl("value", F.lit(0))
+    return nodes.join(values, "node", "left").select("node", score.alias("score"))
+
+
+def _with_shared_node(nodes: DataFrame, edges: DataFrame, count: int) -> DataFrame:
+    """The ``share`` of its value that each ``src`` hands to each ``dst``, the null node included."""
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    shares = join_lookup(edges, outflow, "src").selectExpr("src", "dst", "weight / outflow AS share")
+    dead_ends = nodes.toDF("src").join(outflow, "src", "left_anti")
+    own = shares.unionByName(dead_ends.withColumn("share", F.lit(1 / count)), True)
+    # The null node is a part of every node, so it hands on what they all do together.
+    inflow = shares.groupBy("dst").agg(F.sum("share").alias("share"))
+    to_itself = dead_ends.agg((F.count("*") / count).alias("share"))
+    return own.unionByName(inflow, True).unionByName(to_itself, True)
 
 
 def _downhill(rows: DataFrame, one: Column, other: Column) -> DataFrame:

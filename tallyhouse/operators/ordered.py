@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.storage import checkpoint
+from tallyhouse.sources.storage import stage
 
 _SLICE = "_slice"
 _ROW = "_row"
@@ -28,16 +28,10 @@ def row_in_partition() -> Column:
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
-    """Add gap-free ids ``after + 1, after + 2, ...`` in ``order``, which must have no ties.
-
-    Only the size of each slice is fetched, so the cost outside the cluster is one number per
-    shuffle partition.
-    """
+    """Add gap-free ids ``after + 1, after + 2, ...`` in ``order``, which must have no ties."""
     sliced = _sort_into_slices(rows, order)
-    sizes = dict(sliced.groupBy(_SLICE).count().collect())
-    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    first_ids = F.lit(list(accumulate(earlier, initial=after + 1)))
-    return sliced.withColumn(name, F.get(first_ids, _SLICE) + F.col(_ROW)).drop(_SLICE, _ROW)
+    number = _rows_in_earlier_slices(sliced) + F.col(_ROW) + (after + 1)
+    return sliced.withColumn(name, number).drop(_SLICE, _ROW)
 
 
 @dataclass(frozen=True)
@@ -123,9 +117,18 @@ class SortedGroups:
 
 
 def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range bounds are sampled, so the slices are checkpointed for all passes to agree on."""
+    """Range bounds are sampled, so the slices are stored for all passes to agree on."""
     position = {_SLICE: F.spark_partition_id(), _ROW: row_in_partition()}
-    return checkpoint(rows.orderBy(*order).withColumns(position))
+    return stage(rows.orderBy(*order).withColumns(position))
+
+
+def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
+    """Fetches the size of each slice, which is at most one number per shuffle partition."""
+    if len(sliced.inputFiles()) <= 1:
+        return F.lit(0)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return F.get(F.lit(list(accumulate(earlier, initial=0))), _SLICE)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import strip_if_padded
 
 COPIES_PER_BLOCK = 100_000
 
@@ -50,7 +50,7 @@ def explode_parallel_lists(
     return items.select(
         *keep,
         (F.col("position") + 1).cast("bigint").alias("item_no"),
-        *(strip(F.col("item")[name]).alias(name) for name in lists),
+        *(strip_if_padded(F.col("item")[name]).alias(name) for name in lists),
     )
 
 

@@ -7,10 +7,11 @@ from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import blank_out
 from tallyhouse.operators.ordered import SortedGroups, row_number
-from tallyhouse.plans.sales import categorized_products, located_customers
+from tallyhouse.plans.sales import located_customers, with_category, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import FIELD_SEPARATOR, LIST_FIELDS, LIST_SEPARATOR
 from tallyhouse.sources.schema import ORDER_DETAIL
+from tallyhouse.sources.storage import stage
 
 _ENDS_A_FIELD = FIELD_SEPARATOR + "\r\n"
 _ENDS_AN_ENTRY = _ENDS_A_FIELD + LIST_SEPARATOR
@@ -21,22 +22,19 @@ def sales_mart(db: Database) -> DataFrame:
 
     No line is dropped. Where a reference finds no row, the columns behind it are null.
     """
-    return (
-        db.lines.join(located_customers(db, "left"), "customer_id", "left")
-        .join(categorized_products(db, "left"), "product_id", "left")
-        .select(
-            *ORDER_DETAIL.columns,
-            calendar_year("order_date").alias("order_year"),
-            quarter_label("order_date").alias("order_quarter"),
-            month_name(F.month("order_date")).alias("month_name"),
-            F.col("name").alias("customer_name"),
-            "country_name",
-            "region_name",
-            "product_name",
-            "category_name",
-            "unit_price",
-            line_amount().alias("amount"),
-        )
+    located = with_region(db, db.lines, "left")
+    return with_category(db, located.join(db.products, "product_id", "left"), "left").select(
+        *ORDER_DETAIL.columns,
+        calendar_year("order_date").alias("order_year"),
+        quarter_label("order_date").alias("order_quarter"),
+        month_name(F.month("order_date")).alias("month_name"),
+        F.col("name").alias("customer_name"),
+        "country_name",
+        "region_name",
+        "product_name",
+        "category_name",
+        "unit_price",
+        line_amount().alias("amount"),
     )
 
 
@@ -46,13 +44,7 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
     Chunks bound the length of a record however much a customer bought. Lines without a product
     or category are left out, and a customer without lines gets a record without lists.
     """
-    products = categorized_products(db).select(
-        "product_id",
-        blank_out("product_name", _ENDS_AN_ENTRY).alias("products"),
-        blank_out("category_name", _ENDS_AN_ENTRY).alias("categories"),
-        blank_out("category_description", _ENDS_AN_ENTRY).alias("descriptions"),
-        F.col("unit_price").cast("string").alias("prices"),
-    )
+    products = stage(_product_entries(db))
     # Lines are numbered while they are still narrow; the text joins them afterwards.
     listable = db.lines.join(products, "product_id", "left_semi")
     numbered = SortedGroups.of(listable, ["customer_id"], ["order_id"]).scan(nth=row_number()).rows
@@ -82,6 +74,16 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
     )
 
 
+def _product_entries(db: Database) -> DataFrame:
+    return with_category(db, db.products).select(
+        "product_id",
+        blank_out("product_name", _ENDS_AN_ENTRY).alias("products"),
+        blank_out("category_name", _ENDS_AN_ENTRY).alias("categories"),
+        blank_out("category_description", _ENDS_AN_ENTRY).alias("descriptions"),
+        F.col("unit_price").cast("string").alias("prices"),
+    )
+
+
 def _customer_fields() -> Column:
     columns = ("name", "address", "city", "country_name", "region_name")
     fields = [blank_out(F.nvl(column, F.lit("")), _ENDS_A_FIELD) for column in columns]

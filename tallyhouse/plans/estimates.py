@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_and_all
-from tallyhouse.plans.sales import located_customers, valued_lines
+from tallyhouse.plans.sales import valued_lines, with_category, with_country, with_region
 from tallyhouse.sources.database import Database
 
 # 2**14 buckets give a standard error of about 0.8%.
@@ -26,7 +26,7 @@ def distinct_buyers(db: Database) -> DataFrame:
     counted = {"customers": "customer_id", "products": "product_id"}
     sketches = [F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(n) for n, key in counted.items()]
     return (
-        db.lines.join(db.customers.join(db.countries, "country_id"), "customer_id")
+        with_country(db, db.lines)
         .groupBy("country_name", F.year("order_date").alias("year"))
         .agg(*sketches)
         .withColumn("period", F.explode(year_and_all("year")))
@@ -40,8 +40,7 @@ def amount_percentiles(db: Database) -> DataFrame:
     amount = F.col("amount").cast("double")
     estimates = F.percentile_approx(amount, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        valued_lines(db)
-        .join(db.categories, "category_id")
+        with_category(db, valued_lines(db))
         .groupBy("category_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -86,15 +85,9 @@ def sample_lines(db: Database, chance: float, seed: int) -> DataFrame:
 def regional_sales_from_sample(db: Database, sample: DataFrame, chance: float) -> DataFrame:
     """Every region's sampled lines, and its sales scaled up from them."""
     sums = [F.sum("lines").alias("lines"), F.sum("amount").alias("amount")]
-    per_region = (
-        valued_lines(db, sample)
-        .withColumn("lines", F.lit(1))
-        .groupBy("customer_id")
-        .agg(*sums)
-        .join(located_customers(db), "customer_id")
-        .groupBy("region_name")
-        .agg(*sums)
-    )
+    sales = valued_lines(db, sample).withColumn("lines", F.lit(1))
+    per_customer = sales.groupBy("customer_id").agg(*sums)
+    per_region = with_region(db, per_customer).groupBy("region_name").agg(*sums)
     regions = db.regions.select("region_name").distinct()
     return regions.join(per_region, "region_name", "left").select(
         "region_name",

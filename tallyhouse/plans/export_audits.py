@@ -15,6 +15,7 @@ from tallyhouse.plans.normalize import (
     listed_prices,
     with_full_name,
 )
+from tallyhouse.plans.sales import total_quantity
 from tallyhouse.sources.export_files import EXPORT_ORDER, LIST_SEPARATOR, RECORD_ORDER
 
 
@@ -57,14 +58,24 @@ def reconcile_files(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 def repricing_effect(records: DataFrame) -> DataFrame:
     """Per product, its sales at the listed prices against its sales at the one loaded price."""
-    loaded = _judged_purchases(records, "price").where("reason IS NULL AND price IS NOT NULL")
+    at_each_price = (
+        _listed_purchases(records, "price")
+        .dropna()
+        .groupBy("product", "price")
+        .agg(F.count("*").alias("lines"), total_quantity())
+    )
     at_listed_prices, at_loaded_price = F.sum(line_amount("price")), F.sum(line_amount())
-    return loaded.groupBy(F.col("product").alias("product_name")).agg(
-        F.count("*").alias("line_count"),
-        F.count_if(F.col("price") != F.col("unit_price")).alias("repriced_lines"),
-        round_money(at_listed_prices).alias("listed_total"),
-        round_money(at_loaded_price).alias("loaded_total"),
-        round_money(at_loaded_price - at_listed_prices).alias("difference"),
+    repriced = F.when(F.col("price") != F.col("unit_price"), F.col("lines")).otherwise(0)
+    return (
+        join_lookup(at_each_price, _loaded_prices(records), "product")
+        .groupBy(F.col("product").alias("product_name"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(repriced).alias("repriced_lines"),
+            round_money(at_listed_prices).alias("listed_total"),
+            round_money(at_loaded_price).alias("loaded_total"),
+            round_money(at_loaded_price - at_listed_prices).alias("difference"),
+        )
     )
 
 
@@ -98,31 +109,38 @@ def _judged_records(records: DataFrame) -> DataFrame:
     return judged.withColumn("reason", reason).drop("known")
 
 
-def _judged_purchases(records: DataFrame, *entries: str) -> DataFrame:
-    """Every product entry, with the first ``reason`` why it gives no order line, if any.
-
-    Also gives the product's loaded ``unit_price`` and further ``entries``. Only names matter
-    here, so no table has to be numbered.
-    """
-    customers = _judged_records(records).where(F.isnull("reason"))
-    names = customers.select("name", F.lit(True).alias("known")).distinct()
-    categories = listed_categories(records).select("category").distinct()
-    listings = join_lookup(listed_prices(records), categories, "category", "left_semi")
-    prices = last_listings(listings).select(F.col("product_name").alias("product"), "unit_price")
-
-    lengths = [F.array_size(F.split(name, LIST_SEPARATOR)) for name in ("quantities", "dates")]
-    buyers = join_lookup(with_full_name(records), names, "name", "left").withColumn(
-        "full_items", F.when(F.col("dates").isNotNull(), F.least(*lengths))
-    )
-    entries = ("product", "quantity", "order_date", *entries)
-    items = listed_items(buyers, *entries, keep=["known", "full_items"], to_longest=True)
+def _judged_purchases(records: DataFrame) -> DataFrame:
+    """Every product entry, with the first ``reason`` why it gives no order line, if any."""
     reason = (
         F.when(F.isnull("full_items"), "short_record")
-        .when(F.isnull("known"), "unknown_customer")
+        .when(F.isnull("known_customer"), "unknown_customer")
         .when(F.col("item_no") > F.col("full_items"), "short_list")
         .when(F.isnull("unit_price"), "unknown_product")
         .when(F.isnull("quantity"), "bad_quantity")
         .when(F.isnull("order_date"), "bad_date")
     )
-    priced = join_lookup(items.where(F.col("product").isNotNull()), prices, "product", "left")
+    priced = join_lookup(_listed_purchases(records), _loaded_prices(records), "product", "left")
     return priced.withColumn("reason", reason)
+
+
+def _listed_purchases(records: DataFrame, *entries: str) -> DataFrame:
+    """Every product entry with its quantity, its date and further ``entries``, valid or not.
+
+    ``full_items`` says how far both the quantities and the dates of the record reach.
+    """
+    customers = _judged_records(records).where(F.isnull("reason"))
+    names = customers.select("name", F.lit(True).alias("known_customer")).distinct()
+    lengths = [F.array_size(F.split(name, LIST_SEPARATOR)) for name in ("quantities", "dates")]
+    buyers = join_lookup(with_full_name(records), names, "name", "left").withColumn(
+        "full_items", F.when(F.col("dates").isNotNull(), F.least(*lengths))
+    )
+    entries = ("product", "quantity", "order_date", *entries)
+    items = listed_items(buyers, *entries, keep=["known_customer", "full_items"], to_longest=True)
+    return items.where(F.col("product").isNotNull())
+
+
+def _loaded_prices(records: DataFrame) -> DataFrame:
+    """The ``unit_price`` that a load gives each product. No table has to be numbered for this."""
+    categories = listed_categories(records).select("category").distinct()
+    listings = join_lookup(listed_prices(records), categories, "category", "left_semi")
+    return last_listings(listings).select(F.col("product_name").alias("product"), "unit_price")

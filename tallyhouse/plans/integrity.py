@@ -53,19 +53,18 @@ def _orphans(db: Database, child: Table, parent: Table) -> DataFrame:
 
 
 def _column_counts(rows: DataFrame, table: Table) -> DataFrame:
-    nulls = [F.count_if(F.isnull(column)).alias(f"null_{column}") for column in table.columns]
-    per_key = rows.groupBy(table.key).agg(F.count("*").alias("copies"), *nulls)
-    surplus = F.when(F.col(table.key).isNotNull(), F.col("copies") - 1)
-    zero = F.lit(0).cast("bigint")
-    counts = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.nvl(F.sum("copies"), zero).alias("row_count"),
-            F.nvl(F.sum(f"null_{column}"), zero).alias("null_rows"),
-            (F.count_if(surplus > 0) if column == table.key else zero).alias("repeated_keys"),
-            (F.nvl(F.sum(surplus), zero) if column == table.key else zero).alias("surplus_rows"),
-        )
+    filled = [F.count(column).alias(f"filled_{column}") for column in table.columns]
+    per_key = rows.groupBy(table.key).agg(F.count("*").alias("copies"), *filled)
+    repeats = {table.key: f"greatest(filled_{table.key} - 1, 0)"}
+    counts = ", ".join(
+        f"""named_struct(
+            'table_name', '{table.name}',
+            'column_name', '{column}',
+            'row_count', nvl(sum(copies), 0),
+            'null_rows', nvl(sum(copies - filled_{column}), 0),
+            'repeated_keys', count_if({repeats.get(column, 0)} > 0),
+            'surplus_rows', nvl(sum({repeats.get(column, 0)}), 0)
+        )"""
         for column in table.columns
-    ]
-    return per_key.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return per_key.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))

@@ -9,7 +9,7 @@ from tallyhouse.functions.money import ratio
 from tallyhouse.operators.baskets import frequent_sets, shared_pairs
 from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.ordered import SortedGroups, previous
-from tallyhouse.plans.sales import categorized_products, purchases
+from tallyhouse.plans.sales import purchases, with_category
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.storage import stage
 
@@ -23,7 +23,7 @@ def idle_products(db: Database, year: int) -> DataFrame:
         .agg(F.max("order_date").alias("last_sale_date"))
     )
     return (
-        categorized_products(db, "left")
+        with_category(db, db.products, "left")
         .join(last_sales, "product_id", "left")
         .where(~F.year("last_sale_date").eqNullSafe(year))
         .select("product_id", "product_name", "category_name", "last_sale_date")

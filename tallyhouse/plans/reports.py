@@ -15,12 +15,13 @@ from tallyhouse.operators.ranking import first_rows, rank_small_groups, top_rank
 from tallyhouse.operators.reshaping import repeat_rows
 from tallyhouse.plans.gaps import order_days, with_longest_gap
 from tallyhouse.plans.sales import (
-    country_totals,
     named_customers,
     quarterly_totals,
     regional_totals,
     total_by,
     valued_lines,
+    with_country,
+    with_customer,
 )
 from tallyhouse.sources.database import Database
 
@@ -62,7 +63,7 @@ class Reports:
 
     def sales_by_customer(self) -> DataFrame:
         """Sales per customer name, largest first. Namesakes are pooled."""
-        sales = total_by(self._sales, "customer_id").join(named_customers(self._db), "customer_id")
+        sales = with_customer(self._db, total_by(self._sales, "customer_id"))
         return largest_first(total_by(sales, "name"), "name", "Name")
 
     def sales_by_region(self) -> DataFrame:
@@ -71,8 +72,8 @@ class Reports:
 
     def sales_by_country(self) -> DataFrame:
         """Sales per country name in whole units, largest first. The region need not exist."""
-        totals = total_by(country_totals(self._db, self._sales), "country_name")
-        return largest_first(totals, "country_name", "Country", places=0)
+        sales = with_country(self._db, total_by(self._sales, "customer_id"))
+        return largest_first(total_by(sales, "country_name"), "country_name", "Country", places=0)
 
     def country_rank_in_region(self) -> DataFrame:
         """The countries of each region, ranked by their unrounded sales."""
@@ -124,8 +125,7 @@ class Reports:
             F.coalesce("gap_days", F.lit(0)).alias("gap_days"),
             F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
         )
-        located = gaps.join(db.customers.join(db.countries, "country_id"), "customer_id")
-        report = repeat_rows(located, "ties", "tie_no").select(
+        report = with_country(db, repeat_rows(gaps, "ties", "tie_no")).select(
             F.col("customer_id").alias("CustomerID"),
             F.col("first_name").alias("FirstName"),
             F.col("last_name").alias("LastName"),
@@ -143,7 +143,7 @@ class Reports:
 
     def top_customers(self, places: int = TOP_PLACES) -> DataFrame:
         """The customers with the highest sales. Namesakes stay apart; the lower id wins a tie."""
-        totals = total_by(self._sales, "customer_id").join(named_customers(self._db), "customer_id")
+        totals = with_customer(self._db, total_by(self._sales, "customer_id"))
         return first_rows(totals, [F.desc("amount"), "customer_id"], places).select(
             "place", "customer_id", "name", round_money("amount").alias("total")
         )

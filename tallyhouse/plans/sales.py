@@ -5,7 +5,8 @@ lines are totalled per customer before customers are joined; a customer with a t
 lines then reaches that join as one row.
 
 No join here is hinted. Customers and products grow with the data, so Spark broadcasts a table
-only where it measures small, and otherwise shuffles and splits the hot keys.
+only where it measures small, and otherwise shuffles and splits the hot keys. Stored tables are
+joined one at a time, because Spark knows the size of a table but not that of a join.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,20 +37,24 @@ def total_by(sales: DataFrame, *keys: Column | str) -> DataFrame:
     return sales.groupBy(*keys).agg(F.sum("amount").alias("amount"))
 
 
+def total_quantity() -> Column:
+    """Aggregates ``quantity`` to a decimal, which unlike a 64-bit sum cannot overflow."""
+    return F.sum(F.col("quantity").cast("decimal(20,0)")).alias("quantity")
+
+
+def product_totals(db: Database, *keys: Column | str) -> DataFrame:
+    """Sales per product and further ``keys``. Units are summed first and valued once."""
+    return valued_lines(db, db.lines.groupBy("product_id", *keys).agg(total_quantity()))
+
+
 def quarterly_totals(sales: DataFrame) -> DataFrame:
     """Sales per customer and quarter, dated on the quarter's first day."""
     return total_by(sales, quarter_start("order_date").alias("order_date"), "customer_id")
 
 
-def country_totals(db: Database, sales: DataFrame) -> DataFrame:
-    """Sales per existing country, with the country's columns."""
-    by_customer = total_by(sales, "customer_id").join(db.customers, "customer_id")
-    return total_by(by_customer, "country_id").join(db.countries, "country_id")
-
-
 def regional_totals(db: Database, sales: DataFrame, *keys: str) -> DataFrame:
-    """Sales per region name, and within it per further ``keys`` of the country."""
-    return total_by(country_totals(db, sales).join(db.regions, "region_id"), "region_name", *keys)
+    """Sales per region name, and within it per further ``keys`` of the customer or country."""
+    return total_by(with_region(db, total_by(sales, "customer_id")), "region_name", *keys)
 
 
 def named_customers(db: Database) -> DataFrame:
@@ -59,10 +64,25 @@ def named_customers(db: Database) -> DataFrame:
 
 def located_customers(db: Database, how: str = "inner") -> DataFrame:
     """Named customers with their country and region. A left join keeps those that lack one."""
-    places = db.countries.join(db.regions, "region_id", how)
-    return named_customers(db).join(places, "country_id", how)
+    in_countries = named_customers(db).join(db.countries, "country_id", how)
+    return in_countries.join(db.regions, "region_id", how)
+
+
+def with_customer(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns and the ``name`` of each row's customer."""
+    return rows.join(named_customers(db), "customer_id", how)
+
+
+def with_country(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each row's customer and their country."""
+    return with_customer(db, rows, how).join(db.countries, "country_id", how)
+
+
+def with_region(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add each row's customer, their country and its region."""
+    return with_country(db, rows, how).join(db.regions, "region_id", how)
 
 
-def categorized_products(db: Database, how: str = "inner") -> DataFrame:
-    """Products with their category. A left join keeps those that lack one."""
-    return db.products.join(db.categories, "category_id", how)
+def with_category(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the category to rows that have a product's columns."""
+    return rows.join(db.categories, "category_id", how)

@@ -7,9 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_year, month_number, year_and_all
-from tallyhouse.functions.money import line_amount, ratio, round_money
+from tallyhouse.functions.money import ratio, round_money
 from tallyhouse.operators.ranking import top_ranked
-from tallyhouse.plans.sales import categorized_products, located_customers, total_by, valued_lines
+from tallyhouse.plans.sales import (
+    product_totals,
+    total_by,
+    valued_lines,
+    with_category,
+    with_country,
+    with_region,
+)
 from tallyhouse.sources.database import Database
 
 
@@ -37,7 +44,7 @@ def sales_rollup(db: Database) -> DataFrame:
         .otherwise("all")
     )
     return (
-        per_period.join(located_customers(db), "customer_id")
+        with_region(db, per_period)
         .groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
         .agg(
             level.alias("level"),
@@ -51,19 +58,14 @@ def sales_rollup(db: Database) -> DataFrame:
 
 def top_products_per_category(db: Database, places: int) -> DataFrame:
     """The best-selling products of each category and year, by unrounded sales. Ties stay."""
-    yearly = db.lines.groupBy(calendar_year("order_date").alias("order_year"), "product_id").agg(
-        F.sum("quantity").alias("units")
-    )
-    sales = yearly.join(categorized_products(db), "product_id").withColumn(
-        "amount", line_amount(quantity="units")
-    )
+    sales = with_category(db, product_totals(db, calendar_year("order_date").alias("order_year")))
     return top_ranked(sales, ["order_year", "category_id"], "amount", places).select(
         "order_year",
         "category_id",
         "category_name",
         "product_id",
         "product_name",
-        "units",
+        F.col("quantity").cast("bigint").alias("units"),
         round_money("amount").alias("total"),
         F.col("rank").alias("product_rank"),
     )
@@ -72,8 +74,7 @@ def top_products_per_category(db: Database, places: int) -> DataFrame:
 def monthly_category_totals(db: Database, lines: DataFrame | None = None) -> DataFrame:
     """Sales per existing category and ``month_start``, with the category's columns."""
     month = F.trunc("order_date", "month").alias("month_start")
-    totals = total_by(valued_lines(db, lines), "category_id", month)
-    return totals.join(db.categories, "category_id")
+    return with_category(db, total_by(valued_lines(db, lines), "category_id", month))
 
 
 def monthly_sales_growth(db: Database) -> DataFrame:
@@ -98,8 +99,7 @@ def monthly_sales_growth(db: Database) -> DataFrame:
 
 def trailing_sales_by_country(db: Database, days: int) -> DataFrame:
     """Each country's daily sales, with its totals of the last ``days`` days and the year so far."""
-    homes = db.customers.join(db.countries, "country_id")
-    daily = total_by(valued_lines(db).join(homes, "customer_id"), "country_name", "order_date")
+    daily = total_by(with_country(db, valued_lines(db)), "country_name", "order_date")
     day = F.unix_date("order_date")
     trailing = Window.partitionBy("country_name").orderBy(day).rangeBetween(1 - days, 0)
     year_so_far = Window.partitionBy("country_name", F.year("order_date")).orderBy(day)

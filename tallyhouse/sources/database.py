@@ -1,6 +1,7 @@
 """A database is a folder with one Parquet table, ``<name>.parquet``, per declared table."""
 
 from collections.abc import Callable, Iterable, Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,12 @@ class Database:
         self.spark = spark
         self._source = source
         self._loaded: dict[Table, DataFrame] = {}
+        self._loading: dict[Table, Lock] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
-        if table not in self._loaded:
-            self._loaded[table] = self._source(table)
+        with self._loading.setdefault(table, Lock()):
+            if table not in self._loaded:
+                self._loaded[table] = self._source(table)
         return self._loaded[table]
 
     def load(self, *tables: Table) -> list[DataFrame]:

@@ -8,7 +8,7 @@ are ``;``-separated lists whose entries at one position describe one purchase.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import strip
+from tallyhouse.functions.text import strip_if_padded
 from tallyhouse.operators.ordered import row_in_partition
 from tallyhouse.operators.reshaping import compute_once
 from tallyhouse.sources.database import open_database
@@ -85,11 +85,11 @@ def _file_name() -> Column:
 
 
 def _split_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
-    split = compute_once(lines, fields=F.split(strip("line_text"), FIELD_SEPARATOR))
-    return split.select(
+    fields = F.split(strip_if_padded(F.col("line_text")), FIELD_SEPARATOR)
+    return compute_once(lines, fields=fields).select(
         *keep,
         F.size("fields").cast("bigint").alias("field_count"),
-        *(strip(F.get("fields", index)).alias(name) for index, name in enumerate(FIELDS)),
+        *(strip_if_padded(F.get("fields", n)).alias(name) for n, name in enumerate(FIELDS)),
     )
 
 

@@ -63,18 +63,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them, partition by partition, in shared storage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them as Parquet in shared storage.
+    """Compute ``rows`` now and cut their lineage, by writing them as a table in shared storage.
 
-    Unlike a checkpoint, the copy is read one column at a time and Spark knows its true size.
+    Unlike a checkpoint, the copy is compressed and read column by column, and Spark knows its
+    true size when it chooses how to join it.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)

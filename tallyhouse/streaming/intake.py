@@ -1,17 +1,18 @@
 """Streams that take in export files and staged order lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import hour_start
 from tallyhouse.plans.changes import accepted, judge_staged, latest_versions, refused
 from tallyhouse.plans.normalize import listed_prices, resolved_purchases
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER, parse_records, records_of_splits
 from tallyhouse.sources.schema import STAGED_ORDERS
-from tallyhouse.sources.storage import scratch_scope
+from tallyhouse.sources.storage import scratch_scope, stage
 from tallyhouse.streaming.feeds import Destination
-from tallyhouse.streaming.running_table import RunningTable, newest_per_key
+from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
 
 _LINE = "customer_id bigint, product_id bigint, order_date date, quantity bigint"
 _STAGED_LINE = f"order_id bigint, {_LINE}, changed_at timestamp_ntz"
@@ -26,11 +27,12 @@ PRODUCT_PRICES = RunningTable(
 )
 CURRENT_ORDERS = RunningTable("current_orders", _STAGED_LINE, latest_versions)
 REFUSED_ORDERS = RunningTable("refused_orders", f"{_STAGED_LINE}, reason string")
+SEEN_ORDERS = RunningTable("seen_orders", _STAGED_LINE, lambda rows: rows, snapshot_every=256)
 HOURLY_INTAKE = RunningTable(
     "hourly_intake",
     "hour_start timestamp_ntz, received bigint, distinct_rows bigint, "
     "incomplete bigint, backdated bigint",
-    newest_per_key("hour_start"),
+    summed_per_key("hour_start"),
 )
 
 
@@ -70,12 +72,10 @@ def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> Streami
     """
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        judged = judge_staged(db, STAGED_ORDERS, rows).persist()
-        try:
+        with scratch_scope(db.spark):
+            judged = stage(judge_staged(db, STAGED_ORDERS, rows))
             REFUSED_ORDERS.add(refused(judged), into.folder, batch_id)
             CURRENT_ORDERS.add(latest_versions(accepted(judged)), into.folder, batch_id)
-        finally:
-            judged.unpersist()
 
     return into.start(staged, write_batch)
 
@@ -83,22 +83,35 @@ def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> Streami
 def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
     """Count the staged rows of each hour in ``HOURLY_INTAKE``: all, distinct and flawed ones.
 
-    No row is too late, so there is no watermark and every distinct row stays in the state store.
+    No row is too late, so every distinct row has to be remembered. That would outgrow a state
+    store; they are kept in ``SEEN_ORDERS``, of which a batch reads only its own span of time.
     """
-    timed = staged.where(F.col("changed_at").isNotNull())
-    first_seen = F.col("first_seen")
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        spark, timed = rows.sparkSession, rows.where(F.col("changed_at").isNotNull())
+        with scratch_scope(spark):
+            copies = stage(timed.groupBy(STAGED_ORDERS.columns).count())
+            seen = SEEN_ORDERS.read(spark, into.folder, before=batch_id)
+            unseen = copies.drop("count").subtract(seen.where(_within_span_of(copies)))
+            first_seen = SEEN_ORDERS.add(unseen, into.folder, batch_id)
+            HOURLY_INTAKE.add(_hourly_counts(copies, first_seen), into.folder, batch_id)
+
+    return into.start(staged, write_batch)
+
+
+def _within_span_of(rows: DataFrame) -> Column:
+    """A filter on ``changed_at`` with literal bounds, which Parquet can use to skip files."""
+    span = rows.agg(F.min("changed_at").cast("string"), F.max("changed_at").cast("string")).first()
+    return F.col("changed_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+
+
+def _hourly_counts(copies: DataFrame, first_seen: DataFrame) -> DataFrame:
+    hour = hour_start("changed_at").alias("hour_start")
     incomplete = F.array_contains(F.array(*map(F.isnull, STAGED_ORDERS.columns)), True)
-    backdated = F.col("order_date") < F.col("changed_at").cast("date")
-    counts = (
-        timed.withColumn("first_seen", F.lit(False))
-        .unionByName(timed.dropDuplicates().withColumn("first_seen", F.lit(True)))
-        .groupBy(F.window("changed_at", "1 hour"))
-        .agg(
-            F.count_if(~first_seen).alias("received"),
-            F.count_if(first_seen).alias("distinct_rows"),
-            F.count_if(first_seen & incomplete).alias("incomplete"),
-            F.count_if(first_seen & backdated).alias("backdated"),
-        )
-        .withColumn("hour_start", F.col("window.start"))
+    distinct = first_seen.groupBy(hour).agg(
+        F.count("*").alias("distinct_rows"),
+        F.count_if(incomplete).alias("incomplete"),
+        F.count_if(F.col("order_date") < F.col("changed_at").cast("date")).alias("backdated"),
     )
-    return into.start(counts, lambda rows, batch_id: HOURLY_INTAKE.add(rows, into.folder, batch_id))
+    received = copies.groupBy(hour).agg(F.sum("count").alias("received"))
+    return received.join(distinct, "hour_start", "left").fillna(0)

@@ -11,21 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.lookups import rows_at_maximum
 from tallyhouse.plans.gaps import order_days, with_longest_gap
 from tallyhouse.plans.reports import TOP_PLACES, quarterly_leaders
-from tallyhouse.plans.sales import quarterly_totals, regional_totals, total_by, valued_lines
+from tallyhouse.plans.sales import quarterly_totals, regional_totals, valued_lines
 from tallyhouse.sources.database import Database
 from tallyhouse.streaming.feeds import Destination
-from tallyhouse.streaming.running_table import RunningTable, newest_per_key
+from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
 
 _QUARTERLY_TOTAL = "order_date date, customer_id bigint, amount decimal(38,4)"
 
 REGIONAL_SALES = RunningTable(
     "regional_sales",
     "region_name string, amount decimal(38,4)",
-    lambda sums: total_by(sums, "region_name"),
+    summed_per_key("region_name"),
     snapshot_every=1,
 )
 QUARTERLY_SALES = RunningTable(
-    "quarterly_sales", _QUARTERLY_TOTAL, lambda sums: total_by(sums, "order_date", "customer_id")
+    "quarterly_sales", _QUARTERLY_TOTAL, summed_per_key("order_date", "customer_id")
 )
 QUARTERLY_LEADERS = RunningTable(
     "quarterly_leaders",

@@ -73,3 +73,13 @@ class RunningTable:
 def newest_per_key(*keys: str) -> Fold:
     """The fold of an upsert: of each key, the row of the latest batch."""
     return lambda rows: last_per_key(rows, keys, ["batch_id"])
+
+
+def summed_per_key(*keys: str) -> Fold:
+    """The fold of running totals: every other column is added up over the batches."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        measures = [column for column in rows.columns if column not in (*keys, "batch_id")]
+        return rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in measures))
+
+    return fold

@@ -77,6 +77,13 @@ def test_everything_else_is_refused(console, shop, text):
     assert rows(console.query("SELECT * FROM dim_region")) == SHOP["dim_region"]
 
 
+def test_business_names_are_only_visible_on_request(spark, shop):
+    text = "SELECT FirstName FROM Customer JOIN OrderDetail USING (CustomerID) WHERE OrderID = 4;"
+    assert rows(adhoc.adhoc_sql(spark, shop, text, business_names=True)) == [("Bea",)]
+    with pytest.raises(RefusedQuery):
+        adhoc.adhoc_sql(spark, shop, text)
+
+
 def test_an_unknown_name_reaches_the_caller(spark, shop):
     with pytest.raises(AnalysisException, match="margin"):
         adhoc.adhoc_sql(spark, shop, "SELECT margin FROM order_detail")

@@ -29,7 +29,8 @@ def test_white_space_is_what_python_strips():
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.text(text.WHITE_SPACE + "aé\N{ZERO WIDTH SPACE}\N{BOM}\N{GRINNING FACE}")))
 def test_strip_and_single_spacing_agree_with_python(spark, values):
-    assert applied(spark, text.strip, values) == [value.strip() for value in values]
+    for strip in (text.strip, text.strip_if_padded):
+        assert applied(spark, strip, values) == [value.strip() for value in values]
     assert applied(spark, text.single_spaced, values) == [" ".join(v.split()) for v in values]
 
 
