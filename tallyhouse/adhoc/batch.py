@@ -89,8 +89,6 @@ def _plan(console: SqlConsole, text_id: str, text: str) -> _Attempt:
         result = console.query(text)
         rows = result.select(
             F.lit(text_id).alias("text_id"),
-            F.lit(None).alias("column_count"),
-            F.lit(None).alias("message"),
             F.monotonically_increasing_id().alias("row_order"),
             F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"),
         )

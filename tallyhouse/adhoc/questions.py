@@ -50,7 +50,8 @@ def ask_model(questions: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame(map(ask, batch["question"]), columns=["question", "reply", "failure"])
+            replies = map(ask, batch["question"])
+            yield pd.DataFrame(replies, columns=["question", "reply", "failure"])
 
     # Calls are slow and their rows tiny, so the tasks must not be sized by bytes.
     tasks = questions.sparkSession.sparkContext.defaultParallelism

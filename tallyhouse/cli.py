@@ -106,4 +106,6 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--target", required=True, help="the folder to write to")
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+        command.add_argument(
+            flag, default=parameter.default, help="default: %(default)s", **options
+        )

@@ -41,7 +41,7 @@ def customer_rank_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank all customers by sales, with the share of all sales that the list brings down to each."""
+    """Rank all customers by sales, with the share of all sales reached at each rank."""
     return customers.revenue_concentration(open_database(spark, folder))
 
 

@@ -22,7 +22,8 @@ QUALIFY product_rank <= 5
 """
 
 MONTHLY_GROWTH = f"""{WITH_SALES}, monthly AS (
-    SELECT category_name, date_trunc('month', order_date)::DATE AS month_start, sum(amount) AS amount
+    SELECT category_name, date_trunc('month', order_date)::DATE AS month_start,
+           sum(amount) AS amount
     FROM sales JOIN dim_category USING (category_id) GROUP BY ALL
 )
 SELECT own.category_name, own.month_start, round(own.amount, 2)::DOUBLE AS total,

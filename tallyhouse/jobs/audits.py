@@ -63,6 +63,21 @@ def repeated_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return table_audits.repeated_order_lines(open_database(spark, folder))
 
 
+def reconcile_report_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Explain why the reports' grand totals differ: the sales behind each kind of missing row."""
+    return table_audits.sales_by_reach(open_database(spark, folder))
+
+
+def late_order_entries(spark: SparkSession, folder: str, grace_days: int = 7) -> DataFrame:
+    """Find order lines that were entered well after their date, and so changed past figures."""
+    return table_audits.late_entries(open_database(spark, folder), grace_days)
+
+
+def uncovered_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Find returns of more units than the customer had bought of that product."""
+    return table_audits.uncovered_returns(open_database(spark, folder))
+
+
 def unusual_quantities(
     spark: SparkSession, folder: str, min_lines: int = 20, factor: int = 50
 ) -> DataFrame:

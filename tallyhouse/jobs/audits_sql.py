@@ -104,6 +104,32 @@ FROM order_detail LEFT JOIN dim_product USING (product_id)
 GROUP BY customer_id, product_id, order_date, quantity HAVING count(*) > 1
 """
 
+SALES_BY_MISSING_LINK = """
+SELECT CASE WHEN p.product_id IS NULL THEN 'product' WHEN c.customer_id IS NULL THEN 'customer'
+            WHEN n.country_id IS NULL THEN 'country' WHEN r.region_id IS NULL THEN 'region'
+            ELSE 'nothing' END AS missing,
+       count(*) AS line_count, round(sum(unit_price::DECIMAL(38, 4) * quantity), 2)::DOUBLE AS total
+FROM order_detail
+LEFT JOIN dim_product p USING (product_id) LEFT JOIN dim_customer c USING (customer_id)
+LEFT JOIN dim_country n USING (country_id) LEFT JOIN dim_region r USING (region_id)
+GROUP BY 1
+"""
+
+LATE_ENTRIES = """
+SELECT *, entered_after - order_date AS days_late,
+       order_date < date_trunc('quarter', entered_after) AS restates_quarter
+FROM (SELECT *, max(order_date) OVER (ORDER BY order_id) AS entered_after FROM order_detail)
+WHERE days_late > 7
+"""
+
+UNCOVERED_RETURNS = """
+SELECT customer_id, product_id, order_date, sum(quantity)::BIGINT AS quantity, balance
+FROM (SELECT *, (sum(quantity) OVER (PARTITION BY customer_id, product_id ORDER BY order_date))
+                ::BIGINT AS balance
+      FROM order_detail)
+WHERE balance < 0 GROUP BY ALL HAVING sum(quantity) < 0
+"""
+
 UNUSUAL_QUANTITIES = """
 SELECT *, median(abs(quantity - median_quantity)) OVER (PARTITION BY product_id) AS spread
 FROM (SELECT order_id, product_id, quantity,

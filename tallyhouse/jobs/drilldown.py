@@ -117,8 +117,9 @@ def lines_by_recency(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_journal(spark: SparkSession, folder: str) -> DataFrame:
     """Number all order lines without gaps by date, so that late entries take their true place."""
-    numbered = number_rows(open_database(spark, folder).lines, ["order_date", "order_id"], "entry_no")
-    return numbered.select("entry_no", *ORDER_DETAIL.columns)
+    lines = open_database(spark, folder).lines
+    numbered = number_rows(lines, ["order_date", "order_id"], "entry_no")
+    return numbered.select("entry_no", *lines.columns)
 
 
 def lines_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +130,8 @@ def lines_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 def lines_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Count the order lines behind each month of the monthly ranking."""
-    months = open_database(spark, folder).lines.groupBy(F.month("order_date").alias("month")).count()
+    lines = open_database(spark, folder).lines
+    months = lines.groupBy(F.month("order_date").alias("month")).count()
     return months.select(month_name("month").alias("Month"), F.col("count").alias("line_count"))
 
 
@@ -155,7 +157,8 @@ def sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def yearly_sales_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the calendar years by sales."""
     year = calendar_year("order_date").alias("order_year")
-    ranked = rank_small_groups(total_by(valued_lines(open_database(spark, folder)), year), [], "amount")
+    totals = total_by(valued_lines(open_database(spark, folder)), year)
+    ranked = rank_small_groups(totals, [], "amount")
     return ranked.select("order_year", round_money("amount").alias("total"), "rank")
 
 

@@ -28,7 +28,13 @@ LEFT JOIN dim_product USING (product_id) LEFT JOIN dim_category USING (category_
 
 _FIELDS = ", ".join(
     rf"regexp_replace(coalesce({value}, ''), '[\t\r\n]', ' ', 'g')"
-    for value in ("first_name || ' ' || last_name", "address", "city", "country_name", "region_name")
+    for value in (
+        "first_name || ' ' || last_name",
+        "address",
+        "city",
+        "country_name",
+        "region_name",
+    )
 )
 _LISTS = ", ".join(
     rf"string_agg(regexp_replace({value}::VARCHAR, '[\t\r\n;]', ' ', 'g'), ';' ORDER BY order_id)"

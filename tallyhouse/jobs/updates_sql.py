@@ -17,7 +17,8 @@ SELECT product_id, product_name, coalesce(price, unit_price) AS unit_price,
             ELSE 'unchanged' END AS action
 FROM dim_product p LEFT JOIN winners w USING (product_id)
 UNION ALL
-SELECT (SELECT coalesce(max(product_id), 0) FROM dim_product) + row_number() OVER (ORDER BY product),
+SELECT (SELECT coalesce(max(product_id), 0) FROM dim_product)
+           + row_number() OVER (ORDER BY product),
        product, price, category_id, 'inserted'
 FROM winners WHERE product_id IS NULL
 """

@@ -64,7 +64,7 @@ def _monthly_history(db: Database, start: Column) -> DataFrame:
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Per category, the ``level`` and ``slope`` that fit amount = factor * (level + slope * step)."""
+    """Fit ``amount = factor * (level + slope * step)`` for each category."""
     step, factor = F.col("step"), F.col("factor")
     decay = F.pow(F.lit(2.0), step / HALF_LIFE_MONTHS)
     weight, target = decay * factor * factor, decay * factor * F.col("amount").cast("double")

@@ -43,6 +43,7 @@ def segment_customers(profiles: DataFrame, segments: int, seed: int) -> DataFram
         return profiles.withColumn("segment", F.lit(0).cast("bigint"))
     points = profiles.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
-    model = Pipeline(stages=[scaler, KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)]).fit(points)
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01)
+    model = Pipeline(stages=[scaler, k_means]).fit(points)
     segment = F.col("prediction").cast("bigint").alias("segment")
     return model.transform(points).select(*profiles.columns, segment)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.reshaping import union_all
 from tallyhouse.sources.storage import stage
 
 # Steps that are planned together share one shuffle of the edges.
@@ -36,8 +37,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     nodes = stage(nodes)
     count = max(nodes.count(), 1)
     links = stage(_with_shared_node(nodes, edges, count))
-    values = nodes.sparkSession.range(1).select(F.lit(None).alias("node"), F.lit(1 / count))
-    values = values.toDF("node", "value")
+    null_node = links.where(F.isnull("src") & F.isnull("dst"))
+    values = null_node.select("dst", F.lit(1 / count)).toDF("node", "value")
     jumps = F.when(F.isnull("dst"), (1 - damping) / count).otherwise(0)
     for step in range(1, iterations + 1):
         values = (
@@ -54,15 +55,16 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def _with_shared_node(nodes: DataFrame, edges: DataFrame, count: int) -> DataFrame:
-    """The ``share`` of its value that each ``src`` hands to each ``dst``, the null node included."""
+    """The ``share`` of its value that each ``src`` hands to each ``dst``, null node included."""
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    shares = join_lookup(edges, outflow, "src").selectExpr("src", "dst", "weight / outflow AS share")
+    share = (F.col("weight") / F.col("outflow")).alias("share")
+    between_nodes = join_lookup(edges, outflow, "src").select("src", "dst", share)
     dead_ends = nodes.toDF("src").join(outflow, "src", "left_anti")
-    own = shares.unionByName(dead_ends.withColumn("share", F.lit(1 / count)), True)
+    to_null = dead_ends.withColumn("share", F.lit(1 / count))
     # The null node is a part of every node, so it hands on what they all do together.
-    inflow = shares.groupBy("dst").agg(F.sum("share").alias("share"))
-    to_itself = dead_ends.agg((F.count("*") / count).alias("share"))
-    return own.unionByName(inflow, True).unionByName(to_itself, True)
+    from_null = between_nodes.groupBy("dst").agg(F.sum("share").alias("share"))
+    null_to_null = dead_ends.agg((F.count("*") / count).alias("share"))
+    return union_all([between_nodes, to_null, from_null, null_to_null])
 
 
 def _downhill(rows: DataFrame, one: Column, other: Column) -> DataFrame:

@@ -55,6 +55,15 @@ def running_total(value: Column) -> Scan:
     )
 
 
+def running_max(value: Column) -> Scan:
+    """The greatest ``value`` from the start of the group through the row."""
+    return Scan(
+        summary=F.max(value),
+        carry=lambda greatest, slices: F.max(greatest).over(_up_to(slices, -1)),
+        finish=lambda carried, rows: F.greatest(F.max(value).over(_up_to(rows, 0)), carried),
+    )
+
+
 def row_number() -> Scan:
     """The row's position in its group, from 1."""
     return running_total(F.lit(1))

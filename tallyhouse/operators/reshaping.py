@@ -13,8 +13,8 @@ COPIES_PER_BLOCK = 100_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, matched by column name."""
-    return reduce(DataFrame.unionByName, parts)
+    """The rows of all ``parts``, matched by column name. Columns that a part lacks are null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -69,9 +69,9 @@ def cohort_retention(db: Database) -> DataFrame:
 
 def overdue_customers(db: Database, as_of: date) -> DataFrame:
     """Customers who by ``as_of`` have been silent for longer than their longest earlier gap."""
-    histories = db.lines.where(F.col("order_date") <= as_of).groupBy("customer_id").agg(order_days())
+    so_far = db.lines.where(F.col("order_date") <= as_of)
     return (
-        with_longest_gap(histories)
+        with_longest_gap(so_far.groupBy("customer_id").agg(order_days()))
         .withColumn("last_order_date", F.array_max("days"))
         .withColumn("silent_days", days_between("last_order_date", F.lit(as_of)))
         .where(F.col("silent_days") > F.col("gap_days"))

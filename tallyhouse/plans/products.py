@@ -59,7 +59,7 @@ def flow_rank(db: Database, iterations: int, damping: float) -> DataFrame:
 
 
 def transitions(lines: DataFrame) -> DataFrame:
-    """How often (``weight``) a customer's line of ``src`` was followed by one of another ``dst``."""
+    """How often (``weight``) a customer bought a different product ``dst`` right after ``src``."""
     narrow = lines.select("customer_id", "order_date", "order_id", F.col("product_id").alias("dst"))
     in_time = SortedGroups.of(narrow, ["customer_id"], ["order_date", "order_id"])
     steps = in_time.scan(src=previous(F.col("dst"))).rows.where(F.col("src") != F.col("dst"))

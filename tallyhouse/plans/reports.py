@@ -125,7 +125,9 @@ class Reports:
             F.coalesce("gap_days", F.lit(0)).alias("gap_days"),
             F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
         )
-        report = with_country(db, repeat_rows(gaps, "ties", "tie_no")).select(
+        report = with_country(db, repeat_rows(gaps, "ties", "tie_no"))
+        # Sorting on the tie number too lets many identical rows spread over several tasks.
+        return report.orderBy(F.desc("gap_days"), F.desc("customer_id"), "tie_no").select(
             F.col("customer_id").alias("CustomerID"),
             F.col("first_name").alias("FirstName"),
             F.col("last_name").alias("LastName"),
@@ -134,7 +136,6 @@ class Reports:
             F.col("gap_start").cast("string").alias("PreviousOrderDate"),
             F.col("gap_days").cast("double").alias("MaxDaysWithoutOrder"),
         )
-        return report.orderBy(F.desc("MaxDaysWithoutOrder"), F.desc("CustomerID"))
 
     def customer_names(self) -> DataFrame:
         """The distinct customer names in code point order, with or without orders."""

@@ -1,14 +1,16 @@
 """Rows of the stored tables that are valid but suspicious."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import days_between, quarter_start
 from tallyhouse.functions.money import line_amount, round_money
 from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.medians import histogram_medians
-from tallyhouse.plans.sales import named_customers
+from tallyhouse.operators.ordered import SortedGroups, running_max
+from tallyhouse.plans.sales import named_customers, total_quantity, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import ORDER_DETAIL
 from tallyhouse.sources.storage import stage
@@ -55,6 +57,62 @@ def repeated_order_lines(db: Database) -> DataFrame:
     return priced.select(*repeats.columns, surplus.alias("surplus_total"))
 
 
+def sales_by_reach(db: Database) -> DataFrame:
+    """Lines and sales by their first ``missing`` link: product, customer, country or region.
+
+    Each report drops the lines that lack a link it needs, so this reconciles their grand totals.
+    Lines that lack ``nothing`` are in every report; those without a product have no value.
+    """
+    lines = db.lines.join(db.products, "product_id", "left")
+    per_customer = lines.groupBy("customer_id", F.isnull("unit_price").alias("no_product")).agg(
+        F.count("*").alias("lines"), F.sum(line_amount()).alias("amount")
+    )
+    missing = (
+        F.when(F.col("no_product"), "product")
+        .when(F.isnull("name"), "customer")
+        .when(F.isnull("country_name"), "country")
+        .when(F.isnull("region_name"), "region")
+        .otherwise("nothing")
+    )
+    return (
+        with_region(db, per_customer, "left")
+        .groupBy(missing.alias("missing"))
+        .agg(F.sum("lines").alias("line_count"), round_money(F.sum("amount")).alias("total"))
+    )
+
+
+def late_entries(db: Database, grace_days: int) -> DataFrame:
+    """Lines dated more than ``grace_days`` before a line that was entered ahead of them.
+
+    Ids follow the order of entry. ``restates_quarter`` marks the lines that changed a quarter
+    after the next one had begun.
+    """
+    in_order_of_entry = SortedGroups.of(db.lines, [], ["order_id"])
+    return (
+        in_order_of_entry.scan(entered_after=running_max(F.col("order_date")))
+        .rows.withColumn("days_late", days_between("order_date", "entered_after"))
+        .where(F.col("days_late") > grace_days)
+        .withColumn("restates_quarter", F.col("order_date") < quarter_start("entered_after"))
+    )
+
+
+def uncovered_returns(db: Database) -> DataFrame:
+    """Days by whose end a customer had returned more of a product than they had ever bought.
+
+    Only days on which the balance fell are listed. The window sees one row per day.
+    """
+    pair = ["customer_id", "product_id"]
+    returned = db.lines.where(F.col("quantity") < 0).select(pair).distinct()
+    daily = db.lines.groupBy(*pair, "order_date").agg(total_quantity())
+    balance = F.sum("quantity").over(Window.partitionBy(pair).orderBy("order_date"))
+    return (
+        daily.join(returned, pair, "left_semi")
+        .withColumn("balance", balance)
+        .where((F.col("quantity") < 0) & (F.col("balance") < 0))
+        .select(*pair, "order_date", *(F.col(n).cast("bigint") for n in ("quantity", "balance")))
+    )
+
+
 def unusual_quantities(db: Database, min_lines: int, factor: int) -> DataFrame:
     """Lines more than ``factor`` spreads away from the median quantity of their product.
 
@@ -69,8 +127,11 @@ def unusual_quantities(db: Database, min_lines: int, factor: int) -> DataFrame:
 
     medians = histogram_medians(quantities, ["product_id"], "value")
     distance = F.abs(F.col("value") - F.col("median")).cast(_EXACT_QUANTITY)
-    measured = stage(join_lookup(quantities, medians, "product_id").withColumn("distance", distance))
-    distances = measured.groupBy("product_id", "total", "distance").agg(F.sum("count").alias("count"))
+    measured = join_lookup(quantities, medians, "product_id").withColumn("distance", distance)
+    measured = stage(measured)
+    distances = measured.groupBy("product_id", "total", "distance").agg(
+        F.sum("count").alias("count")
+    )
     spreads = histogram_medians(distances, ["product_id"], "distance").toDF("product_id", "spread")
 
     far_out = F.col("distance") > factor * F.greatest("spread", F.lit(1))

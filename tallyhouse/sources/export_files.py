@@ -5,6 +5,8 @@ others left and empty last fields vanish; that rules out Spark's CSV reader. The
 are ``;``-separated lists whose entries at one position describe one purchase.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyhouse.operators.ordered import row_in_partition
 from tallyhouse.operators.reshaping import compute_once
 from tallyhouse.sources.database import open_database
 from tallyhouse.sources.schema import EXPORT_LINES
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import entry_names, stage
 
 FIELD_SEPARATOR = "\t"
 LIST_SEPARATOR = ";"
@@ -27,6 +29,7 @@ RECORD_ORDER = ("file_name", "line_no")
 EXPORT_ORDER = (*RECORD_ORDER, "item_no")
 
 _SPLIT = ["file_path", "split_start"]
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.txt|_SUCCESS|_temporary")
 
 
 def read_records(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -68,7 +71,13 @@ def records_of_splits(splits: DataFrame) -> DataFrame:
 
 
 def write_export_files(lines: DataFrame, export_folder: str) -> None:
-    """Replace ``export_folder`` with one file per partition of ``line_text``, under a header."""
+    """Replace ``export_folder`` with one file per partition of ``line_text``, under a header.
+
+    A folder that holds anything but an earlier export is refused, as Spark would clear it.
+    """
+    for name in entry_names(lines.sparkSession, export_folder):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise ValueError(f"{export_folder} holds {name}, which is not part of an export.")
     header = F.when(row_in_partition() == 0, FIELD_SEPARATOR.join(FIELDS) + "\n").otherwise("")
     (
         lines.select(F.concat(header, "line_text"))

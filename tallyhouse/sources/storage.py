@@ -110,6 +110,13 @@ def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
     file_system.delete(marker, False)
 
 
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders directly under ``folder``; none if it does not exist."""
+    file_system, path = locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly under ``folder`` whose write ran to its end."""
     file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")

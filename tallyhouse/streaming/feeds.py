@@ -43,7 +43,7 @@ class Destination:
     interval: str | None = None
 
     def start(
-        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], object]
+        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``write_batch`` with the new or updated rows of each batch, at least once."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -27,7 +27,9 @@ PRODUCT_PRICES = RunningTable(
 )
 CURRENT_ORDERS = RunningTable("current_orders", _STAGED_LINE, latest_versions)
 REFUSED_ORDERS = RunningTable("refused_orders", f"{_STAGED_LINE}, reason string")
-SEEN_ORDERS = RunningTable("seen_orders", _STAGED_LINE, lambda rows: rows, snapshot_every=256)
+SEEN_ORDERS = RunningTable(
+    "seen_orders", _STAGED_LINE, lambda rows: rows, snapshot_every=256, sort_by="changed_at"
+)
 HOURLY_INTAKE = RunningTable(
     "hourly_intake",
     "hour_start timestamp_ntz, received bigint, distinct_rows bigint, "
@@ -37,7 +39,7 @@ HOURLY_INTAKE = RunningTable(
 
 
 def load_export_orders(db: Database, export: DataFrame, into: Destination) -> StreamingQuery:
-    """Append the purchases of arriving export files to ``EXPORT_ORDERS``, resolved against ``db``."""
+    """Resolve the purchases of arriving files against ``db``; append them to ``EXPORT_ORDERS``."""
 
     def write_batch(splits: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
@@ -62,7 +64,11 @@ def track_product_prices(export_lines: DataFrame, into: Destination) -> Streamin
             F.count("*").alias("entries"),
         )
     )
-    return into.start(prices, lambda rows, batch_id: PRODUCT_PRICES.add(rows, into.folder, batch_id))
+
+    def write_batch(updated: DataFrame, batch_id: int) -> None:
+        PRODUCT_PRICES.add(updated, into.folder, batch_id)
+
+    return into.start(prices, write_batch)
 
 
 def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> StreamingQuery:

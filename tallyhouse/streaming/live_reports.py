@@ -25,7 +25,10 @@ REGIONAL_SALES = RunningTable(
     snapshot_every=1,
 )
 QUARTERLY_SALES = RunningTable(
-    "quarterly_sales", _QUARTERLY_TOTAL, summed_per_key("order_date", "customer_id")
+    "quarterly_sales",
+    _QUARTERLY_TOTAL,
+    summed_per_key("order_date", "customer_id"),
+    sort_by="order_date",
 )
 QUARTERLY_LEADERS = RunningTable(
     "quarterly_leaders",
@@ -59,7 +62,8 @@ def track_quarterly_leaders(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        added = QUARTERLY_SALES.add(quarterly_totals(valued_lines(db, batch)), into.folder, batch_id)
+        sums = quarterly_totals(valued_lines(db, batch))
+        added = QUARTERLY_SALES.add(sums, into.folder, batch_id)
         starts = added.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
         quarters = [F.date_from_unix_date(F.lit(start)) for start in starts]
         totals = QUARTERLY_SALES.read(db.spark, into.folder)

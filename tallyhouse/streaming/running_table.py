@@ -26,13 +26,15 @@ class RunningTable:
     snapshot are no longer needed and may be expired.
 
     ``fold`` merges the rows of several batches, which carry their ``batch_id``, into the table's
-    rows. Without one, the table is append-only.
+    rows. Without one, the table is append-only. Files are sorted by the column ``sort_by``, so
+    that a filter on it skips most of their pages.
     """
 
     name: str
     schema: str
     fold: Fold | None = None
     snapshot_every: int = 16
+    sort_by: str | None = None
 
     def add(self, rows: DataFrame, target: str, batch_id: int) -> DataFrame:
         """Store the already folded ``rows`` of one batch, and read back what was written."""
@@ -40,6 +42,8 @@ class RunningTable:
         if self.fold and batch_id and batch_id % self.snapshot_every == 0:
             earlier = self._scan(spark, self._live_folders(spark, target, before=batch_id))
             rows, kind = self.fold(earlier.unionByName(self._tagged(rows, batch_id))), _SNAPSHOT
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(self.sort_by)
         folder = f"{target}/{self.name}/{batch_id:010d}-{kind}"
         self._tagged(rows, batch_id).write.parquet(folder, mode="overwrite")
         return self._scan(spark, [folder]).drop("batch_id")

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse import build_session
 from tests import samples
@@ -44,6 +45,19 @@ def as_on_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Collects every DataFrame that the test writes as Parquet, staged ones included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -78,7 +78,7 @@ _NAMES = [
 ]
 _COUNTRIES = ["Aland", "aland", "", "Borea", "Borea", "Corin"]
 _CATEGORIES = ["Tea", "Tools", "Tools", "", _EMOJI, _WIDE_LETTER]
-_PRODUCTS = ["green tea", "Green Tea", "", "saw", "saw", "nail", _EMOJI, _WIDE_LETTER, " awl", "a;b"]
+_PRODUCTS = ["red tea", "Red Tea", "", "saw", "saw", "nail", _EMOJI, _WIDE_LETTER, " awl", "a;b"]
 _DAYS = [
     date(1, 1, 1),
     date(1582, 10, 20),
@@ -124,7 +124,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def customer(customer_id: int) -> tuple:
         address = draw.choice(["", "1 Elm", "1 ELM", "2\tOak\r\n", "3 Yew; rear", "4 Fir"])
         city = draw.choice(["", "Ärn", "ärn", "Bly", "BLY"])
-        return customer_id, *mostly_first(_NAMES), address, city, mostly_first([1, 2, 3, 4, 5, 6, 9])
+        name, country_id = mostly_first(_NAMES), mostly_first([1, 2, 3, 4, 5, 6, 9])
+        return customer_id, *name, address, city, country_id
 
     def purchase() -> tuple:
         quantity = mostly_first([1, 1, 2, 2, 3, 3, 0, -1, -2, 400, 2**33])
@@ -180,14 +181,15 @@ def _awkward_export(draw: Random) -> list[tuple]:
 
     names = [*map(" ".join, _NAMES), "Solo", "New  \N{EM SPACE}Buyer", "Other New Buyer"]
     head = [names, ["1 Elm", ""], ["Bly", ""], [*_COUNTRIES, "Nova"], ["East", "west", "", _EMOJI]]
+    days = [day.isoformat().replace("-", "") for day in _DAYS[:9]]
     lists = [
         [*_PRODUCTS[:-1], "new tea", "new saw"],
         [*_CATEGORIES, "Toys"],
+        ["leaf", "", "steel"],
         ["0.5", "4.", "-.5", "+1.2e1", "0.00005", "2.00004", "1e14", "nan", "1_0", "1,5", "", "1d"],
         ["1", "2", "+3", "007", "-1", "0", "3.0", "1e2", "", "9223372036854775808", "٣"],
-        [*(day.isoformat().replace("-", "") for day in _DAYS[:9]), "20230229", "00000101", "2020115"],
+        [*days, "20230229", "00000101", "2020115"],
     ]
-    lists.insert(2, ["leaf", "", "steel"])
 
     def record() -> str:
         size = draw.randint(1, 6)
@@ -198,9 +200,12 @@ def _awkward_export(draw: Random) -> list[tuple]:
         return "\t".join([*fields, "extra"][: draw.choice([11] * 20 + list(range(13)))])
 
     stray = "Lone Ranger\t\t\tAtlantis\t\tsaw\tUndescribed\t\t1\t1\t20240229"
-    unpriced = "Ann Lee\t\t\tAland\tEast\tnail;mystery\tTools;Unlisted\tsteel\t1;2\t1;1\t20240229;20240229"
+    unpriced = (
+        "Ann Lee\t\t\tAland\tEast\t"
+        "nail;mystery\tTools;Unlisted\tsteel\t1;2\t1;1\t20240229;20240229"
+    )
     return [
-        *numbered("a 10%+[x].tsv", ["\N{BYTE ORDER MARK}" + HEADER, *_many(record, 90), HEADER, ""]),
+        *numbered("a 10%+[x].tsv", ["\N{BOM}" + HEADER, *_many(record, 90), HEADER, ""]),
         *numbered("a.tsv", [text + "\r" for text in ["", *_many(record, 90), stray, unpriced]]),
         *numbered("B.tsv", [HEADER, *_many(record, 10) * 2]),
         *numbered("only_header.tsv", [HEADER]),

@@ -1,5 +1,6 @@
 """Helpers that write test input and compare results."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import isclose
@@ -97,10 +98,19 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(rows(result), expected)
 
 
+def plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run ``result`` and give the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan(result).split("== Initial Plan ==")[0]
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """Every join has a key, and no row passes through Python."""
+    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan(result))
 
 
 @contextmanager

@@ -28,7 +28,11 @@ def console(spark, shop):
         ("SELECT 'a; DROP TABLE dim_region', '{x}'", 1),
         ("WITH private_view AS (SELECT 1) SELECT * FROM private_view", 1),
         ("FROM dim_region |> WHERE region_id = 1", 1),
-        ("SELECT * FROM dim_customer WHERE customer_id NOT IN (SELECT customer_id FROM order_detail)", 1),
+        (
+            "SELECT * FROM dim_customer "
+            "WHERE customer_id NOT IN (SELECT customer_id FROM order_detail)",
+            1,
+        ),
         ("SELECT * FROM dim_region JOIN VALUES (1), (7) AS wanted(region_id) USING (region_id)", 1),
         ("WITH RECURSIVE n(i) AS (SELECT 1 UNION ALL SELECT i + 1 FROM n WHERE i < 3) FROM n", 3),
     ],

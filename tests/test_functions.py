@@ -60,7 +60,7 @@ def test_valid_prices(spark):
 
 def test_invalid_prices(spark):
     too_large = ["99999999999999.99995", "1e14", "1e99999999999", "9" * 60]
-    malformed = [None, "", ".", "-", "e1", "1e", "1,5", "1_0", "nan", "inf", "1d", "0x1", "1 0", "٣"]
+    malformed = [None, "", "1 0", *". - e1 1e 1,5 1_0 nan inf 1d 0x1 ٣".split()]
     assert_maps(spark, parsing.parse_price, dict.fromkeys(too_large + malformed))
 
 
@@ -92,10 +92,9 @@ def test_the_largest_line_amount_is_exact(spark):
 
 def test_the_earliest_of_equal_gaps_is_the_longest(spark):
     days = [date(2020, 1, day) for day in (1, 3, 13, 23)]
-    starts = applied(
-        spark, lambda value: dates.longest_gap(value)["gap_start"], [days, days[:1], []], "array<date>"
-    )
-    assert starts == [days[1], None, None]
+    longest, *too_short = applied(spark, dates.longest_gap, [days, days[:1], []], "array<date>")
+    assert (longest["gap_start"], longest["gap_end"]) == (days[1], days[2])
+    assert too_short == [None, None]
 
 
 def test_code_fences(spark):

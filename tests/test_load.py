@@ -11,7 +11,6 @@ from tallyhouse import open_database
 from tallyhouse.jobs import audits, load, load_sql
 from tallyhouse.plans import normalize
 from tallyhouse.plans.integrity import IntegrityError, require_sound
-from tallyhouse.sources.schema import STORED_TABLES
 from tests.samples import DIRTY_EXPORT, HEADER, SHOP, awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -62,7 +61,7 @@ LOADED = {
 
 
 def stored(folder):
-    return {table.name: sql_rows(folder, f"FROM {table.name} ORDER BY 1") for table in STORED_TABLES}
+    return {table: sql_rows(folder, f"FROM {table} ORDER BY 1") for table in LOADED}
 
 
 @pytest.fixture
@@ -83,7 +82,7 @@ def tiny_splits(spark):
         yield
 
 
-def test_a_second_load_with_other_line_endings_changes_nothing(spark, dirty_files, tmp_path, target):
+def test_loading_again_with_crlf_endings_changes_nothing(spark, dirty_files, tmp_path, target):
     load.normalize_export(spark, dirty_files, target)
     assert stored(target) == LOADED
     crlf = write_text_files(tmp_path / "crlf", numbered("export.tsv", DIRTY_EXPORT), "\r\n")
@@ -125,7 +124,7 @@ def test_a_compressed_file_without_a_last_line_feed(spark, tmp_path):
     assert_same_rows(rows(records), [(2, "Al Ash"), (3, ""), (4, "Bea Bly")])
 
 
-def test_a_load_that_breaks_a_constraint_publishes_nothing(spark, dirty_files, tmp_path, monkeypatch):
+def test_an_unsound_load_publishes_nothing(spark, dirty_files, tmp_path, monkeypatch):
     build = normalize.build_order_lines
     monkeypatch.setattr(
         normalize, "build_order_lines", lambda *inputs: build(*inputs).replace(4, 99, "product_id")
@@ -170,4 +169,5 @@ def test_every_record_and_purchase_is_either_loaded_or_rejected(spark, tmp_path,
         (5, "bad_quantity"),
         (7, "unknown_customer"),
     ]
-    assert rows(audits.reconcile_export_files(spark, folder)) == [("export.tsv", 10, 6, 12, 7, 30.5)]
+    reconciled = rows(audits.reconcile_export_files(spark, folder))
+    assert reconciled == [("export.tsv", 10, 6, 12, 7, 30.5)]

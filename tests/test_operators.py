@@ -40,6 +40,7 @@ def test_scans_cross_partitions(spark, events):
     scanned = ordered.SortedGroups.of(frame(spark, EVENT, events), ["key"], ["time"]).scan(
         nth=ordered.row_number(),
         total=ordered.running_total(F.col("value")),
+        peak=ordered.running_max(F.col("value") * F.col("time")),
         before=ordered.previous(nullable),
         after=ordered.following(nullable),
     )
@@ -48,7 +49,8 @@ def test_scans_cross_partitions(spark, events):
         padded = [None, *(value or None for _, _, value in group), None]
         for n, event in enumerate(group, 1):
             total = sum(value for _, _, value in group[:n])
-            expected.append((*event, n, total, padded[n - 1], padded[n + 1]))
+            peak = max(value * time for _, time, value in group[:n])
+            expected.append((*event, n, total, peak, padded[n - 1], padded[n + 1]))
     assert_same_rows(rows(scanned.rows), expected)
 
 
@@ -121,7 +123,8 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_with_dead_ends_and_lone_nodes(spark, iterations):
     draw, nodes = Random(3), range(30)
-    weights = Counter((draw.choice([0, draw.randrange(15)]), draw.randrange(25)) for _ in range(150))
+    sources = [draw.choice([0, draw.randrange(15)]) for _ in range(150)]
+    weights = Counter((src, draw.randrange(25)) for src in sources)
     outflow = Counter(src for src, _ in weights.elements())
     scores = dict.fromkeys(nodes, 1 / 30)
     for _ in range(iterations):
@@ -131,7 +134,8 @@ def test_page_rank_with_dead_ends_and_lone_nodes(spark, iterations):
             received[dst] += scores[src] * weight / outflow[src]
         scores = {node: 0.15 / 30 + 0.85 * share for node, share in received.items()}
 
-    edges = frame(spark, "src bigint, dst bigint, weight bigint", [(*e, w) for e, w in weights.items()])
+    weighted = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "src bigint, dst bigint, weight bigint", weighted)
     found = graphs.page_rank(spark.range(30).toDF("node"), edges, iterations, 0.85)
     assert dict(rows(found)) == pytest.approx(scores, rel=1e-12)
 
@@ -165,7 +169,8 @@ def test_pairs_are_exact_however_baskets_are_cut(spark, purchases, min_buyers, b
     ]
     table = frame(spark, "buyer int, basket int, item int", purchases)
     pairs = baskets.shared_pairs(table, min_buyers, block_size)
-    assert_same_rows(rows(pairs.select("item_a", "item_b", "buyers", "buyers_a", "buyers_b")), expected)
+    found = rows(pairs.select("item_a", "item_b", "buyers", "buyers_a", "buyers_b"))
+    assert_same_rows(found, expected)
 
 
 def test_huge_baskets_are_not_expanded_into_pairs(spark):
@@ -173,7 +178,8 @@ def test_huge_baskets_are_not_expanded_into_pairs(spark):
     items = spark.range(100_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     buyers = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("item") / 2))
     pairs = baskets.shared_pairs(items.withColumn("buyer", F.explode(buyers)), min_buyers=3)
-    assert rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "buyers").count()) == [(1, 3, 50_000)]
+    by_distance = pairs.groupBy(F.col("item_b") - F.col("item_a"), "buyers").count()
+    assert rows(by_distance) == [(1, 3, 50_000)]
 
 
 def test_frequent_sets_of_every_size(spark, purchases):

@@ -48,7 +48,8 @@ def test_later_lines_change_nothing(spark, awkward, tmp_path, job):
 def test_tiny_histories(spark, tmp_path, lines):
     folder = write_tables(tmp_path, **{**SHOP, "order_detail": SHOP["order_detail"][:lines]})
     assert {row[-1] for row in rows(predictions.customer_segments(spark, folder))} <= set(range(5))
-    assert all(0 < row[-1] < 1 for row in rows(predictions.predict_lapsing_customers(spark, folder)))
+    chances = rows(predictions.predict_lapsing_customers(spark, folder))
+    assert chances and all(0 < row[-1] < 1 for row in chances)
     forecast = rows(predictions.forecast_monthly_sales(spark, folder, date(2020, 2, 1)))
     assert len(forecast) == 6 and all(isfinite(row[-1]) for row in forecast)
 
@@ -138,7 +139,7 @@ def test_the_forecast_beats_last_year(spark, folder):
     monthly = f"""{WITH_SALES}
         SELECT category_id, date_trunc('month', order_date)::DATE, round(sum(amount), 2)::DOUBLE
         FROM sales SEMI JOIN dim_category USING (category_id) GROUP BY ALL"""
-    sales = Counter({(category, month): total for category, month, total in sql_rows(folder, monthly)})
+    sales = Counter({row[:2]: row[2] for row in sql_rows(folder, monthly)})
     found = rows(predictions.forecast_monthly_sales(spark, folder))
     wanted = {(category, date(2024, month, 1)) for category, _ in sales for month in range(7, 13)}
     assert sorted(row[:2] for row in found) == sorted(wanted)

@@ -9,7 +9,6 @@ import pytest
 from tallyhouse import open_database
 from tallyhouse.jobs import drilldown, reports
 from tallyhouse.plans.reports import lines_of_customer
-from tests.samples import SHOP
 from tests.support import assert_same_rows, rows, sql_rows, write_tables
 
 EXPECTED = {
@@ -101,12 +100,12 @@ def test_a_tie_for_the_last_place_stays(spark, tmp_path):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_lines_by_recency(spark, shop):
-    assert [row[0] for row in rows(drilldown.lines_by_recency(spark, shop))] == [9, 8, 5, 6, 7, 4, 3, 2, 1]
+    lines = rows(drilldown.lines_by_recency(spark, shop))
+    assert [line[0] for line in lines] == [9, 8, 5, 6, 7, 4, 3, 2, 1]
 
 
-def test_publishing_replaces_an_earlier_and_a_half_written_set(spark, shop, tmp_path, target):
-    earlier = write_tables(tmp_path / "earlier", **{**SHOP, "order_detail": SHOP["order_detail"][:2]})
-    reports.publish_reports(spark, earlier, target)
+def test_publishing_replaces_an_earlier_and_a_half_written_set(spark, shop, awkward, target):
+    reports.publish_reports(spark, awkward, target)
     Path(target, "sales_by_region.parquet", "part-99.parquet").write_text("cut off by a stop")
     reports.publish_reports(spark, shop, target)
     for job, expected in EXPECTED.items():

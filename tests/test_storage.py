@@ -22,7 +22,8 @@ def local_path(location):
 
 def test_staged_rows_lie_in_the_shared_folder(spark):
     files = stage(spark.range(3)).inputFiles()
-    assert files and all(local_path(f).is_relative_to(local_path(shared_folder(spark))) for f in files)
+    shared = local_path(shared_folder(spark))
+    assert files and all(local_path(file).is_relative_to(shared) for file in files)
 
 
 def test_the_folder_that_the_cluster_names_is_used():

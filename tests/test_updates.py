@@ -42,7 +42,8 @@ def test_a_refused_row_is_quarantined_and_hides_no_earlier_one(spark, tmp_path,
         (1, 99, 2, day, 8, later),
         (1, 1, 99, day, 9, later),
     ]
-    merged = updates.upsert_staged_orders(spark, write_tables(tmp_path, staged_orders=staged, **SHOP), target)
+    folder = write_tables(tmp_path, staged_orders=staged, **SHOP)
+    merged = updates.upsert_staged_orders(spark, folder, target)
     assert rows(merged.where("action <> 'unchanged'")) == [(1, 1, 2, day, 7, "updated")]
     assert sql_rows(target, "SELECT quantity, reason FROM refused_orders ORDER BY 1") == [
         (8, "unknown_customer_id"),
@@ -60,8 +61,8 @@ def test_only_copies_beyond_the_stored_ones_are_appended(spark, shop, tmp_path,
     target = folder if in_place else str(tmp_path / "target")
     new = [(order_id, 3, 2, date(2020, 4, 1), 4) for order_id in (10, 11)]
 
-    assert_same_rows(rows(updates.append_export_orders(spark, folder, target)), new)
-    assert_same_rows(rows(updates.append_export_orders(spark, folder, target)), [] if in_place else new)
+    for expected in (new, [] if in_place else new):
+        assert_same_rows(rows(updates.append_export_orders(spark, folder, target)), expected)
     assert sql_rows(target, "FROM order_detail ORDER BY 1") == SHOP["order_detail"] + new
 
 
@@ -89,7 +90,8 @@ def test_a_correction_can_empty_a_year_and_leaves_other_years_alone(spark, tmp_p
     files = sorted(untouched.iterdir())
 
     tables = {**SHOP, "staged_orders": [(9, 4, 2, date(2022, 5, 1), 0, NOON)]}
-    changed = updates.refresh_quarterly_sales(spark, write_tables(tmp_path / "db", **tables), target)
+    folder = write_tables(tmp_path / "db", **tables)
+    changed = updates.refresh_quarterly_sales(spark, folder, target)
     assert sorted(rows(changed)) == [("Q1", 2021, 4, 3.0, None), ("Q2", 2022, 4, None, 0.0)]
     assert_same_rows(sql_rows(target, STORED_REPORT), recomputed_report(tables, tmp_path))
     assert sorted(untouched.iterdir()) == files
