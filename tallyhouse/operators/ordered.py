@@ -85,7 +85,7 @@ class SortedGroups:
 
     _rows: DataFrame
     _keys: list[str]
-    _cut_groups: DataFrame
+    _sliced: DataFrame
 
     @classmethod
     def of(
@@ -93,8 +93,7 @@ class SortedGroups:
     ) -> SortedGroups:
         """Group by ``keys``, which must not be null, and sort by ``order``, which must not tie."""
         sliced = _sort_into_slices(rows, [*keys, *order])
-        # A group that lies in several slices opens at least one of them.
-        return cls(sliced, list(keys), sliced.where(F.col(_ROW) == 0).select(*keys))
+        return cls(sliced, list(keys), sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -106,23 +105,27 @@ class SortedGroups:
 
     def scan(self, **scans: Scan) -> SortedGroups:
         """Add one new column per scan."""
-        part = [_SLICE, *self._keys]
-        rows_of_part = Window.partitionBy(*part).orderBy(_ROW)
-        # Both broadcasts are bounded: only the first and last group of a slice can be cut.
-        carried = self._rows.join(F.broadcast(self._carries(scans)), part, "left")
+        rows_of_part = Window.partitionBy(_SLICE, *self._keys).orderBy(_ROW)
         columns = {name: scan.finish(F.col(name), rows_of_part) for name, scan in scans.items()}
-        return replace(self, _rows=carried.withColumns(columns))
+        return replace(self, _rows=self._with_carries(scans).withColumns(columns))
 
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        cut = self._rows
+    def _with_carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """Both broadcasts are bounded: only the first and last group of a slice can be cut."""
+        if _is_one_slice(self._sliced):
+            return self._rows.withColumns(dict.fromkeys(scans, F.lit(None)))
+        cut, part = self._rows, [_SLICE, *self._keys]
         if self._keys:
-            cut = cut.join(F.broadcast(self._cut_groups), self._keys, "left_semi")
-        slices = Window.partitionBy(*self._keys).orderBy(_SLICE)
-        return (
-            cut.groupBy(_SLICE, *self._keys)
+            # A group that lies in several slices opens at least one of them.
+            openers = self._sliced.where(F.col(_ROW) == 0).select(self._keys)
+            cut = cut.join(F.broadcast(openers), self._keys, "left_semi")
+        slices = Window.partitionBy(self._keys).orderBy(_SLICE)
+        carries = (
+            cut.groupBy(part)
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
             .withColumns({name: scan.carry(F.col(name), slices) for name, scan in scans.items()})
         )
+        carried = self._rows.join(F.broadcast(carries), part, "left")
+        return carried.select(*self._rows.columns, *scans)
 
 
 def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -131,9 +134,13 @@ def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFra
     return stage(rows.orderBy(*order).withColumns(position))
 
 
+def _is_one_slice(sliced: DataFrame) -> bool:
+    return len(sliced.inputFiles()) <= 1
+
+
 def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
     """Fetches the size of each slice, which is at most one number per shuffle partition."""
-    if len(sliced.inputFiles()) <= 1:
+    if _is_one_slice(sliced):
         return F.lit(0)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))

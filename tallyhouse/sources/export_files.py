@@ -78,9 +78,12 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
     for name in entry_names(lines.sparkSession, export_folder):
         if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise ValueError(f"{export_folder} holds {name}, which is not part of an export.")
-    header = F.when(row_in_partition() == 0, FIELD_SEPARATOR.join(FIELDS) + "\n").otherwise("")
+    header = FIELD_SEPARATOR.join(FIELDS)
+    above = F.when(row_in_partition() == 0, header + "\n").otherwise("")
+    # Spark writes a file for the first partition even if it is empty, so that one is all header.
+    first_file = lines.sparkSession.range(1, numPartitions=1).select(F.lit(header))
     (
-        lines.select(F.concat(header, "line_text"))
+        first_file.union(lines.select(F.concat(above, "line_text")))
         .write.mode("overwrite")
         .option("maxRecordsPerFile", 0)
         .text(export_folder, compression="none", lineSep="\n")
