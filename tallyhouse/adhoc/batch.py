@@ -103,7 +103,7 @@ def _execute(spark: SparkSession, attempts: list[_Attempt], folder: str) -> list
     results = [attempt.rows for attempt in attempts if attempt.rows is not None]
     path = f"{folder}/{uuid4().hex}"
     try:
-        union_all([statuses, *results]).hint("rebalance").write.parquet(path)
+        union_all([statuses, *results]).hint("rebalance", "text_id").write.parquet(path)
     except _QUERY_ERRORS as error:
         if not results:
             raise

@@ -8,7 +8,7 @@ from tallyhouse.plans.normalize import build_order_lines, normalize
 from tallyhouse.plans.reports import Reports
 from tallyhouse.sources import schema
 from tallyhouse.sources.database import Database, open_database, write_database, write_table
-from tallyhouse.sources.export_files import landed_records, read_lines, read_records
+from tallyhouse.sources.export_files import LIST_FIELDS, landed_records, read_lines, read_records
 from tallyhouse.sources.storage import output_folder, stage
 
 
@@ -47,12 +47,12 @@ def build_region(spark: SparkSession, folder: str, target: str | None = None) ->
 
 def build_country(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and store the country table from the landed export, linked to the regions."""
-    return _build(landed_records(spark, folder), schema.COUNTRY, target)
+    return _build(_without_lists(spark, folder), schema.COUNTRY, target)
 
 
 def build_customer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and store the customer table from the landed export, one row per valid record."""
-    return _build(landed_records(spark, folder), schema.CUSTOMER, target)
+    return _build(_without_lists(spark, folder), schema.CUSTOMER, target)
 
 
 def build_category(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -92,6 +92,11 @@ def _load(spark: SparkSession, export_folder: str, target: str | None) -> Databa
     return write_database(tables, output_folder(spark, target))
 
 
+def _without_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """The small part of each record that several tables need, so the text is scanned once."""
+    return stage(landed_records(spark, folder).drop(*LIST_FIELDS))
+
+
 def _build(records: DataFrame, table: schema.Table, target: str | None) -> DataFrame:
     folder = output_folder(records.sparkSession, target)
     return write_table(normalize(records)[table], folder, table.name)

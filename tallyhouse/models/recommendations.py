@@ -7,6 +7,7 @@ pull times its share of the shelf, on whichever of its two shelves that is more.
 
 The best products by this score are found exactly without scoring every customer against every
 product: whoever bought n products of a shelf finds its best k unbought ones in the first n + k.
+The score at that depth is also a floor, below which no product of any other shelf can matter.
 """
 
 from datetime import date
@@ -41,11 +42,10 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
         pull.alias("pull"), (F.count("*") + places).alias("depth")
     )
     scores = (
-        repeat_rows(visits, "depth", "position")
-        .join(_arrange(shelved), ["shelf", "position"])
+        _candidates(visits, _arrange(shelved))
         .join(history, ["customer_id", "product_id"], "left_anti")
         .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("pull") * F.col("share")).alias("score"))
+        .agg(F.max("score").alias("score"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -55,6 +55,23 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
     )
 
 
+def _candidates(visits: DataFrame, arranged: DataFrame) -> DataFrame:
+    """The scored products within each visit's ``depth`` that reach the customer's floor."""
+    score = F.col("pull") * F.col("share")
+    at_depth = arranged.select("shelf", F.col("position").alias("depth"), "share")
+    floored = (
+        visits.join(at_depth, ["shelf", "depth"], "left")
+        .withColumn("floor", F.max(F.nvl(score, F.lit(0))).over(Window.partitionBy("customer_id")))
+        .drop("share")
+    )
+    return (
+        repeat_rows(floored, "depth", "position")
+        .join(arranged, ["shelf", "position"])
+        .where(score >= F.col("floor"))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
 def _arrange(shelved: DataFrame) -> DataFrame:
     """Each product's ``position`` on each of its shelves, and its ``share`` of the buyers there."""
     buyers = shelved.groupBy("shelf", "product_id").count()

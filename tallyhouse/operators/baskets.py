@@ -63,9 +63,9 @@ def frequent_sets(purchases: DataFrame, support: Fraction, min_baskets: int) ->
     needed = max(ceil(all_baskets * support), min_baskets)
 
     # There are at most (mean basket size / support) of these, which bounds the arrays below.
-    frequent_items = bought.groupBy("item").count().where(F.col("count") >= needed)
+    frequent_items = stage(bought.groupBy("item").count().where(F.col("count") >= needed))
     baskets = (
-        join_lookup(bought, frequent_items, "item", "left_semi")
+        bought.join(frequent_items, "item", "left_semi")
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .select(F.slice("later", 1, 0).alias("items"), "later", F.lit(1).alias("baskets"))

@@ -1,22 +1,27 @@
-"""What a load silently drops or changes, made visible."""
+"""What a load silently drops or changes, made visible.
+
+Names are resolved against the very tables that the load would build, so the audits cannot drift
+away from its rules.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import line_amount, round_money
 from tallyhouse.functions.text import has_several_words, strip
-from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.plans.normalize import (
     ENTRIES,
-    last_listings,
-    listed_categories,
     listed_items,
     listed_places,
-    listed_prices,
+    normalize,
+    resolve,
     with_full_name,
 )
 from tallyhouse.plans.sales import total_quantity
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER, LIST_SEPARATOR, RECORD_ORDER
+from tallyhouse.sources.schema import COUNTRY, CUSTOMER, PRODUCT
+from tallyhouse.sources.storage import stage
 
 
 def all_items(records: DataFrame) -> DataFrame:
@@ -26,25 +31,27 @@ def all_items(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that give no customer, with the reason. ``records`` must keep ``line_text``."""
-    rejected = _judged_records(records).where(F.col("reason").isNotNull())
+    countries = normalize(stage(listed_places(records).distinct())).countries
+    rejected = _judged_records(records, countries).where(F.col("reason").isNotNull())
     return rejected.select(*RECORD_ORDER, "reason", strip("line_text").alias("line_text"))
 
 
 def rejected_purchases(records: DataFrame) -> DataFrame:
     """The listed purchases that give no order line, with the reason."""
-    rejected = _judged_purchases(records).where(F.col("reason").isNotNull())
+    rejected = _judged_purchases(records, normalize(records)).where(F.col("reason").isNotNull())
     return rejected.select(*EXPORT_ORDER, "product", "reason")
 
 
 def reconcile_files(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per file of ``lines``, header-only ones included: what it lists and what a load keeps."""
+    loaded = normalize(records)
     listed = (
-        _judged_records(records)
+        _judged_records(records, loaded.countries)
         .groupBy("file_name")
         .agg(F.count("*").alias("records"), F.count_if(F.isnull("reason")).alias("customers"))
     )
-    loaded = (
-        _judged_purchases(records)
+    kept = (
+        _judged_purchases(records, loaded)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("listed_items"),
@@ -53,22 +60,21 @@ def reconcile_files(lines: DataFrame, records: DataFrame) -> DataFrame:
         )
     )
     files = lines.select("file_name").distinct()
-    return files.join(listed, "file_name", "left").join(loaded, "file_name", "left").fillna(0)
+    return files.join(listed, "file_name", "left").join(kept, "file_name", "left").fillna(0)
 
 
 def repricing_effect(records: DataFrame) -> DataFrame:
     """Per product, its sales at the listed prices against its sales at the one loaded price."""
-    at_each_price = (
-        _listed_purchases(records, "price")
-        .dropna()
-        .groupBy("product", "price")
-        .agg(F.count("*").alias("lines"), total_quantity())
-    )
+    customers, products = normalize(records).load(CUSTOMER, PRODUCT)
     at_listed_prices, at_loaded_price = F.sum(line_amount("price")), F.sum(line_amount())
     repriced = F.when(F.col("price") != F.col("unit_price"), F.col("lines")).otherwise(0)
     return (
-        join_lookup(at_each_price, _loaded_prices(records), "product")
-        .groupBy(F.col("product").alias("product_name"))
+        _listed_purchases(records, customers, "price")
+        .dropna()
+        .groupBy(F.col("product").alias("product_name"), "price")
+        .agg(F.count("*").alias("lines"), total_quantity())
+        .join(products, "product_name")
+        .groupBy("product_name")
         .agg(
             F.sum("lines").alias("line_count"),
             F.sum(repriced).alias("repriced_lines"),
@@ -96,51 +102,43 @@ def country_region_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def _judged_records(records: DataFrame) -> DataFrame:
+def _judged_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Every record, with the first ``reason`` why it gives no customer; null if it gives one."""
-    countries = listed_places(records).select("country", F.lit(True).alias("known")).distinct()
     reason = (
         F.when(F.col("name") == "", "blank")
         .when(F.isnull("country"), "too_short")
         .when(~has_several_words("name"), "one_word_name")
-        .when(F.isnull("known"), "unknown_country")
+        .when(F.isnull("country_id"), "unknown_country")
     )
-    judged = join_lookup(with_full_name(records), countries, "country", "left")
-    return judged.withColumn("reason", reason).drop("known")
+    located = resolve(with_full_name(records), "country", COUNTRY, countries, "left")
+    return located.withColumn("reason", reason)
 
 
-def _judged_purchases(records: DataFrame) -> DataFrame:
+def _judged_purchases(records: DataFrame, loaded: Database) -> DataFrame:
     """Every product entry, with the first ``reason`` why it gives no order line, if any."""
+    customers, products = loaded.load(CUSTOMER, PRODUCT)
     reason = (
         F.when(F.isnull("full_items"), "short_record")
-        .when(F.isnull("known_customer"), "unknown_customer")
+        .when(F.isnull("customer_id"), "unknown_customer")
         .when(F.col("item_no") > F.col("full_items"), "short_list")
-        .when(F.isnull("unit_price"), "unknown_product")
+        .when(F.isnull("product_id"), "unknown_product")
         .when(F.isnull("quantity"), "bad_quantity")
         .when(F.isnull("order_date"), "bad_date")
     )
-    priced = join_lookup(_listed_purchases(records), _loaded_prices(records), "product", "left")
+    prices = products.withColumnRenamed("product_name", "product")
+    priced = _listed_purchases(records, customers).join(prices, "product", "left")
     return priced.withColumn("reason", reason)
 
 
-def _listed_purchases(records: DataFrame, *entries: str) -> DataFrame:
-    """Every product entry with its quantity, its date and further ``entries``, valid or not.
+def _listed_purchases(records: DataFrame, customers: DataFrame, *entries: str) -> DataFrame:
+    """Every product entry with its customer, quantity, date and further ``entries``, or nulls.
 
     ``full_items`` says how far both the quantities and the dates of the record reach.
     """
-    customers = _judged_records(records).where(F.isnull("reason"))
-    names = customers.select("name", F.lit(True).alias("known_customer")).distinct()
     lengths = [F.array_size(F.split(name, LIST_SEPARATOR)) for name in ("quantities", "dates")]
-    buyers = join_lookup(with_full_name(records), names, "name", "left").withColumn(
+    buyers = resolve(with_full_name(records), "name", CUSTOMER, customers, "left").withColumn(
         "full_items", F.when(F.col("dates").isNotNull(), F.least(*lengths))
     )
     entries = ("product", "quantity", "order_date", *entries)
-    items = listed_items(buyers, *entries, keep=["known_customer", "full_items"], to_longest=True)
+    items = listed_items(buyers, *entries, keep=["customer_id", "full_items"], to_longest=True)
     return items.where(F.col("product").isNotNull())
-
-
-def _loaded_prices(records: DataFrame) -> DataFrame:
-    """The ``unit_price`` that a load gives each product. No table has to be numbered for this."""
-    categories = listed_categories(records).select("category").distinct()
-    listings = join_lookup(listed_prices(records), categories, "category", "left_semi")
-    return last_listings(listings).select(F.col("product_name").alias("product"), "unit_price")

@@ -15,7 +15,14 @@ from tallyhouse.jobs.load_sql import WITH_EXPORT
 from tallyhouse.jobs.predictions import HOLDOUT_START
 from tallyhouse.jobs.reports_sql import WITH_SALES
 from tests.samples import HEADER, SHOP, awkward_tables
-from tests.support import assert_same_rows, numbered, rows, sql_rows, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    numbered,
+    rows,
+    sql_rows,
+    write_tables,
+)
 
 HELD_OUT_JOBS = [
     predictions.recommend_products,
@@ -113,6 +120,31 @@ def test_recommendations_when_few_products_are_left(spark, awkward):
     checked_offers(spark, awkward, purchases_around_cutoff(awkward)[0])
 
 
+def test_recommendations_equal_scoring_every_customer_against_every_product(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    exhaustive = """
+        WITH history AS (
+            SELECT DISTINCT customer_id, product_id, category_id
+            FROM order_detail JOIN dim_product USING (product_id)
+            WHERE quantity > 0 AND order_date < '2024-07-01'
+        ), shares AS (
+            SELECT product_id, category_id, count(*) / sum(count(*)) OVER () AS of_all,
+                   count(*) / sum(count(*)) OVER (PARTITION BY category_id) AS of_category
+            FROM history GROUP BY 1, 2
+        ), scores AS (
+            SELECT customer_id, product_id, greatest(pull * of_category, 5 * of_all) AS score
+            FROM (SELECT DISTINCT customer_id FROM history) CROSS JOIN shares
+            LEFT JOIN (SELECT customer_id, category_id, count(*) AS pull FROM history GROUP BY ALL)
+                 USING (customer_id, category_id)
+            ANTI JOIN history USING (customer_id, product_id)
+        )
+        SELECT customer_id, row_number() OVER best_first AS place, product_id, score FROM scores
+        WINDOW best_first AS (PARTITION BY customer_id ORDER BY score DESC, product_id)
+        QUALIFY place <= 10
+    """
+    assert_matches_sql(predictions.recommend_products(spark, folder), folder, exhaustive)
+
+
 def area_under_roc(scores, outcomes):
     ranks, positives = pd.Series(scores).rank()[outcomes], outcomes.sum()
     return (ranks.sum() - positives * (positives + 1) / 2) / positives / (~outcomes).sum()
