@@ -7,7 +7,7 @@ from datetime import date
 from fractions import Fraction
 from pkgutil import resolve_name
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tallyhouse.adhoc.console import first_line
@@ -85,16 +85,18 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that ``argv`` names, and save or print its result."""
     parser = build_parser()
-    arguments = vars(parser.parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
     try:
-        result = job(build_session(), **arguments)
-        if save:
-            result.write.parquet(save)
-        else:
-            result.show(show, truncate=80)
-    except (ValueError, AnalysisException) as error:
-        parser.exit(1, f"{job.__name__}: {first_line(error)}\n")
+        _run(**vars(parser.parse_args(argv)))
+    except (OSError, ValueError, PySparkException) as error:
+        parser.exit(1, f"{parser.prog}: {first_line(error)}\n")
+
+
+def _run(job: Job, save: str | None, show: int, **parameters: object) -> None:
+    result = job(build_session(), **parameters)
+    if save:
+        result.write.parquet(save)
+    elif show:
+        result.show(show, truncate=80)
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -79,7 +79,8 @@ def customer_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Give the country and region in which each customer's sales count."""
-    located = sales.located_customers(open_database(spark, folder))
+    db = open_database(spark, folder)
+    located = sales.with_region(db, db.customers)
     return located.select("customer_id", "city", "country_name", "region_name")
 
 
@@ -179,7 +180,7 @@ def top_customers_per_country(
 ) -> DataFrame:
     """Find the customers who bring each country the most sales, ties kept."""
     db = open_database(spark, folder)
-    totals = sales.with_country(db, total_by(valued_lines(db), "customer_id"))
+    totals = sales.with_country(db, sales.customer_totals(db, valued_lines(db)))
     return top_ranked(totals, ["country_name"], "amount", places).select(
         "country_name", "customer_id", round_money("amount").alias("total"), "rank"
     )

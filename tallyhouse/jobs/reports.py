@@ -1,5 +1,7 @@
 """The standard sales reports of a stored database."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +9,9 @@ from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans import listings
 from tallyhouse.plans.reports import TOP_PLACES, Reports
-from tallyhouse.plans.sales import quarterly_totals, valued_lines
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.database import open_database, write_table
-from tallyhouse.sources.storage import output_folder, stage
+from tallyhouse.sources.storage import output_folder
 
 # The account that the one-customer reports show unless they are given another.
 KEY_ACCOUNT = "Tavrin O'Quellmar"
@@ -113,10 +114,10 @@ def publish_reports(spark: SparkSession, folder: str, target: str | None = None)
     Seven of them share one pass over the order lines. Returns the rows and the control total of
     each report as it was written.
     """
-    db, target = open_database(spark, folder), output_folder(spark, target)
-    reports = Reports(db, sales=stage(quarterly_totals(valued_lines(db))))
+    reports, target = _reports(spark, folder), output_folder(spark, target)
+    reports.store_shared_totals()
 
-    def publish(report) -> DataFrame:
+    def publish(report: Callable[[Reports], DataFrame]) -> DataFrame:
         measure = PUBLISHED_REPORTS[report]
         figure = F.col(measure) if measure else F.lit(None)
         return write_table(report(reports), target, report.__name__).agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import apply_changes, effective_changes, with_actions
 from tallyhouse.plans import changes, histories
-from tallyhouse.plans.reports import Reports
+from tallyhouse.plans.reports import QUARTERLY_KEY, Reports
 from tallyhouse.sources.database import (
     Database,
     open_database,
@@ -80,16 +80,10 @@ def refresh_quarterly_sales(
         write_table(from_scratch, target, QUARTERLY_REPORT, partition_by=["Year"])
     report = spark.read.schema(from_scratch.schema).parquet(path)
 
-    group = ["Quarter", "Year", "CustomerID"]
-    staged = stage(changes.accepted(changes.judge_staged(db, STAGED_ORDERS, db[STAGED_ORDERS])))
-    revised = stage(
-        changes.revised_quarterly_totals(db, staged)
-        .join(report.withColumnRenamed("Total", "OldTotal"), group, "left")
-        .where(~F.col("Total").eqNullSafe(F.col("OldTotal")))
-    )
+    revised = stage(changes.quarterly_revisions(db, report))
     years = revised.agg(F.collect_set("Year")).first()[0]
-    replace_partitions(apply_changes(report, revised, group).dropna(), path, "Year", years)
-    return revised.select(*group, "OldTotal", F.col("Total").alias("NewTotal"))
+    replace_partitions(apply_changes(report, revised, QUARTERLY_KEY).dropna(), path, "Year", years)
+    return revised.select(*QUARTERLY_KEY, "OldTotal", F.col("Total").alias("NewTotal"))
 
 
 def customer_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -4,6 +4,7 @@
 """
 
 from fractions import Fraction
+from itertools import count
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -70,15 +71,14 @@ def frequent_sets(purchases: DataFrame, support: Fraction, min_baskets: int) ->
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .select(F.slice("later", 1, 0).alias("items"), "later", F.lit(1).alias("baskets"))
     )
-    candidates, levels = _extend(_extend(stage(_merge_extensible(baskets)))), []
-    while True:
-        counts = candidates.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        levels.append(stage(counts.where(F.col("baskets") >= needed)))
-        # A frequent set of n items has n frequent subsets that are one item shorter.
-        if levels[-1].count() < len(levels) + 2:
+    occurrences, levels = _extend(stage(_merge_extensible(baskets))), []
+    for size in count(2):
+        sets = _extend(occurrences).groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        levels.append(stage(sets.where(F.col("baskets") >= needed)))
+        # A set with one more item would have size + 1 frequent subsets among these.
+        if levels[-1].count() <= size:
             break
-        frequent = candidates.join(levels[-1], "items", "left_semi")
-        candidates = _extend(stage(_merge_extensible(frequent)))
+        occurrences = stage(_merge_extensible(_extend(_leading_to(levels[-1], occurrences))))
     return union_all(levels).withColumn("support", F.try_divide("baskets", F.lit(all_baskets)))
 
 
@@ -91,6 +91,14 @@ def _extend(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _leading_to(sets: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """Keep only those ``later`` items that turn an occurrence into one of ``sets``."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("items")
+    endings = sets.groupBy(prefix).agg(F.collect_list(F.array_max("items")).alias("endings"))
+    viable = join_lookup(occurrences, endings, "items")
+    return viable.withColumn("later", F.sort_array(F.array_intersect("later", "endings")))
+
+
 def _merge_extensible(occurrences: DataFrame) -> DataFrame:
     extensible = occurrences.where(F.size("later") > 0)
     return extensible.groupBy("items", "later").agg(F.sum("baskets").alias("baskets"))

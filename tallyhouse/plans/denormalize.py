@@ -7,7 +7,7 @@ from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import blank_out
 from tallyhouse.operators.ordered import SortedGroups, row_number
-from tallyhouse.plans.sales import located_customers, with_category, with_region
+from tallyhouse.plans.sales import named_customers, with_category, with_customer, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import FIELD_SEPARATOR, LIST_FIELDS, LIST_SEPARATOR
 from tallyhouse.sources.schema import ORDER_DETAIL
@@ -22,7 +22,7 @@ def sales_mart(db: Database) -> DataFrame:
 
     No line is dropped. Where a reference finds no row, the columns behind it are null.
     """
-    located = with_region(db, db.lines, "left")
+    located = with_region(db, with_customer(db, db.lines, "left"), "left")
     return with_category(db, located.join(db.products, "product_id", "left"), "left").select(
         *ORDER_DETAIL.columns,
         calendar_year("order_date").alias("order_year"),
@@ -68,7 +68,8 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
         F.when(F.size("items") > 0, F.array_join(F.col("items")[name], LIST_SEPARATOR))
         for name in LIST_FIELDS
     ]
-    heads = located_customers(db, "left").select("customer_id", _customer_fields().alias("head"))
+    customers = with_region(db, named_customers(db), "left")
+    heads = customers.select("customer_id", _customer_fields().alias("head"))
     return chunks.join(heads, "customer_id").select(
         "customer_id", "chunk_no", F.concat_ws(FIELD_SEPARATOR, "head", *lists).alias("line_text")
     )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import year_and_all
-from tallyhouse.plans.sales import valued_lines, with_category, with_country, with_region
+from tallyhouse.plans.sales import (
+    valued_lines,
+    with_category,
+    with_country,
+    with_customer,
+    with_region,
+)
 from tallyhouse.sources.database import Database
 
 # 2**14 buckets give a standard error of about 0.8%.
@@ -26,7 +32,7 @@ def distinct_buyers(db: Database) -> DataFrame:
     counted = {"customers": "customer_id", "products": "product_id"}
     sketches = [F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(n) for n, key in counted.items()]
     return (
-        with_country(db, db.lines)
+        with_country(db, with_customer(db, db.lines))
         .groupBy("country_name", F.year("order_date").alias("year"))
         .agg(*sketches)
         .withColumn("period", F.explode(year_and_all("year")))
@@ -86,7 +92,7 @@ def regional_sales_from_sample(db: Database, sample: DataFrame, chance: float) -
     """Every region's sampled lines, and its sales scaled up from them."""
     sums = [F.sum("lines").alias("lines"), F.sum("amount").alias("amount")]
     sales = valued_lines(db, sample).withColumn("lines", F.lit(1))
-    per_customer = sales.groupBy("customer_id").agg(*sums)
+    per_customer = with_customer(db, sales.groupBy("customer_id").agg(*sums))
     per_region = with_region(db, per_customer).groupBy("region_name").agg(*sums)
     regions = db.regions.select("region_name").distinct()
     return regions.join(per_region, "region_name", "left").select(

@@ -1,5 +1,6 @@
 """Which products sell together, lead to one another, or do not sell at all."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ def idle_products(db: Database, year: int) -> DataFrame:
     """Products without a sale in ``year``, with the date of their last sale before it, if any."""
     last_sales = (
         purchases(db)
-        .where(F.year("order_date") <= year)
+        .where(F.col("order_date") <= date(year, 12, 31))
         .groupBy("product_id")
         .agg(F.max("order_date").alias("last_sale_date"))
     )

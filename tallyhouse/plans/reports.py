@@ -15,34 +15,41 @@ from tallyhouse.operators.ranking import first_rows, rank_small_groups, top_rank
 from tallyhouse.operators.reshaping import repeat_rows
 from tallyhouse.plans.gaps import order_days, with_longest_gap
 from tallyhouse.plans.sales import (
+    customer_totals,
     named_customers,
     quarterly_totals,
-    regional_totals,
     total_by,
     valued_lines,
     with_country,
     with_customer,
+    with_region,
 )
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.storage import stage
 
 TOP_PLACES = 5
 MAX_IDS_IN_FILTER = 1_000
+QUARTERLY_KEY = ["Quarter", "Year", "CustomerID"]
 
 
 class Reports:
-    """The standard reports of one database.
+    """The standard reports of one database."""
 
-    ``sales`` replaces the valued order lines in all reports that only sum them. Passing stored
-    ``quarterly_totals`` lets a batch of reports share a single pass over the lines.
-    """
-
-    def __init__(self, db: Database, sales: DataFrame | None = None):
+    def __init__(self, db: Database):
         self._db = db
-        self._given_sales = sales
+
+    def store_shared_totals(self) -> None:
+        """Before a batch of reports, sum the lines once for all those that only need sums."""
+        self._by_quarter = stage(self._by_quarter)
+        self._by_customer = stage(customer_totals(self._db, self._by_quarter))
+
+    @cached_property
+    def _by_quarter(self) -> DataFrame:
+        return quarterly_totals(valued_lines(self._db))
 
     @cached_property
-    def _sales(self) -> DataFrame:
-        return valued_lines(self._db) if self._given_sales is None else self._given_sales
+    def _by_customer(self) -> DataFrame:
+        return customer_totals(self._db, valued_lines(self._db))
 
     def customer_order_history(self, name: str) -> DataFrame:
         """Every valued order line of the customers called exactly ``name``."""
@@ -63,37 +70,37 @@ class Reports:
 
     def sales_by_customer(self) -> DataFrame:
         """Sales per customer name, largest first. Namesakes are pooled."""
-        sales = with_customer(self._db, total_by(self._sales, "customer_id"))
-        return largest_first(total_by(sales, "name"), "name", "Name")
+        return largest_first(total_by(self._by_customer, "name"), "name", "Name")
 
     def sales_by_region(self) -> DataFrame:
         """Sales per region name, largest first."""
-        return largest_first(regional_totals(self._db, self._sales), "region_name", "Region")
+        totals = total_by(with_region(self._db, self._by_customer), "region_name")
+        return largest_first(totals, "region_name", "Region")
 
     def sales_by_country(self) -> DataFrame:
         """Sales per country name in whole units, largest first. The region need not exist."""
-        sales = with_country(self._db, total_by(self._sales, "customer_id"))
-        return largest_first(total_by(sales, "country_name"), "country_name", "Country", places=0)
+        totals = total_by(with_country(self._db, self._by_customer), "country_name")
+        return largest_first(totals, "country_name", "Country", places=0)
 
     def country_rank_in_region(self) -> DataFrame:
         """The countries of each region, ranked by their unrounded sales."""
-        totals = regional_totals(self._db, self._sales, "country_name")
+        totals = total_by(with_region(self._db, self._by_customer), "region_name", "country_name")
         return _country_ranking(rank_small_groups(totals, ["region_name"], "amount"), "TotalRank")
 
     def top_country_per_region(self) -> DataFrame:
         """The best-selling country of each region. Exact ties all stay."""
-        totals = regional_totals(self._db, self._sales, "country_name")
+        totals = total_by(with_region(self._db, self._by_customer), "region_name", "country_name")
         leaders = top_ranked(totals, ["region_name"], "amount", places=1)
         return _country_ranking(leaders, "CountryRegionalRank")
 
     def quarterly_customer_sales(self) -> DataFrame:
         """Sales per customer id and calendar quarter, in whole units."""
-        report = quarterly_totals(self._sales).select(*quarterly_columns())
+        report = self._by_quarter.select(*quarterly_columns())
         return report.orderBy("Year", "Quarter", "CustomerID")
 
     def top_customers_per_quarter(self, places: int = TOP_PLACES) -> DataFrame:
         """The best customers of each quarter by their rounded sales. Ties at the cut stay."""
-        return leader_board(quarterly_leaders(quarterly_totals(self._sales), places))
+        return leader_board(quarterly_leaders(self._by_quarter, places))
 
     def monthly_sales_rank(self) -> DataFrame:
         """The months of the year ranked by sales, all years pooled. Each line is rounded first."""
@@ -125,7 +132,7 @@ class Reports:
             F.coalesce("gap_days", F.lit(0)).alias("gap_days"),
             F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
         )
-        report = with_country(db, repeat_rows(gaps, "ties", "tie_no"))
+        report = with_country(db, with_customer(db, repeat_rows(gaps, "ties", "tie_no")))
         # Sorting on the tie number too lets many identical rows spread over several tasks.
         return report.orderBy(F.desc("gap_days"), F.desc("customer_id"), "tie_no").select(
             F.col("customer_id").alias("CustomerID"),
@@ -144,8 +151,7 @@ class Reports:
 
     def top_customers(self, places: int = TOP_PLACES) -> DataFrame:
         """The customers with the highest sales. Namesakes stay apart; the lower id wins a tie."""
-        totals = with_customer(self._db, total_by(self._sales, "customer_id"))
-        return first_rows(totals, [F.desc("amount"), "customer_id"], places).select(
+        return first_rows(self._by_customer, [F.desc("amount"), "customer_id"], places).select(
             "place", "customer_id", "name", round_money("amount").alias("total")
         )
 

@@ -52,9 +52,10 @@ def quarterly_totals(sales: DataFrame) -> DataFrame:
     return total_by(sales, quarter_start("order_date").alias("order_date"), "customer_id")
 
 
-def regional_totals(db: Database, sales: DataFrame, *keys: str) -> DataFrame:
-    """Sales per region name, and within it per further ``keys`` of the customer or country."""
-    return total_by(with_region(db, total_by(sales, "customer_id")), "region_name", *keys)
+def customer_totals(db: Database, sales: DataFrame) -> DataFrame:
+    """Sales per existing customer, with their ``name`` and ``country_id``."""
+    totals = with_customer(db, total_by(sales, "customer_id"))
+    return totals.select("customer_id", "name", "country_id", "amount")
 
 
 def named_customers(db: Database) -> DataFrame:
@@ -62,24 +63,18 @@ def named_customers(db: Database) -> DataFrame:
     return db.customers.withColumn("name", full_name())
 
 
-def located_customers(db: Database, how: str = "inner") -> DataFrame:
-    """Named customers with their country and region. A left join keeps those that lack one."""
-    in_countries = named_customers(db).join(db.countries, "country_id", how)
-    return in_countries.join(db.regions, "region_id", how)
-
-
 def with_customer(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns and the ``name`` of each row's customer."""
     return rows.join(named_customers(db), "customer_id", how)
 
 
 def with_country(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each row's customer and their country."""
-    return with_customer(db, rows, how).join(db.countries, "country_id", how)
+    """Add the country to rows that have a customer's columns."""
+    return rows.join(db.countries, "country_id", how)
 
 
 def with_region(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each row's customer, their country and its region."""
+    """Add the country and its region to rows that have a customer's columns."""
     return with_country(db, rows, how).join(db.regions, "region_id", how)
 
 

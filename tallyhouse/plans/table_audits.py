@@ -10,7 +10,7 @@ from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.medians import histogram_medians
 from tallyhouse.operators.ordered import SortedGroups, running_max
-from tallyhouse.plans.sales import named_customers, total_quantity, with_region
+from tallyhouse.plans.sales import named_customers, total_quantity, with_customer, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import ORDER_DETAIL
 from tallyhouse.sources.storage import stage
@@ -75,7 +75,7 @@ def sales_by_reach(db: Database) -> DataFrame:
         .otherwise("nothing")
     )
     return (
-        with_region(db, per_customer, "left")
+        with_region(db, with_customer(db, per_customer, "left"), "left")
         .groupBy(missing.alias("missing"))
         .agg(F.sum("lines").alias("line_count"), round_money(F.sum("amount")).alias("total"))
     )

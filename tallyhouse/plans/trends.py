@@ -15,6 +15,7 @@ from tallyhouse.plans.sales import (
     valued_lines,
     with_category,
     with_country,
+    with_customer,
     with_region,
 )
 from tallyhouse.sources.database import Database
@@ -44,7 +45,7 @@ def sales_rollup(db: Database) -> DataFrame:
         .otherwise("all")
     )
     return (
-        with_region(db, per_period)
+        with_region(db, with_customer(db, per_period))
         .groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
         .agg(
             level.alias("level"),
@@ -99,7 +100,8 @@ def monthly_sales_growth(db: Database) -> DataFrame:
 
 def trailing_sales_by_country(db: Database, days: int) -> DataFrame:
     """Each country's daily sales, with its totals of the last ``days`` days and the year so far."""
-    daily = total_by(with_country(db, valued_lines(db)), "country_name", "order_date")
+    sales = with_country(db, with_customer(db, valued_lines(db)))
+    daily = total_by(sales, "country_name", "order_date")
     day = F.unix_date("order_date")
     trailing = Window.partitionBy("country_name").orderBy(day).rangeBetween(1 - days, 0)
     year_so_far = Window.partitionBy("country_name", F.year("order_date")).orderBy(day)

@@ -11,7 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.operators.lookups import rows_at_maximum
 from tallyhouse.plans.gaps import order_days, with_longest_gap
 from tallyhouse.plans.reports import TOP_PLACES, quarterly_leaders
-from tallyhouse.plans.sales import quarterly_totals, regional_totals, valued_lines
+from tallyhouse.plans.sales import (
+    customer_totals,
+    quarterly_totals,
+    total_by,
+    valued_lines,
+    with_region,
+)
 from tallyhouse.sources.database import Database
 from tallyhouse.streaming.feeds import Destination
 from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
@@ -47,7 +53,8 @@ def track_regional_sales(db: Database, lines: DataFrame, into: Destination) -> S
     """Add each batch's sales per region to ``REGIONAL_SALES``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        REGIONAL_SALES.add(regional_totals(db, valued_lines(db, batch)), into.folder, batch_id)
+        sales = with_region(db, customer_totals(db, valued_lines(db, batch)))
+        REGIONAL_SALES.add(total_by(sales, "region_name"), into.folder, batch_id)
 
     return into.start(lines.select("customer_id", "product_id", "quantity"), write_batch)
 

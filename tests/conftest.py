@@ -4,11 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallyhouse import build_session
 from tests import samples
-from tests.support import settings, write_tables
+from tests.support import AS_ON_A_CLUSTER, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,28 +35,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Small inputs stay spread over many partitions, and nothing is broadcast for being small."""
-    spread_out = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, spread_out):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 
-@pytest.fixture
-def written(monkeypatch) -> list:
-    """Collects every DataFrame that the test writes as Parquet, staged ones included."""
-    frames, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        frames.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return frames
-
-
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,15 +1,16 @@
 """Helpers that write test input and compare results."""
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +24,12 @@ ALL_TABLES = (
     schema.SAVED_QUERIES,
 )
 
+# Small inputs stay spread over many partitions, and nothing is broadcast for being small.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def arrow_table(values: Iterable[Sequence], columns: StructType) -> pa.Table:
     records = [dict(zip(columns.names, row, strict=True)) for row in values]
@@ -113,6 +120,19 @@ def assert_scalable(result: DataFrame) -> None:
     assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan(result))
 
 
+@contextmanager
+def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
+    """Show ``inspect`` every DataFrame that is written as Parquet, staged ones included."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer, *arguments, **options):
+        inspect(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", inspect_and_write):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changes}

@@ -18,7 +18,7 @@ def test_every_job_has_its_own_name_and_help():
         if getattr(member, "__module__", None) == module.__name__ and not name.startswith("_")
     ]
     assert sorted(defined) == sorted(cli.all_jobs())
-    assert all(name in cli.build_parser().format_help() for name in defined[:3])
+    assert set(defined) <= set(cli.build_parser().format_help().split())
 
 
 @pytest.mark.parametrize(
@@ -50,4 +50,4 @@ def test_load_then_report(tmp_path, target, capsys):
 def test_a_refusal_is_one_line_and_a_failing_exit_code(shop, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["adhoc_sql", shop, "--sql", "DROP TABLE dim_region"])
-    assert capsys.readouterr().err.startswith("adhoc_sql: Not a single read-only query")
+    assert capsys.readouterr().err.startswith("tallyhouse: Not a single read-only query")
