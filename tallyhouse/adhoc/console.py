@@ -10,17 +10,7 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.schema import STORED_TABLES
-
-# The six tables and their columns, in declared order, as the report headings spell them.
-BUSINESS_NAMES = {
-    "Region": ("RegionID", "Region"),
-    "Country": ("CountryID", "Country", "RegionID"),
-    "Customer": ("CustomerID", "FirstName", "LastName", "Address", "City", "CountryID"),
-    "ProductCategory": ("ProductCategoryID", "ProductCategory", "ProductCategoryDescription"),
-    "Product": ("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID"),
-    "OrderDetail": ("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"),
-}
+from tallyhouse.sources.schema import BUSINESS_NAMES, STORED_TABLES
 
 # Plan nodes that run code of the caller's choosing: reflect(), java_method() and TRANSFORM.
 _FOREIGN_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
@@ -44,7 +34,7 @@ class SqlConsole:
         self.spark = db.spark
         self._views = {table.name: db[table] for table in STORED_TABLES}
         if business_names:
-            for table, (name, columns) in zip(STORED_TABLES, BUSINESS_NAMES.items(), strict=True):
+            for table, (name, columns) in BUSINESS_NAMES.items():
                 self._views[name] = db[table].select(table.columns).toDF(*columns)
         for name, rows in self._views.items():
             rows.createOrReplaceTempView(name)

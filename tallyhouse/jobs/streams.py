@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.reports import largest_first, leader_board
 from tallyhouse.sources.database import open_database
+from tallyhouse.sources.export_files import EXPORT_ORDER
 from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS
 from tallyhouse.sources.storage import output_folder
 from tallyhouse.streaming import intake, live_reports
@@ -15,19 +16,27 @@ from tallyhouse.streaming.feeds import Destination, follow_export, follow_table
 
 
 def stream_export_orders(
-    spark: SparkSession, folder: str, export_folder: str, target: str | None = None
+    spark: SparkSession, folder: str, target: str | None = None, export_folder: str | None = None
 ) -> DataFrame:
-    """Turn arriving export files into order lines, against the stored customers and products."""
+    """Turn arriving export files into order lines, against the stored customers and products.
+
+    Follows the text files in ``export_folder``, or without one the ``export_lines`` table.
+    """
     db, into = open_database(spark, folder), Destination(output_folder(spark, target))
-    intake.load_export_orders(db, follow_export(spark, export_folder), into).awaitTermination()
+    intake.load_export_orders(db, _export(spark, folder, export_folder), into).awaitTermination()
     return intake.EXPORT_ORDERS.read(spark, into.folder)
 
 
-def stream_product_prices(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Keep each product's price and category current while export lines land in any order."""
+def stream_product_prices(
+    spark: SparkSession, folder: str, target: str | None = None, export_folder: str | None = None
+) -> DataFrame:
+    """Keep each product's price and category current while export files arrive in any order.
+
+    Follows the text files in ``export_folder``, or without one the ``export_lines`` table.
+    """
     into = Destination(output_folder(spark, target))
-    intake.track_product_prices(follow_table(spark, folder, EXPORT_LINES), into).awaitTermination()
-    return intake.PRODUCT_PRICES.read(spark, into.folder)
+    intake.track_product_prices(_export(spark, folder, export_folder), into).awaitTermination()
+    return intake.PRODUCT_PRICES.read(spark, into.folder).drop(*EXPORT_ORDER)
 
 
 def stream_order_upserts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,3 +82,9 @@ def stream_longest_order_gap(
     lines = follow_table(spark, folder, ORDER_DETAIL)
     live_reports.track_longest_gaps(lines, into).awaitTermination()
     return live_reports.LONGEST_GAPS.read(spark, into.folder)
+
+
+def _export(spark: SparkSession, folder: str, export_folder: str | None) -> DataFrame:
+    if export_folder is None:
+        return follow_table(spark, folder, EXPORT_LINES)
+    return follow_export(spark, export_folder)

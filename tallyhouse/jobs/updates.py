@@ -12,6 +12,7 @@ from tallyhouse.plans import changes, histories
 from tallyhouse.plans.reports import QUARTERLY_KEY, Reports
 from tallyhouse.sources.database import (
     Database,
+    append_rows,
     open_database,
     replace_partitions,
     table_path,
@@ -47,7 +48,7 @@ def append_export_orders(spark: SparkSession, folder: str, target: str | None =
     db, target = open_database(spark, folder), output_folder(spark, target)
     new_lines = changes.new_order_lines(db, landed_records(spark, folder))
     if same_folder(spark, folder, target):
-        new_lines.write.parquet(table_path(target, ORDER_DETAIL.name), mode="append")
+        append_rows(new_lines, target, ORDER_DETAIL.name)
     else:
         write_table(db.lines.unionByName(new_lines), target, ORDER_DETAIL.name)
     return new_lines

@@ -52,3 +52,16 @@ def product_price_history(records: DataFrame) -> DataFrame:
             F.col("price").alias("unit_price"),
         )
     )
+
+
+def current_prices(listings: DataFrame) -> DataFrame:
+    """Each product's last listing in export order, with the sum of all its ``entries``.
+
+    The result has the shape of the input, so the results of several batches merge the same way.
+    """
+    last = F.max(F.struct(*EXPORT_ORDER, "unit_price", "category_name"))
+    return (
+        listings.groupBy("product_name")
+        .agg(last.alias("last"), F.sum("entries").alias("entries"))
+        .select("product_name", "last.*", "entries")
+    )

@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for, and a way to run several of them at once."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,17 +13,21 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-SETTINGS = {
-    # Joins against order lines count on adaptive execution to split a hot customer or product,
-    # even where that costs one more shuffle.
+# Joins against order lines count on adaptive execution to split a hot customer or product.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark only keeps average block sizes, which would hide a hot one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+}
+
+SETTINGS = {
+    **SKEW_SETTINGS,
     # Where every partition of a dimension measures this small, lines are joined to it unsorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streams keep state per product and per customer, more than a heap holds.
+    # The stream of order gaps keeps state per customer, more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,6 +46,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the application's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def warn_if_hot_keys_stay_whole(spark: SparkSession) -> None:
+    """On a cluster, name the ``SKEW_SETTINGS`` that a caller's own session does not switch on."""
+    if runs_on_one_machine(spark):
+        return
+    if off := [name for name in SKEW_SETTINGS if spark.conf.get(name, None) in (None, "false")]:
+        warnings.warn(f"A hot key may end up in one task. Set {', '.join(off)}.", stacklevel=3)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -3,15 +3,25 @@
 from collections.abc import Callable, Iterable, Sequence
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import run_concurrently
+from tallyhouse.session import run_concurrently, warn_if_hot_keys_stay_whole
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import STORED_TABLES, Table, require_schema
 from tallyhouse.sources.storage import rewriting, stage
 
+# Ids are handed out by name, so a customer's lines can lie anywhere. With a Bloom filter per row
+# group, the one-customer reports skip nearly all of the table all the same.
+_WRITE_OPTIONS = {
+    schema.ORDER_DETAIL.name: {
+        "parquet.bloom.filter.enabled#customer_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    }
+}
+
 
 class Database:
     """The declared tables as DataFrames, each loaded when it is first used.
@@ -21,6 +31,7 @@ class Database:
     """
 
     def __init__(self, spark: SparkSession, source: Callable[[Table], DataFrame]):
+        warn_if_hot_keys_stay_whole(spark)
         self.spark = spark
         self._source = source
         self._loaded: dict[Table, DataFrame] = {}
@@ -87,10 +98,15 @@ def write_table(
 ) -> DataFrame:
     """Replace the table ``name`` in ``folder``, leave the others alone, and read it back."""
     path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    _writer(rows, name).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def append_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Add ``rows`` to the table ``name``, which must be a folder of files."""
+    _writer(rows, name).parquet(table_path(folder, name), mode="append")
+
+
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
     """Rewrite the partitions of ``path`` where ``column`` has one of ``values``, from ``rows``.
 
@@ -126,3 +142,7 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty table, built without starting a Python worker."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
     return spark.range(0).select(*nulls)
+
+
+def _writer(rows: DataFrame, name: str) -> DataFrameWriter:
+    return rows.write.options(**_WRITE_OPTIONS.get(name, {}))

@@ -58,6 +58,11 @@ class Table:
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
 
+    @property
+    def typed_columns(self) -> list[Column]:
+        """The columns, cast from whatever another system holds them as."""
+        return [F.col(name).cast(kind) for name, kind in self.types.items()]
+
     @property
     def natural_key(self) -> Column:
         """The text by which an export names a row."""
@@ -132,6 +137,22 @@ DIMENSIONS = (REGION, COUNTRY, CUSTOMER, CATEGORY, PRODUCT)
 STORED_TABLES = (*DIMENSIONS, ORDER_DETAIL)
 STAGED_TABLES = (STAGED_ORDERS, STAGED_CUSTOMERS)
 
+# The six tables and their columns, in declared order, as reports and SQLite files spell them.
+BUSINESS_NAMES = {
+    REGION: ("Region", ("RegionID", "Region")),
+    COUNTRY: ("Country", ("CountryID", "Country", "RegionID")),
+    CUSTOMER: ("Customer", ("CustomerID", "FirstName", "LastName", "Address", "City", "CountryID")),
+    CATEGORY: (
+        "ProductCategory",
+        ("ProductCategoryID", "ProductCategory", "ProductCategoryDescription"),
+    ),
+    PRODUCT: ("Product", ("ProductID", "ProductName", "ProductUnitPrice", "ProductCategoryID")),
+    ORDER_DETAIL: (
+        "OrderDetail",
+        ("OrderID", "CustomerID", "ProductID", "OrderDate", "QuantityOrdered"),
+    ),
+}
+
 
 def stored_table(name: str) -> Table:
     """The stored table called ``name``."""

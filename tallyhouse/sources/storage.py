@@ -12,18 +12,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import runs_on_one_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _REWRITING = "_REWRITING"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the application's own process."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -1,4 +1,7 @@
-"""Streams that take in export files and staged order lines."""
+"""Streams that take in exports and staged order lines.
+
+An ``export`` stream either follows text files or the ``export_lines`` table.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,24 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import hour_start
 from tallyhouse.plans.changes import accepted, judge_staged, latest_versions, refused
+from tallyhouse.plans.histories import current_prices
 from tallyhouse.plans.normalize import listed_prices, resolved_purchases
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.export_files import EXPORT_ORDER, parse_records, records_of_splits
+from tallyhouse.sources.export_files import parse_records, records_of_splits
 from tallyhouse.sources.schema import STAGED_ORDERS
 from tallyhouse.sources.storage import scratch_scope, stage
 from tallyhouse.streaming.feeds import Destination
-from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
+from tallyhouse.streaming.running_table import RunningTable, summed_per_key
 
+_POSITION = "file_name string, line_no bigint, item_no bigint"
 _LINE = "customer_id bigint, product_id bigint, order_date date, quantity bigint"
 _STAGED_LINE = f"order_id bigint, {_LINE}, changed_at timestamp_ntz"
 
-EXPORT_ORDERS = RunningTable(
-    "export_orders", f"file_name string, line_no bigint, item_no bigint, {_LINE}"
-)
+EXPORT_ORDERS = RunningTable("export_orders", f"{_POSITION}, {_LINE}")
 PRODUCT_PRICES = RunningTable(
     "product_prices",
-    "product_name string, unit_price decimal(18,4), category_name string, entries bigint",
-    newest_per_key("product_name"),
+    f"product_name string, unit_price decimal(18,4), category_name string, {_POSITION}, "
+    "entries bigint",
+    current_prices,
 )
 CURRENT_ORDERS = RunningTable("current_orders", _STAGED_LINE, latest_versions)
 REFUSED_ORDERS = RunningTable("refused_orders", f"{_STAGED_LINE}, reason string")
@@ -41,34 +45,28 @@ HOURLY_INTAKE = RunningTable(
 def load_export_orders(db: Database, export: DataFrame, into: Destination) -> StreamingQuery:
     """Resolve the purchases of arriving files against ``db``; append them to ``EXPORT_ORDERS``."""
 
-    def write_batch(splits: DataFrame, batch_id: int) -> None:
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
-            purchases = resolved_purchases(records_of_splits(splits), db.customers, db.products)
+            purchases = resolved_purchases(_records(lines), db.customers, db.products)
             EXPORT_ORDERS.add(purchases, into.folder, batch_id)
 
     return into.start(export, write_batch)
 
 
-def track_product_prices(export_lines: DataFrame, into: Destination) -> StreamingQuery:
+def track_product_prices(export: DataFrame, into: Destination) -> StreamingQuery:
     """Keep each product's last price and category in ``PRODUCT_PRICES``.
 
-    The state is the greatest listing in export order, so a late file cannot undo a later one.
+    The table remembers where each price was listed, so a late file cannot undo a later one.
     """
-    last = F.max(F.struct(*EXPORT_ORDER, "price", "category"))
-    prices = (
-        listed_prices(parse_records(export_lines))
-        .groupBy(F.col("product").alias("product_name"))
-        .agg(
-            last["price"].alias("unit_price"),
-            last["category"].alias("category_name"),
-            F.count("*").alias("entries"),
-        )
-    )
+    names = {"product": "product_name", "price": "unit_price", "category": "category_name"}
 
-    def write_batch(updated: DataFrame, batch_id: int) -> None:
-        PRODUCT_PRICES.add(updated, into.folder, batch_id)
+    def write_batch(lines: DataFrame, batch_id: int) -> None:
+        with scratch_scope(lines.sparkSession):
+            listings = listed_prices(_records(lines)).withColumnsRenamed(names)
+            prices = current_prices(listings.withColumn("entries", F.lit(1)))
+            PRODUCT_PRICES.add(prices, into.folder, batch_id)
 
-    return into.start(prices, write_batch)
+    return into.start(export, write_batch)
 
 
 def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> StreamingQuery:
@@ -105,6 +103,10 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
     return into.start(staged, write_batch)
 
 
+def _records(export: DataFrame) -> DataFrame:
+    return parse_records(export) if "line_no" in export.columns else records_of_splits(export)
+
+
 def _within_span_of(rows: DataFrame) -> Column:
     """A filter on ``changed_at`` with literal bounds, which Parquet can use to skip files."""
     span = rows.agg(F.min("changed_at").cast("string"), F.max("changed_at").cast("string")).first()

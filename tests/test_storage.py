@@ -5,10 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from tallyhouse import open_database
 from tallyhouse.sources.storage import scratch_scope, shared_folder, stage
 
 
-def session_without_a_folder(master):
+def unconfigured_session(master):
     session = Mock()
     session.conf.get.return_value = None
     session.sparkContext.getCheckpointDir.return_value = None
@@ -27,7 +28,7 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
 
 
 def test_the_folder_that_the_cluster_names_is_used():
-    session = session_without_a_folder("yarn")
+    session = unconfigured_session("yarn")
     session.conf.get.return_value = "hdfs:///checkpoints"
     assert shared_folder(session) == "hdfs:///checkpoints"
     session.sparkContext.setCheckpointDir.assert_not_called()
@@ -36,7 +37,12 @@ def test_the_folder_that_the_cluster_names_is_used():
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_without_a_folder(master))
+        shared_folder(unconfigured_session(master))
+
+
+def test_a_cluster_session_that_cannot_split_hot_keys_is_pointed_out():
+    with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
+        open_database(unconfigured_session("yarn"), "hdfs:///sales")
 
 
 def test_a_scope_removes_only_what_was_staged_inside_it(spark):

@@ -53,6 +53,7 @@ def stop_after_first_write(monkeypatch, run):
 
 
 STREAMS = {
+    streams.stream_export_orders: (EXPORT_LINES, load_sql.RESOLVED_PURCHASES),
     streams.stream_product_prices: (EXPORT_LINES, streams_sql.CURRENT_PRICES),
     streams.stream_order_upserts: (STAGED_ORDERS, updates_sql.LATEST_STAGED_LINES),
     streams.stream_hourly_intake: (STAGED_ORDERS, streams_sql.HOURLY_INTAKE),
@@ -76,17 +77,18 @@ def test_shuffled_deliveries_with_a_stop(spark, tmp_path, target, monkeypatch, j
     assert_matches_sql(job(spark, feed.folder, target), feed.folder, sql)
 
 
-def test_export_files_arriving_out_of_order(spark, awkward, tmp_path, target, monkeypatch):
+@pytest.mark.parametrize("job", [streams.stream_export_orders, streams.stream_product_prices])
+def test_export_files_arriving_out_of_order(spark, awkward, tmp_path, target, monkeypatch, job):
     lines = awkward_tables()["export_lines"]
 
     def deliver(*names):
         export = write_text_files(tmp_path / "export", [line for line in lines if line[0] in names])
-        return streams.stream_export_orders(spark, awkward, export, target)
+        return job(spark, awkward, target, export)
 
     first, second, *others = sorted({line[0] for line in lines}, reverse=True)
     deliver(first)
     stop_after_first_write(monkeypatch, lambda: deliver(second))
-    assert_matches_sql(deliver(*others), awkward, load_sql.RESOLVED_PURCHASES)
+    assert_matches_sql(deliver(*others), awkward, STREAMS[job][1])
 
 
 def test_a_return_pushes_a_leader_out_while_the_stream_runs(spark, tmp_path, target):
