@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ALL_YEARS = "all"
+
 # English month names, whatever the locale of the cluster.
 MONTH_NAMES = (
     "January February March April May June July August September October November December"
@@ -16,7 +18,7 @@ def calendar_year(day: Column | str) -> Column:
 
 def year_and_all(year: Column | str) -> Column:
     """The two periods that a year's figures count in: the year as four digits, and ``all``."""
-    return F.array(F.format_string("%04d", year), F.lit("all"))
+    return F.array(F.format_string("%04d", year), F.lit(ALL_YEARS))
 
 
 def quarter_label(day: Column | str) -> Column:

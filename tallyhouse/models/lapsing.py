@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
+from tallyhouse.plans.gaps import distinct_days
 from tallyhouse.sources.storage import stage
 
 YEAR_DAYS = 365
@@ -43,8 +44,7 @@ def _snapshots(lines: DataFrame, dates: list[date], horizon_days: int) -> DataFr
     age = days_between("order_date", "as_of")
     past_age = F.when(age > 0, age)
     return (
-        lines.select("customer_id", "order_date")
-        .distinct()
+        distinct_days(lines)
         .withColumn("as_of", F.explode(F.lit(dates)))
         .groupBy("customer_id", "as_of")
         .agg(

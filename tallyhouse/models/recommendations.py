@@ -58,6 +58,7 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
 def _candidates(visits: DataFrame, arranged: DataFrame) -> DataFrame:
     """The scored products within each visit's ``depth`` that reach the customer's floor."""
     score = F.col("pull") * F.col("share")
+    # The window holds one row per shelf, so the number of categories bounds it.
     at_depth = arranged.select("shelf", F.col("position").alias("depth"), "share")
     floored = (
         visits.join(at_depth, ["shelf", "depth"], "left")

@@ -47,12 +47,15 @@ def revenue_concentration(db: Database) -> DataFrame:
 def cohort_retention(db: Database) -> DataFrame:
     """For the customers who started in each quarter, how many ordered in each later quarter.
 
-    Both windows see one row per quarter, so the calendar bounds them.
+    A customer's set and a cohort's window hold one entry per quarter, so the calendar bounds them.
     """
-    active = db.lines.select("customer_id", quarter_start("order_date").alias("quarter")).distinct()
+    quarters = F.collect_set(quarter_start("order_date")).alias("quarters")
     quarters_later = (quarter_number("quarter") - quarter_number("cohort_start")).cast("bigint")
     return (
-        active.withColumn("cohort_start", F.min("quarter").over(Window.partitionBy("customer_id")))
+        db.lines.groupBy("customer_id")
+        .agg(quarters)
+        .withColumn("cohort_start", F.array_min("quarters"))
+        .withColumn("quarter", F.explode("quarters"))
         .groupBy("cohort_start", quarters_later.alias("quarters_later"))
         .count()
         # Everyone is active in their first quarter, so no later count is larger.

@@ -26,11 +26,16 @@ def with_longest_gap(customers: DataFrame) -> DataFrame:
     )
 
 
+def distinct_days(lines: DataFrame) -> DataFrame:
+    """One row per customer and ``order_date``, left partitioned by customer for the next step."""
+    histories = lines.groupBy("customer_id").agg(order_days())
+    return histories.select("customer_id", F.explode("days").alias("order_date"))
+
+
 def previous_order_days(lines: DataFrame) -> DataFrame:
     """Each day on which a customer ordered, with their ``previous_date``; null on the first."""
     in_time = Window.partitionBy("customer_id").orderBy("order_date")
-    days = lines.select("customer_id", "order_date").distinct()
-    return days.withColumn("previous_date", F.lag("order_date").over(in_time))
+    return distinct_days(lines).withColumn("previous_date", F.lag("order_date").over(in_time))
 
 
 def all_gaps(lines: DataFrame) -> DataFrame:

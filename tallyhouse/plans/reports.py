@@ -124,24 +124,23 @@ class Reports:
         """
         db = self._db
         histories = db.lines.groupBy("customer_id").agg(order_days(), F.count("*").alias("lines"))
+        gaps = with_country(db, with_customer(db, with_longest_gap(histories)))
         only_day = F.col("days")[0]
-        gaps = with_longest_gap(histories).select(
-            "customer_id",
-            F.coalesce("gap_start", only_day).alias("gap_start"),
-            F.coalesce("gap_end", only_day).alias("gap_end"),
-            F.coalesce("gap_days", F.lit(0)).alias("gap_days"),
-            F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
-        )
-        report = with_country(db, with_customer(db, repeat_rows(gaps, "ties", "tie_no")))
-        # Sorting on the tie number too lets many identical rows spread over several tasks.
-        return report.orderBy(F.desc("gap_days"), F.desc("customer_id"), "tie_no").select(
+        report = gaps.select(
             F.col("customer_id").alias("CustomerID"),
             F.col("first_name").alias("FirstName"),
             F.col("last_name").alias("LastName"),
             F.col("country_name").alias("Country"),
-            F.col("gap_end").cast("string").alias("OrderDate"),
-            F.col("gap_start").cast("string").alias("PreviousOrderDate"),
-            F.col("gap_days").cast("double").alias("MaxDaysWithoutOrder"),
+            F.nvl("gap_end", only_day).cast("string").alias("OrderDate"),
+            F.nvl("gap_start", only_day).cast("string").alias("PreviousOrderDate"),
+            F.nvl("gap_days", F.lit(0)).cast("double").alias("MaxDaysWithoutOrder"),
+            F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
+        )
+        # Sorting on the tie number too lets many identical rows spread over several tasks.
+        return (
+            repeat_rows(report, "ties", "tie_no")
+            .orderBy(F.desc("MaxDaysWithoutOrder"), F.desc("CustomerID"), "tie_no")
+            .drop("ties", "tie_no")
         )
 
     def customer_names(self) -> DataFrame:

@@ -6,7 +6,7 @@ The windows here run over sums per day or month, so the calendar bounds their gr
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import calendar_year, month_number, year_and_all
+from tallyhouse.functions.dates import ALL_YEARS, calendar_year, month_number, year_and_all
 from tallyhouse.functions.money import ratio, round_money
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.plans.sales import (
@@ -24,19 +24,16 @@ from tallyhouse.sources.database import Database
 def sales_rollup(db: Database) -> DataFrame:
     """Lines, customers and sales per city, country, region and overall; per year and in all.
 
-    Sales are first reduced to one row per customer and period. A customer lives in one city, so
-    plain counts of those rows are distinct counts at every level.
+    Sales are first reduced to one row per customer and year. A customer lives in one city, so
+    counting those rows, or for all years only each customer's first, needs no distinct count.
     """
-    sums = [F.sum("lines").alias("lines"), F.sum("amount").alias("amount")]
-    per_period = (
+    yearly = (
         valued_lines(db)
-        .withColumn("lines", F.lit(1))
         .groupBy("customer_id", F.year("order_date").alias("year"))
-        .agg(*sums)
-        .withColumn("period", F.explode(year_and_all("year")))
-        .groupBy("customer_id", "period")
-        .agg(*sums)
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
+        .withColumn("first_year", F.min("year").over(Window.partitionBy("customer_id")))
     )
+    counts_customer = (F.col("period") != ALL_YEARS) | (F.col("year") == F.col("first_year"))
     keys = ["period", "region_name", "country_name", "city"]
     level = (
         F.when(F.grouping("city") == 0, "city")
@@ -45,12 +42,13 @@ def sales_rollup(db: Database) -> DataFrame:
         .otherwise("all")
     )
     return (
-        with_region(db, with_customer(db, per_period))
+        with_region(db, with_customer(db, yearly))
+        .withColumn("period", F.explode(year_and_all("year")))
         .groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
         .agg(
             level.alias("level"),
             F.sum("lines").alias("line_count"),
-            F.count("*").alias("customer_count"),
+            F.count_if(counts_customer).alias("customer_count"),
             round_money(F.sum("amount")).alias("total"),
         )
         .select("level", *keys, "line_count", "customer_count", "total")
