@@ -4,6 +4,7 @@ Spark's own parser and analyzer decide what a text is; nothing here parses SQL.
 """
 
 import json
+import re
 from collections.abc import Iterator
 
 from pyspark.errors import ParseException
@@ -12,12 +13,21 @@ from pyspark.sql import DataFrame
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import BUSINESS_NAMES, STORED_TABLES
 
-# Plan nodes that run code of the caller's choosing: reflect(), java_method() and TRANSFORM.
+# Functions that call any Java method, as the parser names them.
+_JAVA_CALL = re.compile(r"\b(reflect|try_reflect|java_method)\b", re.IGNORECASE)
+# Plan nodes that run code of the caller's choosing: those functions once resolved, and TRANSFORM.
 _FOREIGN_CODE = {"CallMethodViaReflection", "TryReflect", "ScriptTransformation"}
 # IDENTIFIER(...) clauses that compute a name, which could then be anything.
 _COMPUTED_NAMES = {"PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier"}
 # The only sources of rows that read nothing from outside the query.
-_SELF_CONTAINED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef", "UnionLoopRef"}
+_SELF_CONTAINED = {
+    "OneRowRelation",
+    "LocalRelation",
+    "ResolvedInlineTable",
+    "Range",
+    "CTERelationRef",
+    "UnionLoopRef",
+}
 
 
 class RefusedQuery(ValueError):
@@ -48,9 +58,14 @@ class SqlConsole:
             raise RefusedQuery("There is no SQL text.")
         if "${" in text:
             raise RefusedQuery("Spark would fill in ${...} from its settings or environment.")
-        _require_plain_names(self._parse_single_query(text))
+        parsed = self._parse_single_query(text)
+        _require_plain_names(parsed)
+        _require_no_foreign_code(parsed)
+
         result = self.spark.sql(text)
-        self._require_own_views_only(_tree(result._jdf.queryExecution().analyzed()))
+        analyzed = _tree(result._jdf.queryExecution().analyzed())
+        _require_no_foreign_code(analyzed)
+        self._require_own_views_only(analyzed)
         return result
 
     def _parse_single_query(self, text: str) -> list[dict]:
@@ -64,9 +79,7 @@ class SqlConsole:
         return _tree(statement)
 
     def _require_own_views_only(self, analyzed: list[dict]) -> None:
-        nodes = list(_all_nodes(analyzed))
-        if any(_kind(node) in _FOREIGN_CODE for node in nodes):
-            raise RefusedQuery("Queries may not call Java methods or scripts.")
+        nodes = _all_nodes(analyzed)
         subqueries = [node["plan"] for node in nodes if isinstance(node.get("plan"), list)]
         if any(self._reads_elsewhere(iter(plan)) for plan in (analyzed, *subqueries)):
             raise RefusedQuery(f"Queries may only read {', '.join(self._views)}.")
@@ -82,7 +95,8 @@ class SqlConsole:
 
 def first_line(error: Exception) -> str:
     """What went wrong, without the plan or stack trace that Spark appends."""
-    return next(iter(str(error).strip().splitlines()), type(error).__name__)
+    message = str(getattr(error, "java_exception", error))
+    return next(iter(message.strip().splitlines()), type(error).__name__)
 
 
 def _require_plain_names(parsed: list[dict]) -> None:
@@ -93,6 +107,14 @@ def _require_plain_names(parsed: list[dict]) -> None:
             raise RefusedQuery("Tables must be named plainly, without a database, path or formula.")
 
 
+def _require_no_foreign_code(plan: list[dict]) -> None:
+    """Checked before analysis, which evaluates some arguments, and after, when all is visible."""
+    for node in _all_nodes(plan):
+        function = node["nameParts"] if _kind(node) == "UnresolvedFunction" else ""
+        if _kind(node) in _FOREIGN_CODE or _JAVA_CALL.search(function):
+            raise RefusedQuery("Queries may not call Java methods or scripts.")
+
+
 def _tree(plan) -> list[dict]:
     return json.loads(plan.toJSON())
 

@@ -12,7 +12,7 @@ from tallyhouse.functions.sql_text import unfence
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.lookups import last_per_key
 from tallyhouse.sources.schema import STORED_TABLES
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 LanguageModel = Callable[[str], str]
 """Takes a prompt and returns the reply. It is pickled and called on the executors."""
@@ -56,7 +56,8 @@ def ask_model(questions: DataFrame, model: LanguageModel) -> DataFrame:
     # Calls are slow and their rows tiny, so the tasks must not be sized by bytes.
     tasks = questions.sparkSession.sparkContext.defaultParallelism
     distinct = questions.select("question").distinct().repartition(tasks)
-    return stage(distinct.mapInPandas(ask_all, "question string, reply string, failure string"))
+    asked = distinct.mapInPandas(ask_all, "question string, reply string, failure string")
+    return materialize(asked)
 
 
 def logged_replies(questions: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def logged_replies(questions: DataFrame) -> DataFrame:
 def answer(console: SqlConsole, replies: DataFrame) -> DataFrame:
     """Clean and run each reply. Gives a row per result row, or one row if there are none."""
     batch = run_batch(console, replies.withColumn("sql", unfence(F.col("reply"))))
-    outcomes = stage(batch.outcomes)
+    outcomes = materialize(batch.outcomes)
     answered = batch.rows.join(outcomes, "text_id")
     rowless = outcomes.where(F.nvl("row_count", F.lit(0)) == 0)
     return answered.unionByName(rowless, allowMissingColumns=True).select(

@@ -6,7 +6,7 @@ from tallyhouse.plans import export_audits, integrity, table_audits
 from tallyhouse.sources.database import open_database, write_table
 from tallyhouse.sources.export_files import landed_records, parse_records
 from tallyhouse.sources.schema import EXPORT_LINES, STAGED_TABLES, STORED_TABLES
-from tallyhouse.sources.storage import output_folder, stage
+from tallyhouse.sources.storage import materialize, output_folder
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,19 +33,19 @@ def rejected_export_lines(spark: SparkSession, folder: str, target: str | None =
 
 def rejected_export_items(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Quarantine the listed purchases that give no order line, with the reason."""
-    rejected = export_audits.rejected_purchases(stage(landed_records(spark, folder)))
+    rejected = export_audits.rejected_purchases(materialize(landed_records(spark, folder)))
     return write_table(rejected, output_folder(spark, target), "rejected_export_items")
 
 
 def reconcile_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """Compare what each export file lists with what a load keeps of it."""
     lines = open_database(spark, folder)[EXPORT_LINES]
-    return export_audits.reconcile_files(lines, stage(parse_records(lines)))
+    return export_audits.reconcile_files(lines, materialize(parse_records(lines)))
 
 
 def repricing_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Show how far each product's sales shift because a load keeps only its last price."""
-    return export_audits.repricing_effect(stage(landed_records(spark, folder)))
+    return export_audits.repricing_effect(materialize(landed_records(spark, folder)))
 
 
 def country_region_conflicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tallyhouse.plans.reports import Reports
 from tallyhouse.sources import schema
 from tallyhouse.sources.database import Database, open_database, write_database, write_table
 from tallyhouse.sources.export_files import LIST_FIELDS, landed_records, read_lines, read_records
-from tallyhouse.sources.storage import output_folder, stage
+from tallyhouse.sources.storage import materialize, output_folder
 
 
 def scan_export(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def build_product(spark: SparkSession, folder: str, target: str | None = None) -
 
 def build_order_detail(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Build and store the order lines from the landed export, numbered in export order."""
-    return _build(stage(landed_records(spark, folder)), schema.ORDER_DETAIL, target)
+    return _build(materialize(landed_records(spark, folder)), schema.ORDER_DETAIL, target)
 
 
 def resume_order_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def _load(spark: SparkSession, export_folder: str, target: str | None) -> Databa
 
 def _without_lists(spark: SparkSession, folder: str) -> DataFrame:
     """The small part of each record that several tables need, so the text is scanned once."""
-    return stage(landed_records(spark, folder).drop(*LIST_FIELDS))
+    return materialize(landed_records(spark, folder).drop(*LIST_FIELDS))
 
 
 def _build(records: DataFrame, table: schema.Table, target: str | None) -> DataFrame:

@@ -20,7 +20,7 @@ from tallyhouse.sources.database import (
 )
 from tallyhouse.sources.export_files import landed_records
 from tallyhouse.sources.schema import CUSTOMER, ORDER_DETAIL, PRODUCT, STAGED_ORDERS, Table
-from tallyhouse.sources.storage import is_complete, output_folder, same_folder, stage
+from tallyhouse.sources.storage import is_complete, materialize, output_folder, same_folder
 
 QUARTERLY_REPORT = "quarterly_sales"
 
@@ -60,9 +60,9 @@ def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None =
     Returns the merged table with each row's action.
     """
     db, target = open_database(spark, folder), output_folder(spark, target, folder)
-    judged = stage(changes.judge_staged(db, STAGED_ORDERS, db[STAGED_ORDERS]))
-    write_table(changes.refused(judged), target, "refused_orders")
-    winners = changes.latest_versions(changes.accepted(judged))
+    validated = materialize(changes.validate_staged(db, STAGED_ORDERS, db[STAGED_ORDERS]))
+    write_table(changes.refused(validated), target, "refused_orders")
+    winners = changes.latest_versions(changes.accepted(validated))
     return _merge(db, ORDER_DETAIL, effective_changes(db.lines, winners, "order_id"), target)
 
 
@@ -81,7 +81,7 @@ def refresh_quarterly_sales(
         write_table(from_scratch, target, QUARTERLY_REPORT, partition_by=["Year"])
     report = spark.read.schema(from_scratch.schema).parquet(path)
 
-    revised = stage(changes.quarterly_revisions(db, report))
+    revised = materialize(changes.quarterly_revisions(db, report))
     years = revised.agg(F.collect_set("Year")).first()[0]
     replace_partitions(apply_changes(report, revised, QUARTERLY_KEY).dropna(), path, "Year", years)
     return revised.select(*QUARTERLY_KEY, "OldTotal", F.col("Total").alias("NewTotal"))

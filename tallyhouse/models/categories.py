@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup, last_per_key
 from tallyhouse.plans.normalize import listed_items
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 # Added to each word's count, so that a word seen once or twice is not trusted fully.
 SMOOTHING = 2
@@ -28,7 +28,7 @@ def predict_categories(examples: DataFrame, names: DataFrame) -> DataFrame:
 
     A name without any known word gets the most common category.
     """
-    names = stage(names)
+    names = materialize(names)
     counts = examples.select("category_name", _words()).groupBy("word", "category_name").count()
     totals = counts.groupBy("word").agg((F.sum("count") + SMOOTHING).alias("total"))
     votes = join_lookup(counts, totals, "word").select(

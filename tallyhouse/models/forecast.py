@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import month_number
 from tallyhouse.functions.money import round_money
 from tallyhouse.plans.trends import monthly_category_totals
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 HALF_LIFE_MONTHS = 24
 
@@ -24,7 +24,7 @@ def forecast_sales(db: Database, first_month: date, months: int) -> DataFrame:
     Lines from the start of ``first_month`` on are never looked at.
     """
     start = F.lit(first_month.replace(day=1))
-    history = stage(_monthly_history(db, start))
+    history = materialize(_monthly_history(db, start))
 
     unadjusted = history.join(_trends(history.withColumn("factor", F.lit(1.0))), "category_id")
     factors = unadjusted.groupBy(_season().alias("season")).agg(
@@ -53,7 +53,7 @@ def _monthly_history(db: Database, start: Column) -> DataFrame:
     """Sales per category and ``step``, the months from ``start``; 0 in months without lines."""
     months = monthly_category_totals(db, db.lines.where(F.col("order_date") < start))
     step = month_number("month_start") - month_number(start)
-    totals = stage(months.select("category_id", step.alias("step"), "amount"))
+    totals = materialize(months.select("category_id", step.alias("step"), "amount"))
     since_first_sale = F.sequence(F.min("step"), F.lit(-1)).alias("steps")
     calendar = totals.groupBy("category_id").agg(since_first_sale)
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
 from tallyhouse.plans.gaps import distinct_days
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 YEAR_DAYS = 365
 MONTH_DAYS = 30
@@ -26,7 +26,8 @@ def lapse_chances(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFram
     """
     offsets = sorted({0, horizon_days, max(YEAR_DAYS, horizon_days)})
     dates = [cutoff - timedelta(days) for days in offsets]
-    snapshots = stage(_snapshots(lines.where(F.col("order_date") < cutoff), dates, horizon_days))
+    past = lines.where(F.col("order_date") < cutoff)
+    snapshots = materialize(_snapshots(past, dates, horizon_days))
     examples = snapshots.where(F.col("as_of") < cutoff)
     current = snapshots.where(F.col("as_of") == cutoff)
 

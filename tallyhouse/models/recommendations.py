@@ -20,7 +20,7 @@ from tallyhouse.operators.ordered import SortedGroups, row_number
 from tallyhouse.operators.reshaping import repeat_rows
 from tallyhouse.plans.sales import purchases
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 WHOLE_RANGE = "all"
 WHOLE_RANGE_PULL = 5
@@ -33,7 +33,7 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
     """
     bought = purchases(db).where(F.col("order_date") < cutoff).select("customer_id", "product_id")
     categories = db.products.select("product_id", "category_id")
-    history = stage(bought.distinct().join(categories, "product_id"))
+    history = materialize(bought.distinct().join(categories, "product_id"))
     shelves = F.array(F.col("category_id").cast("string"), F.lit(WHOLE_RANGE))
     shelved = history.withColumn("shelf", F.explode(shelves))
 
@@ -80,4 +80,4 @@ def _arrange(shelved: DataFrame) -> DataFrame:
     totals = arranged.rows.groupBy("shelf").agg(F.sum("count").alias("total"))
     placed = join_lookup(arranged.scan(position=row_number()).rows, totals, "shelf")
     share = (F.col("count") / F.col("total")).alias("share")
-    return stage(placed.select("shelf", "position", "product_id", share))
+    return materialize(placed.select("shelf", "position", "product_id", share))

@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import days_between
 from tallyhouse.functions.money import round_money
 from tallyhouse.plans.sales import total_by, valued_lines
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 
 def customer_profiles(db: Database, as_of: date) -> DataFrame:
@@ -36,7 +36,7 @@ def segment_customers(profiles: DataFrame, segments: int, seed: int) -> DataFram
     Frequency and value are heavy-tailed, so their logarithms are used; otherwise the largest
     customer would get a segment to itself. All three measures are then standardized.
     """
-    profiles = stage(profiles)
+    profiles = materialize(profiles)
     point = F.array("recency_days", F.log1p("order_days"), F.log1p(F.greatest("total", F.lit(0))))
     if not profiles.agg(F.min(point) < F.max(point)).first()[0]:
         # K-means cannot be fitted to fewer than two distinct points.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.reshaping import union_all
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 _BASKET = ["buyer", "basket"]
 _PAIR = ["item_a", "item_b"]
@@ -32,18 +32,18 @@ def shared_pairs(purchases: DataFrame, min_buyers: int, block_size: int = BLOCK_
     - What remains of a basket is cut into blocks of about ``block_size`` items, which are
       matched in separate tasks.
     """
-    bought = stage(purchases.select(*_BASKET, "item").distinct())
+    bought = materialize(purchases.select(*_BASKET, "item").distinct())
     reach = bought.groupBy("item").agg(F.count_distinct("buyer").alias("buyers"))
-    reach = stage(reach.where(F.col("buyers") >= min_buyers))
-    wide_baskets = stage(bought.groupBy(*_BASKET).count().where(F.col("count") > block_size))
+    reach = materialize(reach.where(F.col("buyers") >= min_buyers))
+    wide_baskets = materialize(bought.groupBy(*_BASKET).count().where(F.col("count") > block_size))
     bought = bought.join(reach, "item", "left_semi")
 
     if wide_baskets.isEmpty():
         counts = _count_pairs(bought, wide_baskets, block_size)
     else:
-        histories = stage(_widest_buyers(bought, wide_baskets, min_buyers - 1))
+        histories = materialize(_widest_buyers(bought, wide_baskets, min_buyers - 1))
         proposing = bought.join(histories.where("held_back"), ["buyer", "item"], "left_anti")
-        proposed = stage(_count_pairs(proposing, wide_baskets, block_size))
+        proposed = materialize(_count_pairs(proposing, wide_baskets, block_size))
         counts = _add_confirmations(proposed, histories)
     return (
         counts.where(F.col("buyers") >= min_buyers)
@@ -59,26 +59,26 @@ def frequent_sets(purchases: DataFrame, support: Fraction, min_baskets: int) ->
     the basket's ``later`` items; equal occurrences are merged and weighted. Unlike an FP-tree,
     which has to fit one task's memory, all of this is rows that Spark can shuffle and spill.
     """
-    bought = stage(purchases.select(*_BASKET, "item").distinct())
+    bought = materialize(purchases.select(*_BASKET, "item").distinct())
     all_baskets = bought.select(*_BASKET).distinct().count()
     needed = max(ceil(all_baskets * support), min_baskets)
 
     # There are at most (mean basket size / support) of these, which bounds the arrays below.
-    frequent_items = stage(bought.groupBy("item").count().where(F.col("count") >= needed))
+    frequent_items = materialize(bought.groupBy("item").count().where(F.col("count") >= needed))
     baskets = (
         bought.join(frequent_items, "item", "left_semi")
         .groupBy(*_BASKET)
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
         .select(F.slice("later", 1, 0).alias("items"), "later", F.lit(1).alias("baskets"))
     )
-    occurrences, levels = _extend(stage(_merge_extensible(baskets))), []
+    occurrences, levels = _extend(materialize(_merge_extensible(baskets))), []
     for size in count(2):
         sets = _extend(occurrences).groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        levels.append(stage(sets.where(F.col("baskets") >= needed)))
+        levels.append(materialize(sets.where(F.col("baskets") >= needed)))
         # A set with one more item would have size + 1 frequent subsets among these.
         if levels[-1].count() <= size:
             break
-        occurrences = stage(_merge_extensible(_extend(_leading_to(levels[-1], occurrences))))
+        occurrences = materialize(_merge_extensible(_extend(_leading_to(levels[-1], occurrences))))
     return union_all(levels).withColumn("support", F.try_divide("baskets", F.lit(all_baskets)))
 
 
@@ -111,7 +111,7 @@ def _widest_buyers(bought: DataFrame, wide_baskets: DataFrame, places: int) -> D
     """
     widths = wide_baskets.groupBy("buyer").agg(F.max("count").alias("width"))
     histories = (
-        stage(join_lookup(bought, widths, "buyer"))
+        materialize(join_lookup(bought, widths, "buyer"))
         .groupBy("buyer", "item", "width")
         .agg(F.collect_set("basket").alias("baskets"))
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.reshaping import union_all
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 # Steps that are planned together share one shuffle of the edges.
-STEPS_PER_STAGE = 5
+STEPS_PER_PLAN = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's
     length, and the number of edges never grows.
     """
-    links = stage(_downhill(edges, F.col("src"), F.col("dst")))
+    links = materialize(_downhill(edges, F.col("src"), F.col("dst")))
     while not _are_stars(links):
-        links = stage(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -34,9 +34,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     extra node, null. A score is that value plus the node's own. Each step is then a single join
     and sum, and no total has to be fetched between steps.
     """
-    nodes = stage(nodes)
+    nodes = materialize(nodes)
     count = max(nodes.count(), 1)
-    links = stage(_with_shared_node(nodes, edges, count))
+    links = materialize(_with_shared_node(nodes, edges, count))
     null_node = links.where(F.isnull("src") & F.isnull("dst"))
     values = null_node.select("dst", F.lit(1 / count)).toDF("node", "value")
     jumps = F.when(F.isnull("dst"), (1 - damping) / count).otherwise(0)
@@ -47,8 +47,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
             .agg(jumps + damping * F.sum(F.col("share") * F.col("value")))
             .toDF("node", "value")
         )
-        if step % STEPS_PER_STAGE == 0 or step == iterations:
-            values = stage(values)
+        if step % STEPS_PER_PLAN == 0 or step == iterations:
+            values = materialize(values)
     shared = values.where(F.isnull("node")).select("value").scalar()
     score = shared + F.nvl("value", F.lit(0))
     return nodes.join(values, "node", "left").select("node", score.alias("score"))

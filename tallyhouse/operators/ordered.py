@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 _SLICE = "_slice"
 _ROW = "_row"
@@ -131,7 +131,7 @@ class SortedGroups:
 def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range bounds are sampled, so the slices are stored for all passes to agree on."""
     position = {_SLICE: F.spark_partition_id(), _ROW: row_in_partition()}
-    return stage(rows.orderBy(*order).withColumns(position))
+    return materialize(rows.orderBy(*order).withColumns(position))
 
 
 def _is_one_slice(sliced: DataFrame) -> bool:

@@ -12,12 +12,13 @@ from tallyhouse.plans.gaps import order_days, with_longest_gap
 from tallyhouse.plans.reports import quarterly_columns
 from tallyhouse.plans.sales import named_customers, quarterly_totals, total_by, valued_lines
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 
 def rank_changes(db: Database) -> DataFrame:
     """Every customer's rank by rounded sales in every quarter, against the quarter just before."""
-    totals = stage(quarterly_totals(valued_lines(db)).withColumn("amount", F.round("amount", 0)))
+    exact = quarterly_totals(valued_lines(db))
+    totals = materialize(exact.withColumn("amount", F.round("amount", 0)))
     # One row per customer and quarter, so the calendar bounds this window.
     in_time = Window.partitionBy("customer_id").orderBy(quarter_number("order_date"))
     return (
@@ -34,7 +35,7 @@ def rank_changes(db: Database) -> DataFrame:
 
 def revenue_concentration(db: Database) -> DataFrame:
     """All customers ranked by sales, with the share of sales brought by those down to each."""
-    totals = stage(total_by(valued_lines(db), "customer_id"))
+    totals = materialize(total_by(valued_lines(db), "customer_id"))
     all_sales = totals.agg(F.sum("amount")).scalar()
     return rank_large_groups(totals, [], "amount").select(
         "customer_id",

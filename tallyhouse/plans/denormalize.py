@@ -1,17 +1,18 @@
 """The six tables joined back together, as one wide table or as export lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import blank_out
 from tallyhouse.operators.ordered import SortedGroups, row_number
+from tallyhouse.operators.reshaping import repeat_rows, union_all
 from tallyhouse.plans.sales import named_customers, with_category, with_customer, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import FIELD_SEPARATOR, LIST_FIELDS, LIST_SEPARATOR
 from tallyhouse.sources.schema import ORDER_DETAIL
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 _ENDS_A_FIELD = FIELD_SEPARATOR + "\r\n"
 _ENDS_AN_ENTRY = _ENDS_A_FIELD + LIST_SEPARATOR
@@ -44,10 +45,11 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
     Chunks bound the length of a record however much a customer bought. Lines without a product
     or category are left out, and a customer without lines gets a record without lists.
     """
-    products = stage(_product_entries(db))
+    products = materialize(_product_entries(db))
     # Lines are numbered while they are still narrow; the text joins them afterwards.
     listable = db.lines.join(products, "product_id", "left_semi")
-    numbered = SortedGroups.of(listable, ["customer_id"], ["order_id"]).scan(nth=row_number()).rows
+    in_order = SortedGroups.of(listable, ["customer_id"], ["order_id"])
+    numbered = in_order.scan(nth=row_number()).rows
     items = numbered.join(products, "product_id").select(
         "customer_id",
         F.ceil(F.col("nth") / chunk_size).alias("chunk_no"),
@@ -58,19 +60,17 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
             F.replace(F.col("order_date").cast("string"), F.lit("-")).alias("dates"),
         ).alias("item"),
     )
-    first_chunks = db.customers.select("customer_id", F.lit(1).cast("bigint").alias("chunk_no"))
+    # The customer's fields travel as one more row of the chunk, so the text is shuffled once.
     chunks = (
-        items.unionByName(first_chunks, allowMissingColumns=True)
+        union_all([items, _chunk_heads(db, in_order.rows, chunk_size)])
         .groupBy("customer_id", "chunk_no")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.max("head").alias("head"), F.sort_array(F.collect_list("item")).alias("items"))
     )
     lists = [
         F.when(F.size("items") > 0, F.array_join(F.col("items")[name], LIST_SEPARATOR))
         for name in LIST_FIELDS
     ]
-    customers = with_region(db, named_customers(db), "left")
-    heads = customers.select("customer_id", _customer_fields().alias("head"))
-    return chunks.join(heads, "customer_id").select(
+    return chunks.where(F.col("head").isNotNull()).select(
         "customer_id", "chunk_no", F.concat_ws(FIELD_SEPARATOR, "head", *lists).alias("line_text")
     )
 
@@ -85,7 +85,17 @@ def _product_entries(db: Database) -> DataFrame:
     )
 
 
-def _customer_fields() -> Column:
+def _chunk_heads(db: Database, lines: DataFrame, chunk_size: int) -> DataFrame:
+    """The first five fields of each record: one row per customer and chunk, and at least one."""
     columns = ("name", "address", "city", "country_name", "region_name")
     fields = [blank_out(F.nvl(column, F.lit("")), _ENDS_A_FIELD) for column in columns]
-    return F.concat_ws(FIELD_SEPARATOR, *fields)
+    heads = (
+        with_region(db, named_customers(db), "left")
+        .join(lines.groupBy("customer_id").count(), "customer_id", "left")
+        .select(
+            "customer_id",
+            F.concat_ws(FIELD_SEPARATOR, *fields).alias("head"),
+            F.nvl(F.ceil(F.col("count") / chunk_size), F.lit(1)).alias("chunks"),
+        )
+    )
+    return repeat_rows(heads, "chunks", "chunk_no").drop("chunks")

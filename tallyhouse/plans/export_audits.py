@@ -21,7 +21,7 @@ from tallyhouse.plans.sales import total_quantity
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER, LIST_SEPARATOR, RECORD_ORDER
 from tallyhouse.sources.schema import COUNTRY, CUSTOMER, PRODUCT
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 
 def all_items(records: DataFrame) -> DataFrame:
@@ -31,14 +31,14 @@ def all_items(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that give no customer, with the reason. ``records`` must keep ``line_text``."""
-    countries = normalize(stage(listed_places(records).distinct())).countries
-    rejected = _judged_records(records, countries).where(F.col("reason").isNotNull())
+    countries = normalize(materialize(listed_places(records).distinct())).countries
+    rejected = _checked_records(records, countries).where(F.col("reason").isNotNull())
     return rejected.select(*RECORD_ORDER, "reason", strip("line_text").alias("line_text"))
 
 
 def rejected_purchases(records: DataFrame) -> DataFrame:
     """The listed purchases that give no order line, with the reason."""
-    rejected = _judged_purchases(records, normalize(records)).where(F.col("reason").isNotNull())
+    rejected = _checked_purchases(records, normalize(records)).where(F.col("reason").isNotNull())
     return rejected.select(*EXPORT_ORDER, "product", "reason")
 
 
@@ -46,12 +46,12 @@ def reconcile_files(lines: DataFrame, records: DataFrame) -> DataFrame:
     """Per file of ``lines``, header-only ones included: what it lists and what a load keeps."""
     loaded = normalize(records)
     listed = (
-        _judged_records(records, loaded.countries)
+        _checked_records(records, loaded.countries)
         .groupBy("file_name")
         .agg(F.count("*").alias("records"), F.count_if(F.isnull("reason")).alias("customers"))
     )
     kept = (
-        _judged_purchases(records, loaded)
+        _checked_purchases(records, loaded)
         .groupBy("file_name")
         .agg(
             F.count("*").alias("listed_items"),
@@ -102,7 +102,7 @@ def country_region_conflicts(records: DataFrame) -> DataFrame:
     )
 
 
-def _judged_records(records: DataFrame, countries: DataFrame) -> DataFrame:
+def _checked_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     """Every record, with the first ``reason`` why it gives no customer; null if it gives one."""
     reason = (
         F.when(F.col("name") == "", "blank")
@@ -114,7 +114,7 @@ def _judged_records(records: DataFrame, countries: DataFrame) -> DataFrame:
     return located.withColumn("reason", reason)
 
 
-def _judged_purchases(records: DataFrame, loaded: Database) -> DataFrame:
+def _checked_purchases(records: DataFrame, loaded: Database) -> DataFrame:
     """Every product entry, with the first ``reason`` why it gives no order line, if any."""
     customers, products = loaded.load(CUSTOMER, PRODUCT)
     reason = (

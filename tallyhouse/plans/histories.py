@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import last_per_key
 from tallyhouse.operators.ordered import SortedGroups, following, previous, row_number
-from tallyhouse.plans.changes import accepted, judge_staged
+from tallyhouse.plans.changes import accepted, validate_staged
 from tallyhouse.plans.normalize import listed_items
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER
@@ -18,7 +18,7 @@ def customer_history(db: Database) -> DataFrame:
     ``valid_from`` is null for the stored row and ``valid_to`` for the current one. Changes made
     at the same moment are settled by their values, so their order of arrival does not matter.
     """
-    staged = accepted(judge_staged(db, STAGED_CUSTOMERS, db[STAGED_CUSTOMERS]))
+    staged = accepted(validate_staged(db, STAGED_CUSTOMERS, db[STAGED_CUSTOMERS]))
     changes = last_per_key(staged, ["customer_id", "changed_at"], CUSTOMER.attributes)
     timeline = db.customers.unionByName(changes, allowMissingColumns=True)
     values = F.struct(*CUSTOMER.attributes)

@@ -26,7 +26,7 @@ from tallyhouse.sources.schema import (
     REGION,
     Table,
 )
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 # What one entry of each list is called, and the list that it comes from.
 ENTRIES = {
@@ -93,7 +93,7 @@ def build_products(records: DataFrame, categories: DataFrame) -> DataFrame:
 def build_order_lines(records: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per valid purchase, numbered in export order. Returns and repeats stay."""
     # A sort reads its input twice, and unnesting is the costliest step of the load.
-    purchases = stage(resolved_purchases(records, customers, products))
+    purchases = materialize(resolved_purchases(records, customers, products))
     return with_ids(purchases, ORDER_DETAIL, EXPORT_ORDER)
 
 

@@ -12,7 +12,7 @@ from tallyhouse.operators.graphs import page_rank
 from tallyhouse.operators.ordered import SortedGroups, previous
 from tallyhouse.plans.sales import purchases, with_category
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 
 def idle_products(db: Database, year: int) -> DataFrame:
@@ -55,7 +55,7 @@ def frequent_product_sets(db: Database, support: Fraction, min_baskets: int) ->
 def flow_rank(db: Database, iterations: int, damping: float) -> DataFrame:
     """The PageRank of each purchased product in the graph of what customers bought next."""
     nodes = purchases(db).select(F.col("product_id").alias("node")).distinct()
-    scores = page_rank(nodes, stage(transitions(purchases(db))), iterations, damping)
+    scores = page_rank(nodes, materialize(transitions(purchases(db))), iterations, damping)
     return scores.withColumnRenamed("node", "product_id")
 
 

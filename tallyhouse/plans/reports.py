@@ -25,7 +25,7 @@ from tallyhouse.plans.sales import (
     with_region,
 )
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 TOP_PLACES = 5
 MAX_IDS_IN_FILTER = 1_000
@@ -40,8 +40,8 @@ class Reports:
 
     def store_shared_totals(self) -> None:
         """Before a batch of reports, sum the lines once for all those that only need sums."""
-        self._by_quarter = stage(self._by_quarter)
-        self._by_customer = stage(customer_totals(self._db, self._by_quarter))
+        self._by_quarter = materialize(self._by_quarter)
+        self._by_customer = materialize(customer_totals(self._db, self._by_quarter))
 
     @cached_property
     def _by_quarter(self) -> DataFrame:

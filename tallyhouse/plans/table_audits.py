@@ -13,7 +13,7 @@ from tallyhouse.operators.ordered import SortedGroups, running_max
 from tallyhouse.plans.sales import named_customers, total_quantity, with_customer, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import ORDER_DETAIL
-from tallyhouse.sources.storage import stage
+from tallyhouse.sources.storage import materialize
 
 # Holds any 64-bit quantity, and any distance from a median of them, exactly.
 _EXACT_QUANTITY = "decimal(23,2)"
@@ -117,10 +117,10 @@ def unusual_quantities(db: Database, min_lines: int, factor: int) -> DataFrame:
     """Lines more than ``factor`` spreads away from the median quantity of their product.
 
     The spread is the median distance from that median, and counts as at least 1. Products with
-    fewer than ``min_lines`` lines are not judged. Both medians are exact and come from a
+    fewer than ``min_lines`` lines are left out. Both medians are exact and come from a
     histogram, so the lines themselves are never sorted.
     """
-    counts = stage(db.lines.groupBy("product_id", "quantity").count())
+    counts = materialize(db.lines.groupBy("product_id", "quantity").count())
     totals = counts.groupBy("product_id").agg(F.sum("count").alias("total"))
     quantities = join_lookup(counts, totals.where(F.col("total") >= min_lines), "product_id")
     quantities = quantities.withColumn("value", F.col("quantity").cast(_EXACT_QUANTITY))
@@ -128,14 +128,14 @@ def unusual_quantities(db: Database, min_lines: int, factor: int) -> DataFrame:
     medians = histogram_medians(quantities, ["product_id"], "value")
     distance = F.abs(F.col("value") - F.col("median")).cast(_EXACT_QUANTITY)
     measured = join_lookup(quantities, medians, "product_id").withColumn("distance", distance)
-    measured = stage(measured)
+    measured = materialize(measured)
     distances = measured.groupBy("product_id", "total", "distance").agg(
         F.sum("count").alias("count")
     )
     spreads = histogram_medians(distances, ["product_id"], "distance").toDF("product_id", "spread")
 
     far_out = F.col("distance") > factor * F.greatest("spread", F.lit(1))
-    unusual = stage(join_lookup(measured, spreads, "product_id").where(far_out))
+    unusual = materialize(join_lookup(measured, spreads, "product_id").where(far_out))
     return db.lines.join(unusual, ["product_id", "quantity"]).select(
         "order_id",
         "product_id",

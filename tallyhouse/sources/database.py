@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.session import run_concurrently, warn_if_hot_keys_stay_whole
 from tallyhouse.sources import schema
 from tallyhouse.sources.schema import STORED_TABLES, Table, require_schema
-from tallyhouse.sources.storage import rewriting, stage
+from tallyhouse.sources.storage import materialize, rewriting
 
 # Ids are handed out by name, so a customer's lines can lie anywhere. With a Bloom filter per row
 # group, the one-customer reports skip nearly all of the table all the same.
@@ -110,9 +110,9 @@ def append_rows(rows: DataFrame, folder: str, name: str) -> None:
 def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
     """Rewrite the partitions of ``path`` where ``column`` has one of ``values``, from ``rows``.
 
-    ``rows`` may be derived from the table itself, because they are staged before any is replaced.
+    ``rows`` may be derived from the table itself, because they are copied before any is replaced.
     """
-    staged = stage(rows.where(F.col(column).isin(list(values))).hint("rebalance", column))
+    staged = materialize(rows.where(F.col(column).isin(list(values))).hint("rebalance", column))
 
     def replace(value: int) -> None:
         partition = staged.where(F.col(column) == value).drop(column)

@@ -15,7 +15,7 @@ from tallyhouse.operators.ordered import row_in_partition
 from tallyhouse.operators.reshaping import compute_once
 from tallyhouse.sources.database import open_database
 from tallyhouse.sources.schema import EXPORT_LINES
-from tallyhouse.sources.storage import entry_names, stage
+from tallyhouse.sources.storage import entry_names, materialize
 
 FIELD_SEPARATOR = "\t"
 LIST_SEPARATOR = ";"
@@ -111,14 +111,14 @@ def _number_lines(splits: DataFrame) -> DataFrame:
     A task reads each of its splits front to back, so a counter orders the lines of a split.
     What a split's lines must be shifted by follows from one summary row per split.
     """
-    counted = stage(splits.withColumn("counter", F.monotonically_increasing_id()))
+    counted = materialize(splits.withColumn("counter", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = (
         counted.groupBy(_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
         .withColumns({"file_name": _file_name(), "shift": lines_so_far - F.col("last_counter")})
     )
-    return counted.join(stage(shifts), _SPLIT).select(
+    return counted.join(materialize(shifts), _SPLIT).select(
         "file_name",
         (F.col("counter") + F.col("shift")).alias("line_no"),
         *(column for column in splits.columns if column not in _SPLIT),

@@ -44,7 +44,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread stages inside the block when the block ends.
+    """Remove what this thread materializes inside the block when the block ends.
 
     For applications that never end, such as streams. Only the scope's own new folder is removed.
     """
@@ -59,7 +59,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.cancelDeleteOnExit(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, by writing them as a table in shared storage.
 
     Unlike a checkpoint, the copy is compressed and read column by column, and Spark knows its

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import hour_start
-from tallyhouse.plans.changes import accepted, judge_staged, latest_versions, refused
+from tallyhouse.plans.changes import accepted, validate_staged, latest_versions, refused
 from tallyhouse.plans.histories import current_prices
 from tallyhouse.plans.normalize import listed_prices, resolved_purchases
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import parse_records, records_of_splits
 from tallyhouse.sources.schema import STAGED_ORDERS
-from tallyhouse.sources.storage import scratch_scope, stage
+from tallyhouse.sources.storage import materialize, scratch_scope
 from tallyhouse.streaming.feeds import Destination
 from tallyhouse.streaming.running_table import RunningTable, summed_per_key
 
@@ -77,9 +77,9 @@ def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> Streami
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
-            judged = stage(judge_staged(db, STAGED_ORDERS, rows))
-            REFUSED_ORDERS.add(refused(judged), into.folder, batch_id)
-            CURRENT_ORDERS.add(latest_versions(accepted(judged)), into.folder, batch_id)
+            validated = materialize(validate_staged(db, STAGED_ORDERS, rows))
+            REFUSED_ORDERS.add(refused(validated), into.folder, batch_id)
+            CURRENT_ORDERS.add(latest_versions(accepted(validated)), into.folder, batch_id)
 
     return into.start(staged, write_batch)
 
@@ -94,7 +94,7 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         spark, timed = rows.sparkSession, rows.where(F.col("changed_at").isNotNull())
         with scratch_scope(spark):
-            copies = stage(timed.groupBy(STAGED_ORDERS.columns).count())
+            copies = materialize(timed.groupBy(STAGED_ORDERS.columns).count())
             seen = SEEN_ORDERS.read(spark, into.folder, before=batch_id)
             unseen = copies.drop("count").subtract(seen.where(_within_span_of(copies)))
             first_seen = SEEN_ORDERS.add(unseen, into.folder, batch_id)

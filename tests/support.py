@@ -122,7 +122,7 @@ def assert_scalable(result: DataFrame) -> None:
 
 @contextmanager
 def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
-    """Show ``inspect`` every DataFrame that is written as Parquet, staged ones included."""
+    """Show ``inspect`` every DataFrame that is written as Parquet, intermediate ones too."""
     write = DataFrameWriter.parquet
 
     def inspect_and_write(writer, *arguments, **options):

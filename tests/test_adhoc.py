@@ -27,6 +27,8 @@ def console(spark, shop):
         ("-- don't drop; just look\nselect * from `dim_region` /* ; */ ; -- done", 2),
         ("SELECT 'a; DROP TABLE dim_region', '{x}'", 1),
         ("WITH private_view AS (SELECT 1) SELECT * FROM private_view", 1),
+        ("SELECT region_name AS reflect FROM dim_region WHERE region_name <> 'reflect(x)'", 2),
+        ("VALUES (current_date())", 1),
         ("FROM dim_region |> WHERE region_id = 1", 1),
         (
             "SELECT * FROM dim_customer "
@@ -70,6 +72,8 @@ def test_queries_are_answered(console, text, row_count):
         "SELECT 1 WHERE EXISTS (SELECT java_method('java.lang.Math', 'random'))",
         "SELECT count(*) OVER w FROM dim_region "
         "WINDOW w AS (PARTITION BY reflect('java.lang.Math', 'random'))",
+        "SELECT * FROM range(int(reflect('java.lang.Math', 'abs', 1)))",
+        "SELECT * FROM VALUES (reflect('java.lang.Math', 'random'))",
         "SELECT TRANSFORM(region_id) USING 'cat' FROM dim_region",
         "SELECT '${env:HOME}'",
         "SELECT '${spark.app.id}'",
@@ -93,11 +97,6 @@ def test_an_unknown_name_reaches_the_caller(spark, shop):
         adhoc.adhoc_sql(spark, shop, "SELECT margin FROM order_detail")
 
 
-def test_spark_itself_rejects_java_calls_in_inline_tables(console):
-    with pytest.raises(AnalysisException, match="CANNOT_EVALUATE_EXPRESSION"):
-        console.query("SELECT * FROM VALUES (reflect('java.lang.Math', 'random'))")
-
-
 def test_one_failure_does_not_stop_a_batch(spark, tmp_path, target):
     saved = [
         (1, False, "SELECT region_name FROM dim_region ORDER BY 1 DESC"),

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse import open_database
-from tallyhouse.sources.storage import scratch_scope, shared_folder, stage
+from tallyhouse.sources.storage import materialize, scratch_scope, shared_folder
 
 
 def unconfigured_session(master):
@@ -21,8 +21,8 @@ def local_path(location):
     return Path(location.removeprefix("file:"))
 
 
-def test_staged_rows_lie_in_the_shared_folder(spark):
-    files = stage(spark.range(3)).inputFiles()
+def test_materialized_rows_lie_in_the_shared_folder(spark):
+    files = materialize(spark.range(3)).inputFiles()
     shared = local_path(shared_folder(spark))
     assert files and all(local_path(file).is_relative_to(shared) for file in files)
 
@@ -45,9 +45,9 @@ def test_a_cluster_session_that_cannot_split_hot_keys_is_pointed_out():
         open_database(unconfigured_session("yarn"), "hdfs:///sales")
 
 
-def test_a_scope_removes_only_what_was_staged_inside_it(spark):
-    before = stage(spark.range(3))
+def test_a_scope_removes_only_what_was_written_inside_it(spark):
+    before = materialize(spark.range(3))
     with scratch_scope(spark):
-        inside = stage(spark.range(3)).inputFiles()
+        inside = materialize(spark.range(3)).inputFiles()
     assert inside and not any(local_path(file).exists() for file in inside)
-    assert before.count() == stage(spark.range(3)).count() == 3
+    assert before.count() == materialize(spark.range(3)).count() == 3
