@@ -1,12 +1,13 @@
 """Monthly sales per category as a straight trend times a factor for the month of the year.
 
 A single category sells too unevenly to show its seasons, so all categories share the factors.
-Each has its own trend, fitted by least squares in which older months count for less.
+Each has its own trend, fitted by least squares in which older months count for less. A freak
+month, such as one with a mistyped quantity, is reined in first so that it cannot bend either.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_number
@@ -28,7 +29,7 @@ def forecast_sales(db: Database, first_month: date, months: int) -> DataFrame:
 
     unadjusted = history.join(_trends(history.withColumn("factor", F.lit(1.0))), "category_id")
     factors = unadjusted.groupBy(_season().alias("season")).agg(
-        F.try_divide(F.sum("amount").cast("double"), F.sum(_trend())).alias("factor")
+        F.median(F.when(_trend() > 0, F.try_divide("usual", _trend()))).alias("factor")
     )
 
     def with_factor(steps: DataFrame) -> DataFrame:
@@ -50,24 +51,35 @@ def forecast_sales(db: Database, first_month: date, months: int) -> DataFrame:
 
 
 def _monthly_history(db: Database, start: Column) -> DataFrame:
-    """Sales per category and ``step``, the months from ``start``; 0 in months without lines."""
+    """Sales per category and ``step``, the months from ``start``: exact, and ``usual`` for fitting.
+
+    Months without lines count as 0 within a year of a sale and in the last year. The silence
+    after a stray date long ago is thereby left out.
+    """
     months = monthly_category_totals(db, db.lines.where(F.col("order_date") < start))
     step = month_number("month_start") - month_number(start)
-    totals = materialize(months.select("category_id", step.alias("step"), "amount"))
-    since_first_sale = F.sequence(F.min("step"), F.lit(-1)).alias("steps")
-    calendar = totals.groupBy("category_id").agg(since_first_sale)
-    return (
-        calendar.select("category_id", F.explode("steps").alias("step"))
-        .join(totals, ["category_id", "step"], "left")
-        .withColumn("amount", F.nvl("amount", F.lit(0)))
+    totals = materialize(months.select("category_id", step.alias("step"), "amount", _usual()))
+    steps = F.concat(
+        F.sequence("step", F.least(F.col("step") + 11, F.lit(-1))),
+        F.sequence(F.greatest("step", F.lit(-12)), F.lit(-1)),
     )
+    calendar = totals.select("category_id", F.explode(steps).alias("step")).distinct()
+    return calendar.join(totals, ["category_id", "step"], "left").fillna({"usual": 0})
+
+
+def _usual() -> Column:
+    """The amount, held within three interquartile ranges of its category's middle months."""
+    amount = F.col("amount").cast("double")
+    quartiles = F.percentile(amount, [0.25, 0.75]).over(Window.partitionBy("category_id"))
+    reach = 3 * (quartiles[1] - quartiles[0])
+    return F.least(F.greatest(amount, quartiles[0] - reach), quartiles[1] + reach).alias("usual")
 
 
 def _trends(history: DataFrame) -> DataFrame:
-    """Fit ``amount = factor * (level + slope * step)`` for each category."""
+    """Fit ``usual = factor * (level + slope * step)`` for each category."""
     step, factor = F.col("step"), F.col("factor")
     decay = F.pow(F.lit(2.0), step / HALF_LIFE_MONTHS)
-    weight, target = decay * factor * factor, decay * factor * F.col("amount").cast("double")
+    weight, target = decay * factor * factor, decay * factor * F.col("usual")
 
     def mean(weighted: Column) -> Column:
         return F.nvl(F.try_divide(F.sum(weighted), F.sum(weight)), F.lit(0.0))

@@ -7,6 +7,7 @@ and then corrected by what the other slices of the group *carry* over to it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -144,7 +145,9 @@ def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
         return F.lit(0)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    return F.get(F.lit(list(accumulate(earlier, initial=0))), _SLICE)
+    # As one JSON text, because a list would cross to the JVM element by element.
+    offsets = json.dumps(list(accumulate(earlier, initial=0)))
+    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), _SLICE)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

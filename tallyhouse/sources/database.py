@@ -112,10 +112,10 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence
 
     ``rows`` may be derived from the table itself, because they are copied before any is replaced.
     """
-    staged = materialize(rows.where(F.col(column).isin(list(values))).hint("rebalance", column))
+    copy = materialize(rows.where(F.col(column).isin(list(values))).hint("rebalance", column))
 
     def replace(value: int) -> None:
-        partition = staged.where(F.col(column) == value).drop(column)
+        partition = copy.where(F.col(column) == value).drop(column)
         partition.write.parquet(f"{path}/{column}={value}", mode="overwrite")
 
     with rewriting(rows.sparkSession, path):

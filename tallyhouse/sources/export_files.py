@@ -6,9 +6,11 @@ are ``;``-separated lists whose entries at one position describe one purchase.
 """
 
 import re
+import warnings
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.text import strip_if_padded
 from tallyhouse.operators.ordered import row_in_partition
@@ -28,6 +30,9 @@ FIELDS = CUSTOMER_FIELDS + LIST_FIELDS
 RECORD_ORDER = ("file_name", "line_no")
 EXPORT_ORDER = (*RECORD_ORDER, "item_no")
 
+# Enough for about 130 TB. Up to here, numbering the lines never shuffles their text.
+MAX_BROADCAST_SPLITS = 1_000_000
+
 _SPLIT = ["file_path", "split_start"]
 _WRITTEN_BY_SPARK = re.compile(r"part-.*\.txt|_SUCCESS|_temporary")
 
@@ -37,12 +42,12 @@ def read_records(spark: SparkSession, export_folder: str) -> DataFrame:
 
     The text is scanned once. Later steps read only the fields they need from a columnar copy.
     """
-    return records_of_splits(text_splits(spark.read, export_folder))
+    return records_of_splits(_scan(spark, export_folder))
 
 
 def read_lines(spark: SparkSession, export_folder: str) -> DataFrame:
     """The unparsed lines of a folder of export files, in the shape of ``export_lines``."""
-    return _number_lines(text_splits(spark.read, export_folder))
+    return _number_lines(_scan(spark, export_folder))
 
 
 def landed_records(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -55,7 +60,7 @@ def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
     return _split_fields(lines.where(F.col("line_no") > 1), [*RECORD_ORDER, *keep])
 
 
-def text_splits(reader, export_folder: str) -> DataFrame:
+def text_splits(reader: DataFrameReader | DataStreamReader, export_folder: str) -> DataFrame:
     """Lines from a batch or stream reader, each with the piece of the file that it came from."""
     return reader.text(export_folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -90,6 +95,13 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
     )
 
 
+def _scan(spark: SparkSession, export_folder: str) -> DataFrame:
+    for name in entry_names(spark, export_folder, "_*"):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            warnings.warn(f"Spark skips {name}, as its name starts with '_'.", stacklevel=3)
+    return text_splits(spark.read, export_folder)
+
+
 def _file_name() -> Column:
     """Spark reports paths percent-encoded, but leaves a plus sign as it is."""
     name = F.substring_index("file_path", "/", -1)
@@ -113,12 +125,14 @@ def _number_lines(splits: DataFrame) -> DataFrame:
     """
     counted = materialize(splits.withColumn("counter", F.monotonically_increasing_id()))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = (
+    shifts = materialize(
         counted.groupBy(_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
         .withColumns({"file_name": _file_name(), "shift": lines_so_far - F.col("last_counter")})
     )
-    return counted.join(materialize(shifts), _SPLIT).select(
+    if shifts.count() <= MAX_BROADCAST_SPLITS:
+        shifts = F.broadcast(shifts)
+    return counted.join(shifts, _SPLIT).select(
         "file_name",
         (F.col("counter") + F.col("shift")).alias("line_no"),
         *(column for column in splits.columns if column not in _SPLIT),

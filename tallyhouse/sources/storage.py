@@ -4,6 +4,7 @@ Everything that cuts lineage goes to the folder that the cluster names in
 ``spark.checkpoint.dir``, so losing an executor never loses a result.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,7 +45,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materializes inside the block when the block ends.
+    """Remove all scratch data written inside the block when the block ends.
 
     For applications that never end, such as streams. Only the scope's own new folder is removed.
     """
@@ -106,18 +107,14 @@ def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
     file_system.delete(marker, False)
 
 
-def entry_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the files and folders directly under ``folder``; none if it does not exist."""
-    file_system, path = locate(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return [entry.getPath().getName() for entry in entries]
+def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """Names of the files and folders directly under ``folder`` that match a glob ``pattern``."""
+    return [path.getName() for path in _glob(spark, folder, pattern)]
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """Names of the folders directly under ``folder`` whose write ran to its end."""
-    file_system, pattern = locate(spark, f"{folder}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return sorted(marker.getParent().getName() for marker in _glob(spark, folder, "*/_SUCCESS"))
 
 
 def locate(spark: SparkSession, location: str):
@@ -126,6 +123,12 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    file_system, paths = locate(spark, f"{literal}/{pattern}")
+    return [entry.getPath() for entry in file_system.globStatus(paths) or []]
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/") + "/"

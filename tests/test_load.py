@@ -11,6 +11,7 @@ from tallyhouse import open_database
 from tallyhouse.jobs import audits, load, load_sql
 from tallyhouse.plans import normalize
 from tallyhouse.plans.integrity import IntegrityError, require_sound
+from tallyhouse.sources import export_files
 from tests.samples import DIRTY_EXPORT, HEADER, SHOP, awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -112,8 +113,10 @@ def test_files_read_in_many_splits(spark, awkward, awkward_files, job, sql):
     assert_matches_sql(job(spark, awkward_files), awkward, sql)
 
 
-@pytest.mark.usefixtures("tiny_splits")
-def test_landing_keeps_every_record_as_it_is(spark, awkward_files):
+@pytest.mark.usefixtures("tiny_splits", "as_on_a_cluster")
+@pytest.mark.parametrize("broadcast_limit", [0, export_files.MAX_BROADCAST_SPLITS])
+def test_landing_keeps_every_record_as_it_is(spark, awkward_files, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(export_files, "MAX_BROADCAST_SPLITS", broadcast_limit)
     landed = load.land_export(spark, awkward_files).where("line_no > 1")
     assert_same_rows(rows(landed), [row for row in awkward_tables()["export_lines"] if row[1] > 1])
 
@@ -124,6 +127,12 @@ def test_a_compressed_file_without_a_last_line_feed(spark, tmp_path):
     assert_same_rows(rows(records), [(2, "Al Ash"), (3, ""), (4, "Bea Bly")])
 
 
+def test_a_file_that_spark_would_hide_is_pointed_out(spark, tmp_path):
+    export = write_text_files(tmp_path, numbered("_late.tsv", DIRTY_EXPORT))
+    with pytest.warns(UserWarning, match="_late.tsv"):
+        load.scan_export(spark, export)
+
+
 def test_an_unsound_load_publishes_nothing(spark, dirty_files, tmp_path, monkeypatch):
     build = normalize.build_order_lines
     monkeypatch.setattr(

@@ -189,6 +189,14 @@ def test_a_straight_trend_is_continued(spark, tmp_path):
     ]
 
 
+def test_a_freak_month_and_a_stray_date_do_not_bend_the_forecast(spark, tmp_path):
+    steady = [(n, 1, 2, date(2021 + n // 12, n % 12 + 1, 9), 100) for n in range(36)]
+    odd = [(98, 1, 2, date(2023, 1, 9), 10**9), (99, 1, 2, date(1900, 1, 1), 1)]
+    folder = write_tables(tmp_path, **{**SHOP, "order_detail": steady + odd})
+    forecast = predictions.forecast_monthly_sales(spark, folder, date(2024, 1, 1))
+    assert {row[-1] for row in rows(forecast)} == {50.0}
+
+
 def test_most_suggested_categories_are_right(spark, folder):
     truth = sql_rows(
         folder,

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from tallyhouse import open_database
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.storage import materialize, scratch_scope, shared_folder
 
 
@@ -48,6 +49,7 @@ def test_a_cluster_session_that_cannot_split_hot_keys_is_pointed_out():
 def test_a_scope_removes_only_what_was_written_inside_it(spark):
     before = materialize(spark.range(3))
     with scratch_scope(spark):
-        inside = materialize(spark.range(3)).inputFiles()
+        (rows,) = run_concurrently(spark, materialize, [spark.range(3)])
+        inside = rows.inputFiles()
     assert inside and not any(local_path(file).exists() for file in inside)
     assert before.count() == materialize(spark.range(3)).count() == 3
