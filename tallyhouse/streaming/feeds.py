@@ -33,24 +33,24 @@ def follow_export(
 
 @dataclass(frozen=True)
 class Destination:
-    """The folder in which one stream keeps its tables and its progress, and how often.
+    """The folder in which streams keep their tables and their progress, and how often they run.
 
-    Without an ``interval`` such as ``"1 minute"``, the stream catches up and then stops. Started
-    again on the same folder, it goes on where it was.
+    Without an ``interval`` such as ``"1 minute"``, a stream catches up and then stops. Started
+    again under the same name and folder, it goes on where it was.
     """
 
     folder: str
     interval: str | None = None
 
     def start(
-        self, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
+        self, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Call ``write_batch`` with the new or updated rows of each batch, at least once."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
-            .option("checkpointLocation", f"{self.folder}/_progress")
+            .option("checkpointLocation", f"{self.folder}/_progress/{name}")
             .trigger(**trigger)
             .start()
         )

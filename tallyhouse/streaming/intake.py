@@ -50,7 +50,7 @@ def load_export_orders(db: Database, export: DataFrame, into: Destination) -> St
             purchases = resolved_purchases(_records(lines), db.customers, db.products)
             EXPORT_ORDERS.add(purchases, into.folder, batch_id)
 
-    return into.start(export, write_batch)
+    return into.start(EXPORT_ORDERS.name, export, write_batch)
 
 
 def track_product_prices(export: DataFrame, into: Destination) -> StreamingQuery:
@@ -66,7 +66,7 @@ def track_product_prices(export: DataFrame, into: Destination) -> StreamingQuery
             prices = current_prices(listings.withColumn("entries", F.lit(1)))
             PRODUCT_PRICES.add(prices, into.folder, batch_id)
 
-    return into.start(export, write_batch)
+    return into.start(PRODUCT_PRICES.name, export, write_batch)
 
 
 def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> StreamingQuery:
@@ -81,7 +81,7 @@ def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> Streami
             REFUSED_ORDERS.add(refused(validated), into.folder, batch_id)
             CURRENT_ORDERS.add(latest_versions(accepted(validated)), into.folder, batch_id)
 
-    return into.start(staged, write_batch)
+    return into.start(CURRENT_ORDERS.name, staged, write_batch)
 
 
 def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
@@ -97,10 +97,11 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
             copies = materialize(timed.groupBy(STAGED_ORDERS.columns).count())
             seen = SEEN_ORDERS.read(spark, into.folder, before=batch_id)
             unseen = copies.drop("count").subtract(seen.where(_within_span_of(copies)))
-            first_seen = SEEN_ORDERS.add(unseen, into.folder, batch_id)
+            first_seen = materialize(unseen)
+            SEEN_ORDERS.add(first_seen, into.folder, batch_id)
             HOURLY_INTAKE.add(_hourly_counts(copies, first_seen), into.folder, batch_id)
 
-    return into.start(staged, write_batch)
+    return into.start(HOURLY_INTAKE.name, staged, write_batch)
 
 
 def _records(export: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhouse.plans.sales import (
     with_region,
 )
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.storage import materialize, scratch_scope
 from tallyhouse.streaming.feeds import Destination
 from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
 
@@ -56,7 +57,7 @@ def track_regional_sales(db: Database, lines: DataFrame, into: Destination) -> S
         sales = with_region(db, customer_totals(db, valued_lines(db, batch)))
         REGIONAL_SALES.add(total_by(sales, "region_name"), into.folder, batch_id)
 
-    return into.start(lines.select("customer_id", "product_id", "quantity"), write_batch)
+    return into.start(REGIONAL_SALES.name, lines.drop("order_id", "order_date"), write_batch)
 
 
 def track_quarterly_leaders(
@@ -69,15 +70,16 @@ def track_quarterly_leaders(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        sums = quarterly_totals(valued_lines(db, batch))
-        added = QUARTERLY_SALES.add(sums, into.folder, batch_id)
-        starts = added.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
+        with scratch_scope(db.spark):
+            sums = materialize(quarterly_totals(valued_lines(db, batch)))
+            QUARTERLY_SALES.add(sums, into.folder, batch_id)
+            starts = sums.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
         quarters = [F.date_from_unix_date(F.lit(start)) for start in starts]
         totals = QUARTERLY_SALES.read(db.spark, into.folder)
         touched = totals.where(F.col("order_date").isin(quarters))
         QUARTERLY_LEADERS.add(quarterly_leaders(touched, places), into.folder, batch_id)
 
-    return into.start(lines.drop("order_id"), write_batch)
+    return into.start(QUARTERLY_LEADERS.name, lines.drop("order_id"), write_batch)
 
 
 def track_longest_gaps(lines: DataFrame, into: Destination) -> StreamingQuery:
@@ -92,4 +94,4 @@ def track_longest_gaps(lines: DataFrame, into: Destination) -> StreamingQuery:
         gaps = with_longest_gap(updated).where(F.col("gap_days").isNotNull())
         LONGEST_GAPS.add(gaps, into.folder, batch_id)
 
-    return into.start(histories, write_batch)
+    return into.start(LONGEST_GAPS.name, histories, write_batch)

@@ -36,8 +36,8 @@ class RunningTable:
     snapshot_every: int = 16
     sort_by: str | None = None
 
-    def add(self, rows: DataFrame, target: str, batch_id: int) -> DataFrame:
-        """Store the already folded ``rows`` of one batch, and read back what was written."""
+    def add(self, rows: DataFrame, target: str, batch_id: int) -> None:
+        """Store the ``rows`` of one batch, which must already be folded among themselves."""
         spark, kind = rows.sparkSession, _CHANGES
         if self.fold and batch_id and batch_id % self.snapshot_every == 0:
             earlier = self._scan(spark, self._live_folders(spark, target, before=batch_id))
@@ -46,7 +46,6 @@ class RunningTable:
             rows = rows.sortWithinPartitions(self.sort_by)
         folder = f"{target}/{self.name}/{batch_id:010d}-{kind}"
         self._tagged(rows, batch_id).write.parquet(folder, mode="overwrite")
-        return self._scan(spark, [folder]).drop("batch_id")
 
     def read(self, spark: SparkSession, target: str, before: float = inf) -> DataFrame:
         """The table as it stands, or as it stood ``before`` a batch."""

@@ -5,10 +5,13 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyhouse import open_database
+from tallyhouse.adhoc.batch import TEXTS_PER_JOB
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole
 from tallyhouse.jobs import adhoc
+from tallyhouse.session import MAX_CONCURRENT_JOBS
 from tests.samples import SHOP
 from tests.support import rows, sql_result, sql_rows, write_tables
 
@@ -129,6 +132,19 @@ def test_saved_queries_give_as_many_rows_as_in_another_engine(spark, generated):
             assert outcomes[query_id] == (True, len(result), len(columns))
 
 
+def test_hundreds_of_questions_get_as_many_rows_as_in_another_engine(spark, generated):
+    result = adhoc.answer_questions(spark, generated)
+    found = rows(result.groupBy("question", "clean_sql", "row_count").agg(F.count("row_json")))
+    logged = "SELECT DISTINCT question FROM sql_requests WHERE from_model AND trim(question) <> ''"
+    assert sorted(row[:1] for row in found) == sorted(sql_rows(generated, logged))
+
+    answered = [row for row in found if row[2] is not None]
+    counts = ", ".join(f"(SELECT count(*) FROM ({row[1].rstrip('; ')}\n))" for row in answered)
+    assert len(answered) > TEXTS_PER_JOB * MAX_CONCURRENT_JOBS
+    (expected,) = sql_rows(generated, f"SELECT {counts}")
+    assert [row[2:] for row in answered] == [(count, count) for count in expected]
+
+
 @pytest.mark.parametrize("job", [adhoc.run_saved_queries, adhoc.answer_questions])
 def test_nothing_to_run(spark, empty, job):
     assert rows(job(spark, empty)) == []

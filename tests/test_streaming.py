@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival, the batches and the stops."""
 
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse import open_database
 from tallyhouse.jobs import load_sql, reports_sql, streams, streams_sql, updates_sql
 from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS
-from tallyhouse.streaming import live_reports
+from tallyhouse.streaming import intake, live_reports
 from tallyhouse.streaming.feeds import Destination, follow_table
 from tallyhouse.streaming.running_table import RunningTable, newest_per_key
 from tests.samples import SHOP, awkward_tables
@@ -63,18 +64,27 @@ STREAMS = {
 }
 
 
+@pytest.fixture
+def frequent_snapshots(monkeypatch):
+    for module in (intake, live_reports):
+        for name, table in vars(module).items():
+            if isinstance(table, RunningTable) and table.snapshot_every > 2:
+                monkeypatch.setattr(module, name, replace(table, snapshot_every=2))
+
+
+@pytest.mark.usefixtures("frequent_snapshots")
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_deliveries_with_a_stop(spark, tmp_path, target, monkeypatch, job):
     (table, sql), tables = STREAMS[job], awkward_tables()
     arrivals = Random(5).sample(tables[table.name], len(tables[table.name]))
     feed = Feed(tmp_path / "db", table, tables)
 
-    feed.deliver(arrivals[0::3])
-    assert_matches_sql(job(spark, feed.folder, target), feed.folder, sql)
-    feed.deliver(arrivals[1::3])
-    stop_after_first_write(monkeypatch, lambda: job(spark, feed.folder, target))
-    feed.deliver(arrivals[2::3])
-    assert_matches_sql(job(spark, feed.folder, target), feed.folder, sql)
+    for delivery in range(4):
+        feed.deliver(arrivals[delivery::4])
+        if delivery == 2:
+            stop_after_first_write(monkeypatch, lambda: job(spark, feed.folder, target))
+        else:
+            assert_matches_sql(job(spark, feed.folder, target), feed.folder, sql)
 
 
 @pytest.mark.parametrize("job", [streams.stream_export_orders, streams.stream_product_prices])
@@ -91,6 +101,11 @@ def test_export_files_arriving_out_of_order(spark, awkward, tmp_path, target, mo
     assert_matches_sql(deliver(*others), awkward, STREAMS[job][1])
 
 
+def test_two_streams_of_one_table_can_share_a_target(spark, shop, target):
+    for job in (streams.stream_sales_by_region, streams.stream_longest_order_gap):
+        assert_matches_sql(job(spark, shop, target), shop, STREAMS[job][1])
+
+
 def test_a_return_pushes_a_leader_out_while_the_stream_runs(spark, tmp_path, target):
     feed = Feed(tmp_path / "db", ORDER_DETAIL, SHOP)
     lines, into = follow_table(spark, feed.folder, ORDER_DETAIL), Destination(target, "0 seconds")
