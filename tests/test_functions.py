@@ -2,15 +2,19 @@
 
 import sys
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import dates, money, parsing, sql_text, text
 from tests.support import frame, rows
 
+few_examples = settings(
+    max_examples=10, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow]
+)
+
 
 def applied(spark, function, values, kind="string"):
     inputs = frame(spark, f"value {kind}", [(value,) for value in values])
@@ -26,7 +30,7 @@ def test_white_space_is_what_python_strips():
     assert list(text.WHITE_SPACE) == every_space
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@few_examples
 @given(st.lists(st.text(text.WHITE_SPACE + "aé\N{ZERO WIDTH SPACE}\N{BOM}\N{GRINNING FACE}")))
 def test_strip_and_single_spacing_agree_with_python(spark, values):
     for strip in (text.strip, text.strip_if_padded):
@@ -64,6 +68,18 @@ def test_invalid_prices(spark):
     assert_maps(spark, parsing.parse_price, dict.fromkeys(too_large + malformed))
 
 
+DECIMAL_TEXT = r"[+-]?([0-9]{1,45}\.?[0-9]{0,45}|\.[0-9]{1,9})([eE][+-]?[0-4]?[0-9])?"
+
+
+@few_examples
+@given(st.lists(st.from_regex(DECIMAL_TEXT, fullmatch=True)))
+def test_prices_agree_with_exact_decimal_arithmetic(spark, values):
+    with localcontext(prec=200):
+        exact = [Decimal(value).quantize(Decimal("0.0001"), ROUND_HALF_UP) for value in values]
+    fitting = [price if abs(price) < 10**14 else None for price in exact]
+    assert applied(spark, parsing.parse_price, values) == fitting
+
+
 def test_quantities(spark):
     valid = {"+2": 2, "007": 7, "-0": 0, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
     invalid = dict.fromkeys([None, "", "+", "3.0", "1e2", "1_0", "1L", "٣", str(2**63)])
