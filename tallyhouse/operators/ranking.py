@@ -19,7 +19,7 @@ def top_ranked(rows: DataFrame, keys: Sequence[str], measure: str, places: int)
     """The rows of each group whose ``rank`` is ``places`` or better.
 
     Groups may be large. Because the filter sits directly on the rank, Spark keeps only each
-    task's leaders before it shuffles.
+    task's leaders before it shuffles, by default for up to 1,000 places.
     """
     by_measure = Window.partitionBy(*keys).orderBy(F.desc(measure))
     return (

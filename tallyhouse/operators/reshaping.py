@@ -64,4 +64,6 @@ def repeat_rows(
     starts = F.sequence(F.lit(1).cast("bigint"), times, F.lit(block))
     blocks = rows.where(F.col(times) > 0).withColumn(number, F.explode(starts))
     copies = F.sequence(number, F.least(F.col(number) + (block - 1), F.col(times)))
-    return blocks.repartition(*blocks.columns).withColumn(number, F.explode(copies))
+    # Blocks are tiny until expanded, so without a fixed number Spark would merge their tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(tasks, *blocks.columns).withColumn(number, F.explode(copies))

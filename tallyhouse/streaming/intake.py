@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.dates import hour_start
-from tallyhouse.plans.changes import accepted, validate_staged, latest_versions, refused
+from tallyhouse.plans.changes import accepted, latest_versions, refused, validate_staged
 from tallyhouse.plans.histories import current_prices
 from tallyhouse.plans.normalize import listed_prices, resolved_purchases
 from tallyhouse.sources.database import Database

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets, graphs, lookups, medians, ordered, ranking, reshaping
-from tests.support import assert_same_rows, frame, rows
+from tests.support import assert_same_rows, frame, rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -108,7 +108,8 @@ def test_many_copies_of_a_row_are_made_by_several_tasks(spark):
     counts = [(0,), (1,), (10,), (205,)]
     copies = reshaping.repeat_rows(frame(spark, "n bigint", counts), "n", "copy", block=10)
     assert_same_rows(rows(copies), [(n, copy + 1) for (n,) in counts for copy in range(n)])
-    assert len(set(rows(copies.where("n = 205").select(F.spark_partition_id())))) > 1
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        assert len(set(rows(copies.where("n = 205").select(F.spark_partition_id())))) > 1
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
