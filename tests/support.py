@@ -117,7 +117,7 @@ def final_plan(result: DataFrame) -> str:
 
 def assert_scalable(result: DataFrame) -> None:
     """Every join has a key, and no row passes through Python."""
-    assert not re.findall("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan(result))
+    assert not re.findall("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow", plan(result))
 
 
 @contextmanager
