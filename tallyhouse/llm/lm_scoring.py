@@ -44,6 +44,7 @@ MODELS = ("target", "background")
 
 _OTHER, _END, _FIRST_WORD = range(3)
 _TOKENS_PER_TALLY = 2**22
+_STEPS_PER_BIT = 2**17
 
 
 @dataclass(frozen=True)
@@ -130,8 +131,8 @@ def score_documents(
         count = F.coalesce(name, F.lit(0)) - own * F.col("times")
         backoff = models.unigrams[name].backoff(F.col(f"{name}_uses") - own * F.col("own_uses"))
         bits = F.coalesce(F.col("settled")[name], -F.col("times") * F.log2(count + backoff))
-        # Decimals add up to the same total in any order.
-        total = F.sum(bits.cast("decimal(28, 6)")).cast("double")
+        # Whole numbers add up to the same total in any order.
+        total = F.sum(F.rint(bits * _STEPS_PER_BIT).cast("long")) / _STEPS_PER_BIT
         return (total / F.sum("settled.n_tokens")).alias(f"{name}_loss")
 
     n_tokens = F.sum("settled.n_tokens").alias("n_tokens")
