@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 from dataclasses import dataclass
 from functools import cache
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -80,8 +79,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WOR
     lexicon = store(_encode_words(_count_words(texts, classes), vocabulary))
     is_frequent = among_most_frequent(lexicon, "uses", frequent)
     head = lexicon.where(is_frequent).toArrow().sort_by([("uses", "descending")])
-    slots = broadcast({word: slot for slot, word in enumerate(head["word"].to_numpy(), 1)})
-    ids_by_slot = broadcast(pa.concat_arrays([pa.array([b""]), *head["ids"].chunks]))
+    slots, ids_by_slot = (
+        broadcast(pa.concat_arrays([pa.array([b""]), *head[column].chunks]))
+        for column in ("word", "ids")
+    )
 
     rare = store(
         _rare_words(texts, classes, slots)
@@ -148,8 +149,7 @@ def _encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _slots_of(words: pa.Array, slots: Broadcast) -> np.ndarray:
-    found = map(slots.value.get, words.to_numpy(zero_copy_only=False), repeat(_RARE))
-    return np.fromiter(found, np.int32, len(words))
+    return pc.index_in(words, slots.value).fill_null(_RARE).to_numpy()
 
 
 def _rare_words(texts: DataFrame, classes: Broadcast, slots: Broadcast) -> DataFrame:

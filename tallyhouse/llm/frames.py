@@ -20,7 +20,12 @@ ROW_KEY_SCHEMA = "doc_id long, text_hash long"
 
 MAX_BROADCAST_ROWS = 1_000_000
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # The shuffle files of a write go when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch lies outside the heap twice, in the executor and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text() -> Column:
@@ -72,19 +77,21 @@ def first_of_each(carried: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each write in the block as soon as that write has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal_writes(spark: SparkSession) -> Iterator[None]:
+    """Have the writes in the block use little local disk and little memory outside the heap."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and go on from that copy, which outlives any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugal_writes(rows.sparkSession):
         return materialize(rows)
 
 

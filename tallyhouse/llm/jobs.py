@@ -84,7 +84,7 @@ def bpe_round_trip(spark: SparkSession, corpus: str, rank_file: str | None = Non
         }
     )
     decoded = byte_bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    return store(decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded"))
 
 
 def quality_verdicts(

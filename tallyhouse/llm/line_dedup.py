@@ -34,10 +34,10 @@ from tallyhouse.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
     broadcast_if_small,
+    frugal_writes,
     join_null_safe,
     keyed_texts,
     let,
-    releasing_shuffles,
     store,
 )
 from tallyhouse.operators.lookups import join_lookup, last_per_key, rows_at_maximum
@@ -180,7 +180,7 @@ class LineIndex:
 
     def _write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
         stamped = rows.withColumns({"version": F.lit(version), "shards": F.lit(self._shards)})
-        with releasing_shuffles(self._spark):
+        with frugal_writes(self._spark):
             stamped.write.parquet(self._path(version, table))
         return self._read_versions(table, [version])
 
