@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import materialize, scratch_folder, scratch_scope
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -95,6 +95,16 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store(compute())``, after which all that ``compute`` stored on its way is removed."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope(spark):
+        rows = compute()
+        with frugal_writes(spark):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows``, and have them broadcast if they are few. Others are shuffled."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
