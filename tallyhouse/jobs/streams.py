@@ -23,7 +23,8 @@ def stream_export_orders(
     Follows the text files in ``export_folder``, or without one the ``export_lines`` table.
     """
     db, into = open_database(spark, folder), Destination(output_folder(spark, target))
-    intake.load_export_orders(db, _export(spark, folder, export_folder), into).awaitTermination()
+    export = _export(spark, folder, export_folder, into)
+    intake.load_export_orders(db, export, into).awaitTermination()
     return intake.EXPORT_ORDERS.read(spark, into.folder)
 
 
@@ -35,7 +36,8 @@ def stream_product_prices(
     Follows the text files in ``export_folder``, or without one the ``export_lines`` table.
     """
     into = Destination(output_folder(spark, target))
-    intake.track_product_prices(_export(spark, folder, export_folder), into).awaitTermination()
+    export = _export(spark, folder, export_folder, into)
+    intake.track_product_prices(export, into).awaitTermination()
     return intake.PRODUCT_PRICES.read(spark, into.folder).drop(*EXPORT_ORDER)
 
 
@@ -84,7 +86,9 @@ def stream_longest_order_gap(
     return live_reports.LONGEST_GAPS.read(spark, into.folder)
 
 
-def _export(spark: SparkSession, folder: str, export_folder: str | None) -> DataFrame:
+def _export(
+    spark: SparkSession, folder: str, export_folder: str | None, into: Destination
+) -> DataFrame:
     if export_folder is None:
         return follow_table(spark, folder, EXPORT_LINES)
-    return follow_export(spark, export_folder)
+    return follow_export(spark, export_folder, into.folder)

@@ -6,9 +6,10 @@ are ``;``-separated lists whose entries at one position describe one purchase.
 """
 
 import re
-import warnings
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -16,8 +17,15 @@ from tallyhouse.functions.text import strip_if_padded
 from tallyhouse.operators.ordered import row_in_partition
 from tallyhouse.operators.reshaping import compute_once
 from tallyhouse.sources.database import open_database
+from tallyhouse.sources.export_names import copy_renamed, list_export, original_name
 from tallyhouse.sources.schema import EXPORT_LINES
-from tallyhouse.sources.storage import entry_names, materialize
+from tallyhouse.sources.storage import (
+    entry_names,
+    glob_literal,
+    locate_raw,
+    materialize,
+    scratch_folder,
+)
 
 FIELD_SEPARATOR = "\t"
 LIST_SEPARATOR = ";"
@@ -60,9 +68,19 @@ def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
     return _split_fields(lines.where(F.col("line_no") > 1), [*RECORD_ORDER, *keep])
 
 
-def text_splits(reader: DataFrameReader | DataStreamReader, export_folder: str) -> DataFrame:
-    """Lines from a batch or stream reader, each with the piece of the file that it came from."""
-    return reader.text(export_folder, lineSep="\n").select(
+def text_splits(
+    reader: DataFrameReader | DataStreamReader, folder: str, without: Sequence[str] = ()
+) -> DataFrame:
+    """Lines from a batch or stream reader, each with the piece of the file that it came from.
+
+    The files named in ``without`` are never opened.
+    """
+    # Without a recursive lookup, one unusual file name makes a stream read the others twice.
+    strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "recursiveFileLookup": True}
+    lines = reader.options(**strict).text(glob_literal(folder), lineSep="\n")
+    if without:
+        lines = lines.where(~original_name(F.col("_metadata.file_path")).isin(list(without)))
+    return lines.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
@@ -96,16 +114,19 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
 
 
 def _scan(spark: SparkSession, export_folder: str) -> DataFrame:
-    for name in entry_names(spark, export_folder, "_*"):
-        if not _WRITTEN_BY_SPARK.fullmatch(name):
-            warnings.warn(f"Spark skips {name}, as its name starts with '_'.", stacklevel=3)
-    return text_splits(spark.read, export_folder)
-
-
-def _file_name() -> Column:
-    """Spark reports paths percent-encoded, but leaves a plus sign as it is."""
-    name = F.substring_index("file_path", "/", -1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    """The lines of all files. Raises unless Spark finds just the files that the folder lists."""
+    file_system, path = locate_raw(spark, export_folder)
+    if not file_system.isDirectory(path):
+        raise FileNotFoundError(f"There is no folder {export_folder}.")
+    listing = list_export(spark, export_folder)
+    splits = text_splits(spark.read, export_folder, without=listing.awkward)
+    found = [unquote(file.rpartition("/")[2]) for file in splits.inputFiles()]
+    if unread := set(listing.plain).difference(found):
+        raise ValueError(f"{export_folder} holds {min(unread)}, which is not a readable file.")
+    if listing.awkward:
+        copies = copy_renamed(spark, export_folder, listing.awkward, scratch_folder(spark))
+        splits = splits.union(text_splits(spark.read, copies))
+    return splits
 
 
 def _split_fields(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -128,7 +149,8 @@ def _number_lines(splits: DataFrame) -> DataFrame:
     shifts = materialize(
         counted.groupBy(_SPLIT)
         .agg(F.count("*").alias("lines"), F.max("counter").alias("last_counter"))
-        .withColumns({"file_name": _file_name(), "shift": lines_so_far - F.col("last_counter")})
+        .withColumn("file_name", original_name(F.col("file_path")))
+        .withColumn("shift", lines_so_far - F.col("last_counter"))
     )
     if shifts.count() <= MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)

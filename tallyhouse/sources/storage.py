@@ -107,6 +107,15 @@ def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
     file_system.delete(marker, False)
 
 
+def listed_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of everything directly under ``folder``, hidden ones and those with a colon too."""
+    file_system, path = locate_raw(spark, folder)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    # As one text, because an array would cross from the JVM element by element.
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return f",{joined[1:-1]}".split(f",{_qualified(spark, folder)}")[1:]
+
+
 def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """Names of the files and folders directly under ``folder`` that match a glob ``pattern``."""
     return [path.getName() for path in _glob(spark, folder, pattern)]
@@ -123,9 +132,22 @@ def locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def locate_raw(spark: SparkSession, location: str):
+    """Like ``locate``, without the local checksum layer, which hides and rejects some names."""
+    file_system, path = locate(spark, location)
+    if file_system.getUri().getScheme() == "file":
+        file_system = spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+        file_system.initialize(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    return file_system, path
+
+
+def glob_literal(location: str) -> str:
+    """A glob pattern that matches just ``location``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> list:
-    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
-    file_system, paths = locate(spark, f"{literal}/{pattern}")
+    file_system, paths = locate(spark, f"{glob_literal(folder)}/{pattern}")
     return [entry.getPath() for entry in file_system.globStatus(paths) or []]
 
 

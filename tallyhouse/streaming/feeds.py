@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.database import table_path
 from tallyhouse.sources.export_files import text_splits
+from tallyhouse.sources.export_names import copy_renamed, list_export
 from tallyhouse.sources.schema import Table
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -23,12 +24,17 @@ def follow_table(
 
 
 def follow_export(
-    spark: SparkSession, export_folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, export_folder: str, target: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The lines of export files as they arrive. A batch always holds whole files."""
-    # Without this option, one file name with unusual characters makes Spark read the rest twice.
-    reader = _reader(spark, bytes_per_batch).option("recursiveFileLookup", True)
-    return text_splits(reader, export_folder)
+    """The lines of export files, which must arrive complete. A batch holds whole files.
+
+    Files whose names Spark cannot read are copied below ``target`` now, so one that arrives while
+    the stream runs is read after its next start.
+    """
+    awkward = list_export(spark, export_folder).awkward
+    copies = copy_renamed(spark, export_folder, awkward, target)
+    in_place = text_splits(_reader(spark, bytes_per_batch), export_folder, without=awkward)
+    return in_place.union(text_splits(_reader(spark, bytes_per_batch), copies))
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse import open_database
-from tallyhouse.jobs import audits, load, load_sql
+from tallyhouse.jobs import audits, load, load_sql, streams
 from tallyhouse.plans import normalize
 from tallyhouse.plans.integrity import IntegrityError, require_sound
 from tallyhouse.sources import export_files
@@ -127,10 +127,26 @@ def test_a_compressed_file_without_a_last_line_feed(spark, tmp_path):
     assert_same_rows(rows(records), [(2, "Al Ash"), (3, ""), (4, "Bea Bly")])
 
 
-def test_a_file_that_spark_would_hide_is_pointed_out(spark, tmp_path):
-    export = write_text_files(tmp_path, numbered("_late.tsv", DIRTY_EXPORT))
-    with pytest.warns(UserWarning, match="_late.tsv"):
-        load.scan_export(spark, export)
+def test_every_file_is_read_whatever_its_name(spark, tmp_path, target):
+    names = ["a.tsv", "_b.tsv", ".c.tsv", "d.tsv._COPYING_", "2025-01-01T10:30.tsv", "plain.gz"]
+    names += ["_SUCCESS", ".e.crc", "_" + "é" * 120]
+    lines = [line for name in names for line in numbered(name, DIRTY_EXPORT)]
+    folder = write_tables(tmp_path / "tables", export_lines=lines, **LOADED)
+    export = write_text_files(tmp_path / "export", lines)
+    assert_matches_sql(load.scan_export(spark, export), folder, load_sql.RECORDS)
+    assert_matches_sql(load.normalize_export(spark, export), folder, load_sql.LOADED_ROWS)
+    for _ in range(2):
+        streamed = streams.stream_export_orders(spark, folder, target, export)
+        assert_matches_sql(streamed, folder, load_sql.RESOLVED_PURCHASES)
+
+
+@pytest.mark.parametrize("name", ["more", "_more"])
+def test_an_entry_that_cannot_be_read_stops_the_load(spark, tmp_path, target, name):
+    export = write_text_files(tmp_path / "export", numbered("a.tsv", DIRTY_EXPORT))
+    write_text_files(Path(export, name), numbered("b.tsv", DIRTY_EXPORT))
+    with pytest.raises(ValueError, match=name):
+        load.normalize_export(spark, export, target)
+    assert not Path(target).exists()
 
 
 def test_an_unsound_load_publishes_nothing(spark, dirty_files, tmp_path, monkeypatch):
