@@ -116,10 +116,15 @@ GROUP BY 1
 """
 
 LATE_ENTRIES = """
-SELECT *, entered_after - order_date AS days_late,
-       order_date < date_trunc('quarter', entered_after) AS restates_quarter
-FROM (SELECT *, max(order_date) OVER (ORDER BY order_id) AS entered_after FROM order_detail)
-WHERE days_late > 7
+SELECT order_id, customer_id, product_id, order_date, quantity, changed_at AS entered_at,
+       changed_at::DATE - order_date AS days_late,
+       order_date < date_trunc('quarter', changed_at) AS restates_quarter
+FROM staged_orders
+SEMI JOIN dim_customer USING (customer_id) SEMI JOIN dim_product USING (product_id)
+ANTI JOIN order_detail USING (order_id)
+WHERE order_id IS NOT NULL AND quantity IS NOT NULL AND days_late IS NOT NULL
+QUALIFY days_late > 7 AND row_number() OVER (
+    PARTITION BY order_id ORDER BY changed_at, customer_id, product_id, order_date, quantity) = 1
 """
 
 UNCOVERED_RETURNS = """

@@ -10,6 +10,7 @@ from tallyhouse.jobs.reports import KEY_ACCOUNT
 from tallyhouse.operators.lookups import rows_at_maximum
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.ranking import first_rows, rank_small_groups, top_ranked
+from tallyhouse.operators.reshaping import repeat_rows
 from tallyhouse.plans import gaps, normalize, sales
 from tallyhouse.plans.reports import TOP_PLACES, lines_of_customer
 from tallyhouse.plans.sales import total_by, valued_lines
@@ -51,7 +52,8 @@ def listed_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def listed_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Show the price and quantity that the load reads at each list position; null if invalid."""
-    return normalize.listed_items(landed_records(spark, folder), "price", "quantity")
+    records = landed_records(spark, folder)
+    return normalize.listed_items(records, "price", "quantity", to_longest=True)
 
 
 def listed_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,12 +128,13 @@ def sales_journal(spark: SparkSession, folder: str) -> DataFrame:
 def lines_per_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Count the order lines behind each quarter of the quarterly reports."""
     keys = [calendar_year("order_date").alias("Year"), quarter_label("order_date").alias("Quarter")]
-    return open_database(spark, folder).lines.groupBy(*keys).agg(F.count("*").alias("line_count"))
+    lines = valued_lines(open_database(spark, folder))
+    return lines.groupBy(*keys).agg(F.count("*").alias("line_count"))
 
 
 def lines_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """Count the order lines behind each month of the monthly ranking."""
-    lines = open_database(spark, folder).lines
+    lines = valued_lines(open_database(spark, folder))
     months = lines.groupBy(F.month("order_date").alias("month")).count()
     return months.select(month_name("month").alias("Month"), F.col("count").alias("line_count"))
 
@@ -224,10 +227,13 @@ def order_gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def tied_longest_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """List all of each customer's longest gaps, of which the report shows only the earliest."""
-    return rows_at_maximum(order_gaps(spark, folder), ["customer_id"], "gap_days")
+    between_days = rows_at_maximum(order_gaps(spark, folder), ["customer_id"], "gap_days")
+    on_one_day = gaps.longest_gaps(open_database(spark, folder).lines).where("gap_days = 0")
+    names = {"gap_start": "previous_date", "gap_end": "order_date"}
+    within_days = repeat_rows(on_one_day, "ties", "tie_no").withColumnsRenamed(names)
+    return between_days.unionByName(within_days.drop("ties", "tie_no"))
 
 
 def earliest_longest_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Give the gap that the report picks for each customer id, known to the database or not."""
-    histories = open_database(spark, folder).lines.groupBy("customer_id").agg(gaps.order_days())
-    return gaps.with_longest_gap(histories).drop("days").dropna()
+    return gaps.longest_gaps(open_database(spark, folder).lines).drop("ties")

@@ -25,7 +25,7 @@ FROM items WHERE category IS NOT NULL AND description IS NOT NULL
 
 LISTED_NUMBERS = f"""{WITH_EXPORT}
 SELECT file_name, line_no, item_no, price, quantity
-FROM items WHERE price_text IS NOT NULL AND quantity_text IS NOT NULL
+FROM items WHERE price_text IS NOT NULL OR quantity_text IS NOT NULL
 """
 
 LISTED_DATES = f"""{WITH_EXPORT}
@@ -75,11 +75,12 @@ SELECT row_number() OVER (ORDER BY order_date, order_id) AS entry_no, * FROM ord
 
 LINES_PER_QUARTER = """
 SELECT year(order_date) AS Year, 'Q' || quarter(order_date) AS Quarter, count(*) AS line_count
-FROM order_detail GROUP BY ALL
+FROM order_detail JOIN dim_product USING (product_id) GROUP BY ALL
 """
 
 LINES_PER_MONTH = """
-SELECT monthname(order_date) AS Month, count(*) AS line_count FROM order_detail GROUP BY ALL
+SELECT monthname(order_date) AS Month, count(*) AS line_count
+FROM order_detail JOIN dim_product USING (product_id) GROUP BY ALL
 """
 
 MONTHLY_ROUNDING_EFFECT = f"""{WITH_SALES}
@@ -141,6 +142,10 @@ FROM ({ORDER_GAPS}) GROUP BY ALL
 
 TIED_LONGEST_GAPS = f"""
 SELECT * FROM ({ORDER_GAPS}) QUALIFY gap_days = max(gap_days) OVER (PARTITION BY customer_id)
+UNION ALL
+SELECT customer_id, order_date, order_date, 0 FROM order_detail
+WINDOW own AS (PARTITION BY customer_id)
+QUALIFY min(order_date) OVER own = max(order_date) OVER own AND row_number() OVER own > 1
 """
 
 EARLIEST_LONGEST_GAPS = f"""

@@ -19,8 +19,6 @@ from tallyhouse.sources.database import Database
 DISTINCT_SKETCH_BITS = 14
 # A percentile's rank is off by at most one line in this many.
 PERCENTILE_ACCURACY = 10_000
-# One task merges all percentile sketches of a category, so at most this many are made.
-MAX_PERCENTILE_SKETCHES = 10_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Frequent-item sketches are first merged in this many groups, so no task merges them all.
 SKETCH_MERGE_GROUPS = 64
@@ -49,7 +47,6 @@ def amount_percentiles(db: Database) -> DataFrame:
     estimates = F.percentile_approx(amount, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         with_category(db, valued_lines(db))
-        .coalesce(MAX_PERCENTILE_SKETCHES)
         .groupBy("category_name")
         .agg(
             F.count("*").alias("line_count"),

@@ -16,6 +16,22 @@ def order_days() -> Column:
     return F.sort_array(F.collect_set("order_date")).alias("days")
 
 
+def longest_gaps(lines: DataFrame) -> DataFrame:
+    """The earliest longest gap between two lines of each customer, and its number of ``ties``.
+
+    A customer whose n lines all share one date has n - 1 gaps of 0 days that tie in every respect.
+    """
+    histories = lines.groupBy("customer_id").agg(order_days(), F.count("*").alias("lines"))
+    only_day = F.col("days")[0]
+    return with_longest_gap(histories.where("lines > 1")).select(
+        "customer_id",
+        F.nvl("gap_start", only_day).alias("gap_start"),
+        F.nvl("gap_end", only_day).alias("gap_end"),
+        F.zeroifnull("gap_days").alias("gap_days"),
+        F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
+    )
+
+
 def with_longest_gap(customers: DataFrame) -> DataFrame:
     """Add ``gap_start``, ``gap_end`` and ``gap_days`` from ``days``; null for a single day."""
     start, end = F.col("gap.gap_start"), F.col("gap.gap_end")

@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
 from tallyhouse.functions.money import round_money
 from tallyhouse.operators.ranking import first_rows, rank_small_groups, top_ranked
 from tallyhouse.operators.reshaping import repeat_rows
-from tallyhouse.plans.gaps import order_days, with_longest_gap
+from tallyhouse.plans.gaps import longest_gaps
 from tallyhouse.plans.sales import (
     customer_totals,
     named_customers,
@@ -123,18 +123,16 @@ class Reports:
         gaps of 0 days that tie in every respect, and each of them is reported.
         """
         db = self._db
-        histories = db.lines.groupBy("customer_id").agg(order_days(), F.count("*").alias("lines"))
-        gaps = with_country(db, with_customer(db, with_longest_gap(histories)))
-        only_day = F.col("days")[0]
+        gaps = with_country(db, with_customer(db, longest_gaps(db.lines)))
         report = gaps.select(
             F.col("customer_id").alias("CustomerID"),
             F.col("first_name").alias("FirstName"),
             F.col("last_name").alias("LastName"),
             F.col("country_name").alias("Country"),
-            F.nvl("gap_end", only_day).cast("string").alias("OrderDate"),
-            F.nvl("gap_start", only_day).cast("string").alias("PreviousOrderDate"),
-            F.nvl("gap_days", F.lit(0)).cast("double").alias("MaxDaysWithoutOrder"),
-            F.when(F.size("days") == 1, F.col("lines") - 1).otherwise(1).alias("ties"),
+            F.col("gap_end").cast("string").alias("OrderDate"),
+            F.col("gap_start").cast("string").alias("PreviousOrderDate"),
+            F.col("gap_days").cast("double").alias("MaxDaysWithoutOrder"),
+            "ties",
         )
         # Sorting on the tie number too lets many identical rows spread over several tasks.
         return (

@@ -9,10 +9,10 @@ from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.medians import histogram_medians
-from tallyhouse.operators.ordered import SortedGroups, running_max
+from tallyhouse.plans.changes import accepted, validate_staged
 from tallyhouse.plans.sales import named_customers, total_quantity, with_customer, with_region
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.schema import ORDER_DETAIL
+from tallyhouse.sources.schema import ORDER_DETAIL, STAGED_ORDERS
 from tallyhouse.sources.storage import materialize
 
 # Holds any 64-bit quantity, and any distance from a median of them, exactly.
@@ -82,17 +82,24 @@ def sales_by_reach(db: Database) -> DataFrame:
 
 
 def late_entries(db: Database, grace_days: int) -> DataFrame:
-    """Lines dated more than ``grace_days`` before a line that was entered ahead of them.
+    """New lines that were first staged more than ``grace_days`` after their date.
 
-    Ids follow the order of entry. ``restates_quarter`` marks the lines that changed a quarter
+    A new line is one whose id is not stored, and its first acceptable version counts. Stored
+    lines carry no time of entry. ``restates_quarter`` marks the lines that change a quarter
     after the next one had begun.
     """
-    in_order_of_entry = SortedGroups.of(db.lines, [], ["order_id"])
+    staged = accepted(validate_staged(db, STAGED_ORDERS, db[STAGED_ORDERS]))
+    first = F.min(F.struct("changed_at", *ORDER_DETAIL.attributes)).alias("first")
+    entered_on = F.col("entered_at").cast("date")
     return (
-        in_order_of_entry.scan(entered_after=running_max(F.col("order_date")))
-        .rows.withColumn("days_late", days_between("order_date", "entered_after"))
+        staged.groupBy("order_id")
+        .agg(first)
+        .join(db.lines, "order_id", "left_anti")
+        .select("order_id", "first.*")
+        .select(*ORDER_DETAIL.columns, F.col("changed_at").alias("entered_at"))
+        .withColumn("days_late", days_between("order_date", entered_on))
         .where(F.col("days_late") > grace_days)
-        .withColumn("restates_quarter", F.col("order_date") < quarter_start("entered_after"))
+        .withColumn("restates_quarter", F.col("order_date") < quarter_start(entered_on))
     )
 
 
