@@ -6,9 +6,11 @@ Spark's own parser and analyzer decide what a text is; nothing here parses SQL.
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
+from uuid import uuid4
 
-from pyspark.errors import ParseException
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import BUSINESS_NAMES, STORED_TABLES
@@ -35,34 +37,37 @@ class RefusedQuery(ValueError):
 
 
 class SqlConsole:
-    """Makes the six tables of ``db`` visible by name in its session, and answers queries.
+    """Answers queries in a session of its own, where the six tables of ``db`` have their names.
 
     With ``business_names``, they can also be queried under the ``BUSINESS_NAMES``.
     """
 
     def __init__(self, db: Database, business_names: bool = False):
-        self.spark = db.spark
+        self.spark = _private_session(db.spark)
         self._views = {table.name: db[table] for table in STORED_TABLES}
         if business_names:
             for table, (name, columns) in BUSINESS_NAMES.items():
                 self._views[name] = db[table].select(table.columns).toDF(*columns)
         for name, rows in self._views.items():
-            rows.createOrReplaceTempView(name)
+            _moved_to(self.spark, rows).createTempView(name)
 
     def query(self, text: str | None) -> DataFrame:
         """The lazy result of ``text``, in Spark SQL. Comments and a closing semicolon may stay.
 
-        Raises ``RefusedQuery`` before anything runs, or Spark's own error for unknown names.
+        Raises ``RefusedQuery`` before anything runs, or Spark's own error for unknown columns.
         """
         if text is None or not text.strip():
             raise RefusedQuery("There is no SQL text.")
-        if "${" in text:
-            raise RefusedQuery("Spark would fill in ${...} from its settings or environment.")
         parsed = self._parse_single_query(text)
         _require_plain_names(parsed)
         _require_no_foreign_code(parsed)
 
-        result = self.spark.sql(text)
+        try:
+            result = self.spark.sql(text)
+        except AnalysisException as error:
+            if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+                raise RefusedQuery(first_line(error)) from None
+            raise
         analyzed = _tree(result._jdf.queryExecution().analyzed())
         _require_no_foreign_code(analyzed)
         self._require_own_views_only(analyzed)
@@ -71,6 +76,9 @@ class SqlConsole:
     def _parse_single_query(self, text: str) -> list[dict]:
         """One grammar rule admits any single statement, the other only a query but no semicolon."""
         parser = self.spark._jsparkSession.sessionState().sqlParser()
+        # The bare parser fills in ${...} whatever this session says, and prints the parts of a
+        # name with ", " between them. Neither change alters the structure of the text.
+        text = text.replace("${", "$ {").replace(", ", ",\t")
         try:
             statement = parser.parsePlan(text)
             parser.parseQuery(text.replace(";", " "))
@@ -100,13 +108,41 @@ def first_line(error: Exception) -> str:
 
 
 def _require_plain_names(parsed: list[dict]) -> None:
-    """Resolving a name such as ``parquet.`/some/path``` would already open that path."""
-    for node in _all_nodes(parsed):
-        qualified = _kind(node) == "UnresolvedRelation" and "," in node["multipartIdentifier"]
-        if qualified or _kind(node) in _COMPUTED_NAMES:
+    """Resolving a qualified name would already look into another catalog or database."""
+    for node, following in pairwise([*_all_nodes(parsed), None]):
+        qualified = _kind(node) == "UnresolvedRelation" and ", " in node["multipartIdentifier"]
+        if qualified or (_kind(node) in _COMPUTED_NAMES and not _is_spelled_out(node, following)):
             raise RefusedQuery("Tables must be named plainly, without a database, path or formula.")
 
 
+def _is_spelled_out(identifier: dict, expression: dict) -> bool:
+    """Whether an IDENTIFIER clause holds just a literal, and one that would pass without it."""
+    if _kind(expression) != "Literal":
+        return False
+    name, of_table = str(expression["value"]), _kind(identifier).startswith("Plan")
+    return "." not in name if of_table else not _JAVA_CALL.search(name)
+
+
+def _private_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, but without the caller's views and functions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.variable.substitute", "false")
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    return session
+
+
+def _moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """Global views are the one thing that sessions share."""
+    name = f"handover_{uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)
+
+
 def _require_no_foreign_code(plan: list[dict]) -> None:
     """Checked before analysis, which evaluates some arguments, and after, when all is visible."""
     for node in _all_nodes(plan):

@@ -8,8 +8,10 @@ from tallyhouse.adhoc.batch import run_batch
 from tallyhouse.adhoc.console import SqlConsole
 from tallyhouse.adhoc.questions import LanguageModel
 from tallyhouse.functions.sql_text import is_fenced, runnable_sql, unfence, verdict
+from tallyhouse.operators.reshaping import union_all
+from tallyhouse.plans.listings import column_profiles
 from tallyhouse.sources.database import open_database, write_table
-from tallyhouse.sources.schema import SAVED_QUERIES, SQL_REQUESTS
+from tallyhouse.sources.schema import BUSINESS_NAMES, SAVED_QUERIES, SQL_REQUESTS
 from tallyhouse.sources.storage import output_folder
 
 # The query that runs when the caller gives none. It shows how the six tables join.
@@ -42,14 +44,25 @@ def adhoc_sql(
     return SqlConsole(open_database(spark, folder), business_names).query(sql)
 
 
-def run_saved_queries(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+def describe_business_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe every column as SQL sees it under the business names: its values and their range."""
+    console = SqlConsole(open_database(spark, folder), business_names=True)
+    names = [name for name, _ in BUSINESS_NAMES.values()]
+    return union_all(column_profiles(console.query(f"FROM {name}"), name) for name in names)
+
+
+def run_saved_queries(
+    spark: SparkSession, folder: str, target: str | None = None, business_names: bool = False
+) -> DataFrame:
     """Run every saved query that only reads, and report the size of its result or its error.
 
-    The result rows are stored in ``target`` as JSON, by ``query_id``.
+    The result rows are stored in ``target`` as JSON, by ``query_id``. ``business_names`` is as
+    in ``adhoc_sql``.
     """
     db = open_database(spark, folder)
     sql = runnable_sql(F.col("sql_text"), F.col("from_model"))
-    batch = run_batch(SqlConsole(db), db[SAVED_QUERIES].select("query_id", sql.alias("sql")))
+    saved = db[SAVED_QUERIES].select("query_id", sql.alias("sql"))
+    batch = run_batch(SqlConsole(db, business_names), saved)
     rows = batch.rows.join(batch.outcomes, "text_id").select("query_id", "row_order", "row_json")
     write_table(rows, output_folder(spark, target), "saved_query_results")
     return batch.outcomes.select("query_id", "succeeded", "row_count", "column_count", "message")

@@ -32,6 +32,9 @@ def console(spark, shop):
         ("WITH private_view AS (SELECT 1) SELECT * FROM private_view", 1),
         ("SELECT region_name AS reflect FROM dim_region WHERE region_name <> 'reflect(x)'", 2),
         ("VALUES (current_date())", 1),
+        ("SELECT 1 -- costs ${x}", 1),
+        ("SELECT IDENTIFIER('region_id') FROM IDENTIFIER('dim_region')", 2),
+        ("WITH `east, west` AS (FROM dim_region) SELECT * FROM `east, west`", 2),
         ("FROM dim_region |> WHERE region_id = 1", 1),
         (
             "SELECT * FROM dim_customer "
@@ -78,8 +81,11 @@ def test_queries_are_answered(console, text, row_count):
         "SELECT * FROM range(int(reflect('java.lang.Math', 'abs', 1)))",
         "SELECT * FROM VALUES (reflect('java.lang.Math', 'random'))",
         "SELECT TRANSFORM(region_id) USING 'cat' FROM dim_region",
-        "SELECT '${env:HOME}'",
-        "SELECT '${spark.app.id}'",
+        "SELECT ${spark.sql.shuffle.partitions}",
+        "SELECT * FROM IDENTIFIER('parquet.`<shop>/saved_queries.parquet`')",
+        "SELECT IDENTIFIER('reflect')('java.lang.Math', 'random')",
+        "SELECT count(*) OVER w FROM dim_region "
+        "WINDOW w AS (PARTITION BY (SELECT x FROM parquet.`<shop>/saved_queries.parquet`))",
     ],
 )
 def test_everything_else_is_refused(console, shop, text):
@@ -88,6 +94,37 @@ def test_everything_else_is_refused(console, shop, text):
     assert rows(console.query("SELECT * FROM dim_region")) == SHOP["dim_region"]
 
 
+def test_variables_are_never_filled_in(console):
+    texts = ("${env:HOME}", "${spark.app.id}", "${a}")
+    assert rows(console.query(f"VALUES {texts}")) == [texts]
+
+
+def test_consoles_keep_their_own_tables(spark, console, empty):
+    other = SqlConsole(open_database(spark, empty))
+    assert [each.query("FROM order_detail").count() for each in (console, other)] == [9, 0]
+    assert not spark.catalog.tableExists("order_detail")
+
+
+def test_saved_queries_can_use_business_names(spark, tmp_path):
+    saved = [(1, False, "SELECT * FROM Customer LIMIT 5;")]
+    folder = write_tables(tmp_path, saved_queries=saved, **SHOP)
+    outcomes = adhoc.run_saved_queries(spark, folder, business_names=True)
+    assert rows(outcomes) == [(1, True, 5, 6, None)]
+
+
+def test_the_business_schema_is_described(spark, tmp_path):
+    folder = write_tables(tmp_path, **{**SHOP, "dim_region": []})
+    described = rows(adhoc.describe_business_schema(spark, folder))
+    assert len(described) == 23
+    assert {
+        ("Region", "Region", 2, 0, 0, None, None),
+        ("Customer", "City", 5, 5, 4, "A", "D"),
+        ("Product", "ProductUnitPrice", 3, 2, 2, "0.2500", "0.5000"),
+        ("OrderDetail", "OrderDate", 4, 9, 7, "2020-01-01", "2021-01-10"),
+        ("OrderDetail", "QuantityOrdered", 5, 9, 5, "1", "39"),
+    } <= set(described)
+
+
 def test_business_names_are_only_visible_on_request(spark, shop):
     text = "SELECT FirstName FROM Customer JOIN OrderDetail USING (CustomerID) WHERE OrderID = 4;"
     assert rows(adhoc.adhoc_sql(spark, shop, text, business_names=True)) == [("Bea",)]
