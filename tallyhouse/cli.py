@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from fractions import Fraction
 from pkgutil import resolve_name
+from types import ModuleType
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from tallyhouse.jobs import (
     streams,
     transfer,
     updates,
+    upkeep,
 )
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import JdbcDatabase
@@ -37,6 +39,7 @@ JOB_MODULES = (
     transfer,
     audits,
     updates,
+    upkeep,
     analysis,
     estimates,
     streams,
@@ -57,21 +60,21 @@ _OPTIONS_BY_TYPE = {
 }
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A job's required parameters become positional arguments, and the others options."""
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one sales data job.")
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run one data job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -82,9 +85,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that ``argv`` names, and save or print its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     try:
         _run(**vars(parser.parse_args(argv)))
     except (OSError, ValueError, PySparkException) as error:
@@ -106,6 +109,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     elif parameter.name == "target":
         # The default target is a scratch folder, which would vanish when the command ends.
         command.add_argument("--target", required=True, help="the folder to write to")
+    elif parameter.name == "name":
+        command.add_argument("--name", required=True, help="the customer's full name")
     else:
         flag = "--" + parameter.name.replace("_", "-")
         command.add_argument(

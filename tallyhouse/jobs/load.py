@@ -1,15 +1,17 @@
 """Load an export into the six tables, all at once or one table at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import listings
 from tallyhouse.plans.integrity import require_sound
-from tallyhouse.plans.normalize import build_order_lines, normalize
+from tallyhouse.plans.normalize import build_order_lines, build_table, normalize
 from tallyhouse.plans.reports import Reports
 from tallyhouse.sources import schema
 from tallyhouse.sources.database import Database, open_database, write_database, write_table
 from tallyhouse.sources.export_files import LIST_FIELDS, landed_records, read_lines, read_records
-from tallyhouse.sources.storage import materialize, output_folder
+from tallyhouse.sources.storage import materialize, output_folder, scratch_scope
 
 
 def scan_export(spark: SparkSession, export_folder: str) -> DataFrame:
@@ -70,6 +72,25 @@ def build_order_detail(spark: SparkSession, folder: str, target: str | None = No
     return _build(materialize(landed_records(spark, folder)), schema.ORDER_DETAIL, target)
 
 
+def resume_dimension_load(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    tables: Sequence[str] = (schema.COUNTRY.name, schema.CUSTOMER.name, schema.PRODUCT.name),
+) -> DataFrame:
+    """Run middle steps of the load on their own, each against its parent as stored in ``folder``.
+
+    No step sees another's output. With a single step, ``target`` may be ``folder`` itself.
+    Returns every written row as text.
+    """
+    chosen = [schema.stored_table(name) for name in dict.fromkeys(tables)]
+    target = output_folder(spark, target, *([folder] if len(chosen) > 1 else []))
+    with scratch_scope(spark):
+        stored, records = open_database(spark, folder), materialize(landed_records(spark, folder))
+        rebuilt = Database(spark, lambda table: build_table(table, records, stored))
+        return listings.all_rows(write_database(rebuilt, target, chosen), chosen)
+
+
 def resume_order_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Run only the load's last step, against the customers and products stored in ``folder``.
 
@@ -86,10 +107,12 @@ def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, export_folder: str, target: str | None) -> Database:
-    tables = normalize(read_records(spark, export_folder))
-    tables.load(*schema.STORED_TABLES)
-    require_sound(tables)
-    return write_database(tables, output_folder(spark, target))
+    target = output_folder(spark, target)
+    with scratch_scope(spark):
+        tables = normalize(read_records(spark, export_folder))
+        tables.load(*schema.STORED_TABLES)
+        require_sound(tables)
+        return write_database(tables, target)
 
 
 def _without_lists(spark: SparkSession, folder: str) -> DataFrame:

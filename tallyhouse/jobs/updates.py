@@ -7,7 +7,7 @@ the new one is, so a job that stopped halfway is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merging import apply_changes, effective_changes, with_actions
+from tallyhouse.operators.merging import UNCHANGED, apply_changes, merge_rows, with_actions
 from tallyhouse.plans import changes, histories
 from tallyhouse.plans.reports import QUARTERLY_KEY, Reports
 from tallyhouse.sources.database import (
@@ -63,7 +63,10 @@ def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None =
     validated = materialize(changes.validate_staged(db, STAGED_ORDERS, db[STAGED_ORDERS]))
     write_table(changes.refused(validated), target, "refused_orders")
     winners = changes.latest_versions(changes.accepted(validated))
-    return _merge(db, ORDER_DETAIL, effective_changes(db.lines, winners, "order_id"), target)
+    merged = materialize(merge_rows(db.lines, winners, ORDER_DETAIL.key))
+    write_table(merged.where(F.col("action") != UNCHANGED), target, f"{ORDER_DETAIL.name}_changes")
+    write_table(merged.drop("action"), target, ORDER_DETAIL.name)
+    return merged
 
 
 def refresh_quarterly_sales(

@@ -14,9 +14,18 @@ class IntegrityError(ValueError):
     """Tables that were about to be published break a constraint."""
 
 
-def missing_parents(db: Database, tables: Iterable[Table]) -> DataFrame:
-    """Every id that a reference in ``tables`` holds but its parent lacks, and on how many rows."""
-    return union_all(_orphans(db, child, parent) for child in tables for parent in child.parents)
+def missing_parents(
+    db: Database, tables: Iterable[Table], children: Database | None = None
+) -> DataFrame:
+    """Every id that a reference in ``tables`` holds but its parent lacks, and on how many rows.
+
+    The references are those of ``children`` if it is given.
+    """
+    return union_all(
+        _orphans((children or db)[child], db, child, parent)
+        for child in tables
+        for parent in child.parents
+    )
 
 
 def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
@@ -24,14 +33,17 @@ def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
     return union_all(_column_counts(db[table], table) for table in tables)
 
 
-def require_sound(db: Database) -> None:
-    """Raise unless the six tables have unique keys, no nulls and no dangling references."""
+def require_sound(db: Database, references_of: Database | None = None) -> None:
+    """Raise unless the six tables have unique keys, no nulls and no dangling references.
+
+    With ``references_of``, only the references of those rows have to hold.
+    """
     counts = key_and_null_counts(db, STORED_TABLES).withColumnsRenamed(
         {"null_rows": "nulls", "repeated_keys": "repeated keys"}
     )
     flaws = counts.unpivot(["table_name", "column_name"], ["nulls", "repeated keys"], "flaw", "n")
     orphans = (
-        missing_parents(db, STORED_TABLES)
+        missing_parents(db, STORED_TABLES, references_of)
         .groupBy("child_table", "child_column", F.lit("orphans"))
         .agg(F.sum("orphan_rows"))
     )
@@ -41,9 +53,9 @@ def require_sound(db: Database) -> None:
         raise IntegrityError("; ".join(messages))
 
 
-def _orphans(db: Database, child: Table, parent: Table) -> DataFrame:
+def _orphans(rows: DataFrame, db: Database, child: Table, parent: Table) -> DataFrame:
     """References are counted before they are looked up, so a hot one joins as a single row."""
-    references = db[child].where(F.col(parent.key).isNotNull()).groupBy(parent.key).count()
+    references = rows.where(F.col(parent.key).isNotNull()).groupBy(parent.key).count()
     return references.join(db[parent], parent.key, "left_anti").select(
         F.lit(child.name).alias("child_table"),
         F.lit(parent.key).alias("child_column"),

@@ -42,6 +42,12 @@ _PARSERS = {"price": parse_price, "quantity": parse_quantity, "order_date": pars
 
 def normalize(records: DataFrame) -> Database:
     """The six tables of an export. Each is built, after its parents, when it is first used."""
+    db = Database(records.sparkSession, lambda table: build_table(table, records, db))
+    return db
+
+
+def build_table(table: Table, records: DataFrame, parents: Database) -> DataFrame:
+    """One table of an export, with its references resolved against the tables of ``parents``."""
     builders = {
         REGION: build_regions,
         COUNTRY: build_countries,
@@ -50,12 +56,7 @@ def normalize(records: DataFrame) -> Database:
         PRODUCT: build_products,
         ORDER_DETAIL: build_order_lines,
     }
-
-    def build(table: Table) -> DataFrame:
-        return builders[table](records, *db.load(*table.parents))
-
-    db = Database(records.sparkSession, build)
-    return db
+    return builders[table](records, *parents.load(*table.parents))
 
 
 def build_regions(records: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def build_regions(records: DataFrame) -> DataFrame:
 
 def build_countries(records: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per distinct country and region. A country under two regions gets two rows."""
-    places = resolve(listed_places(records).distinct(), "region", REGION, regions)
+    places = resolve(records.select("country", "region").distinct(), "region", REGION, regions)
     named = places.withColumnRenamed("country", "country_name")
     return with_ids(named, COUNTRY, ["country_name", "region"])
 
@@ -171,7 +172,8 @@ def last_listings(listings: DataFrame) -> DataFrame:
 
 def latest_products(records: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product's last listing with a valid price and one of ``categories``."""
-    listings = resolve(listed_prices(records), "category", CATEGORY, categories)
+    priced = listed_items(records, "product", "category", "price").dropna(subset="price")
+    listings = resolve(priced, "category", CATEGORY, categories)
     return last_listings(listings.drop("category")).select(PRODUCT.attributes)
 
 

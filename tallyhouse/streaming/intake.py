@@ -3,7 +3,10 @@
 An ``export`` stream either follows text files or the ``export_lines`` table.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +21,8 @@ from tallyhouse.sources.storage import materialize, scratch_scope
 from tallyhouse.streaming.feeds import Destination
 from tallyhouse.streaming.running_table import RunningTable, summed_per_key
 
+MAX_SPANS = 64
+
 _POSITION = "file_name string, line_no bigint, item_no bigint"
 _LINE = "customer_id bigint, product_id bigint, order_date date, quantity bigint"
 _STAGED_LINE = f"order_id bigint, {_LINE}, changed_at timestamp_ntz"
@@ -88,7 +93,7 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
     """Count the staged rows of each hour in ``HOURLY_INTAKE``: all, distinct and flawed ones.
 
     No row is too late, so every distinct row has to be remembered. That would outgrow a state
-    store; they are kept in ``SEEN_ORDERS``, of which a batch reads only its own span of time.
+    store; they are kept in ``SEEN_ORDERS``, of which a batch reads only the days it touches.
     """
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
@@ -96,7 +101,7 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
         with scratch_scope(spark):
             copies = materialize(timed.groupBy(STAGED_ORDERS.columns).count())
             seen = SEEN_ORDERS.read(spark, into.folder, before=batch_id)
-            unseen = copies.drop("count").subtract(seen.where(_within_span_of(copies)))
+            unseen = copies.drop("count").subtract(seen.where(on_days_of(copies)))
             first_seen = materialize(unseen)
             SEEN_ORDERS.add(first_seen, into.folder, batch_id)
             HOURLY_INTAKE.add(_hourly_counts(copies, first_seen), into.folder, batch_id)
@@ -104,14 +109,21 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
     return into.start(HOURLY_INTAKE.name, staged, write_batch)
 
 
-def _records(export: DataFrame) -> DataFrame:
-    return parse_records(export) if "line_no" in export.columns else records_of_splits(export)
+def on_days_of(rows: DataFrame) -> Column:
+    """A filter on ``changed_at`` that all ``rows`` pass, with literal bounds that Parquet can use.
+
+    It has one span per day of ``rows``. Beyond ``MAX_SPANS`` days, neighbours share a span.
+    """
+    moment = F.col("changed_at")
+    days = rows.groupBy(moment.cast("date")).agg(F.min(moment).alias("a"), F.max(moment).alias("z"))
+    spans = days.withColumn("span", F.ntile(MAX_SPANS).over(Window.orderBy("a"))).groupBy("span")
+    bounds = spans.agg(F.min("a").cast("string"), F.max("z").cast("string")).drop("span").collect()
+    within = [moment.between(*(F.lit(end).cast("timestamp_ntz") for end in two)) for two in bounds]
+    return reduce(or_, within, F.lit(False))
 
 
-def _within_span_of(rows: DataFrame) -> Column:
-    """A filter on ``changed_at`` with literal bounds, which Parquet can use to skip files."""
-    span = rows.agg(F.min("changed_at").cast("string"), F.max("changed_at").cast("string")).first()
-    return F.col("changed_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+def _records(export: DataFrame) -> DataFrame:
+    return parse_records(export) if "line_no" in export.columns else records_of_splits(export)
 
 
 def _hourly_counts(copies: DataFrame, first_seen: DataFrame) -> DataFrame:
