@@ -42,7 +42,8 @@ def repair_database(spark: SparkSession, folder: str, target: str | None = None)
     of every row, as read back.
     """
     target = output_folder(spark, target, folder)
-    judged, is_kept = upkeep.judge_references(open_database(spark, folder)), F.isnull("broken_column")
+    judged = upkeep.judge_references(open_database(spark, folder))
+    is_kept = F.isnull("broken_column")
 
     def set_aside(table: Table) -> DataFrame:
         quarantined = write_table(judged[table].where(~is_kept), target, f"{table.name}_quarantine")

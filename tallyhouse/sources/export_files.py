@@ -114,7 +114,7 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
 
 
 def _scan(spark: SparkSession, export_folder: str) -> DataFrame:
-    """The lines of all files. Raises unless Spark finds just the files that the folder lists."""
+    """The lines of all files. Raises if the folder lists an entry that Spark does not find."""
     file_system, path = locate_raw(spark, export_folder)
     if not file_system.isDirectory(path):
         raise FileNotFoundError(f"There is no folder {export_folder}.")
