@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import WORD, join_null_safe, let, store, whole_text, words_of
+from tallyhouse.llm.frames import WORD, join_null_safe, let, store, whole_text
 from tallyhouse.operators.reshaping import compute_once
 
 MIN_WORDS = 20
@@ -35,6 +35,11 @@ SIGNALS = {
     "long_words": "1 - try_divide(n_words, word_chars)",
 }
 
+# White space that is anything but one space.
+_IRREGULAR_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+# Captures the window that starts at a word, and moves on by one word.
+_NEXT_WINDOW = rf"\G(?=({'[^ ]+ ' * REPEAT_WINDOW}))[^ ]+ "
+
 _GRID = 1000
 # How many bad documents a proposed cutoff must catch for each good one that it costs.
 _PRICES = (2, 16, 128)
@@ -56,18 +61,19 @@ def measure(docs: DataFrame, stratum: str) -> DataFrame:
     that lie in a window of ``REPEAT_WINDOW`` words which occurs more than once.
     """
     texts = docs.select("doc_id", F.col(stratum).alias("stratum"), whole_text().alias("text"))
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, spaced, lines = F.col("text"), F.col("spaced"), F.col("lines")
     split = compute_once(
         texts,
-        words=words_of(text),
+        spaced=F.ltrim(F.regexp_replace(F.concat(text, F.lit(" ")), _IRREGULAR_SPACE, " ")),
         lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
     )
+    word_chars = F.length(F.replace(spaced, F.lit(" ")))
     counts = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.concat_ws("", words)),
+        "n_words": F.length(spaced) - word_chars,
+        "word_chars": word_chars,
         "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, SYMBOLS, "")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(spaced),
         "n_lines": F.size(lines),
     }
     counted = split.select(
@@ -185,8 +191,8 @@ def _broken_rules(values: Column) -> Column:
     return F.filter("cutoffs", lambda limit: values[limit["rule"]] > limit["cutoff"])["rule"]
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorts a text's windows only if some of them are equal."""
+def _repeated_words(spaced: Column) -> Column:
+    """``spaced`` has one space after each word. Its windows are sorted only if some are equal."""
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
@@ -206,6 +212,4 @@ def _repeated_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(starts, until_next), F.lit(0), lambda sum_, n: sum_ + n)
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.regexp_extract_all(spaced, F.lit(_NEXT_WINDOW), 1), count)
