@@ -111,7 +111,7 @@ def _load(spark: SparkSession, export_folder: str, target: str | None) -> Databa
     with scratch_scope(spark):
         tables = normalize(read_records(spark, export_folder))
         tables.load(*schema.STORED_TABLES)
-        require_sound(tables)
+        require_sound(tables, generated_keys=True)
         return write_database(tables, target)
 
 

@@ -19,6 +19,7 @@ from tallyhouse.sources.storage import materialize
 
 _SLICE = "_slice"
 _ROW = "_row"
+_BLOCK = "_block"
 
 
 def row_in_partition() -> Column:
@@ -35,6 +36,20 @@ def number_rows(
     return sliced.withColumn(name, number).drop(_SLICE, _ROW)
 
 
+def number_by_blocks(rows: DataFrame, block: Column, order: Sequence[str], name: str) -> DataFrame:
+    """Like ``number_rows`` for rows that are stored already, without storing them again.
+
+    ``block`` must cut ``order`` into rising runs of bounded size. Only their sizes are sorted.
+    A query that does not use the numbers reads just ``rows``, as Spark prunes the rest.
+    """
+    blocked = rows.withColumn(_BLOCK, block)
+    sizes = SortedGroups.of(blocked.groupBy(_BLOCK).count(), [], [_BLOCK])
+    ends = sizes.scan(end=running_total(F.col("count"))).rows
+    starts = ends.groupBy(_BLOCK).agg(F.min(F.col("end") - F.col("count")).alias(name))
+    number = F.zeroifnull(name) + F.row_number().over(Window.partitionBy(_BLOCK).orderBy(*order))
+    return blocked.join(starts, _BLOCK, "left").withColumn(name, number).drop(_BLOCK)
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function in three parts, so that it can cross slices."""

@@ -33,14 +33,16 @@ def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
     return union_all(_column_counts(db[table], table) for table in tables)
 
 
-def require_sound(db: Database, references_of: Database | None = None) -> None:
+def require_sound(
+    db: Database, references_of: Database | None = None, generated_keys: bool = False
+) -> None:
     """Raise unless the six tables have unique keys, no nulls and no dangling references.
 
-    With ``references_of``, only the references of those rows have to hold.
+    With ``references_of``, only the references of those rows have to hold. ``generated_keys``
+    says that the keys are fresh row numbers, which no shuffle has to prove unique.
     """
-    counts = key_and_null_counts(db, STORED_TABLES).withColumnsRenamed(
-        {"null_rows": "nulls", "repeated_keys": "repeated keys"}
-    )
+    counts = union_all(_column_counts(db[table], table, generated_keys) for table in STORED_TABLES)
+    counts = counts.withColumnsRenamed({"null_rows": "nulls", "repeated_keys": "repeated keys"})
     flaws = counts.unpivot(["table_name", "column_name"], ["nulls", "repeated keys"], "flaw", "n")
     orphans = (
         missing_parents(db, STORED_TABLES, references_of)
@@ -64,10 +66,11 @@ def _orphans(rows: DataFrame, db: Database, child: Table, parent: Table) -> Data
     )
 
 
-def _column_counts(rows: DataFrame, table: Table) -> DataFrame:
+def _column_counts(rows: DataFrame, table: Table, known_unique: bool = False) -> DataFrame:
     filled = [F.count(column).alias(f"filled_{column}") for column in table.columns]
-    per_key = rows.groupBy(table.key).agg(F.count("*").alias("copies"), *filled)
-    repeats = {table.key: f"greatest(filled_{table.key} - 1, 0)"}
+    keys = [] if known_unique else [table.key]
+    per_key = rows.groupBy(*keys).agg(F.count("*").alias("copies"), *filled)
+    repeats = {key: f"greatest(filled_{key} - 1, 0)" for key in keys}
     counts = ", ".join(
         f"""named_struct(
             'table_name', '{table.name}',

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import parse_date, parse_price, parse_quantity
 from tallyhouse.functions.text import first_word, has_several_words, later_words, single_spaced
 from tallyhouse.operators.lookups import join_lookup, last_per_key
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import number_by_blocks, number_rows
 from tallyhouse.operators.reshaping import compute_once, explode_parallel_lists
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER, LIST_SEPARATOR, RECORD_ORDER
@@ -38,6 +38,7 @@ ENTRIES = {
     "order_date": "dates",
 }
 _PARSERS = {"price": parse_price, "quantity": parse_quantity, "order_date": parse_date}
+_RECORDS_PER_BLOCK = 256
 
 
 def normalize(records: DataFrame) -> Database:
@@ -93,9 +94,11 @@ def build_products(records: DataFrame, categories: DataFrame) -> DataFrame:
 
 def build_order_lines(records: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per valid purchase, numbered in export order. Returns and repeats stay."""
-    # A sort reads its input twice, and unnesting is the costliest step of the load.
+    # Numbering reads its input twice, and unnesting is the costliest step of the load.
     purchases = materialize(resolved_purchases(records, customers, products))
-    return with_ids(purchases, ORDER_DETAIL, EXPORT_ORDER)
+    block = F.struct("file_name", F.expr(f"line_no div {_RECORDS_PER_BLOCK}").alias("part"))
+    numbered = number_by_blocks(purchases, block, ["line_no", "item_no"], ORDER_DETAIL.key)
+    return numbered.select(ORDER_DETAIL.columns)
 
 
 def with_ids(rows: DataFrame, table: Table, order: Sequence[str], after: int = 0) -> DataFrame:

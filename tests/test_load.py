@@ -16,6 +16,7 @@ from tests.samples import DIRTY_EXPORT, HEADER, SHOP, awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    before_each_write,
     numbered,
     rows,
     settings,
@@ -196,3 +197,10 @@ def test_every_record_and_purchase_is_either_loaded_or_rejected(spark, tmp_path,
     ]
     reconciled = rows(audits.reconcile_export_files(spark, folder))
     assert reconciled == [("export.tsv", 10, 6, 12, 7, 30.5)]
+
+
+def test_the_order_lines_are_written_only_twice(spark, tmp_path, target):
+    export, written = write_text_files(tmp_path / "export", numbered("a.tsv", DIRTY_EXPORT)), []
+    with before_each_write(lambda table: written.append(table.columns)):
+        load.normalize_export(spark, export, target)
+    assert sum("quantity" in columns for columns in written) == 2

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import baskets, graphs, lookups, medians, ordered, ranking, reshaping
-from tests.support import assert_same_rows, frame, rows, settings
+from tests.support import assert_same_rows, frame, plan, rows, settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -200,3 +200,11 @@ def test_frequent_sets_of_every_size(spark, purchases):
     table = frame(spark, "buyer int, basket int, item int", purchases + bundle)
     assert_same_rows(rows(baskets.frequent_sets(table, Fraction(1, 25), 1)), expected)
     assert max(len(subset) for subset, _, _ in expected) == 5
+
+
+def test_numbering_by_blocks_is_gap_free_and_costs_nothing_unless_used(spark, events):
+    block = F.struct("key", F.floor(F.col("time") / 100).alias("part"))
+    numbered = ordered.number_by_blocks(frame(spark, EVENT, events), block, ["time"], "nth")
+    assert_same_rows(rows(numbered), [(*event, n) for n, event in enumerate(sorted(events), 1)])
+    counting = plan(numbered.agg(F.count("nth"), F.sum("value")))
+    assert "Join" not in counting and "Window" not in counting
