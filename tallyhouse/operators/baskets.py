@@ -7,7 +7,7 @@ from fractions import Fraction
 from itertools import count
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookups import join_lookup
@@ -138,15 +138,34 @@ def _count_pairs(bought: DataFrame, wide_baskets: DataFrame, block_size: int) ->
 
 
 def _add_confirmations(counts: DataFrame, histories: DataFrame) -> DataFrame:
-    """Add to each proposed pair the held-back buyers who had both items in one basket."""
-    held_back = histories.where("held_back").select("buyer", "item")
-    baskets = histories.select("buyer", "item", "baskets")
-    asked = union_all(counts.join(held_back.toDF("buyer", side), side) for side in _PAIR)
+    """Add to each proposed pair the held-back buyers who had both items in one basket.
+
+    An item has few such buyers, so they travel with it. One who is held back for both items is
+    settled within the row. Only the others are looked up, each of them once.
+    """
+
+    def alone(own: Column, other: Column, item: str) -> Column:
+        unsettled = F.filter(own, lambda one: ~F.array_contains(other["buyer"], one["buyer"]))
+        return F.transform(unsettled, lambda one: one.withField("item", F.col(item)))
+
+    def had_both(one: Column) -> Column:
+        same_buyer = F.filter(held_b, lambda other: other["buyer"] == one["buyer"])
+        return F.arrays_overlap(one["baskets"], F.flatten(same_buyer["baskets"]))
+
+    few = F.collect_list(F.struct("buyer", "baskets")).alias("held")
+    held = materialize(histories.where("held_back").groupBy("item").agg(few))
+    for side in "ab":
+        counts = counts.join(held.toDF(f"item_{side}", f"held_{side}"), f"item_{side}", "left")
+    held_a, held_b = F.coalesce("held_a", F.array()), F.coalesce("held_b", F.array())
+
+    buyers = (F.col("buyers") + F.size(F.filter(held_a, had_both))).alias("buyers")
+    asked = F.concat(alone(held_a, held_b, "item_b"), alone(held_b, held_a, "item_a"))
+    looked_up = histories.select("buyer", "item", F.col("baskets").alias("other_baskets"))
     confirmed = (
-        asked.join(baskets.toDF("buyer", "item_a", "baskets_a"), ["buyer", "item_a"])
-        .join(baskets.toDF("buyer", "item_b", "baskets_b"), ["buyer", "item_b"])
-        .where(F.arrays_overlap("baskets_a", "baskets_b"))
-        .groupBy(*_PAIR)
-        .agg(F.count_distinct("buyer").alias("buyers"))
+        counts.select(*_PAIR, F.inline(asked))
+        .join(looked_up, ["buyer", "item"])
+        .where(F.arrays_overlap("baskets", "other_baskets"))
+        .select(*_PAIR, F.lit(1))
     )
-    return counts.unionByName(confirmed).groupBy(*_PAIR).agg(F.sum("buyers").alias("buyers"))
+    found = counts.select(*_PAIR, buyers).union(confirmed)
+    return found.groupBy(*_PAIR).agg(F.sum("buyers").alias("buyers"))
