@@ -3,6 +3,9 @@
 Only the application can plan a query, so the distinct texts are fetched, one page at a time.
 Their results never leave the cluster. Neighbouring texts run as one union, in which Spark reuses
 the shuffles that they have in common.
+
+A text's status is recorded only after its result is complete, and names the *part* that holds it.
+Rows that no status names are never read, so a run that stopped can be resumed.
 """
 
 from dataclasses import dataclass, replace
@@ -11,27 +14,30 @@ from uuid import uuid4
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole, first_line
-from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.lookups import join_lookup, last_per_key
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.session import MAX_CONCURRENT_JOBS, run_concurrently
-from tallyhouse.sources.storage import scratch_folder
+from tallyhouse.sources.storage import locate, scratch_folder
 
 TEXTS_PER_JOB = 16
 
 _QUERY_ERRORS = (RefusedQuery, PySparkException, Py4JJavaError)
-_OUTPUT = "text_id string, column_count bigint, message string, row_order bigint, row_json string"
-_STATUS = pa.schema(
+_RESULTS = pa.schema(
+    {"text_id": pa.string(), "part": pa.string(), "row_order": pa.int64(), "row_json": pa.string()}
+)
+_STATUSES = pa.schema(
     {
         "text_id": pa.string(),
+        "part": pa.string(),
         "column_count": pa.int64(),
         "message": pa.string(),
-        "row_order": pa.int64(),
-        "row_json": pa.string(),
+        "settled": pa.bool_(),
     }
 )
 
@@ -52,38 +58,57 @@ class _Attempt:
     rows: DataFrame | None = None
     column_count: int | None = None
     message: str | None = None
+    part: str | None = None
+    settled: bool = True
 
     def failed(self, error: Exception) -> "_Attempt":
-        return replace(self, rows=None, column_count=None, message=first_line(error))
+        """Only a fault of the text itself is final. Any other may be gone by the next run."""
+        settled = isinstance(error, RefusedQuery | AnalysisException)
+        return _Attempt(self.text_id, message=first_line(error), settled=settled)
+
 
+def run_batch(console: SqlConsole, requests: DataFrame, folder: str | None = None) -> BatchResult:
+    """Run each distinct text in the ``sql`` column of ``requests`` once, to its last row.
 
-def run_batch(console: SqlConsole, requests: DataFrame) -> BatchResult:
-    """Run each distinct text in the ``sql`` column of ``requests`` once, to its last row."""
-    spark, folder = console.spark, scratch_folder(console.spark)
+    Outcomes are kept in ``folder``, and texts that an earlier run settled there are not planned
+    again. It must therefore serve only one state of the tables.
+    """
+    spark, folder = console.spark, folder or scratch_folder(console.spark)
+    results_path, statuses_path = f"{folder}/results", f"{folder}/statuses"
     requests = requests.withColumn("text_id", F.sha2(F.nvl("sql", F.lit("")), 256))
+    settled = _read(spark, statuses_path, _STATUSES).where("settled")
     distinct = requests.select("text_id", "sql").fillna("").distinct()
-    texts = distinct.orderBy("sql").toLocalIterator()
+    texts = distinct.join(settled, "text_id", "left_anti").orderBy("sql").toLocalIterator()
     jobs = iter(lambda: list(islice(texts, TEXTS_PER_JOB)), [])
 
-    def run_job(job: list[Row]) -> list[str]:
-        return _execute(spark, [_plan(console, *text) for text in job], folder)
+    def run_job(job: list[Row]) -> list[_Attempt]:
+        return _execute([_plan(console, *text) for text in job], results_path)
 
-    paths = []
     while page := list(islice(jobs, MAX_CONCURRENT_JOBS)):
-        for written in run_concurrently(spark, run_job, page):
-            paths += written
-
-    output = spark.read.schema(_OUTPUT).parquet(*paths)
-    totals = output.groupBy("text_id").agg(
-        F.max("message").isNull().alias("succeeded"),
-        F.when(F.max("message").isNull(), F.count("row_order")).alias("row_count"),
-        F.max("column_count").alias("column_count"),
-        F.max("message").alias("message"),
+        done = [vars(attempt) for job in run_concurrently(spark, run_job, page) for attempt in job]
+        recorded = spark.createDataFrame(pa.Table.from_pylist(done, _STATUSES))
+        recorded.coalesce(1).write.parquet(statuses_path, mode="append")
+
+    statuses = last_per_key(_read(spark, statuses_path, _STATUSES), ["text_id"], ["settled"])
+    results, named = _read(spark, results_path, _RESULTS), ["text_id", "part"]
+    succeeded = F.isnull("message")
+    totals = statuses.join(results.groupBy(named).count(), named, "left").select(
+        "text_id",
+        succeeded.alias("succeeded"),
+        F.when(succeeded, F.zeroifnull("count")).alias("row_count"),
+        "column_count",
+        "message",
     )
-    rows = output.where(F.col("row_order").isNotNull()).select("text_id", "row_order", "row_json")
+    rows = join_lookup(results, statuses, named, "left_semi").drop("part")
     return BatchResult(join_lookup(requests, totals, "text_id"), rows)
 
 
+def _read(spark: SparkSession, folder: str, columns: pa.Schema) -> DataFrame:
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+    return spark.read.schema(from_arrow_schema(columns)).parquet(folder, recursiveFileLookup=True)
+
+
 def _plan(console: SqlConsole, text_id: str, text: str) -> _Attempt:
     try:
         result = console.query(text)
@@ -97,16 +122,17 @@ def _plan(console: SqlConsole, text_id: str, text: str) -> _Attempt:
     return _Attempt(text_id, rows, len(result.columns))
 
 
-def _execute(spark: SparkSession, attempts: list[_Attempt], folder: str) -> list[str]:
-    """Write a status row and the result of each attempt. A failing union is retried one by one."""
-    statuses = spark.createDataFrame(pa.Table.from_pylist([vars(a) for a in attempts], _STATUS))
+def _execute(attempts: list[_Attempt], folder: str) -> list[_Attempt]:
+    """Write the results of all attempts as one part. A failing union is retried one by one."""
     results = [attempt.rows for attempt in attempts if attempt.rows is not None]
-    path = f"{folder}/{uuid4().hex}"
+    if not results:
+        return attempts
+    part = uuid4().hex
     try:
-        union_all([statuses, *results]).hint("rebalance", "text_id").write.parquet(path)
+        rows = union_all(results).hint("rebalance", "text_id")
+        rows.withColumn("part", F.lit(part)).write.parquet(f"{folder}/{part}")
     except _QUERY_ERRORS as error:
-        if not results:
-            raise
-        retries = attempts if len(attempts) > 1 else [attempts[0].failed(error)]
-        return [path for retry in retries for path in _execute(spark, [retry], folder)]
-    return [path]
+        if len(attempts) == 1:
+            return [attempts[0].failed(error)]
+        return [done for attempt in attempts for done in _execute([attempt], folder)]
+    return [replace(attempt, rows=None, part=part) for attempt in attempts]

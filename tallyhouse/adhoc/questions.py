@@ -74,9 +74,12 @@ def logged_replies(questions: DataFrame) -> DataFrame:
     return latest.select("question", "reply", failure.alias("failure"))
 
 
-def answer(console: SqlConsole, replies: DataFrame) -> DataFrame:
-    """Clean and run each reply. Gives a row per result row, or one row if there are none."""
-    batch = run_batch(console, replies.withColumn("sql", unfence(F.col("reply"))))
+def answer(console: SqlConsole, replies: DataFrame, folder: str | None = None) -> DataFrame:
+    """Clean and run each reply. Gives a row per result row, or one row if there are none.
+
+    ``folder`` keeps the outcomes between runs, as in ``run_batch``.
+    """
+    batch = run_batch(console, replies.withColumn("sql", unfence(F.col("reply"))), folder)
     outcomes = materialize(batch.outcomes)
     answered = batch.rows.join(outcomes, "text_id")
     rowless = outcomes.where(F.nvl("row_count", F.lit(0)) == 0)

@@ -1,5 +1,7 @@
 """Run and audit SQL that people type and that language models write."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.adhoc.questions import LanguageModel
 from tallyhouse.functions.sql_text import is_fenced, runnable_sql, unfence, verdict
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans.listings import column_profiles
-from tallyhouse.sources.database import open_database, write_table
+from tallyhouse.sources.database import database_version, open_database, write_table
 from tallyhouse.sources.schema import BUSINESS_NAMES, SAVED_QUERIES, SQL_REQUESTS
 from tallyhouse.sources.storage import output_folder
 
@@ -69,17 +71,19 @@ def run_saved_queries(
 
 
 def answer_questions(
-    spark: SparkSession, folder: str, model: LanguageModel | None = None
+    spark: SparkSession, folder: str, model: LanguageModel | None = None, target: str | None = None
 ) -> DataFrame:
     """Answer each distinct question of the request log from the tables as they are now.
 
     ``model`` writes the SQL; without one, the reply that the log holds is used. Returns the
-    result rows as JSON, or the reason why there are none.
+    result rows as JSON, or the reason why there are none. With a ``target``, results are kept
+    there, and for the rest of the day only new texts are run, unless a table changes.
     """
     db = open_database(spark, folder)
     asked = questions.asked_questions(db[SQL_REQUESTS])
     replies = questions.ask_model(asked, model) if model else questions.logged_replies(asked)
-    return questions.answer(SqlConsole(db), replies)
+    kept = target and f"{target}/answers/{date.today()}-{database_version(spark, folder)}"
+    return questions.answer(SqlConsole(db), replies, kept)
 
 
 def strip_code_fence(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,6 +93,14 @@ def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Dat
     return Database(spark, read)
 
 
+def database_version(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of the six tables' files. No file is opened."""
+    paths = [table_path(folder, table.name) for table in STORED_TABLES]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+
+
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -226,3 +227,29 @@ def test_a_model_sees_the_schema_and_is_asked_once_per_question(spark, asked, tm
     assert found.pop("How many regions?") == {"regions": 2}
     assert len(found) == 2 and all("no reply" in message for message in found.values())
     assert len(calls.read_text().split()) == 3
+
+
+def test_a_rerun_plans_only_new_texts_until_a_table_changes(spark, tmp_path, target):
+    counting, refused, failing = "SELECT count(*) n FROM dim_region", "DROP TABLE t", "SELECT 1 / 0"
+    log = [(n, datetime(2025, 1, 1), True, sql, sql) for n, sql in enumerate([counting, refused])]
+    longer = [*log, *((9, datetime(2025, 1, 2), True, sql, sql) for sql in (failing, "SELECT 7 n"))]
+    folder = write_tables(tmp_path / "db", sql_requests=log, **SHOP)
+
+    def run() -> tuple[set[str], dict[str, str]]:
+        with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as query:
+            answers = adhoc.answer_questions(spark, folder, target=target)
+        found = rows(answers.select("question", "row_json"))
+        assert len(found) == len(dict(found))
+        return {call.args[1] for call in query.call_args_list}, dict(found)
+
+    answers = {counting: '{"n":2}', refused: None}
+    assert run() == ({counting, refused}, answers)
+    write_tables(tmp_path / "later", sql_requests=longer)
+    (tmp_path / "db/sql_requests.parquet").write_bytes(
+        (tmp_path / "later/sql_requests.parquet").read_bytes()
+    )
+    answers |= {failing: None, "SELECT 7 n": '{"n":7}'}
+    assert run() == ({failing, "SELECT 7 n"}, answers)
+    assert run() == ({failing}, answers)
+    write_tables(tmp_path / "db", sql_requests=log)
+    assert run() == ({counting, refused}, {counting: '{"n":0}', refused: None})
