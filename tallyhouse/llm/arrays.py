@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tallyhouse.llm.frames import frugal_jobs
+
 Batches = Iterable[pa.RecordBatch]
 
 BLOCK_BYTES = 2**20
@@ -83,6 +85,13 @@ def text_blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Iterator[pa.Recor
     for batch in batches:
         for rows in even_slices(pc.binary_length(batch["text"]).to_numpy() + 16, limit):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or an idle worker would keep its peak for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bytes_of(strings: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -177,8 +186,9 @@ def count_slots(
     parts = texts.select("text").mapInArrow(count, schema).repartition("part")
     table = np.zeros(size, np.int64)
     views = np.array_split(table, _TABLE_PARTS)
-    for part, counts in parts.mapInArrow(add_up, schema).collect():
-        views[part][:] = np.frombuffer(counts, np.int64)
+    with frugal_jobs(texts.sparkSession):
+        for part, counts in parts.mapInArrow(add_up, schema).collect():
+            views[part][:] = np.frombuffer(counts, np.int64)
     return table
 
 

@@ -77,8 +77,8 @@ def first_of_each(carried: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def frugal_writes(spark: SparkSession) -> Iterator[None]:
-    """Have the writes in the block use little local disk and little memory outside the heap."""
+def frugal_jobs(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs in the block use little local disk and little memory outside the heap."""
     before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
         for name, value in _FRUGAL_SETTINGS.items():
@@ -91,7 +91,7 @@ def frugal_writes(spark: SparkSession) -> Iterator[None]:
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage and go on from that copy, which outlives any executor."""
-    with frugal_writes(rows.sparkSession):
+    with frugal_jobs(rows.sparkSession):
         return materialize(rows)
 
 
@@ -100,7 +100,7 @@ def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     path = f"{scratch_folder(spark)}/rows"
     with scratch_scope(spark):
         rows = compute()
-        with frugal_writes(spark):
+        with frugal_jobs(spark):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

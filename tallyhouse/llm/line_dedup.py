@@ -34,7 +34,7 @@ from tallyhouse.llm.frames import (
     ROW_KEY,
     ROW_KEY_SCHEMA,
     broadcast_if_small,
-    frugal_writes,
+    frugal_jobs,
     join_null_safe,
     keyed_texts,
     let,
@@ -180,7 +180,7 @@ class LineIndex:
 
     def _write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
         stamped = rows.withColumns({"version": F.lit(version), "shards": F.lit(self._shards)})
-        with frugal_writes(self._spark):
+        with frugal_jobs(self._spark):
             stamped.write.parquet(self._path(version, table))
         return self._read_versions(table, [version])
 

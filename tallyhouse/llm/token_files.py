@@ -31,7 +31,7 @@ from tallyhouse.llm.arrays import (
     run_starts,
     text_blocks,
 )
-from tallyhouse.llm.frames import frugal_writes, keyed_texts
+from tallyhouse.llm.frames import frugal_jobs, keyed_texts
 from tallyhouse.llm.pre_tokens import character_classes, split
 
 REMEMBERED_WORDS = 2**20
@@ -92,7 +92,7 @@ def write_tokens(
     order = [F.col("doc_id").asc_nulls_last(), "text_hash"]
     ordered = keyed_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     parts = ordered.select("doc_id", F.spark_partition_id().alias("part"), "text")
-    with frugal_writes(spark):
+    with frugal_jobs(spark):
         writer = parts.mapInArrow(encode, _TOKENS_SCHEMA).write.options(**layout.options())
         writer.parquet(f"{folder}/tokens")
     _manifest(_token_table(spark, folder)).write.parquet(f"{folder}/manifest")
