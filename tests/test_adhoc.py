@@ -236,11 +236,11 @@ def test_a_rerun_plans_only_new_texts_until_a_table_changes(spark, tmp_path, tar
     folder = write_tables(tmp_path / "db", sql_requests=log, **SHOP)
 
     def run() -> tuple[set[str], dict[str, str]]:
-        with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as query:
+        with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as spy:
             answers = adhoc.answer_questions(spark, folder, target=target)
         found = rows(answers.select("question", "row_json"))
         assert len(found) == len(dict(found))
-        return {call.args[1] for call in query.call_args_list}, dict(found)
+        return {call.args[1] for call in spy.call_args_list}, dict(found)
 
     answers = {counting: '{"n":2}', refused: None}
     assert run() == ({counting, refused}, answers)
