@@ -71,18 +71,18 @@ def run_saved_queries(
 
 
 def answer_questions(
-    spark: SparkSession, folder: str, model: LanguageModel | None = None, target: str | None = None
+    spark: SparkSession, folder: str, model: LanguageModel | None = None, keep_in: str | None = None
 ) -> DataFrame:
     """Answer each distinct question of the request log from the tables as they are now.
 
     ``model`` writes the SQL; without one, the reply that the log holds is used. Returns the
-    result rows as JSON, or the reason why there are none. With a ``target``, results are kept
-    there, and for the rest of the day only new texts are run, unless a table changes.
+    result rows as JSON, or the reason why there are none. Results are kept in the folder ``keep_in``,
+    if given, so that for the rest of the day only new texts are run, unless a table changes.
     """
     db = open_database(spark, folder)
     asked = questions.asked_questions(db[SQL_REQUESTS])
     replies = questions.ask_model(asked, model) if model else questions.logged_replies(asked)
-    kept = target and f"{target}/answers/{date.today()}-{database_version(spark, folder)}"
+    kept = keep_in and f"{keep_in}/answers/{date.today()}-{database_version(spark, folder)}"
     return questions.answer(SqlConsole(db), replies, kept)
 
 

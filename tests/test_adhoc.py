@@ -237,7 +237,7 @@ def test_a_rerun_plans_only_new_texts_until_a_table_changes(spark, tmp_path, tar
 
     def run() -> tuple[set[str], dict[str, str]]:
         with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as spy:
-            answers = adhoc.answer_questions(spark, folder, target=target)
+            answers = adhoc.answer_questions(spark, folder, keep_in=target)
         found = rows(answers.select("question", "row_json"))
         assert len(found) == len(dict(found))
         return {call.args[1] for call in spy.call_args_list}, dict(found)
