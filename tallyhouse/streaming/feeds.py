@@ -1,7 +1,7 @@
 """Follow folders as streams, and hand their micro-batches to a writer."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -10,6 +10,7 @@ from tallyhouse.sources.database import table_path
 from tallyhouse.sources.export_files import text_splits
 from tallyhouse.sources.export_names import copy_renamed, list_export
 from tallyhouse.sources.schema import Table
+from tallyhouse.sources.storage import locate
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -47,6 +48,7 @@ class Destination:
 
     folder: str
     interval: str | None = None
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def start(
         self, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
@@ -61,6 +63,18 @@ class Destination:
             .start()
         )
 
+    def write(self, rows: DataFrame, subfolder: str) -> None:
+        """Write ``rows`` as Parquet, in place of an earlier attempt at the same ``subfolder``."""
+        rows.write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")
+        self._written.add(subfolder)
+
+    def expire(self, spark: SparkSession, subfolders: Iterable[str]) -> None:
+        """Remove those of ``subfolders`` that this very object wrote. All others are left alone."""
+        for subfolder in self._written.intersection(subfolders):
+            file_system, path = locate(spark, f"{self.folder}/{subfolder}")
+            file_system.delete(path, True)
+            self._written.remove(subfolder)
+
 
 def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
     """A backlog is worked off in bounded batches, and no file is skipped for its age."""

@@ -36,9 +36,7 @@ PRODUCT_PRICES = RunningTable(
 )
 CURRENT_ORDERS = RunningTable("current_orders", _STAGED_LINE, latest_versions)
 REFUSED_ORDERS = RunningTable("refused_orders", f"{_STAGED_LINE}, reason string")
-SEEN_ORDERS = RunningTable(
-    "seen_orders", _STAGED_LINE, lambda rows: rows, snapshot_every=256, sort_by="changed_at"
-)
+SEEN_ORDERS = RunningTable("seen_orders", _STAGED_LINE, sort_by="changed_at")
 HOURLY_INTAKE = RunningTable(
     "hourly_intake",
     "hour_start timestamp_ntz, received bigint, distinct_rows bigint, "
@@ -53,7 +51,7 @@ def load_export_orders(db: Database, export: DataFrame, into: Destination) -> St
     def write_batch(lines: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
             purchases = resolved_purchases(_records(lines), db.customers, db.products)
-            EXPORT_ORDERS.add(purchases, into.folder, batch_id)
+            EXPORT_ORDERS.add(purchases, into, batch_id)
 
     return into.start(EXPORT_ORDERS.name, export, write_batch)
 
@@ -69,7 +67,7 @@ def track_product_prices(export: DataFrame, into: Destination) -> StreamingQuery
         with scratch_scope(lines.sparkSession):
             listings = listed_prices(_records(lines)).withColumnsRenamed(names)
             prices = current_prices(listings.withColumn("entries", F.lit(1)))
-            PRODUCT_PRICES.add(prices, into.folder, batch_id)
+            PRODUCT_PRICES.add(prices, into, batch_id)
 
     return into.start(PRODUCT_PRICES.name, export, write_batch)
 
@@ -83,8 +81,8 @@ def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> Streami
     def write_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
             validated = materialize(validate_staged(db, STAGED_ORDERS, rows))
-            REFUSED_ORDERS.add(refused(validated), into.folder, batch_id)
-            CURRENT_ORDERS.add(latest_versions(accepted(validated)), into.folder, batch_id)
+            REFUSED_ORDERS.add(refused(validated), into, batch_id)
+            CURRENT_ORDERS.add(latest_versions(accepted(validated)), into, batch_id)
 
     return into.start(CURRENT_ORDERS.name, staged, write_batch)
 
@@ -103,8 +101,8 @@ def watch_hourly_intake(staged: DataFrame, into: Destination) -> StreamingQuery:
             seen = SEEN_ORDERS.read(spark, into.folder, before=batch_id)
             unseen = copies.drop("count").subtract(seen.where(on_days_of(copies)))
             first_seen = materialize(unseen)
-            SEEN_ORDERS.add(first_seen, into.folder, batch_id)
-            HOURLY_INTAKE.add(_hourly_counts(copies, first_seen), into.folder, batch_id)
+            SEEN_ORDERS.add(first_seen, into, batch_id)
+            HOURLY_INTAKE.add(_hourly_counts(copies, first_seen), into, batch_id)
 
     return into.start(HOURLY_INTAKE.name, staged, write_batch)
 

@@ -26,10 +26,7 @@ from tallyhouse.streaming.running_table import RunningTable, newest_per_key, sum
 _QUARTERLY_TOTAL = "order_date date, customer_id bigint, amount decimal(38,4)"
 
 REGIONAL_SALES = RunningTable(
-    "regional_sales",
-    "region_name string, amount decimal(38,4)",
-    summed_per_key("region_name"),
-    snapshot_every=1,
+    "regional_sales", "region_name string, amount decimal(38,4)", summed_per_key("region_name")
 )
 QUARTERLY_SALES = RunningTable(
     "quarterly_sales",
@@ -41,7 +38,6 @@ QUARTERLY_LEADERS = RunningTable(
     "quarterly_leaders",
     f"{_QUARTERLY_TOTAL}, rank bigint",
     lambda boards: rows_at_maximum(boards, ["order_date"], "batch_id"),
-    snapshot_every=1,
 )
 LONGEST_GAPS = RunningTable(
     "longest_gaps",
@@ -55,7 +51,7 @@ def track_regional_sales(db: Database, lines: DataFrame, into: Destination) -> S
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sales = with_region(db, customer_totals(db, valued_lines(db, batch)))
-        REGIONAL_SALES.add(total_by(sales, "region_name"), into.folder, batch_id)
+        REGIONAL_SALES.add(total_by(sales, "region_name"), into, batch_id)
 
     return into.start(REGIONAL_SALES.name, lines.drop("order_id", "order_date"), write_batch)
 
@@ -72,12 +68,12 @@ def track_quarterly_leaders(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
             sums = materialize(quarterly_totals(valued_lines(db, batch)))
-            QUARTERLY_SALES.add(sums, into.folder, batch_id)
+            QUARTERLY_SALES.add(sums, into, batch_id)
             starts = sums.agg(F.collect_set(F.unix_date("order_date"))).first()[0]
         quarters = [F.date_from_unix_date(F.lit(start)) for start in starts]
         totals = QUARTERLY_SALES.read(db.spark, into.folder)
         touched = totals.where(F.col("order_date").isin(quarters))
-        QUARTERLY_LEADERS.add(quarterly_leaders(touched, places), into.folder, batch_id)
+        QUARTERLY_LEADERS.add(quarterly_leaders(touched, places), into, batch_id)
 
     return into.start(QUARTERLY_LEADERS.name, lines.drop("order_id"), write_batch)
 
@@ -92,6 +88,6 @@ def track_longest_gaps(lines: DataFrame, into: Destination) -> StreamingQuery:
 
     def write_batch(updated: DataFrame, batch_id: int) -> None:
         gaps = with_longest_gap(updated).where(F.col("gap_days").isNotNull())
-        LONGEST_GAPS.add(gaps, into.folder, batch_id)
+        LONGEST_GAPS.add(gaps, into, batch_id)
 
     return into.start(LONGEST_GAPS.name, histories, write_batch)

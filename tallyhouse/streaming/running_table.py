@@ -1,77 +1,106 @@
 """A Parquet table that micro-batches keep current, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.lookups import last_per_key
-from tallyhouse.sources.storage import complete_subfolders
+from tallyhouse.sources.storage import is_complete
+from tallyhouse.streaming.feeds import Destination
 
 Fold = Callable[[DataFrame], DataFrame]
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_MAX_BATCHES = 10**10
 
 
 @dataclass(frozen=True)
 class RunningTable:
-    """Each batch writes only its own rows, to a folder of its own, and readers fold them.
+    """Each folder holds the rows of a *run* of consecutive batches, and readers fold the folders.
+
+    Most batches write only their own rows. One that completes ``fan_in`` runs of the same length
+    writes them as one longer run instead. Both the number of times that a row is rewritten and
+    the number of folders that a reader opens thus grow with the logarithm of the stream's age.
+    Folders are found by their names, and never by listing.
 
     A replayed batch overwrites its folder and a half-written folder is never read, so a stop at
-    any moment neither loses nor doubles a row. Every ``snapshot_every`` batches the whole folded
-    table is written instead, which bounds the work of a reader. Folders before the last but one
-    snapshot are no longer needed and may be expired.
+    any moment neither loses nor doubles a row. Merged folders stay for ``fan_in`` more batches,
+    for readers that are under way. They then go, unless they date from before a restart.
 
-    ``fold`` merges the rows of several batches, which carry their ``batch_id``, into the table's
-    rows. Without one, the table is append-only. Files are sorted by the column ``sort_by``, so
-    that a filter on it skips most of their pages.
+    ``fold`` merges the rows of consecutive runs, which carry their last ``batch_id``. Without
+    one, the table is append-only. Files are sorted by the column ``sort_by``, so that a filter on
+    it skips most of their pages. ``fan_in`` cannot be changed once a table has been written.
     """
 
     name: str
     schema: str
     fold: Fold | None = None
-    snapshot_every: int = 16
+    fan_in: int = 8
     sort_by: str | None = None
 
-    def add(self, rows: DataFrame, target: str, batch_id: int) -> None:
+    def add(self, rows: DataFrame, into: Destination, batch_id: int) -> None:
         """Store the ``rows`` of one batch, which must already be folded among themselves."""
-        spark, kind = rows.sparkSession, _CHANGES
-        if self.fold and batch_id and batch_id % self.snapshot_every == 0:
-            earlier = self._scan(spark, self._live_folders(spark, target, before=batch_id))
-            rows, kind = self.fold(earlier.unionByName(self._tagged(rows, batch_id))), _SNAPSHOT
+        spark, merged = rows.sparkSession, self._merged_by(batch_id)
+        if self._stored_batches(spark, into.folder) < batch_id:
+            raise RuntimeError(f"{into.folder}/{self.name} lacks batches before {batch_id}.")
+        if merged:
+            rows = self._scan(spark, into.folder, merged).unionByName(self._tagged(rows, batch_id))
+            rows = self.fold(rows) if self.fold else rows
         if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        folder = f"{target}/{self.name}/{batch_id:010d}-{kind}"
-        self._tagged(rows, batch_id).write.parquet(folder, mode="overwrite")
-
-    def read(self, spark: SparkSession, target: str, before: float = inf) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch."""
-        folders = self._live_folders(spark, target, before)
-        rows = self._scan(spark, folders)
-        return (self.fold(rows) if self.fold and len(folders) > 1 else rows).select(self._columns)
+            rows = rows.sort(self.sort_by) if merged else rows.sortWithinPartitions(self.sort_by)
+        run = range(merged[0].start if merged else batch_id, batch_id + 1)
+        into.write(self._tagged(rows, batch_id), self._subfolder(run))
+        if batch_id >= self.fan_in:
+            into.expire(spark, map(self._subfolder, self._merged_by(batch_id - self.fan_in)))
+
+    def read(self, spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ``before`` one of the last ``fan_in`` batches."""
+        batches = self._stored_batches(spark, target) if before is None else before
+        runs = list(self._runs(0, batches))
+        rows = self._scan(spark, target, runs)
+        return (self.fold(rows) if self.fold and len(runs) > 1 else rows).select(self._columns)
 
     @property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
+    @property
+    def _run_lengths(self) -> list[int]:
+        """The powers of ``fan_in``, largest first."""
+        powers = (self.fan_in**n for n in reversed(range(_MAX_BATCHES.bit_length())))
+        return [length for length in powers if length <= _MAX_BATCHES]
+
+    def _runs(self, start: int, stop: int) -> Iterator[range]:
+        """The fewest runs that hold the batches from ``start`` up to ``stop``."""
+        for length in self._run_lengths:
+            while start + length <= stop:
+                yield range(start, start + length)
+                start += length
+
+    def _merged_by(self, batch_id: int) -> list[range]:
+        """The earlier runs that the folder of this batch takes in."""
+        length = next(length for length in self._run_lengths if (batch_id + 1) % length == 0)
+        return list(self._runs(batch_id + 1 - length, batch_id))
+
+    def _stored_batches(self, spark: SparkSession, target: str) -> int:
+        count = 0
+        for length in self._run_lengths:
+            while is_complete(spark, f"{target}/{self._subfolder(range(count, count + length))}"):
+                count += length
+        return count
+
+    def _subfolder(self, run: range) -> str:
+        return f"{self.name}/{run[0]:010d}-{run[-1]:010d}"
+
     def _tagged(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
 
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+    def _scan(self, spark: SparkSession, target: str, runs: list[range]) -> DataFrame:
+        folders = [f"{target}/{self._subfolder(run)}" for run in runs]
         return spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*folders)
 
-    def _live_folders(self, spark: SparkSession, target: str, before: float) -> list[str]:
-        """The latest snapshot and the changes since."""
-        live = []
-        for name in complete_subfolders(spark, f"{target}/{self.name}"):
-            batch_id, kind = name.split("-")
-            if int(batch_id) < before:
-                live = [*(live if kind == _CHANGES else []), f"{target}/{self.name}/{name}"]
-        return live
-
 
 def newest_per_key(*keys: str) -> Fold:
     """The fold of an upsert: of each key, the row of the latest batch."""

@@ -13,11 +13,12 @@ from tallyhouse.jobs import load_sql, reports_sql, streams, streams_sql, updates
 from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS
 from tallyhouse.streaming import intake, live_reports
 from tallyhouse.streaming.feeds import Destination, follow_table
-from tallyhouse.streaming.running_table import RunningTable, newest_per_key
+from tallyhouse.streaming.running_table import RunningTable, newest_per_key, summed_per_key
 from tests.samples import SHOP, awkward_tables
 from tests.support import (
     arrow_table,
     assert_matches_sql,
+    before_each_write,
     frame,
     rows,
     write_tables,
@@ -65,14 +66,14 @@ STREAMS = {
 
 
 @pytest.fixture
-def frequent_snapshots(monkeypatch):
+def frequent_merges(monkeypatch):
     for module in (intake, live_reports):
         for name, table in vars(module).items():
-            if isinstance(table, RunningTable) and table.snapshot_every > 2:
-                monkeypatch.setattr(module, name, replace(table, snapshot_every=2))
+            if isinstance(table, RunningTable):
+                monkeypatch.setattr(module, name, replace(table, fan_in=2))
 
 
-@pytest.mark.usefixtures("frequent_snapshots")
+@pytest.mark.usefixtures("frequent_merges")
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_shuffled_deliveries_with_a_stop(spark, tmp_path, target, monkeypatch, job):
     (table, sql), tables = STREAMS[job], awkward_tables()
@@ -137,14 +138,49 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path, target):
     assert_matches_sql(gaps, feed.folder, streams_sql.LONGEST_GAPS)
 
 
-def test_readers_use_the_last_whole_snapshot_and_the_changes_since(spark, target):
-    table = RunningTable("t", "key int, value int", newest_per_key("key"), snapshot_every=2)
+def runs_in(folders):
+    """The first and last batch of each folder."""
+    return sorted({tuple(map(int, Path(folder).name.split("-"))) for folder in folders})
+
+
+def test_readers_use_the_longest_runs_that_are_whole(spark, target):
+    table = RunningTable("t", "key int, value int", newest_per_key("key"), fan_in=2)
     assert rows(table.read(spark, target)) == []
-    for batch_id in (0, 1, 2, 2, 3):
-        table.add(frame(spark, table.schema, [(-1, batch_id), (batch_id, 0)]), target, batch_id)
-    Path(target, "t", "0000000004-snapshot", "_temporary").mkdir(parents=True)
+    for batch_id in (0, 1, 1, 2):
+        batch = frame(spark, table.schema, [(-1, batch_id), (batch_id, 0)])
+        table.add(batch, Destination(target), batch_id)
+    Path(target, "t", "0000000000-0000000003", "_temporary").mkdir(parents=True)
 
     current = table.read(spark, target)
-    assert sorted(rows(current)) == [(-1, 3), (0, 0), (1, 0), (2, 0), (3, 0)]
-    folders = {Path(file).parent.name for file in current.inputFiles()}
-    assert folders == {"0000000002-snapshot", "0000000003-changes"}
+    assert sorted(rows(current)) == [(-1, 2), (0, 0), (1, 0), (2, 0)]
+    assert runs_in(Path(file).parent for file in current.inputFiles()) == [(0, 1), (2, 2)]
+
+
+@pytest.mark.parametrize("fold", [None, summed_per_key("key")], ids=["appended", "summed"])
+def test_a_long_stream_keeps_few_folders_and_rewrites_little(spark, target, fold):
+    table, into = RunningTable("t", "key int, value bigint", fold, fan_in=2), Destination(target)
+    written = []
+    with before_each_write(lambda batch: written.append(batch.count())):
+        for batch_id in range(18):
+            table.add(frame(spark, table.schema, [(batch_id, 1)]), into, batch_id)
+            assert len(list(Path(target, "t").iterdir())) <= 7
+    table.add(frame(spark, table.schema, [(17, 1)]), Destination(target), 17)
+
+    assert sorted(rows(table.read(spark, target))) == [(key, 1) for key in range(18)]
+    assert runs_in(Path(target, "t").iterdir()) == [(0, 15), (16, 16), (16, 17)]
+    assert sum(written) < 3 * 18
+
+
+def test_folders_from_before_a_restart_are_merged_but_not_removed(spark, target):
+    table, restarted = RunningTable("t", "key int", fan_in=2), Destination(target)
+    for batch_id in range(6):
+        into = restarted if batch_id else Destination(target)
+        table.add(frame(spark, table.schema, [(batch_id,)]), into, batch_id)
+    assert sorted(rows(table.read(spark, target))) == [(key,) for key in range(6)]
+    assert runs_in(Path(target, "t").iterdir()) == [(0, 0), (0, 3), (4, 4), (4, 5)]
+
+
+def test_a_table_that_lost_batches_stops_its_stream(spark, target):
+    table = RunningTable("t", "key int")
+    with pytest.raises(RuntimeError, match="lacks batches before 3"):
+        table.add(frame(spark, table.schema, [(1,)]), Destination(target), 3)
