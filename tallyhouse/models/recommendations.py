@@ -76,7 +76,7 @@ def _candidates(visits: DataFrame, arranged: DataFrame) -> DataFrame:
 def _arrange(shelved: DataFrame) -> DataFrame:
     """Each product's ``position`` on each of its shelves, and its ``share`` of the buyers there."""
     buyers = shelved.groupBy("shelf", "product_id").count()
-    arranged = SortedGroups.of(buyers, ["shelf"], [F.desc("count"), "product_id"])
+    arranged = SortedGroups.of(buyers, ["shelf"], [-F.col("count"), "product_id"])
     totals = arranged.rows.groupBy("shelf").agg(F.sum("count").alias("total"))
     placed = join_lookup(arranged.scan(position=row_number()).rows, totals, "shelf")
     share = (F.col("count") / F.col("total")).alias("share")

@@ -7,19 +7,21 @@ and then corrected by what the other slices of the group *carry* over to it.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from tallyhouse.sources.storage import materialize
 
 _SLICE = "_slice"
 _ROW = "_row"
 _BLOCK = "_block"
+_SAMPLES_PER_SLICE = 32
 
 
 def row_in_partition() -> Column:
@@ -97,23 +99,38 @@ def following(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Rows sorted once, for any number of scans and filters."""
+    """Rows that know their slice, so that any number of scans and filters share one shuffle."""
 
     _rows: DataFrame
     _keys: list[str]
-    _sliced: DataFrame
+    _order: list[Column | str]
+    _cut_groups: DataFrame | None
+    """The keys of the bounds between slices; ``None`` if there is only one slice."""
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     ) -> SortedGroups:
-        """Group by ``keys``, which must not be null, and sort by ``order``, which must not tie."""
-        sliced = _sort_into_slices(rows, [*keys, *order])
-        return cls(sliced, list(keys), sliced)
+        """Group by ``keys``, which must not be null, and sort by ``order``, which must not tie.
+
+        The order is ascending with nulls first; negate a number to have it descend.
+        """
+        rows, place = materialize(rows), _tuple([*keys, *order])
+        bounds, cut_groups = _slice_bounds(rows, place), None
+        as_places = partial(_json_array, element=rows.select(place).schema[0].dataType)
+        sliced = rows.withColumn(_SLICE, F.lit(0))
+        # A binary search: each level of bounds halves the slices of the level before.
+        for level in reversed(range(len(bounds).bit_length())):
+            middle = F.get(as_places(bounds[2**level - 1 :: 2 ** (level + 1)]), _SLICE)
+            sliced = sliced.withColumn(_SLICE, 2 * F.col(_SLICE) + (place >= middle).cast("int"))
+        if bounds:
+            places = rows.sparkSession.range(1).select(F.inline(as_places(bounds)))
+            cut_groups = places.select(places.columns[: len(keys)]).toDF(*keys)
+        return cls(sliced, list(keys), list(order), cut_groups)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_SLICE, _ROW)
+        return self._rows.drop(_SLICE)
 
     def where(self, condition: Column) -> SortedGroups:
         """Keep some rows. Later scans do not see the others."""
@@ -121,19 +138,17 @@ class SortedGroups:
 
     def scan(self, **scans: Scan) -> SortedGroups:
         """Add one new column per scan."""
-        rows_of_part = Window.partitionBy(_SLICE, *self._keys).orderBy(_ROW)
+        rows_of_part = Window.partitionBy(_SLICE, *self._keys).orderBy(*self._order)
         columns = {name: scan.finish(F.col(name), rows_of_part) for name, scan in scans.items()}
         return replace(self, _rows=self._with_carries(scans).withColumns(columns))
 
     def _with_carries(self, scans: dict[str, Scan]) -> DataFrame:
         """Both broadcasts are bounded: only the first and last group of a slice can be cut."""
-        if _is_one_slice(self._sliced):
+        if self._cut_groups is None:
             return self._rows.withColumns(dict.fromkeys(scans, F.lit(None)))
-        cut, part = self._rows, [_SLICE, *self._keys]
+        cut, part = self._rows.withColumn(_ROW, _tuple(self._order)), [_SLICE, *self._keys]
         if self._keys:
-            # A group that lies in several slices opens at least one of them.
-            openers = self._sliced.where(F.col(_ROW) == 0).select(self._keys)
-            cut = cut.join(F.broadcast(openers), self._keys, "left_semi")
+            cut = cut.join(F.broadcast(self._cut_groups), self._keys, "left_semi")
         slices = Window.partitionBy(self._keys).orderBy(_SLICE)
         carries = (
             cut.groupBy(part)
@@ -144,25 +159,46 @@ class SortedGroups:
         return carried.select(*self._rows.columns, *scans)
 
 
+def _slice_bounds(stored: DataFrame, place: Column) -> list[str]:
+    """Rising places, as JSON, that cut ``stored`` into a power of two of even slices.
+
+    There is about one slice per file, up to the number of shuffle partitions. The bounds come
+    from a few sampled rows per slice, and affect only how evenly the work is spread.
+    """
+    partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(len(stored.inputFiles()), partitions)
+    if wanted <= 1:
+        return []
+    slices = 2 ** (wanted - 1).bit_length()
+    share = min(1.0, _SAMPLES_PER_SLICE * slices / max(stored.count(), 1))
+    in_order = F.transform(F.sort_array(F.collect_list(place)), lambda one: F.to_json(one))
+    sample = stored.sample(share, seed=0).agg(in_order).first()[0]
+    return [sample[n * len(sample) // slices] for n in range(1, slices)] if sample else []
+
+
+def _tuple(columns: Sequence[Column | str]) -> Column:
+    fields = (F.col(column) if isinstance(column, str) else column for column in columns)
+    return F.struct(*(field.alias(f"_{n}") for n, field in enumerate(fields)))
+
+
+def _json_array(values: Iterable[str], element: DataType) -> Column:
+    """A constant array, as one text, because a list would cross to the JVM element by element."""
+    return F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(element), {"mode": "FAILFAST"})
+
+
 def _sort_into_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Range bounds are sampled, so the slices are stored for all passes to agree on."""
     position = {_SLICE: F.spark_partition_id(), _ROW: row_in_partition()}
     return materialize(rows.orderBy(*order).withColumns(position))
 
 
-def _is_one_slice(sliced: DataFrame) -> bool:
-    return len(sliced.inputFiles()) <= 1
-
-
 def _rows_in_earlier_slices(sliced: DataFrame) -> Column:
     """Fetches the size of each slice, which is at most one number per shuffle partition."""
-    if _is_one_slice(sliced):
+    if len(sliced.inputFiles()) <= 1:
         return F.lit(0)
     sizes = dict(sliced.groupBy(_SLICE).count().collect())
     earlier = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    # As one JSON text, because a list would cross to the JVM element by element.
-    offsets = json.dumps(list(accumulate(earlier, initial=0)))
-    return F.get(F.from_json(F.lit(offsets), "array<bigint>"), _SLICE)
+    return F.get(_json_array(map(str, accumulate(earlier, initial=0)), LongType()), _SLICE)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
@@ -171,7 +207,7 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
 
 def _neighbour(value: Column, shift: Callable[..., Column], edge: Callable[..., Column]) -> Scan:
     def finish(carried: Column, rows: WindowSpec) -> Column:
-        at_edge = shift(_ROW).over(rows).isNull()
+        at_edge = shift(_SLICE).over(rows).isNull()
         return F.when(at_edge, carried).otherwise(shift(value).over(rows))
 
     return Scan(edge(value, _ROW), lambda edges, slices: shift(edges).over(slices), finish)

@@ -38,7 +38,7 @@ def rank_large_groups(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
     ties = rows.groupBy(*keys, measure).agg(
         F.count("*").alias("tied_rows"), F.sum(measure).alias("tied_total")
     )
-    running = SortedGroups.of(ties, keys, [F.desc(measure)]).scan(
+    running = SortedGroups.of(ties, keys, [-F.col(measure)]).scan(
         rows_so_far=running_total(F.col("tied_rows")), cumulative=running_total(F.col("tied_total"))
     )
     rank = F.col("rows_so_far") - F.col("tied_rows") + 1

@@ -23,7 +23,7 @@ def customer_history(db: Database) -> DataFrame:
     timeline = db.customers.unionByName(changes, allowMissingColumns=True)
     values = F.struct(*CUSTOMER.attributes)
     versions = (
-        SortedGroups.of(timeline, ["customer_id"], [F.asc_nulls_first("changed_at")])
+        SortedGroups.of(timeline, ["customer_id"], ["changed_at"])
         .scan(earlier_values=previous(values))
         .where(~values.eqNullSafe(F.col("earlier_values")))
         .scan(version=row_number(), valid_to=following(F.col("changed_at")))

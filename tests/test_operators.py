@@ -1,6 +1,7 @@
 """Table operators against brute force, on rows where one key is hot and spans many partitions."""
 
 from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, groupby, pairwise
 from random import Random
@@ -68,6 +69,17 @@ def test_scans_skip_partitions_that_a_filter_emptied(spark, events):
     assert_same_rows(rows(kept.rows), expected)
 
 
+def test_slices_may_end_at_nulls_odd_texts_and_extreme_moments(spark):
+    starts = [datetime.min, datetime(1582, 10, 10), datetime(9999, 12, 31)]
+    moments = [None, *(start + timedelta(microseconds=n) for start in starts for n in range(12))]
+    keys = ["", 'a"\\\n', "\U0001f600"]
+    expected = [(key, moment, n) for key in keys for n, moment in enumerate(moments, 1)]
+    shuffled = [row[:2] for row in Random(6).sample(expected, len(expected))]
+    table = spark.createDataFrame(shuffled, "key string, moment timestamp_ntz")
+    numbered = ordered.SortedGroups.of(table, ["key"], ["moment"]).scan(nth=ordered.row_number())
+    assert_same_rows(rows(numbered.rows), expected)
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_in_large_groups(spark, events, keys):
     expected = []
