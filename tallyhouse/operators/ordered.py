@@ -1,8 +1,8 @@
 """Row numbers, running totals and neighbours for groups of any size.
 
-A window sends a whole group through one task. Here the rows are range-partitioned into even,
-sorted *slices* instead, which cuts a large group into many. Each slice is worked on by itself
-and then corrected by what the other slices of the group *carry* over to it.
+A window sends a whole group through one task. Here the sort order is cut into even ranges, called
+*slices*, which splits a large group into many. Each slice is worked on by itself and then
+corrected by what the other slices of the group *carry* over to it.
 """
 
 from __future__ import annotations

@@ -121,11 +121,6 @@ def entry_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return [path.getName() for path in _glob(spark, folder, pattern)]
 
 
-def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folders directly under ``folder`` whose write ran to its end."""
-    return sorted(marker.getParent().getName() for marker in _glob(spark, folder, "*/_SUCCESS"))
-
-
 def locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of ``location``, with the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
