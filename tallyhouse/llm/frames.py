@@ -107,7 +107,17 @@ def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Count narrow ``rows``, and have them broadcast if they are few. Others are shuffled."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if _are_few(rows) else rows
+
+
+def with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """Left-join narrow ``marks`` by ``doc_id``, for a result that is read several times.
+
+    Too many marks to broadcast cost a shuffle of the texts. It is stored, so that it runs once.
+    """
+    if _are_few(marks):
+        return docs.join(F.broadcast(marks), "doc_id", "left")
+    return store(docs.join(marks, "doc_id", "left"))
 
 
 def among_most_frequent(rows: DataFrame, count: str, limit: int) -> Column:
@@ -122,3 +132,7 @@ def among_most_frequent(rows: DataFrame, count: str, limit: int) -> Column:
         if limit < 0:
             return F.col(count) > highest
     return F.col(count) > 1
+
+
+def _are_few(rows: DataFrame) -> bool:
+    return rows.count() <= MAX_BROADCAST_ROWS

@@ -15,7 +15,7 @@ from tallyhouse.llm import byte_bpe, token_files
 from tallyhouse.llm.arrays import Batches, Lists, offsets_of
 from tallyhouse.llm.corpus import MIX, RANK_FILE, TOKENIZER_FILE, read_table, tokenizer_path
 from tallyhouse.llm.exact_dedup import find_copies
-from tallyhouse.llm.frames import broadcast_if_small, store
+from tallyhouse.llm.frames import store, with_marks
 from tallyhouse.llm.jaccard_join import similarity_join
 from tallyhouse.llm.labels import MAX_TARGET_DOCS, resample_towards_good
 from tallyhouse.llm.line_dedup import LineIndex
@@ -120,7 +120,7 @@ def cross_entropy_scores(spark: SparkSession, corpus: str) -> DataFrame:
     docs = read_table(spark, corpus, "documents").select("doc_id", "text")
     wanted = read_table(spark, corpus, "labels").where("quality = 1 AND toxic = 0")
     wanted = store(wanted.select("doc_id", F.lit(True).alias("is_target")).distinct())
-    marked = docs.join(broadcast_if_small(wanted), "doc_id", "left")
+    marked = with_marks(docs, wanted)
     models = train_models(marked.where("is_target"), docs)
     return score_documents(marked, models, in_target=F.col("is_target"), in_background=True)
 
