@@ -2,26 +2,30 @@
 
 This is the cross-entropy difference of Moore and Lewis, "Intelligent Selection of Language Model
 Training Data" (2010). Tokens are words and runs of punctuation. Both models are bigram models
-over one vocabulary, with a token for all other words and one for the ends of a text::
+over one vocabulary: every word that the two corpora together use at least twice, a token for all
+other words and one for the ends of a text::
 
     P(word | before) = (count(before, word) + prior * P(word)) / (count(before) + prior)
     P(word) = (count(word) + extra) / (count of all tokens + extra * vocabulary size)
 
 The models are *matched*: ``prior`` and ``extra`` grow with each corpus, so that both are smoothed
-as if they had the size of the smaller one. Every pair of tokens in either corpus is counted and
-kept in a distributed table. For scoring, the most frequent pairs are broadcast, as they would be
-hot keys, and all others are joined by a shuffle.
+as if they had the size of the smaller one. Every word and every pair of tokens in either corpus is
+counted and kept in a distributed table. The most frequent ones are broadcast, as they would be hot
+keys, and all others are joined by a shuffle. Where that line is drawn changes no result.
 
 A null or blank text consists of the end token alone. Rows with the same id, or without one, are
 scored as one document. A model of an empty corpus finds all tokens equally likely.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,69 +35,103 @@ from tallyhouse.llm.arrays import (
     Lists,
     hash_tokens,
     offsets_of,
+    release_memory,
     run_starts,
     text_blocks,
 )
-from tallyhouse.llm.frames import among_most_frequent, row_key, store, whole_text
+from tallyhouse.llm.buckets import deal, gather, pack, unpack
+from tallyhouse.llm.frames import among_most_frequent, frugal_jobs, store, whole_text
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.reshaping import union_all
 
-VOCABULARY_SIZE = 2**15
+FREQUENT_WORDS = 2**19
 FREQUENT_PAIRS = 2**19
 
 MODELS = ("target", "background")
 
 _OTHER, _END, _FIRST_WORD = range(3)
-_TOKENS_PER_TALLY = 2**22
+_TOKENS_PER_BUCKET = 2**20
+_BUCKETS_PER_PARTITION = 4
 _STEPS_PER_BIT = 2**17
+# Documents are scored one share after the other, so that only one share's shuffles are on disk.
+_SHARES = 2
+
+# What a packed table holds during scoring, in the order in which a task needs it:
+# a pair's key and its count in each model;
+# a pair's key, doc_id, has_id, times, and per model its own count and its later token's uses;
+# doc_id, has_id, n_tokens and each model's bits, in steps.
+_COUNTS, _RARE_PAIRS, _SETTLED = range(3)
+_N_COLUMNS = {_COUNTS: 3, _RARE_PAIRS: 8, _SETTLED: 5}
 
 
 @dataclass(frozen=True)
-class Unigrams:
-    """The part of one model that is as small as the vocabulary."""
+class Smoothing:
+    """The constants of one model. ``total`` is the denominator of ``P(word)``."""
 
-    counts: np.ndarray
+    total: float
     prior: float
     extra: float
 
-    def backoff(self, count: np.ndarray | Column) -> np.ndarray | Column:
-        """``prior * P(word)`` for a word with this count."""
-        total = float(self.counts.sum()) + self.extra * len(self.counts)
-        return (count + self.extra) * (self.prior / total)
+    def bits(self, pair_count: np.ndarray, word_count: np.ndarray) -> np.ndarray:
+        """What the numerator of ``P(word | before)`` adds to a loss."""
+        return -np.log2(pair_count + (word_count + self.extra) * (self.prior / self.total))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """All words that have a token of their own, known by their hashes."""
+
+    head: Broadcast
+    """An index of the most frequent words, and a table of their tokens and counts."""
+    tail: DataFrame
+    """The ``target`` and ``background`` count of every other word. Its ``key`` is its token."""
 
 
 @dataclass(frozen=True)
 class ModelPair:
     """A target and a background model."""
 
-    vocabulary: pd.Index
-    """The hashes of the words that have a token of their own."""
-    unigrams: dict[str, Unigrams]
+    vocabulary: Vocabulary
+    smoothing: list[Smoothing]
     pairs: DataFrame
-    """The ``target`` and ``background`` count of each ``key``, a pair of tokens as one number."""
+    """Per ``bucket``, the keys of its pairs of tokens and their two counts, ``packed``."""
+    n_buckets: int
 
 
 def train_models(
     target: DataFrame,
     background: DataFrame,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    frequent_words: int = FREQUENT_WORDS,
     prior: float = 2000.0,
 ) -> ModelPair:
-    """Count both corpora in full. The vocabulary is their most frequent words seen twice."""
-    if vocabulary_size > 2**23:
-        raise ValueError("A vocabulary holds at most 2**23 words.")
-    corpora = dict(zip(MODELS, (target, background)))
-    words = _count(corpora, lambda texts: hash_tokens(texts, WORDS_AND_MARKS).values.view(np.int64))
-    chosen = words.where(among_most_frequent(words, "uses", vocabulary_size)).select("key")
-    vocabulary = pd.Index(np.sort(chosen.toArrow()["key"].to_numpy()))
-    pairs = _count(corpora, lambda texts: _token_pairs(texts, vocabulary).values)
-
-    size = len(vocabulary) + _FIRST_WORD
-    tokens = pairs.groupBy(_later_token(size)).agg(*(F.sum(m).alias(m) for m in MODELS)).toArrow()
-    counts = {name: np.bincount(tokens["token"], tokens[name], size) for name in MODELS}
-    totals = {name: max(float(counts[name].sum()), 1.0) for name in MODELS}
-    scales = {name: totals[name] / min(totals.values()) for name in MODELS}
-    unigrams = {name: Unigrams(counts[name], prior * scales[name], scales[name]) for name in MODELS}
-    return ModelPair(vocabulary, unigrams, pairs)
+    """Count both corpora in full. Up to ``frequent_words`` of the vocabulary are broadcast."""
+    if frequent_words > 2**23:
+        raise ValueError("At most 2**23 words can be broadcast.")
+    spark, corpora = target.sparkSession, dict(zip(MODELS, (target, background)))
+    words = _count_words(corpora)
+    is_known, is_frequent = F.col("uses") > 1, among_most_frequent(words, "uses", frequent_words)
+    n_known, n_words, n_other = words.agg(
+        F.count_if(is_known),
+        F.array(*(F.zeroifnull(F.sum(name)) for name in MODELS)),
+        F.array(*(F.zeroifnull(F.sum(F.when(~is_known, F.col(name)))) for name in MODELS)),
+    ).first()
+    n_texts = [docs.count() for docs in corpora.values()]
+
+    head = words.where(is_frequent).toArrow().sort_by([("uses", "descending")])
+    counts = np.column_stack([n_other, n_texts, [head[name].to_numpy() for name in MODELS]])
+    shared = pd.Index(head["key"].to_numpy()), np.vstack([np.arange(counts.shape[1]), counts])
+    tail = words.where(is_known & ~is_frequent).drop("uses")
+    vocabulary = Vocabulary(spark.sparkContext.broadcast(shared), tail)
+
+    totals = np.add(n_words, n_texts)
+    scales = np.maximum(totals, 1) / max(totals.min(), 1)
+    smoothing = [
+        Smoothing(total + scale * (n_known + _FIRST_WORD), prior * scale, scale)
+        for total, scale in zip(totals, scales)
+    ]
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(int(totals.sum()) // _TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
+    return ModelPair(vocabulary, smoothing, _count_pairs(corpora, vocabulary, n_buckets), n_buckets)
 
 
 def score_documents(
@@ -109,119 +147,218 @@ def score_documents(
     ``in_target`` and ``in_background`` tell which rows the models were trained on. Such a row's
     own words and pairs are taken out of the counts for it, so it gains nothing from being known.
     """
-    is_frequent = among_most_frequent(models.pairs, "uses", frequent)
+    head = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(models.pairs, frequent))
     trained_on = [
         F.coalesce(F.lit(flag), F.lit(False)).cast("byte").alias(f"in_{name}")
         for name, flag in zip(MODELS, (in_target, in_background))
     ]
-    texts = docs.select(*row_key(), whole_text().alias("text"), *trained_on)
-    parts = _score_frequent(texts, models, models.pairs.where(is_frequent).toArrow())
-
-    size = len(models.vocabulary) + _FIRST_WORD
-    token_counts = {f"{name}_uses": models.unigrams[name].counts for name in MODELS}
-    tokens = docs.sparkSession.createDataFrame(pa.table({"token": np.arange(size), **token_counts}))
-    joined = (
-        parts.join(models.pairs.where(~is_frequent), "key", "left")
-        .select("*", _later_token(size))
-        .join(F.broadcast(tokens), "token", "left")
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *trained_on)
+
+    def losses(share: int) -> DataFrame:
+        some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SHARES)) == share)
+        steps = _sum_per_document(_score_rare(_score_frequent(some, models, head), models))
+        means = [(F.col(m) / _STEPS_PER_BIT / F.col("n_tokens")).alias(f"{m}_loss") for m in MODELS]
+        return store(steps.select("doc_id", "n_tokens", *means))
+
+    scored = union_all(losses(share) for share in range(_SHARES))
+    return scored.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
-    def loss(name: str) -> Column:
-        own = F.col(f"in_{name}")
-        count = F.coalesce(name, F.lit(0)) - own * F.col("times")
-        backoff = models.unigrams[name].backoff(F.col(f"{name}_uses") - own * F.col("own_uses"))
-        bits = F.coalesce(F.col("settled")[name], -F.col("times") * F.log2(count + backoff))
-        # Whole numbers add up to the same total in any order.
-        total = F.sum(F.rint(bits * _STEPS_PER_BIT).cast("long")) / _STEPS_PER_BIT
-        return (total / F.sum("settled.n_tokens")).alias(f"{name}_loss")
 
-    n_tokens = F.sum("settled.n_tokens").alias("n_tokens")
-    losses = joined.groupBy("doc_id").agg(n_tokens, *map(loss, MODELS))
-    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
+def _frequent_pairs(pairs: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
+    """An index of the keys of the most frequent pairs, and their counts in each model."""
 
+    def repeated(batches: Batches) -> Batches:
+        for (packed,) in _rows(batches):
+            table = unpack(packed, _N_COLUMNS[_COUNTS])
+            yield pa.record_batch(list(table[:, table[1:].sum(axis=0) > 1]), ["key", *MODELS])
 
-def _score_frequent(texts: DataFrame, models: ModelPair, frequent: pa.Table) -> DataFrame:
-    """Per text, one row with the bits that are ``settled`` and one row per rare pair of tokens."""
-    head = frequent.select(["key", *MODELS]).to_pandas().set_index("key")
-    shared = texts.sparkSession.sparkContext.broadcast((models.vocabulary, head))
-    unigrams = models.unigrams
+    counts = pairs.select("packed").mapInArrow(repeated, "key long, target long, background long")
+    counts = counts.withColumn("uses", F.col("target") + F.col("background"))
+    with frugal_jobs(pairs.sparkSession):
+        head = counts.where(among_most_frequent(counts, "uses", limit)).toArrow()
+    return pd.Index(head["key"].to_numpy()), np.stack([head[name].to_numpy() for name in MODELS])
+
+
+def _score_frequent(texts: DataFrame, models: ModelPair, head: Broadcast) -> DataFrame:
+    """Two kinds of packed tables: the bits that are settled per text, and its rare pairs."""
+    words, smoothing, n_buckets = models.vocabulary.head, models.smoothing, models.n_buckets
+
+    def of_kind(kind: int, rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.append_column("kind", pa.array(np.full(len(rows), kind)))
 
     def score(batches: Batches) -> Batches:
-        for block in text_blocks(batches):
-            yield from _score_block(block, unigrams, *shared.value).to_batches()
+        done = []
 
-    return texts.mapInArrow(
-        score,
-        "doc_id long, in_target byte, in_background byte, key long, times long, own_uses long, "
-        "settled struct<n_tokens: long, target: double, background: double>",
-    )
+        def rare_pairs() -> Iterator[np.ndarray]:
+            for block in text_blocks(batches):
+                settled, rare = _score_block(block, smoothing, words, *head.value)
+                # These need no counts, so any bucket will do that spreads them over the tasks.
+                row = {"bucket": [block["text_key"][0].as_py()], "packed": [pack(settled)]}
+                done.append(of_kind(_SETTLED, pa.record_batch(row)))
+                yield rare
+
+        for table in gather(rare_pairs()):
+            yield of_kind(_RARE_PAIRS, deal(table, n_buckets))
+            yield from done
+            done.clear()
+        yield from done
+
+    schema = "bucket long, packed binary, kind long"
+    return _with_tail_words(texts, models.vocabulary).mapInArrow(score, schema)
 
 
 def _score_block(
-    block: pa.RecordBatch, unigrams: dict[str, Unigrams], vocabulary: pd.Index, head: pd.DataFrame
-) -> pa.Table:
-    size = len(vocabulary) + _FIRST_WORD
-    pairs = _token_pairs(block["text"], vocabulary)
-    found, times = np.unique(pairs.rows * size**2 + pairs.values, return_counts=True)
-    rows, keys = np.divmod(found, size**2)
-    tokens = keys // size
-    runs = run_starts(rows, tokens)
+    block: pa.RecordBatch,
+    smoothing: list[Smoothing],
+    words: Broadcast,
+    head: pd.Index,
+    head_counts: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The block's tables of the kinds ``_SETTLED`` and ``_RARE_PAIRS``."""
+    places, table = _look_up(block, words)
+    shape = (len(block), table.shape[1], table.shape[1])
+    pairs = np.ravel_multi_index((places.rows, places.values, np.roll(places.values, 1)), shape)
+    found, times = np.unique(pairs, return_counts=True)
+    rows, later, before = np.unravel_index(found, shape)
+    keys = _pair_keys(table[0, later], table[0, before], words)
+    runs = run_starts(rows, later)
     own_uses = np.repeat(np.add.reduceat(times, runs), np.diff(runs, append=len(times)))
-    places = head.index.get_indexer(keys)
-    known, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    own = np.stack([block[f"in_{name}"].to_numpy()[rows] for name in MODELS])
+    own_counts, uses = own * times, table[1:].take(later, axis=1) - own * own_uses
+    at = head.get_indexer(keys)
+    known, rare = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
 
-    def settled_bits(name: str) -> np.ndarray:
-        model, own = unigrams[name], block[f"in_{name}"].to_numpy()[rows]
-        uses = model.counts[tokens] - own * own_uses
+    def settled_steps(n: int, model: Smoothing) -> np.ndarray:
         # Each token of a text also comes before one, so this adds up to all its denominators.
-        bits = np.log2(uses + model.prior)
-        counts = head[name].to_numpy()[places[known]] - (own * times)[known]
-        bits[known] -= np.log2(counts + model.backoff(uses[known]))
-        return np.bincount(rows, times * bits, len(block))
+        steps = _steps(times * np.log2(uses[n] + model.prior))
+        counts = head_counts[n, at[known]] - own_counts[n, known]
+        steps[known] += _steps(times[known] * model.bits(counts, uses[n, known]))
+        return np.add.reduceat(steps, run_starts(rows))
+
+    ids = block["doc_id"]
+    ids = np.stack([ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False)])
+    settled = np.vstack([ids, places.lengths, *(settled_steps(*m) for m in enumerate(smoothing))])
+    entries = np.vstack([keys, ids.take(rows, axis=1), times, own_counts, uses])
+    return settled, entries.take(rare, axis=1)
+
+
+def _score_rare(parts: DataFrame, models: ModelPair) -> DataFrame:
+    """Bring rare pairs to their counts. Gives ``_SETTLED`` entries in buckets of documents."""
+    smoothing, n_buckets = models.smoothing, models.n_buckets
+
+    def settle(batches: Batches) -> Iterator[np.ndarray]:
+        for _, rows in groupby(_rows(batches), itemgetter(0)):
+            counted = np.zeros((_N_COLUMNS[_COUNTS], 1), np.int64)
+            for _, packed, kind in rows:
+                table = unpack(packed, _N_COLUMNS[kind])
+                if kind == _COUNTS:
+                    counted = table
+                else:
+                    yield table if kind == _SETTLED else _settle(table, counted, smoothing)
+
+    def score(batches: Batches) -> Batches:
+        for table in gather(settle(batches)):
+            yield deal(_add_up_settled(table), n_buckets)
+
+    return (
+        parts.unionByName(models.pairs.withColumn("kind", F.lit(_COUNTS)))
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", "kind")
+        .mapInArrow(score, "bucket long, packed binary")
+    )
 
-    open_pairs = pa.table(block.select(["doc_id", "in_target", "in_background"]).take(rows[rare]))
-    for name, values in {"key": keys, "times": times, "own_uses": own_uses}.items():
-        open_pairs = open_pairs.append_column(name, pa.array(values[rare]))
-    totals = [pairs.lengths, *map(settled_bits, MODELS)]
-    settled = {
-        "doc_id": block["doc_id"],
-        # Negative keys match no pair, and spread these rows over the partitions of the join.
-        "key": block["text_hash"].to_numpy() | np.int64(-(2**63)),
-        "settled": pa.StructArray.from_arrays(totals, ["n_tokens", *MODELS]),
-    }
-    return pa.concat_tables([open_pairs, pa.table(settled)], promote_options="default")
 
+def _sum_per_document(settled: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its ``n_tokens`` and its steps in each model."""
 
-def _token_pairs(texts: pa.Array, vocabulary: pd.Index) -> Lists:
-    """Each token of each text, the end included, with the token before it as one number."""
-    words = hash_tokens(texts, WORDS_AND_MARKS)
-    places = vocabulary.get_indexer(words.values.view(np.int64))
-    tokens = np.where(places < 0, _OTHER, places + _FIRST_WORD)
-    tokens = np.insert(tokens, words.offsets[1:], _END)
-    pairs = tokens * (len(vocabulary) + _FIRST_WORD) + np.roll(tokens, 1)
-    return Lists(pairs, offsets_of(words.lengths + 1))
+    def add_up(batches: Batches) -> Batches:
+        for _, rows in groupby(_rows(batches), itemgetter(0)):
+            totals = np.zeros((_N_COLUMNS[_SETTLED], 0), np.int64)
+            for table in gather(unpack(packed, len(totals)) for _, packed in rows):
+                totals = _add_up_settled(np.hstack([totals, table]))
+            ids, has_id, *sums = totals
+            columns = [pa.array(ids, mask=has_id == 0), *sums]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", *MODELS])
 
+    schema = "doc_id long, n_tokens long, target long, background long"
+    return settled.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, schema)
 
-def _later_token(size: int) -> Column:
-    return F.expr(f"key div {size}").alias("token")
 
+def _add_up_settled(table: np.ndarray) -> np.ndarray:
+    """One ``_SETTLED`` entry per document."""
+    order = np.argsort(table[0])
+    order = order[np.argsort(table[1, order].astype(bool), kind="stable")]
+    table = table.take(order, axis=1)
+    runs = run_starts(*table[:2])
+    return np.vstack([table[:2].take(runs, axis=1), np.add.reduceat(table[2:], runs, axis=1)])
 
-def _count(corpora: dict[str, DataFrame], keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Each ``key`` with its count in each corpus and its ``uses`` in both."""
 
-    def tally(pending: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.record_batch([keys, counts], ["key", "count"])
+def _settle(rare: np.ndarray, counted: np.ndarray, smoothing: list[Smoothing]) -> np.ndarray:
+    """Turn ``_RARE_PAIRS`` into ``_SETTLED`` entries, by the ``_COUNTS`` of their bucket."""
+    (keys, ids, has_id, times), own_counts, uses = np.split(rare, [4, 6])
+    nearest = counted.take(np.searchsorted(counted[0], keys), axis=1, mode="clip")
+    counts = nearest[1:] * (nearest[0] == keys) - own_counts
+    steps = [_steps(times * model.bits(counts[n], uses[n])) for n, model in enumerate(smoothing)]
+    return np.stack([ids, has_id, np.zeros_like(ids), *steps])
 
-    def count(batches: Batches) -> Batches:
-        pending = []
+
+def _steps(bits: np.ndarray) -> np.ndarray:
+    """Whole numbers add up to the same total in any order."""
+    return np.rint(bits * _STEPS_PER_BIT).astype(np.int64)
+
+
+def _with_tail_words(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the rows of the vocabulary's ``tail`` that each text uses."""
+    head = vocabulary.head
+
+    def outside_head(batches: Batches) -> Batches:
         for block in text_blocks(batches):
-            pending.append(keys_of(block["text"]))
-            if sum(map(len, pending)) >= _TOKENS_PER_TALLY:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
+            words = hash_tokens(block["text"], WORDS_AND_MARKS)
+            keys = words.values.view(np.int64)
+            rest = np.flatnonzero(head.value[0].get_indexer(keys) < 0)
+            used = {"text_key": block["text_key"].take(words.rows[rest]), "key": keys[rest]}
+            distinct = pa.table(used).group_by(list(used), use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    # With the id in the key, the copies of a text do not meet in one task.
+    texts = texts.withColumn("text_key", F.xxhash64(*sorted({"doc_id", "text"} & {*texts.columns})))
+    tails = (
+        texts.select("text_key", "text")
+        .mapInArrow(outside_head, "text_key long, key long")
+        .join(vocabulary.tail, "key")
+        .groupBy("text_key")
+        .agg(F.collect_set(F.struct("key", *MODELS)).alias("tail"))
+    )
+    return join_lookup(texts, tails, "text_key", "left")
+
+
+def _look_up(block: pa.RecordBatch, head: Broadcast) -> tuple[Lists, np.ndarray]:
+    """Each token of each text, the end included, as a place in a table of tokens and counts."""
+    index, table = head.value
+    tail = np.stack([field.to_numpy() for field in block["tail"].flatten().flatten()])
+    tail = tail[:, np.unique(tail[0], return_index=True)[1]]
+    words = hash_tokens(block["text"], WORDS_AND_MARKS)
+    keys = words.values.view(np.int64)
+    places = index.get_indexer(keys) + _FIRST_WORD
+    rest = np.flatnonzero(places < _FIRST_WORD)
+    in_tail = pd.Index(tail[0]).get_indexer(keys[rest])
+    places[rest] = np.where(in_tail < 0, _OTHER, in_tail + table.shape[1])
+    places = np.insert(places, words.offsets[1:], _END)
+    return Lists(places, offsets_of(words.lengths + 1)), np.hstack([table, tail])
+
+
+def _pair_keys(later: np.ndarray, before: np.ndarray, head: Broadcast) -> np.ndarray:
+    """Two tokens as one number: a small one for two of the head, and otherwise a 64-bit hash."""
+    return later * ((len(head.value[0]) + _FIRST_WORD) | 1) + before
+
+
+def _count_words(corpora: dict[str, DataFrame]) -> DataFrame:
+    """Each word's hash as ``key``, with its count in each corpus and its ``uses`` in both."""
+
+    def count(batches: Batches) -> Batches:
+        words = (hash_tokens(block["text"], WORDS_AND_MARKS) for block in text_blocks(batches))
+        for keys in gather(each.values.view(np.int64) for each in words):
+            yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
     tallies = union_all(
         docs.select(whole_text().alias("text"))
@@ -231,3 +368,42 @@ def _count(corpora: dict[str, DataFrame], keys_of: Callable[[pa.Array], np.ndarr
     )
     counts = tallies.groupBy("key").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in MODELS))
     return store(counts).withColumn("uses", F.col("target") + F.col("background"))
+
+
+def _count_pairs(
+    corpora: dict[str, DataFrame], vocabulary: Vocabulary, n_buckets: int
+) -> DataFrame:
+    """Per ``bucket``, a ``packed`` table of ``_COUNTS`` in the order of its keys."""
+    head = vocabulary.head
+
+    def keys_of(block: pa.RecordBatch) -> np.ndarray:
+        places, table = _look_up(block, head)
+        tokens = table[0, places.values]
+        return _pair_keys(tokens, np.roll(tokens, 1), head)
+
+    def tallies(name: str, docs: DataFrame) -> DataFrame:
+        def count(batches: Batches) -> Batches:
+            for keys in gather(map(keys_of, text_blocks(batches))):
+                keys, counts = np.unique(keys, return_counts=True)
+                yield deal(np.stack([keys, *(counts * (name == m) for m in MODELS)]), n_buckets)
+
+        texts = docs.select(*{"doc_id"} & {*docs.columns}, whole_text().alias("text"))
+        return _with_tail_words(texts, vocabulary).mapInArrow(count, schema)
+
+    def add_up(batches: Batches) -> Batches:
+        for bucket, rows in groupby(_rows(batches), itemgetter(0)):
+            table = np.hstack([unpack(packed, _N_COLUMNS[_COUNTS]) for _, packed in rows])
+            table = table.take(np.argsort(table[0]), axis=1)
+            runs = run_starts(table[0])
+            table = np.vstack([table[0, runs], np.add.reduceat(table[1:], runs, axis=1)])
+            yield pa.record_batch({"bucket": [bucket], "packed": [pack(table)]})
+
+    schema = "bucket long, packed binary"
+    parts = union_all(tallies(name, docs) for name, docs in corpora.items()).repartition("bucket")
+    return store(parts.sortWithinPartitions("bucket").mapInArrow(add_up, schema))
+
+
+def _rows(batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+    release_memory()

@@ -111,10 +111,34 @@ def test_losses_are_the_same_however_many_pairs_are_broadcast(spark):
         assert all(row[4] == row[2] - row[3] for row in scores)
 
 
+def assert_exact_losses(spark, training: list[tuple], unseen: list[tuple], **options) -> None:
+    uses = Counter(term for _, text in training for term in terms(text))
+    known = {term for term, count in uses.items() if count > 1}
+    target, background = training[::2], training[1::2]
+    sizes = [sum(len(terms(text)) + 1 for _, text in part) for part in (target, background)]
+    models = train_models(corpus(spark, target), corpus(spark, background), prior=30, **options)
+    scores = rows(score_documents(corpus(spark, unseen), models))
+    for column, part, size in zip((2, 3), (target, background), sizes):
+        expected = losses(unseen, part, known, size / min(sizes))
+        assert {row[0]: row[column] for row in scores} == pytest.approx(expected, abs=1e-5)
+
+
+def test_every_repeated_word_of_a_large_vocabulary_keeps_its_counts(spark):
+    texts = [" ".join([f"{letter}{n}" for n in range(20_000)] * 2) for letter in "ab"]
+    unseen = [(2, "a7 a8 a9"), (3, "b7 b8 b9"), (4, "c7 c8 c9")]
+    assert_exact_losses(spark, list(enumerate(texts)), unseen)
+
+
+@pytest.mark.parametrize("frequent_words", [0, 40])
+def test_losses_are_the_same_however_many_words_are_broadcast(spark, frequent_words):
+    training = [(1000 + n, text) for n, (_, text) in enumerate(ODD_ROWS + MIXED[:100])]
+    assert_exact_losses(spark, training, ODD_ROWS + MIXED[50:150], frequent_words=frequent_words)
+
+
 def test_unseen_junk_scores_worse_than_unseen_prose(spark):
     target = corpus(spark, [(n, prose(n)) for n in range(1000, 1300)])
-    models = train_models(target, corpus(spark, MIXED[:300]), vocabulary_size=500)
-    assert 400 < len(models.vocabulary) <= 500
+    models = train_models(target, corpus(spark, MIXED[:300]), frequent_words=500)
+    assert 400 < len(models.vocabulary.head.value[0]) <= 500
     scores = rows(score_documents(corpus(spark, MIXED[300:]), models).select("doc_id", "score"))
     assert max(s for n, s in scores if n % 5) < min(s for n, s in scores if n % 5 == 0)
 
