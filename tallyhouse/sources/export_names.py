@@ -6,11 +6,13 @@ shared storage under a name that spells its own in hexadecimal. All others are r
 """
 
 import re
+import shutil
 from dataclasses import dataclass
+from pathlib import Path
 from textwrap import wrap
 from uuid import uuid4
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_concurrently
@@ -59,28 +61,42 @@ def list_export(spark: SparkSession, folder: str) -> ExportListing:
 
 
 def copy_renamed(spark: SparkSession, folder: str, names: list[str], parent: str) -> str:
-    """Copy these files to a subfolder of ``parent``, unless they are there, and return it."""
+    """Copy these files to a subfolder of ``parent``, unless they are there, and return it.
+
+    Tasks copy between mounted folders. They have no Hadoop client for any other store, so there
+    the application's own client copies.
+    """
     renamed = f"{parent}/{RENAMED}"
     shared, path = locate(spark, renamed)
     shared.mkdirs(path)
+    source, _ = locate_raw(spark, folder)
 
-    def copy(name: str) -> None:
+    missing = []
+    for name in names:
         # Folders of 200 digits each keep a long name within the limits of a file system.
         spelled = "/".join(wrap(name.encode().hex(), 200))
         extension = _compression(spark, folder, name) or "txt"
         _, final = locate(spark, f"{renamed}/{spelled}.{extension}")
         if shared.exists(final):
-            return
-        _, partial = locate(spark, f"{renamed}/.{uuid4().hex}")
-        source, original = locate_raw(spark, f"{folder}/{name}")
+            continue
+        _, original = locate(spark, f"{folder}/{name}")
         if not source.isFile(original):
             raise ValueError(f"{folder} holds the folder {name}, which would not be read.")
+        missing.append((source.makeQualified(original), shared.makeQualified(final)))
+
+    def copy_through_client(paths: tuple) -> None:
+        original, final = paths
+        _, partial = locate(spark, f"{renamed}/.{uuid4().hex}")
         file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
         file_util.copy(source, original, shared, partial, False, shared.getConf())
         if not (shared.mkdirs(final.getParent()) and shared.rename(partial, final)):
-            raise OSError(f"Could not copy the export file {name}.")
+            raise OSError(f"Could not copy the export file {original.getName()}.")
 
-    run_concurrently(spark, copy, names)
+    if any(store.getUri().getScheme() != "file" for store in (source, shared)):
+        run_concurrently(spark, copy_through_client, missing)
+    elif missing:
+        mounted = [[each.toUri().getPath() for each in paths] for paths in missing]
+        spark.createDataFrame(mounted, "original string, final string").foreach(_copy_mounted)
     return renamed
 
 
@@ -92,6 +108,15 @@ def original_name(file_path: Column) -> Column:
     return F.when(spelled != "", of_copy).otherwise(F.url_decode(last))
 
 
+def _copy_mounted(paths: Row) -> None:
+    """A copy only gets its name once it is whole, so a task may fail or run twice."""
+    final = Path(paths.final)
+    final.parent.mkdir(parents=True, exist_ok=True)
+    partial = final.with_name(f".{uuid4().hex}")
+    shutil.copyfile(paths.original, partial)
+    partial.replace(final)
+
+
 def _extension(name: str) -> str | None:
     _, dot, extension = name.lower().rpartition(".")
     return extension if dot and extension in _SIGNATURES else None

@@ -11,7 +11,7 @@ from tallyhouse import open_database
 from tallyhouse.jobs import audits, load, load_sql, streams
 from tallyhouse.plans import normalize
 from tallyhouse.plans.integrity import IntegrityError, require_sound
-from tallyhouse.sources import export_files
+from tallyhouse.sources import export_files, export_names
 from tests.samples import DIRTY_EXPORT, HEADER, SHOP, awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -141,6 +141,20 @@ def test_every_file_is_read_whatever_its_name(spark, tmp_path, target):
         assert_matches_sql(streamed, folder, load_sql.RESOLVED_PURCHASES)
 
 
+def test_files_with_awkward_names_are_copied_by_tasks_and_only_once(spark, tmp_path, target):
+    names = ["2025-01-01T10:30.tsv", "_50% b.tsv"]
+    export = write_text_files(tmp_path / "an export", [(name, 1, name) for name in names])
+    for tag, n_jobs in {"first-copy": 1, "second-copy": 0}.items():
+        spark.sparkContext.addJobTag(tag)
+        try:
+            copies = export_names.copy_renamed(spark, export, names, target)
+        finally:
+            spark.sparkContext.removeJobTag(tag)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        assert len(spark._jsc.sc().statusTracker().getJobIdsForTag(tag)) == n_jobs
+        assert sorted(copy.read_text().strip() for copy in Path(copies).iterdir()) == names
+
+
 @pytest.mark.parametrize("name", ["more", "_more"])
 def test_an_entry_that_cannot_be_read_stops_the_load(spark, tmp_path, target, name):
     export = write_text_files(tmp_path / "export", numbered("a.tsv", DIRTY_EXPORT))
