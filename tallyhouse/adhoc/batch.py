@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole, first_line
+from tallyhouse.functions.sql_text import may_vary
 from tallyhouse.operators.lookups import join_lookup, last_per_key
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.session import MAX_CONCURRENT_JOBS, run_concurrently
@@ -71,11 +72,13 @@ def run_batch(console: SqlConsole, requests: DataFrame, folder: str | None = Non
     """Run each distinct text in the ``sql`` column of ``requests`` once, to its last row.
 
     Outcomes are kept in ``folder``, and texts that an earlier run settled there are not planned
-    again. It must therefore serve only one state of the tables.
+    again. It must therefore serve only one state of the tables. A text that may read the clock or
+    a random number gets a new id in each run, so it is always run.
     """
     spark, folder = console.spark, folder or scratch_folder(console.spark)
     results_path, statuses_path = f"{folder}/results", f"{folder}/statuses"
-    requests = requests.withColumn("text_id", F.sha2(F.nvl("sql", F.lit("")), 256))
+    this_run = F.when(may_vary(F.col("sql")), uuid4().hex)
+    requests = requests.withColumn("text_id", F.sha2(F.concat_ws("", "sql", this_run), 256))
     settled = _read(spark, statuses_path, _STATUSES).where("settled")
     distinct = requests.select("text_id", "sql").fillna("").distinct()
     texts = distinct.join(settled, "text_id", "left_anti").orderBy("sql").toLocalIterator()

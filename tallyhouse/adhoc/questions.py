@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.adhoc.batch import run_batch
 from tallyhouse.adhoc.console import SqlConsole
-from tallyhouse.functions.sql_text import unfence
+from tallyhouse.functions.sql_text import plain_refusal, unfence
 from tallyhouse.functions.text import strip
 from tallyhouse.operators.lookups import last_per_key
 from tallyhouse.sources.schema import STORED_TABLES
@@ -77,12 +77,17 @@ def logged_replies(questions: DataFrame) -> DataFrame:
 def answer(console: SqlConsole, replies: DataFrame, folder: str | None = None) -> DataFrame:
     """Clean and run each reply. Gives a row per result row, or one row if there are none.
 
-    ``folder`` keeps the outcomes between runs, as in ``run_batch``.
+    ``folder`` keeps the outcomes between runs, as in ``run_batch``. Replies that are plainly
+    not queries are refused on the executors and never fetched.
     """
-    batch = run_batch(console, replies.withColumn("sql", unfence(F.col("reply"))), folder)
+    cleaned = replies.withColumn("sql", unfence(F.col("reply"))).drop("reply")
+    screened = materialize(cleaned.withColumn("message", plain_refusal(F.col("sql"))))
+    refused = screened.where(F.isnotnull("message")).withColumn("succeeded", F.lit(False))
+    batch = run_batch(console, screened.where(F.isnull("message")).drop("message"), folder)
     outcomes = materialize(batch.outcomes)
     answered = batch.rows.join(outcomes, "text_id")
     rowless = outcomes.where(F.nvl("row_count", F.lit(0)) == 0)
+    rowless = rowless.unionByName(refused, allowMissingColumns=True)
     return answered.unionByName(rowless, allowMissingColumns=True).select(
         "question",
         F.col("sql").alias("clean_sql"),

@@ -13,6 +13,14 @@ WRITING_WORDS = ("INSERT", "UPDATE", "DELETE", "MERGE", "CREATE", "DROP", "ALTER
 # Comments and quoted spans. One that is never closed runs to the end of the text.
 _NOT_CODE = r"""(?s)--[^\n]*|/\*.*?(?:\*/|\z)|'[^']*'?|"[^"]*"?|`[^`]*`?"""
 
+# Every word that a query can begin with in Spark's grammar.
+_QUERY_STARTS = "SELECT|WITH|FROM|VALUES|TABLE|MAP|REDUCE"
+# Names by which a query reads the clock, the session or a random number.
+_VOLATILE = (
+    r"now|today|yesterday|tomorrow|curdate|current_\w+|localtimestamp|unix_timestamp|"
+    r"user|session_user|rand|randn|random|randstr|uniform|uuid|shuffle|tablesample"
+)
+
 
 def is_fenced(reply: Column) -> Column:
     """Whether a model's reply opens with a Markdown code fence. False for a missing reply."""
@@ -32,6 +40,19 @@ def runnable_sql(text: Column, from_model: Column) -> Column:
     return F.when(from_model, unfence(text)).otherwise(text)
 
 
+def plain_refusal(sql: Column) -> Column:
+    """Why a text cannot be a query, if its beginning shows that. Null leaves it to the parser."""
+    starts_otherwise = sql.rlike(rf"(?iu)\A\s*+(?!{_QUERY_STARTS})[a-z`]")
+    return F.when(sql.isNull() | (strip(sql) == ""), "There is no SQL text.").when(
+        starts_otherwise, "Not a single read-only query: it does not begin as one."
+    )
+
+
+def may_vary(sql: Column) -> Column:
+    """Whether a text names anything that can change its result while the tables stay the same."""
+    return sql.rlike(rf"(?i)\b(?:{_VOLATILE})\b")
+
+
 def verdict(sql: Column) -> Column:
     """Classify a text by its words: ``empty``, ``several``, ``writes``, ``query`` or ``other``.
 

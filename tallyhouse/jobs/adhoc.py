@@ -14,7 +14,7 @@ from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans.listings import column_profiles
 from tallyhouse.sources.database import database_version, open_database, write_table
 from tallyhouse.sources.schema import BUSINESS_NAMES, SAVED_QUERIES, SQL_REQUESTS
-from tallyhouse.sources.storage import output_folder
+from tallyhouse.sources.storage import output_folder, shared_folder
 
 # The query that runs when the caller gives none. It shows how the six tables join.
 SALES_BY_REGION_AND_CATEGORY = """
@@ -76,13 +76,15 @@ def answer_questions(
     """Answer each distinct question of the request log from the tables as they are now.
 
     ``model`` writes the SQL; without one, the reply that the log holds is used. Returns the
-    result rows as JSON, or the reason why there are none. Results are kept in the folder ``keep_in``,
-    if given, so that for the rest of the day only new texts are run, unless a table changes.
+    result rows as JSON, or the reason why there are none. Results are kept in ``keep_in``, by
+    default a folder in shared storage, so that for the rest of the day only new texts are run,
+    unless a table changes.
     """
     db = open_database(spark, folder)
     asked = questions.asked_questions(db[SQL_REQUESTS])
     replies = questions.ask_model(asked, model) if model else questions.logged_replies(asked)
-    kept = keep_in and f"{keep_in}/answers/{date.today()}-{database_version(spark, folder)}"
+    keep_in = keep_in or f"{shared_folder(spark).rstrip('/')}/tallyhouse-kept"
+    kept = f"{keep_in}/answers/{date.today()}-{database_version(spark, folder)}"
     return questions.answer(SqlConsole(db), replies, kept)
 
 

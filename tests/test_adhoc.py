@@ -229,8 +229,22 @@ def test_a_model_sees_the_schema_and_is_asked_once_per_question(spark, asked, tm
     assert len(calls.read_text().split()) == 3
 
 
+def test_by_default_only_new_or_varying_texts_that_may_be_queries_are_planned(spark, tmp_path):
+    varying = "SELECT uuid()"
+    queries = [varying, "(select 1)", "/* drop */ VALUES 1", "TABLE dim_region", "from dim_region"]
+    others = ["DROP TABLE t", "Sorry, I cannot select that.", " ", None]
+    log = [(n, datetime(2025, 1, 1), True, f"Q{n}", sql) for n, sql in enumerate(queries + others)]
+    folder = write_tables(tmp_path, sql_requests=log, **SHOP)
+    for expected in (queries, [varying]):
+        with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as spy:
+            found = rows(adhoc.answer_questions(spark, folder).select("question", "succeeded"))
+        assert {call.args[1] for call in spy.call_args_list} == set(expected)
+        assert dict(found) == {question: sql in queries for *_, question, sql in log}
+
+
 def test_a_rerun_plans_only_new_texts_until_a_table_changes(spark, tmp_path, target):
-    counting, refused, failing = "SELECT count(*) n FROM dim_region", "DROP TABLE t", "SELECT 1 / 0"
+    counting, failing = "SELECT count(*) n FROM dim_region", "SELECT 1 / 0"
+    refused = "SELECT 1; DROP TABLE t"
     log = [(n, datetime(2025, 1, 1), True, sql, sql) for n, sql in enumerate([counting, refused])]
     longer = [*log, *((9, datetime(2025, 1, 2), True, sql, sql) for sql in (failing, "SELECT 7 n"))]
     folder = write_tables(tmp_path / "db", sql_requests=log, **SHOP)
