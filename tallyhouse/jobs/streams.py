@@ -12,7 +12,7 @@ from tallyhouse.sources.export_files import EXPORT_ORDER
 from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS
 from tallyhouse.sources.storage import output_folder
 from tallyhouse.streaming import intake, live_reports
-from tallyhouse.streaming.feeds import Destination, follow_export, follow_table
+from tallyhouse.streaming.feeds import Destination, ExportFeed, follow_export, follow_table
 
 
 def stream_export_orders(
@@ -88,7 +88,7 @@ def stream_longest_order_gap(
 
 def _export(
     spark: SparkSession, folder: str, export_folder: str | None, into: Destination
-) -> DataFrame:
+) -> ExportFeed:
     if export_folder is None:
-        return follow_table(spark, folder, EXPORT_LINES)
+        return ExportFeed(follow_table(spark, folder, EXPORT_LINES))
     return follow_export(spark, export_folder, into.folder)

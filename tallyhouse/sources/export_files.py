@@ -6,26 +6,17 @@ are ``;``-separated lists whose entries at one position describe one purchase.
 """
 
 import re
-from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.text import strip_if_padded
 from tallyhouse.operators.ordered import row_in_partition
 from tallyhouse.operators.reshaping import compute_once
 from tallyhouse.sources.database import open_database
-from tallyhouse.sources.export_names import copy_renamed, list_export, original_name
+from tallyhouse.sources.export_names import ExportFolder, original_name
 from tallyhouse.sources.schema import EXPORT_LINES
-from tallyhouse.sources.storage import (
-    entry_names,
-    glob_literal,
-    locate_raw,
-    materialize,
-    scratch_folder,
-)
+from tallyhouse.sources.storage import entry_names, materialize
 
 FIELD_SEPARATOR = "\t"
 LIST_SEPARATOR = ";"
@@ -50,12 +41,12 @@ def read_records(spark: SparkSession, export_folder: str) -> DataFrame:
 
     The text is scanned once. Later steps read only the fields they need from a columnar copy.
     """
-    return records_of_splits(_scan(spark, export_folder))
+    return records_of_text(ExportFolder(spark, export_folder).read_all())
 
 
 def read_lines(spark: SparkSession, export_folder: str) -> DataFrame:
     """The unparsed lines of a folder of export files, in the shape of ``export_lines``."""
-    return _number_lines(_scan(spark, export_folder))
+    return _number_lines(_with_splits(ExportFolder(spark, export_folder).read_all()))
 
 
 def landed_records(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
@@ -68,28 +59,9 @@ def parse_records(lines: DataFrame, *keep: str) -> DataFrame:
     return _split_fields(lines.where(F.col("line_no") > 1), [*RECORD_ORDER, *keep])
 
 
-def text_splits(
-    reader: DataFrameReader | DataStreamReader, folder: str, without: Sequence[str] = ()
-) -> DataFrame:
-    """Lines from a batch or stream reader, each with the piece of the file that it came from.
-
-    The files named in ``without`` are never opened.
-    """
-    # Without a recursive lookup, one unusual file name makes a stream read the others twice.
-    strict = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "recursiveFileLookup": True}
-    lines = reader.options(**strict).text(glob_literal(folder), lineSep="\n")
-    if without:
-        lines = lines.where(~original_name(F.col("_metadata.file_path")).isin(list(without)))
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def records_of_splits(splits: DataFrame) -> DataFrame:
-    """Parse and number the output of ``text_splits``, which must not have been shuffled."""
-    parsed = _split_fields(splits, _SPLIT)
+def records_of_text(text: DataFrame) -> DataFrame:
+    """Parse and number the lines of whole files, straight from Spark's text source."""
+    parsed = _split_fields(_with_splits(text), _SPLIT)
     return _number_lines(parsed).where(F.col("line_no") > 1)
 
 
@@ -113,20 +85,13 @@ def write_export_files(lines: DataFrame, export_folder: str) -> None:
     )
 
 
-def _scan(spark: SparkSession, export_folder: str) -> DataFrame:
-    """The lines of all files. Raises if the folder lists an entry that Spark does not find."""
-    file_system, path = locate_raw(spark, export_folder)
-    if not file_system.isDirectory(path):
-        raise FileNotFoundError(f"There is no folder {export_folder}.")
-    listing = list_export(spark, export_folder)
-    splits = text_splits(spark.read, export_folder, without=listing.awkward)
-    found = [unquote(file.rpartition("/")[2]) for file in splits.inputFiles()]
-    if unread := set(listing.plain).difference(found):
-        raise ValueError(f"{export_folder} holds {min(unread)}, which is not a readable file.")
-    if listing.awkward:
-        copies = copy_renamed(spark, export_folder, listing.awkward, scratch_folder(spark))
-        splits = splits.union(text_splits(spark.read, copies))
-    return splits
+def _with_splits(text: DataFrame) -> DataFrame:
+    """Each line with the piece of the file that it came from."""
+    return text.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
 def _split_fields(lines: DataFrame, keep: list[str]) -> DataFrame:

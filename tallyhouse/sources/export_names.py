@@ -1,26 +1,24 @@
-"""Make every file of an export folder readable, whatever it is called.
+"""Make every file of an export folder readable where it lies, whatever it is called.
 
-Spark skips names that start with ``_`` or ``.`` or end in ``._COPYING_``, cannot open a local name
-with a colon, and trusts an extension to tell how a file is compressed. Such a file is copied to
-shared storage under a name that spells its own in hexadecimal. All others are read where they are.
+Spark skips names that start with ``_`` or ``.`` or end in ``._COPYING_``, cannot open a name with
+a colon, and trusts an extension to tell how a file is compressed. Such a file is read under an
+*alias*: a harmless name in a Hadoop mount table (ViewFs), which leads back to the file. Tasks open
+and split it like any other, on any store that Hadoop has a client for, and nothing is copied.
 """
 
 import re
-import shutil
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from pathlib import Path
-from textwrap import wrap
-from uuid import uuid4
+from hashlib import sha256
+from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_concurrently
-from tallyhouse.sources.storage import listed_names, locate, locate_raw
+from tallyhouse.sources.storage import glob_literal, listed_names, locate_raw
 
-RENAMED = "tallyhouse-renamed"
-
-_AWKWARD = re.compile(r"^[_.]|:|\._COPYING_$")
+_AWKWARD = re.compile(r"^[_.]|[][{}*?\\:]|\._COPYING_$")
 _CHECKSUM = re.compile(r"\..+\.crc")
 # The extensions that Spark decompresses, and the bytes that such a file starts with.
 _SIGNATURES = {
@@ -34,106 +32,126 @@ _SIGNATURES = {
     "zstd": b"\x28\xb5\x2f\xfd",
 }
 
+_MOUNTS = "viewfs://tallyhouse-export-"
+# An alias is a prefix, the percent-encoded name, and the extension that the content calls for.
+_ALIAS = r"/file-(?<name>[^/]+)\.\w+$"
+# Hadoop's usual client for local files looks for a checksum file, whose name it cannot spell.
+_WITHOUT_CHECKSUMS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+_STRICT = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False, "recursiveFileLookup": True}
+
 
 @dataclass(frozen=True)
-class ExportListing:
-    """The names of an export's files: those that Spark reads as they are, and all others."""
-
-    plain: list[str]
-    awkward: list[str]
-
-
-def list_export(spark: SparkSession, folder: str) -> ExportListing:
-    """All entries of ``folder``, but for the checksums and markers of Spark's own writer."""
-    names = set(listed_names(spark, folder))
-    written_by_spark = any(name.startswith("part-") for name in names)
-
-    def is_marker(name: str) -> bool:
-        if _CHECKSUM.fullmatch(name):
-            return _first_bytes(spark, f"{folder}/{name}") == b"crc\x00"
-        return written_by_spark and name in ("_SUCCESS", "_temporary")
-
-    listing = ExportListing([], [])
-    for name in sorted(name for name in names if not is_marker(name)):
-        is_awkward = _AWKWARD.search(name) or _extension(name) != _compression(spark, folder, name)
-        (listing.awkward if is_awkward else listing.plain).append(name)
-    return listing
-
-
-def copy_renamed(spark: SparkSession, folder: str, names: list[str], parent: str) -> str:
-    """Copy these files to a subfolder of ``parent``, unless they are there, and return it.
-
-    Tasks copy between mounted folders. They have no Hadoop client for any other store, so there
-    the application's own client copies.
-    """
-    renamed = f"{parent}/{RENAMED}"
-    shared, path = locate(spark, renamed)
-    shared.mkdirs(path)
-    source, _ = locate_raw(spark, folder)
-
-    missing = []
-    for name in names:
-        # Folders of 200 digits each keep a long name within the limits of a file system.
-        spelled = "/".join(wrap(name.encode().hex(), 200))
-        extension = _compression(spark, folder, name) or "txt"
-        _, final = locate(spark, f"{renamed}/{spelled}.{extension}")
-        if shared.exists(final):
-            continue
-        _, original = locate(spark, f"{folder}/{name}")
-        if not source.isFile(original):
-            raise ValueError(f"{folder} holds the folder {name}, which would not be read.")
-        missing.append((source.makeQualified(original), shared.makeQualified(final)))
-
-    def copy_through_client(paths: tuple) -> None:
-        original, final = paths
-        _, partial = locate(spark, f"{renamed}/.{uuid4().hex}")
-        file_util = spark._jvm.org.apache.hadoop.fs.FileUtil
-        file_util.copy(source, original, shared, partial, False, shared.getConf())
-        if not (shared.mkdirs(final.getParent()) and shared.rename(partial, final)):
-            raise OSError(f"Could not copy the export file {original.getName()}.")
-
-    if any(store.getUri().getScheme() != "file" for store in (source, shared)):
-        run_concurrently(spark, copy_through_client, missing)
-    elif missing:
-        mounted = [[each.toUri().getPath() for each in paths] for paths in missing]
-        spark.createDataFrame(mounted, "original string, final string").foreach(_copy_mounted)
-    return renamed
+class ExportFile:
+    """A file's name, its size, and the extension of the compression that it really has."""
+
+    name: str
+    size: int
+    compression: str | None
+
+    @property
+    def needs_alias(self) -> bool:
+        return bool(_AWKWARD.search(self.name)) or _extension(self.name) != self.compression
+
+
+class ExportFolder:
+    """The files directly under ``folder``. The application only ever reads four bytes of one."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder.rstrip("/")
+        self._store, self._root = locate_raw(spark, folder)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        if not self._store.isDirectory(self._root):
+            raise FileNotFoundError(f"There is no folder {folder}.")
+
+    def names(self) -> set[str]:
+        """The names of all entries, hidden ones too."""
+        return set(listed_names(self._spark, self._folder))
+
+    def files(self, names: Collection[str], listed: Collection[str]) -> list[ExportFile]:
+        """Describe these of the ``listed`` entries, but for the markers of Spark's own writer.
+
+        Raises for a subfolder, whose files would not be read.
+        """
+        written_by_spark = any(name.startswith("part-") for name in listed)
+
+        def describe(name: str) -> ExportFile | None:
+            if name == "_SUCCESS" and written_by_spark:
+                return None
+            status = self._store.getFileStatus(self._path(name))
+            if status.isDirectory():
+                return None if name == "_temporary" else self._refuse(name)
+            if _CHECKSUM.fullmatch(name) and self._first_bytes(name) == b"crc\x00":
+                return None
+            return ExportFile(name, status.getLen(), self._compression(name))
+
+        return [file for file in run_concurrently(self._spark, describe, sorted(names)) if file]
+
+    def read(self, files: Sequence[ExportFile]) -> DataFrame:
+        """The lines of ``files``, as Spark's text source gives them."""
+        reader, mount = self._spark.read.options(**_STRICT), None
+        if any(file.needs_alias for file in files):
+            mount, options = self._mount()
+            reader = reader.options(**options)
+        locations = [
+            f"{mount}/file-{quote(file.name, safe='')}.{file.compression or 'txt'}"
+            if file.needs_alias
+            else glob_literal(f"{self._folder}/{file.name}")
+            for file in files
+        ]
+        return reader.text(locations, lineSep="\n")
+
+    def read_all(self) -> DataFrame:
+        """The lines of all files. A folder of ordinary names is not looked at file by file."""
+        names = self.names()
+        if any(_AWKWARD.search(name) or _extension(name) for name in names):
+            return self.read(self.files(names, names))
+        lines = self._spark.read.options(**_STRICT).text(glob_literal(self._folder), lineSep="\n")
+        if unread := names.difference(unquote(f.rpartition("/")[2]) for f in lines.inputFiles()):
+            self._refuse(min(unread))
+        return lines
+
+    def _mount(self) -> tuple[str, dict]:
+        """Declare the folder's mount table, which is one rule however many files there are.
+
+        The rule is a session setting, because Spark would lower the case of a reader's option.
+        """
+        target = self._store.resolvePath(self._root).toUri()
+        uri = target.toString().rstrip("/").replace("$", "%24")
+        mount = _MOUNTS + sha256(uri.encode()).hexdigest()[:32]
+        table = mount.removeprefix("viewfs://")
+        self._spark.conf.set(f"fs.viewfs.mounttable.{table}.linkRegex.^{_ALIAS}", f"{uri}/$name")
+        return mount, _WITHOUT_CHECKSUMS if target.getScheme() == "file" else {}
+
+    def _compression(self, name: str) -> str | None:
+        extension = _extension(name)
+        if extension and self._first_bytes(name).startswith(_SIGNATURES[extension]):
+            return extension
+        return None
+
+    def _first_bytes(self, name: str) -> bytes:
+        stream = self._store.open(self._path(name))
+        try:
+            return bytes(stream.readNBytes(4))
+        finally:
+            stream.close()
+
+    def _path(self, name: str):
+        return self._new_path(f"{self._folder}/{name}")
+
+    def _refuse(self, name: str) -> None:
+        raise ValueError(f"{self._folder} holds {name}, which is not a readable file.")
 
 
 def original_name(file_path: Column) -> Column:
-    """The name of an export file, from the percent-encoded path of the file or of its copy."""
-    spelled = F.regexp_extract(file_path, rf"/{RENAMED}/([0-9a-f/]+)\.\w+$", 1)
-    of_copy = F.unhex(F.replace(spelled, F.lit("/"))).cast("string")
+    """The name of an export file, from the percent-encoded path of the file or of its alias."""
+    aliased = F.url_decode(F.url_decode(F.regexp_extract(file_path, _ALIAS, 1)))
     last = F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.when(spelled != "", of_copy).otherwise(F.url_decode(last))
-
-
-def _copy_mounted(paths: Row) -> None:
-    """A copy only gets its name once it is whole, so a task may fail or run twice."""
-    final = Path(paths.final)
-    final.parent.mkdir(parents=True, exist_ok=True)
-    partial = final.with_name(f".{uuid4().hex}")
-    shutil.copyfile(paths.original, partial)
-    partial.replace(final)
+    return F.when(file_path.startswith(_MOUNTS), aliased).otherwise(F.url_decode(last))
 
 
 def _extension(name: str) -> str | None:
     _, dot, extension = name.lower().rpartition(".")
     return extension if dot and extension in _SIGNATURES else None
-
-
-def _compression(spark: SparkSession, folder: str, name: str) -> str | None:
-    """The file's extension, if it names a compression that the file really has."""
-    extension = _extension(name)
-    if extension and _first_bytes(spark, f"{folder}/{name}").startswith(_SIGNATURES[extension]):
-        return extension
-    return None
-
-
-def _first_bytes(spark: SparkSession, location: str) -> bytes:
-    file_system, path = locate_raw(spark, location)
-    stream = file_system.open(path)
-    try:
-        return bytes(stream.readNBytes(4))
-    finally:
-        stream.close()

@@ -4,11 +4,12 @@ Everything that cuts lineage goes to the folder that the cluster names in
 ``spark.checkpoint.dir``, so losing an executor never loses a result.
 """
 
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,48 @@ def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
     file_system.delete(marker, False)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def create_once(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file whole or not at all. False if it exists, which leaves it as it is.
+
+    The file is written under a hidden name and then given its own. Of two writers only one
+    succeeds, wherever the store refuses a rename onto an existing file in one step, as HDFS does.
+    """
+    store, final = locate_raw(spark, location)
+    _, hidden = locate(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    try:
+        with closing(store.create(hidden, False)) as stream:
+            stream.write(text.encode())
+        if store.getUri().getScheme() == "file":
+            # A local rename would replace the file, and a link does not.
+            os.link(*(store.pathToFile(path).getPath() for path in (hidden, final)))
+        elif store.exists(final) or not store.rename(hidden, final):
+            raise (FileExistsError if store.exists(final) else OSError)(f"Cannot create {location}")
+    except FileExistsError:
+        return False
+    finally:
+        store.delete(hidden, False)
+    return True
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
+    store, path = locate_raw(spark, location)
+    with closing(store.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
 def listed_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of everything directly under ``folder``, hidden ones and those with a colon too."""
     file_system, path = locate_raw(spark, folder)

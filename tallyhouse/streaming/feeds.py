@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.database import table_path
-from tallyhouse.sources.export_files import text_splits
-from tallyhouse.sources.export_names import copy_renamed, list_export
+from tallyhouse.sources.export_files import parse_records
 from tallyhouse.sources.schema import Table
 from tallyhouse.sources.storage import locate
+from tallyhouse.streaming.deliveries import Deliveries, WatchedQuery
 
 BYTES_PER_BATCH = 64 * 2**30
 
@@ -24,18 +24,25 @@ def follow_table(
     return _reader(spark, bytes_per_batch).schema(table.schema).parquet(pattern)
 
 
+@dataclass(frozen=True)
+class ExportFeed:
+    """A ``stream`` whose batches lead to export ``records``; by default, of ``export_lines``."""
+
+    stream: DataFrame
+    records: Callable[[DataFrame], DataFrame] = parse_records
+    look: Callable[[], None] | None = None
+    """Brings the stream up to date with what has arrived, where Spark does not do so itself."""
+
+
 def follow_export(
     spark: SparkSession, export_folder: str, target: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """The lines of export files, which must arrive complete. A batch holds whole files.
+) -> ExportFeed:
+    """The files of an export folder, which must arrive complete. A batch holds whole files.
 
-    Files whose names Spark cannot read are copied below ``target`` now, so one that arrives while
-    the stream runs is read after its next start.
+    Which files have arrived is recorded below ``target``.
     """
-    awkward = list_export(spark, export_folder).awkward
-    copies = copy_renamed(spark, export_folder, awkward, target)
-    in_place = text_splits(_reader(spark, bytes_per_batch), export_folder, without=awkward)
-    return in_place.union(text_splits(_reader(spark, bytes_per_batch), copies))
+    deliveries = Deliveries(spark, export_folder, f"{target}/deliveries", bytes_per_batch)
+    return ExportFeed(deliveries.stream(), deliveries.records, deliveries.look)
 
 
 @dataclass(frozen=True)
@@ -51,17 +58,30 @@ class Destination:
     _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def start(
-        self, name: str, stream: DataFrame, write_batch: Callable[[DataFrame, int], None]
+        self,
+        name: str,
+        stream: DataFrame,
+        write_batch: Callable[[DataFrame, int], None],
+        look: Callable[[], None] | None = None,
     ) -> StreamingQuery:
-        """Call ``write_batch`` with the new or updated rows of each batch, at least once."""
+        """Call ``write_batch`` with the new or updated rows of each batch, at least once.
+
+        ``look`` is called now, and once per interval for as long as the stream runs.
+        """
+        if look:
+            look()
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        query = (
             stream.writeStream.outputMode("update")
             .foreachBatch(write_batch)
             .option("checkpointLocation", f"{self.folder}/_progress/{name}")
             .trigger(**trigger)
             .start()
         )
+        if not (look and self.interval):
+            return query
+        triggers = stream.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger
+        return WatchedQuery(query, look, triggers.ProcessingTime(self.interval).intervalMs() / 1000)
 
     def write(self, rows: DataFrame, subfolder: str) -> None:
         """Write ``rows`` as Parquet, in place of an earlier attempt at the same ``subfolder``."""

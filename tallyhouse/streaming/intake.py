@@ -1,6 +1,6 @@
 """Streams that take in exports and staged order lines.
 
-An ``export`` stream either follows text files or the ``export_lines`` table.
+An ``export`` feed either follows text files or the ``export_lines`` table.
 """
 
 from functools import reduce
@@ -15,10 +15,9 @@ from tallyhouse.plans.changes import accepted, latest_versions, refused, validat
 from tallyhouse.plans.histories import current_prices
 from tallyhouse.plans.normalize import listed_prices, resolved_purchases
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.export_files import parse_records, records_of_splits
 from tallyhouse.sources.schema import STAGED_ORDERS
 from tallyhouse.sources.storage import materialize, scratch_scope
-from tallyhouse.streaming.feeds import Destination
+from tallyhouse.streaming.feeds import Destination, ExportFeed
 from tallyhouse.streaming.running_table import RunningTable, summed_per_key
 
 MAX_SPANS = 64
@@ -45,31 +44,31 @@ HOURLY_INTAKE = RunningTable(
 )
 
 
-def load_export_orders(db: Database, export: DataFrame, into: Destination) -> StreamingQuery:
+def load_export_orders(db: Database, export: ExportFeed, into: Destination) -> StreamingQuery:
     """Resolve the purchases of arriving files against ``db``; append them to ``EXPORT_ORDERS``."""
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(db.spark):
-            purchases = resolved_purchases(_records(lines), db.customers, db.products)
+            purchases = resolved_purchases(export.records(batch), db.customers, db.products)
             EXPORT_ORDERS.add(purchases, into, batch_id)
 
-    return into.start(EXPORT_ORDERS.name, export, write_batch)
+    return into.start(EXPORT_ORDERS.name, export.stream, write_batch, export.look)
 
 
-def track_product_prices(export: DataFrame, into: Destination) -> StreamingQuery:
+def track_product_prices(export: ExportFeed, into: Destination) -> StreamingQuery:
     """Keep each product's last price and category in ``PRODUCT_PRICES``.
 
     The table remembers where each price was listed, so a late file cannot undo a later one.
     """
     names = {"product": "product_name", "price": "unit_price", "category": "category_name"}
 
-    def write_batch(lines: DataFrame, batch_id: int) -> None:
-        with scratch_scope(lines.sparkSession):
-            listings = listed_prices(_records(lines)).withColumnsRenamed(names)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            listings = listed_prices(export.records(batch)).withColumnsRenamed(names)
             prices = current_prices(listings.withColumn("entries", F.lit(1)))
             PRODUCT_PRICES.add(prices, into, batch_id)
 
-    return into.start(PRODUCT_PRICES.name, export, write_batch)
+    return into.start(PRODUCT_PRICES.name, export.stream, write_batch, export.look)
 
 
 def upsert_orders(db: Database, staged: DataFrame, into: Destination) -> StreamingQuery:
@@ -120,10 +119,6 @@ def on_days_of(rows: DataFrame) -> Column:
     return reduce(or_, within, F.lit(False))
 
 
-def _records(export: DataFrame) -> DataFrame:
-    return parse_records(export) if "line_no" in export.columns else records_of_splits(export)
-
-
 def _hourly_counts(copies: DataFrame, first_seen: DataFrame) -> DataFrame:
     hour = hour_start("changed_at").alias("hour_start")
     incomplete = F.array_contains(F.array(*map(F.isnull, STAGED_ORDERS.columns)), True)
