@@ -88,6 +88,13 @@ def text_blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Iterator[pa.Recor
     release_memory()
 
 
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    """The rows as Python values, for rows that each stand for many."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+    release_memory()
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system, or an idle worker would keep its peak for good."""
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):

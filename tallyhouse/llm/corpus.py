@@ -12,9 +12,14 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
+def table_path(corpus: str, name: str) -> str:
+    """Where one Parquet table of the folder ``corpus`` lies."""
+    return f"{corpus}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """One Parquet table of the folder ``corpus``."""
-    return spark.read.parquet(f"{corpus}/{name}.parquet")
+    return spark.read.parquet(table_path(corpus, name))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

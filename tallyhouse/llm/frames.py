@@ -5,8 +5,10 @@ with a hash of the text. Rows that agree on both are treated alike. An operator
 input's columns carries them in one struct, where no working column can clash with them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,10 @@ _FRUGAL_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_settings_lock = Lock()
+_users: Counter[tuple[SparkSession, str]] = Counter()
+_earlier: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -48,6 +54,11 @@ def row_key() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def id_or_last(name: str) -> Column:
+    """The ``doc_id`` under another ``name``, with null as the greatest id."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias(name)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The row key and the whole ``text`` of every row."""
     return docs.select(*row_key(), whole_text().alias("text"))
@@ -77,16 +88,27 @@ def first_of_each(carried: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 @contextmanager
-def frugal_jobs(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs in the block use little local disk and little memory outside the heap."""
-    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
-    try:
-        for name, value in _FRUGAL_SETTINGS.items():
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session-wide ``settings`` until the last block that asked for them has ended."""
+    with _settings_lock:
+        for name, value in settings.items():
+            if not _users[spark, name]:
+                _earlier[spark, name] = spark.conf.get(name, None)
+            _users[spark, name] += 1
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            for name in settings:
+                _users[spark, name] -= 1
+                if not _users[spark, name]:
+                    _restore(spark, name)
+
+
+def frugal_jobs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs in the block use little local disk and little memory outside the heap."""
+    return with_settings(spark, _FRUGAL_SETTINGS)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -136,3 +158,11 @@ def among_most_frequent(rows: DataFrame, count: str, limit: int) -> Column:
 
 def _are_few(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
+
+
+def _restore(spark: SparkSession, name: str) -> None:
+    del _users[spark, name]
+    if (value := _earlier.pop((spark, name))) is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)

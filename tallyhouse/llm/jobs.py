@@ -1,7 +1,8 @@
 """Entry points: each applies one operator to a whole table of a corpus folder and reports on it.
 
 The folder holds the Parquet tables ``documents`` (``doc_id``, ``text``, ``lang``, ``source``),
-``labels`` (``doc_id``, ``quality``, ``toxic``) and ``pages`` (``page_id``, ``url``, ``html``).
+``labels`` (``doc_id``, ``quality``, ``toxic``), ``pages`` (``page_id``, ``url``, ``html``) and
+``conversations`` (``conv_id``, ``turn``, ``role``, ``text``).
 """
 
 import zlib
@@ -13,16 +14,26 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import byte_bpe, token_files
 from tallyhouse.llm.arrays import Batches, Lists, offsets_of
-from tallyhouse.llm.corpus import MIX, RANK_FILE, TOKENIZER_FILE, read_table, tokenizer_path
+from tallyhouse.llm.corpus import (
+    MIX,
+    RANK_FILE,
+    TOKENIZER_FILE,
+    read_table,
+    table_path,
+    tokenizer_path,
+)
 from tallyhouse.llm.exact_dedup import find_copies
+from tallyhouse.llm.filter_audit import Filters, count_masks, interactions
 from tallyhouse.llm.frames import store, with_marks
 from tallyhouse.llm.jaccard_join import similarity_join
 from tallyhouse.llm.labels import MAX_TARGET_DOCS, resample_towards_good
 from tallyhouse.llm.line_dedup import LineIndex
 from tallyhouse.llm.lm_scoring import score_documents, train_models
 from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.prefix_trie import BLOCK_TURNS, build_trie
 from tallyhouse.llm.quality_rules import Guarantee, judge_quality
 from tallyhouse.llm.set_relations import Similarity
+from tallyhouse.llm.substring_dedup import WINDOW_WORDS, remove_repeats
 from tallyhouse.llm.url_filter import (
     ALLOW,
     BLOCK,
@@ -41,6 +52,17 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
+# Too short, repetitive, shouting, holding markup symbols, and copies.
+AUDITED_FILTERS = Filters(
+    {
+        "A": "size(words) < 100",
+        "B": "100L * size(array_distinct(words)) < 80L * size(words)",
+        "C": "100L * regexp_count(text, '[A-Z]') > 10L * length(text)",
+        "D": "text RLIKE '[#$%&*|]'",
+    },
+    copies="E",
+)
+
 
 def url_verdicts(spark: SparkSession, corpus: str, min_purity: float = 0.5) -> DataFrame:
     """Allow or block the URL of every page, by rule or else by the purity of its path template.
@@ -144,3 +166,25 @@ def token_dataset(
     token_files.write_tokens(docs, folder, tokenizer_file or tokenizer_path(TOKENIZER_FILE), end_id)
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     return token_files.read_tokens(spark, folder).mapInArrow(checksums, schema)
+
+
+def filter_interactions(spark: SparkSession, corpus: str, target: str | None = None) -> DataFrame:
+    """Show per language what five filters remove in each of their orders, and how they overlap.
+
+    Run again with the same ``target``, it reads only the files of documents that are new.
+    """
+    labels, folder = read_table(spark, corpus, "labels"), output_folder(spark, target, corpus)
+    counters = count_masks(table_path(corpus, "documents"), labels, AUDITED_FILTERS, folder)
+    return interactions(counters, AUDITED_FILTERS.names)
+
+
+def conversation_trie(spark: SparkSession, corpus: str, block_turns: int = BLOCK_TURNS) -> DataFrame:
+    """List every opening of any conversation, with those that share it and what that saves."""
+    return build_trie(read_table(spark, corpus, "conversations"), block_turns=block_turns).nodes
+
+
+def repeated_passages(spark: SparkSession, corpus: str, words: int = WINDOW_WORDS) -> DataFrame:
+    """Remove every run of ``words`` that has occurred before, and report what each text loses."""
+    cleaned = remove_repeats(read_table(spark, corpus, "documents"), words)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return store(cleaned.select("doc_id", "n_words", "n_removed", digest))
