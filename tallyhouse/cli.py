@@ -26,6 +26,7 @@ from tallyhouse.jobs import (
     transfer,
     updates,
     upkeep,
+    versions,
 )
 from tallyhouse.session import build_session
 from tallyhouse.sources.jdbc import JdbcDatabase
@@ -37,6 +38,7 @@ JOB_MODULES = (
     reports,
     adhoc,
     transfer,
+    versions,
     audits,
     updates,
     upkeep,
@@ -50,7 +52,9 @@ JOB_MODULES = (
 # How each type of job parameter is read from the command line. All others are plain text.
 _OPTIONS_BY_TYPE = {
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     Fraction: {"type": Fraction},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     bool: {"action": "store_true"},

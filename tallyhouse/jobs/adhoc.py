@@ -12,7 +12,7 @@ from tallyhouse.adhoc.questions import LanguageModel
 from tallyhouse.functions.sql_text import is_fenced, runnable_sql, unfence, verdict
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans.listings import column_profiles
-from tallyhouse.sources.database import database_version, open_database, write_table
+from tallyhouse.sources.database import database_state, open_database, write_table
 from tallyhouse.sources.schema import BUSINESS_NAMES, SAVED_QUERIES, SQL_REQUESTS
 from tallyhouse.sources.storage import output_folder, shared_folder
 
@@ -84,7 +84,7 @@ def answer_questions(
     asked = questions.asked_questions(db[SQL_REQUESTS])
     replies = questions.ask_model(asked, model) if model else questions.logged_replies(asked)
     keep_in = keep_in or f"{shared_folder(spark).rstrip('/')}/tallyhouse-kept"
-    kept = f"{keep_in}/answers/{date.today()}-{database_version(spark, folder)}"
+    kept = f"{keep_in}/answers/{date.today()}-{database_state(db)}"
     return questions.answer(SqlConsole(db), replies, kept)
 
 

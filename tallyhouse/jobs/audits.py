@@ -2,16 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import export_audits, integrity, table_audits
+from tallyhouse.plans import export_audits, integrity, reference_ledger, table_audits
 from tallyhouse.sources.database import open_database, write_table
 from tallyhouse.sources.export_files import landed_records, parse_records
 from tallyhouse.sources.schema import EXPORT_LINES, STAGED_TABLES, STORED_TABLES
 from tallyhouse.sources.storage import materialize, output_folder
 
 
-def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find stored and staged references that point at no stored row."""
-    return integrity.missing_parents(open_database(spark, folder), STORED_TABLES + STAGED_TABLES)
+def check_foreign_keys(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Find stored and staged references that point at no stored row.
+
+    With a ``ledger`` folder, what each file held is recorded there, and later runs read only new
+    files for as long as no parent loses an id.
+    """
+    db, tables = open_database(spark, folder), STORED_TABLES + STAGED_TABLES
+    if ledger is None:
+        return integrity.missing_parents(db, tables)
+    return reference_ledger.missing_parents(db, tables, output_folder(spark, ledger, folder))
 
 
 def check_keys_and_nulls(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans import listings
-from tallyhouse.plans.integrity import require_sound
 from tallyhouse.plans.normalize import build_order_lines, build_table, normalize
+from tallyhouse.plans.publishing import publish, publish_rows
 from tallyhouse.plans.reports import Reports
 from tallyhouse.sources import schema
-from tallyhouse.sources.database import Database, open_database, write_database, write_table
+from tallyhouse.sources.database import Database, open_database, write_table
 from tallyhouse.sources.export_files import LIST_FIELDS, landed_records, read_lines, read_records
 from tallyhouse.sources.storage import materialize, output_folder, scratch_scope
 
@@ -30,7 +30,7 @@ def normalize_export(
 ) -> DataFrame:
     """Load export files into the six tables, check them, and replace the earlier load.
 
-    Nothing is written unless all checks pass. Returns every written row as text.
+    They become visible together, and only if all checks pass. Returns every written row as text.
     """
     return listings.all_rows(_load(spark, export_folder, target))
 
@@ -88,7 +88,7 @@ def resume_dimension_load(
     with scratch_scope(spark):
         stored, records = open_database(spark, folder), materialize(landed_records(spark, folder))
         rebuilt = Database(spark, lambda table: build_table(table, records, stored))
-        return listings.all_rows(write_database(rebuilt, target, chosen), chosen)
+        return listings.all_rows(publish(rebuilt, target, chosen, generated_keys=True), chosen)
 
 
 def resume_order_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -98,7 +98,8 @@ def resume_order_load(spark: SparkSession, folder: str, target: str | None = Non
     """
     db = open_database(spark, folder)
     lines = build_order_lines(landed_records(spark, folder), db.customers, db.products)
-    return write_table(lines, output_folder(spark, target), schema.ORDER_DETAIL.name)
+    target = output_folder(spark, target)
+    return publish_rows(lines, target, schema.ORDER_DETAIL, generated_keys=True)
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,9 +111,7 @@ def _load(spark: SparkSession, export_folder: str, target: str | None) -> Databa
     target = output_folder(spark, target)
     with scratch_scope(spark):
         tables = normalize(read_records(spark, export_folder))
-        tables.load(*schema.STORED_TABLES)
-        require_sound(tables, generated_keys=True)
-        return write_database(tables, target)
+        return publish(tables, target, references=True, generated_keys=True)
 
 
 def _without_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,4 +121,4 @@ def _without_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def _build(records: DataFrame, table: schema.Table, target: str | None) -> DataFrame:
     folder = output_folder(records.sparkSession, target)
-    return write_table(normalize(records)[table], folder, table.name)
+    return publish_rows(normalize(records)[table], folder, table, generated_keys=True)

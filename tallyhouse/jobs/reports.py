@@ -1,35 +1,16 @@
 """The standard sales reports of a stored database."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import AMOUNT
-from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans import listings
-from tallyhouse.plans.reports import TOP_PLACES, Reports
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.database import open_database, write_table
+from tallyhouse.plans.reports import TOP_PLACES, Reports, write_reports
+from tallyhouse.sources.database import open_database
 from tallyhouse.sources.storage import output_folder
+from tallyhouse.sources.versions import Draft
 
 # The account that the one-customer reports show unless they are given another.
 KEY_ACCOUNT = "Tavrin O'Quellmar"
 
-# The reports that take no parameter, and the column whose sum serves as their control total.
-PUBLISHED_REPORTS = {
-    Reports.sales_by_customer: "Total",
-    Reports.sales_by_region: "Total",
-    Reports.sales_by_country: "Total",
-    Reports.country_rank_in_region: "CountryTotal",
-    Reports.top_country_per_region: "CountryTotal",
-    Reports.quarterly_customer_sales: "Total",
-    Reports.top_customers_per_quarter: "Total",
-    Reports.monthly_sales_rank: "Total",
-    Reports.longest_order_gap: "MaxDaysWithoutOrder",
-    Reports.customer_names: None,
-}
-
 
 def customer_order_history(spark: SparkSession, folder: str, name: str = KEY_ACCOUNT) -> DataFrame:
     """List every order line of the named customer with its value."""
@@ -111,22 +92,10 @@ def preview_rows(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
 def publish_reports(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Refresh every report that takes no parameter, each in its own folder under ``target``.
 
-    Seven of them share one pass over the order lines. Returns the rows and the control total of
-    each report as it was written.
+    They become visible together. Returns the rows and the control total of each as it was written.
     """
-    reports, target = _reports(spark, folder), output_folder(spark, target)
-    reports.store_shared_totals()
-
-    def publish(report: Callable[[Reports], DataFrame]) -> DataFrame:
-        measure = PUBLISHED_REPORTS[report]
-        figure = F.col(measure) if measure else F.lit(None)
-        return write_table(report(reports), target, report.__name__).agg(
-            F.lit(report.__name__).alias("report"),
-            F.count("*").alias("row_count"),
-            F.sum(figure.cast(AMOUNT)).cast("double").alias("control_total"),
-        )
-
-    return union_all(run_concurrently(spark, publish, PUBLISHED_REPORTS))
+    with Draft(spark, output_folder(spark, target)) as draft:
+        return write_reports(open_database(spark, folder), draft)
 
 
 def _reports(spark: SparkSession, folder: str) -> Reports:

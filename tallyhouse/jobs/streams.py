@@ -1,7 +1,8 @@
 """Catch a stream up with the files that have arrived, and return its stored result.
 
 Run again with the same ``target``, each job reads only what is new. To keep one running, start
-it from ``tallyhouse.streaming`` with a ``Destination`` that has an interval.
+it from ``tallyhouse.streaming`` with a ``Destination`` that has an interval, or hand it to that
+destination's ``after_each_version``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.reports import largest_first, leader_board
 from tallyhouse.sources.database import open_database
 from tallyhouse.sources.export_files import EXPORT_ORDER
-from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS
+from tallyhouse.sources.schema import EXPORT_LINES, ORDER_DETAIL, STAGED_ORDERS, Table
 from tallyhouse.sources.storage import output_folder
+from tallyhouse.sources.versions import open_snapshot
 from tallyhouse.streaming import intake, live_reports
-from tallyhouse.streaming.feeds import Destination, ExportFeed, follow_export, follow_table
+from tallyhouse.streaming.feeds import Destination, ExportFeed, follow_export, follow_up_to
 
 
 def stream_export_orders(
@@ -44,14 +46,14 @@ def stream_product_prices(
 def stream_order_upserts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Quarantine bad staged lines as they arrive, and keep the latest version of the others."""
     db, into = open_database(spark, folder), Destination(output_folder(spark, target))
-    intake.upsert_orders(db, follow_table(spark, folder, STAGED_ORDERS), into).awaitTermination()
+    intake.upsert_orders(db, _follow(spark, folder, STAGED_ORDERS, into), into).awaitTermination()
     return intake.CURRENT_ORDERS.read(spark, into.folder)
 
 
 def stream_hourly_intake(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Watch the staged order feed by the hour: volume, repeats, incomplete and backdated rows."""
     into = Destination(output_folder(spark, target))
-    intake.watch_hourly_intake(follow_table(spark, folder, STAGED_ORDERS), into).awaitTermination()
+    intake.watch_hourly_intake(_follow(spark, folder, STAGED_ORDERS, into), into).awaitTermination()
     return intake.HOURLY_INTAKE.read(spark, into.folder)
 
 
@@ -60,7 +62,7 @@ def stream_sales_by_region(
 ) -> DataFrame:
     """Keep the regional sales totals current as order lines arrive."""
     db, into = open_database(spark, folder), Destination(output_folder(spark, target))
-    lines = follow_table(spark, folder, ORDER_DETAIL)
+    lines = _follow(spark, folder, ORDER_DETAIL, into)
     live_reports.track_regional_sales(db, lines, into).awaitTermination()
     totals = live_reports.REGIONAL_SALES.read(spark, into.folder)
     return largest_first(totals, "region_name", "Region")
@@ -71,7 +73,7 @@ def stream_top_customers_per_quarter(
 ) -> DataFrame:
     """Keep each quarter's five best customers current as order lines and returns arrive."""
     db, into = open_database(spark, folder), Destination(output_folder(spark, target))
-    lines = follow_table(spark, folder, ORDER_DETAIL)
+    lines = _follow(spark, folder, ORDER_DETAIL, into)
     live_reports.track_quarterly_leaders(db, lines, into).awaitTermination()
     return leader_board(live_reports.QUARTERLY_LEADERS.read(spark, into.folder))
 
@@ -81,14 +83,18 @@ def stream_longest_order_gap(
 ) -> DataFrame:
     """Keep each customer's longest gap between orders current while lines arrive in any order."""
     into = Destination(output_folder(spark, target))
-    lines = follow_table(spark, folder, ORDER_DETAIL)
+    lines = _follow(spark, folder, ORDER_DETAIL, into)
     live_reports.track_longest_gaps(lines, into).awaitTermination()
     return live_reports.LONGEST_GAPS.read(spark, into.folder)
 
 
+def _follow(spark: SparkSession, folder: str, table: Table, into: Destination) -> DataFrame:
+    return follow_up_to(open_snapshot(spark, folder), table, into.folder)
+
+
 def _export(
     spark: SparkSession, folder: str, export_folder: str | None, into: Destination
 ) -> ExportFeed:
     if export_folder is None:
-        return ExportFeed(follow_table(spark, folder, EXPORT_LINES))
+        return ExportFeed(_follow(spark, folder, EXPORT_LINES, into))
     return follow_export(spark, export_folder, into.folder)

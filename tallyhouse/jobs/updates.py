@@ -1,7 +1,7 @@
 """Bring a stored database up to date from the landed export or from staged changes.
 
-A merge reads ``folder`` and writes the new table to ``target``. The old table stays whole until
-the new one is, so a job that stopped halfway is simply run again.
+A merge reads ``folder`` and publishes all that it writes as one version of ``target``, so a job
+that stopped halfway is simply run again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import UNCHANGED, apply_changes, merge_rows, with_actions
 from tallyhouse.plans import changes, histories
+from tallyhouse.plans.publishing import Publication, publish_rows
 from tallyhouse.plans.reports import QUARTERLY_KEY, Reports
-from tallyhouse.sources.database import (
-    Database,
-    append_rows,
-    open_database,
-    replace_partitions,
-    table_path,
-    write_table,
-)
+from tallyhouse.sources.database import Database, open_database, write_table
 from tallyhouse.sources.export_files import landed_records
-from tallyhouse.sources.schema import CUSTOMER, ORDER_DETAIL, PRODUCT, STAGED_ORDERS, Table
-from tallyhouse.sources.storage import is_complete, materialize, output_folder, same_folder
+from tallyhouse.sources.schema import (
+    CUSTOMER,
+    ORDER_DETAIL,
+    PRODUCT,
+    STAGED_ORDERS,
+    WRITE_OPTIONS,
+    Table,
+)
+from tallyhouse.sources.storage import materialize, output_folder, same_folder
+from tallyhouse.sources.versions import Draft, plain_path
 
 QUARTERLY_REPORT = "quarterly_sales"
 
@@ -45,12 +47,18 @@ def append_export_orders(spark: SparkSession, folder: str, target: str | None =
     If ``target`` is ``folder`` itself, only the new lines are written. Running again is safe
     either way, because lines that did arrive then count as stored.
     """
-    db, target = open_database(spark, folder), output_folder(spark, target)
-    new_lines = changes.new_order_lines(db, landed_records(spark, folder))
-    if same_folder(spark, folder, target):
-        append_rows(new_lines, target, ORDER_DETAIL.name)
-    else:
-        write_table(db.lines.unionByName(new_lines), target, ORDER_DETAIL.name)
+    target = output_folder(spark, target)
+    with Publication(spark, folder) as in_place:
+        db = Database.of(in_place.base)
+        new_lines = changes.new_order_lines(db, landed_records(spark, folder))
+        if not same_folder(spark, folder, target):
+            publish_rows(db.lines.unionByName(new_lines), target, ORDER_DETAIL)
+        elif ORDER_DETAIL.name not in in_place.base.tables:
+            # A plain table stays plain, for the streams that follow its folder.
+            writer = new_lines.write.options(**WRITE_OPTIONS[ORDER_DETAIL])
+            writer.parquet(plain_path(folder, ORDER_DETAIL.name), mode="append")
+        elif not new_lines.isEmpty():
+            in_place.append(ORDER_DETAIL, new_lines)
     return new_lines
 
 
@@ -61,11 +69,12 @@ def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None =
     """
     db, target = open_database(spark, folder), output_folder(spark, target, folder)
     validated = materialize(changes.validate_staged(db, STAGED_ORDERS, db[STAGED_ORDERS]))
-    write_table(changes.refused(validated), target, "refused_orders")
     winners = changes.latest_versions(changes.accepted(validated))
     merged = materialize(merge_rows(db.lines, winners, ORDER_DETAIL.key))
-    write_table(merged.where(F.col("action") != UNCHANGED), target, f"{ORDER_DETAIL.name}_changes")
-    write_table(merged.drop("action"), target, ORDER_DETAIL.name)
+    with Publication(spark, target) as publication:
+        publication.write("refused_orders", changes.refused(validated))
+        publication.write(f"{ORDER_DETAIL.name}_changes", merged.where(F.col("action") != UNCHANGED))
+        publication.replace(db.with_tables({ORDER_DETAIL: merged}), [ORDER_DETAIL])
     return merged
 
 
@@ -74,19 +83,18 @@ def refresh_quarterly_sales(
 ) -> DataFrame:
     """Apply the staged order lines to the quarterly report in ``target``; return what changed.
 
-    The report is first built from the stored lines unless it is there and complete. After that,
-    only affected customers are summed again and only affected years are rewritten.
+    The report is first built from the stored lines unless it is there. After that, only affected
+    customers are summed again and only affected years are rewritten.
     """
-    db, target = open_database(spark, folder), output_folder(spark, target)
-    path = table_path(target, QUARTERLY_REPORT)
-    from_scratch = Reports(db).quarterly_customer_sales()
-    if not is_complete(spark, path):
-        write_table(from_scratch, target, QUARTERLY_REPORT, partition_by=["Year"])
-    report = spark.read.schema(from_scratch.schema).parquet(path)
-
-    revised = materialize(changes.quarterly_revisions(db, report))
-    years = revised.agg(F.collect_set("Year")).first()[0]
-    replace_partitions(apply_changes(report, revised, QUARTERLY_KEY).dropna(), path, "Year", years)
+    db = open_database(spark, folder)
+    with Draft(spark, output_folder(spark, target)) as draft:
+        if QUARTERLY_REPORT not in draft.base.tables:
+            draft.write_slices(QUARTERLY_REPORT, Reports(db).quarterly_customer_sales(), "Year")
+        report = draft.snapshot.read(QUARTERLY_REPORT)
+        revised = materialize(changes.quarterly_revisions(db, report))
+        if years := revised.agg(F.collect_set("Year")).first()[0]:
+            current = apply_changes(report, revised, QUARTERLY_KEY).dropna()
+            draft.write_slices(QUARTERLY_REPORT, current, "Year", years)
     return revised.select(*QUARTERLY_KEY, "OldTotal", F.col("Total").alias("NewTotal"))
 
 
@@ -103,6 +111,8 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merge(db: Database, table: Table, changed: DataFrame, target: str) -> DataFrame:
     """Store the changes beside the table as an audit trail, then the table with them applied."""
-    changed = write_table(changed, target, f"{table.name}_changes")
-    merged = write_table(apply_changes(db[table], changed, table.key), target, table.name)
-    return with_actions(merged, changed, table.key)
+    with Publication(db.spark, target) as publication:
+        changed = publication.write(f"{table.name}_changes", changed)
+        merged = db.with_tables({table: apply_changes(db[table], changed, table.key)})
+        publication.replace(merged, [table])
+    return with_actions(publication.database[table], changed, table.key)

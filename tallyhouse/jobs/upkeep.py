@@ -1,18 +1,17 @@
-"""Jobs that work on all six tables at once: merge an export, repair them, or review a reload."""
+"""Jobs that work on the whole database: merge an export, repair it, or review a reload."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merging import with_actions
+from tallyhouse.operators.merging import INSERTED, UNCHANGED, with_actions
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans import changes, upkeep
-from tallyhouse.plans.integrity import require_sound
 from tallyhouse.plans.listings import as_text
 from tallyhouse.plans.normalize import normalize
-from tallyhouse.session import run_concurrently
-from tallyhouse.sources.database import Database, open_database, write_database, write_table
+from tallyhouse.plans.publishing import Publication, publish
+from tallyhouse.sources.database import open_database, write_table
 from tallyhouse.sources.export_files import landed_records, read_records
-from tallyhouse.sources.schema import STORED_TABLES, Table
+from tallyhouse.sources.schema import DIMENSIONS, ORDER_DETAIL, STORED_TABLES, Table
 from tallyhouse.sources.storage import materialize, output_folder, scratch_scope
 
 
@@ -22,17 +21,17 @@ def load_export_incrementally(
     """Merge an export into all six stored tables, keeping their ids, and write them to ``target``.
 
     Reads the files in ``export_folder``, or without one the ``export_lines`` table. Nothing is
-    written unless the checks pass. Returns every written row as text, with its action.
+    published unless the checks pass. Returns every written row as text, with its action.
     """
     db, target = open_database(spark, folder), output_folder(spark, target, folder)
     merged, changed = changes.merge_export(db, _records(spark, folder, export_folder))
-    merged.load(*STORED_TABLES)
-    require_sound(merged, references_of=changed)
-    written = write_database(merged, target)
-    return union_all(
-        as_text(with_actions(written[table], changed[table], table.key), table, "action")
-        for table in STORED_TABLES
-    )
+    written = publish(merged, target, references=changed)
+    labelled = {t: with_actions(written[t], changed[t], t.key) for t in DIMENSIONS}
+    # New lines follow all stored ones, so their ids tell them apart without a join.
+    is_new = F.col(ORDER_DETAIL.key) >= changed.lines.agg(F.min(ORDER_DETAIL.key)).scalar()
+    action = F.when(is_new, INSERTED).otherwise(UNCHANGED)
+    labelled[ORDER_DETAIL] = written.lines.withColumn("action", action)
+    return union_all(as_text(rows, table, "action") for table, rows in labelled.items())
 
 
 def repair_database(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -41,22 +40,17 @@ def repair_database(spark: SparkSession, folder: str, target: str | None = None)
     Those go, whole and with their reason, to one ``<table>_quarantine`` each. Returns the outcome
     of every row, as read back.
     """
-    target = output_folder(spark, target, folder)
-    judged = upkeep.judge_references(open_database(spark, folder))
-    is_kept = F.isnull("broken_column")
+    db, target = open_database(spark, folder), output_folder(spark, target, folder)
+    with scratch_scope(spark), Publication(spark, target) as publication:
+        quarantine = upkeep.write_repaired(db, publication)
+    copy = publication.database
 
-    def set_aside(table: Table) -> DataFrame:
-        quarantined = write_table(judged[table].where(~is_kept), target, f"{table.name}_quarantine")
-        both = union_all([copy[table].withColumn("outcome", F.lit(upkeep.KEPT)), quarantined])
+    def outcomes(table: Table) -> DataFrame:
+        both = union_all([copy[table].withColumn("outcome", F.lit(upkeep.KEPT)), quarantine[table]])
         identity = [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id")]
         return both.select(*identity, "outcome", "broken_column")
 
-    with scratch_scope(spark):
-        kept = Database(spark, lambda table: judged[table].where(is_kept).select(table.columns))
-        kept.load(*STORED_TABLES)
-        require_sound(kept)
-        copy = write_database(kept, target)
-        return union_all(run_concurrently(spark, set_aside, STORED_TABLES))
+    return union_all(map(outcomes, STORED_TABLES))
 
 
 def review_reload(

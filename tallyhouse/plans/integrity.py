@@ -33,26 +33,35 @@ def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
     return union_all(_column_counts(db[table], table) for table in tables)
 
 
-def require_sound(
-    db: Database, references_of: Database | None = None, generated_keys: bool = False
+def require_keys_and_references(
+    db: Database,
+    keyed: Iterable[Table] = STORED_TABLES,
+    referring: Iterable[Table] = STORED_TABLES,
+    children: Database | None = None,
 ) -> None:
-    """Raise unless the six tables have unique keys, no nulls and no dangling references.
+    """Raise unless the ``keyed`` tables repeat no key and the ``referring`` ones have no orphans.
 
-    With ``references_of``, only the references of those rows have to hold. ``generated_keys``
-    says that the keys are fresh row numbers, which no shuffle has to prove unique.
+    ``children`` is as in ``missing_parents``. Both checks run as one job.
     """
-    counts = union_all(_column_counts(db[table], table, generated_keys) for table in STORED_TABLES)
-    counts = counts.withColumnsRenamed({"null_rows": "nulls", "repeated_keys": "repeated keys"})
-    flaws = counts.unpivot(["table_name", "column_name"], ["nulls", "repeated keys"], "flaw", "n")
-    orphans = (
-        missing_parents(db, STORED_TABLES, references_of)
-        .groupBy("child_table", "child_column", F.lit("orphans"))
-        .agg(F.sum("orphan_rows"))
-    )
-    # At most three findings per declared column.
-    if findings := sorted(flaws.union(orphans).where("n > 0").collect()):
-        messages = [f"{table}.{column} has {n} {flaw}" for table, column, flaw, n in findings]
-        raise IntegrityError("; ".join(messages))
+    findings = [_surplus_rows(db[table], table) for table in keyed]
+    if referring := [table for table in referring if table.parents]:
+        orphans = missing_parents(db, referring, children).groupBy("child_table", "child_column")
+        findings.append(orphans.agg(F.sum("orphan_rows"), F.lit("orphans")))
+    if not findings:
+        return
+    # At most two findings per declared column.
+    flaws = union_all(rows.toDF("table", "column", "n", "flaw") for rows in findings).where("n > 0")
+    if messages := [f"{table}.{column} has {n} {flaw}" for table, column, n, flaw in flaws.collect()]:
+        raise IntegrityError("; ".join(sorted(messages)))
+
+
+def _surplus_rows(rows: DataFrame, table: Table) -> DataFrame:
+    """Neighbouring keys are shuffled as the bits of one number, so dense ids cost a 64th."""
+    key = F.col(table.key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
+    surplus = (F.count(key) - F.bit_count(F.bit_or(bit))).alias("surplus")
+    words = rows.groupBy(F.shiftright(key, 6)).agg(surplus)
+    return words.agg(F.lit(table.name), F.lit(table.key), F.sum("surplus"), F.lit("repeated keys"))
 
 
 def _orphans(rows: DataFrame, db: Database, child: Table, parent: Table) -> DataFrame:
@@ -66,11 +75,10 @@ def _orphans(rows: DataFrame, db: Database, child: Table, parent: Table) -> Data
     )
 
 
-def _column_counts(rows: DataFrame, table: Table, known_unique: bool = False) -> DataFrame:
+def _column_counts(rows: DataFrame, table: Table) -> DataFrame:
     filled = [F.count(column).alias(f"filled_{column}") for column in table.columns]
-    keys = [] if known_unique else [table.key]
-    per_key = rows.groupBy(*keys).agg(F.count("*").alias("copies"), *filled)
-    repeats = {key: f"greatest(filled_{key} - 1, 0)" for key in keys}
+    per_key = rows.groupBy(table.key).agg(F.count("*").alias("copies"), *filled)
+    repeats = {table.key: f"greatest(filled_{table.key} - 1, 0)"}
     counts = ", ".join(
         f"""named_struct(
             'table_name', '{table.name}',

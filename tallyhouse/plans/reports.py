@@ -4,18 +4,20 @@ Where rounding happens differs from report to report and decides their ranks: co
 ranked before rounding, customers after it, and months by the sum of rounded lines.
 """
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
-from tallyhouse.functions.money import round_money
+from tallyhouse.functions.money import AMOUNT, round_money
 from tallyhouse.operators.ranking import first_rows, rank_small_groups, top_ranked
-from tallyhouse.operators.reshaping import repeat_rows
+from tallyhouse.operators.reshaping import repeat_rows, union_all
 from tallyhouse.plans.gaps import longest_gaps
 from tallyhouse.plans.sales import (
     customer_totals,
+    customers_called,
     named_customers,
     quarterly_totals,
     total_by,
@@ -24,8 +26,10 @@ from tallyhouse.plans.sales import (
     with_customer,
     with_region,
 )
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.database import Database
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import materialize, scratch_scope
+from tallyhouse.sources.versions import Draft
 
 TOP_PLACES = 5
 MAX_IDS_IN_FILTER = 1_000
@@ -158,13 +162,49 @@ class Reports:
         return dearest.select("place", "product_id", "product_name", "unit_price")
 
 
+# The reports that take no parameter, and the column whose sum serves as their control total.
+PUBLISHED_REPORTS = {
+    Reports.sales_by_customer: "Total",
+    Reports.sales_by_region: "Total",
+    Reports.sales_by_country: "Total",
+    Reports.country_rank_in_region: "CountryTotal",
+    Reports.top_country_per_region: "CountryTotal",
+    Reports.quarterly_customer_sales: "Total",
+    Reports.top_customers_per_quarter: "Total",
+    Reports.monthly_sales_rank: "Total",
+    Reports.longest_order_gap: "MaxDaysWithoutOrder",
+    Reports.customer_names: None,
+}
+
+
+def write_reports(db: Database, draft: Draft) -> DataFrame:
+    """Write the ``PUBLISHED_REPORTS`` to ``draft``. Seven share one pass over the order lines.
+
+    Returns the rows and the control total of each report as it was written.
+    """
+    reports = Reports(db)
+
+    def write(report: Callable[[Reports], DataFrame]) -> DataFrame:
+        measure = PUBLISHED_REPORTS[report]
+        figure = F.col(measure) if measure else F.lit(None)
+        return draft.write(report.__name__, report(reports)).agg(
+            F.lit(report.__name__).alias("report"),
+            F.count("*").alias("row_count"),
+            F.sum(figure.cast(AMOUNT)).cast("double").alias("control_total"),
+        )
+
+    with scratch_scope(db.spark):
+        reports.store_shared_totals()
+        return union_all(run_concurrently(db.spark, write, PUBLISHED_REPORTS))
+
+
 def lines_of_customer(db: Database, name: str, max_ids: int = MAX_IDS_IN_FILTER) -> DataFrame:
     """The order lines of all customers called ``name``, which is only ever a value.
 
     Up to ``max_ids`` namesakes become a filter that reaches the Parquet scan, so the other lines
     are never shuffled. A more common name is resolved by a join.
     """
-    namesakes = named_customers(db).where(F.col("name") == F.lit(name)).select("customer_id")
+    namesakes = customers_called(db, name)
     ids = [row.customer_id for row in namesakes.take(max_ids + 1)]
     if len(ids) <= max_ids:
         return db.lines.where(F.col("customer_id").isin(ids))

@@ -6,7 +6,8 @@ lines then reaches that join as one row.
 
 No join here is hinted. Customers and products grow with the data, so Spark broadcasts a table
 only where it measures small, and otherwise shuffles and splits the hot keys. Stored tables are
-joined one at a time, because Spark knows the size of a table but not that of a join.
+joined one at a time, because Spark knows the size of a table but not that of a join. Lines that
+are stored in buckets meet their products without any shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tallyhouse.functions.dates import quarter_start
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import full_name
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.name_index import is_called
 
 
 def valued_lines(db: Database, lines: DataFrame | None = None) -> DataFrame:
@@ -23,8 +25,11 @@ def valued_lines(db: Database, lines: DataFrame | None = None) -> DataFrame:
 
     ``lines`` stands in for the stored order lines, for example with one batch of a stream.
     """
-    lines = db.lines if lines is None else lines
-    return lines.join(db.products, "product_id").withColumn("amount", line_amount())
+    if lines is None and db.bucketed_lines:
+        joined = db.bucketed_lines.with_products()
+    else:
+        joined = (db.lines if lines is None else lines).join(db.products, "product_id")
+    return joined.withColumn("amount", line_amount())
 
 
 def purchases(db: Database) -> DataFrame:
@@ -63,6 +68,13 @@ def named_customers(db: Database) -> DataFrame:
     return db.customers.withColumn("name", full_name())
 
 
+def customers_called(db: Database, name: str) -> DataFrame:
+    """The id of every customer with exactly this full name, from the index if there is one."""
+    if db.name_index is None:
+        return db.customers.where(is_called(name)).select("customer_id")
+    return db.name_index.where(F.col("name") == name).select("customer_id")
+
+
 def with_customer(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns and the ``name`` of each row's customer."""
     return rows.join(named_customers(db), "customer_id", how)

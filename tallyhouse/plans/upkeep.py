@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshaping import union_all
+from tallyhouse.plans.publishing import Publication
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import STORED_TABLES, Table
 from tallyhouse.sources.storage import materialize
@@ -38,6 +40,20 @@ def judge_references(db: Database) -> Database:
     return judged
 
 
+def write_repaired(db: Database, publication: Publication) -> dict[Table, DataFrame]:
+    """Write the rows that ``judge_references`` keeps as the six tables, and prove their references.
+
+    The others go to one ``<table>_quarantine`` each, and are returned as read back.
+    """
+    judged, is_kept = judge_references(db), F.isnull("broken_column")
+    publication.replace(Database(db.spark, lambda t: judged[t].where(is_kept)), references=True)
+
+    def set_aside(table: Table) -> DataFrame:
+        return publication.write(f"{table.name}_quarantine", judged[table].where(~is_kept))
+
+    return dict(zip(STORED_TABLES, run_concurrently(db.spark, set_aside, STORED_TABLES)))
+
+
 def compare_loads(old: Database, new: Database) -> DataFrame:
     """Per table and natural key: each side's rows and highest id, and what a reload would do."""
     return union_all(_compare(old, new, table) for table in STORED_TABLES)

@@ -1,42 +1,55 @@
-"""A database is a folder with one Parquet table, ``<name>.parquet``, per declared table."""
+"""A database is a folder of Parquet tables: published in versions, or plain as ``<name>.parquet``."""
 
-from collections.abc import Callable, Iterable, Sequence
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cached_property
 from threading import Lock
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import run_concurrently, warn_if_hot_keys_stay_whole
 from tallyhouse.sources import schema
+from tallyhouse.sources.buckets import BucketedLines, open_buckets
+from tallyhouse.sources.name_index import open_index
 from tallyhouse.sources.schema import STORED_TABLES, Table, require_schema
-from tallyhouse.sources.storage import materialize, rewriting
-
-# Ids are handed out by name, so a customer's lines can lie anywhere. With a Bloom filter per row
-# group, the one-customer reports skip nearly all of the table all the same.
-_WRITE_OPTIONS = {
-    schema.ORDER_DETAIL.name: {
-        "parquet.bloom.filter.enabled#customer_id": "true",
-        "parquet.bloom.filter.adaptive.enabled": "true",
-        "parquet.bloom.filter.max.bytes": str(2 * 2**20),
-    }
-}
+from tallyhouse.sources.versions import Draft, Snapshot, open_snapshot
 
 
 class Database:
     """The declared tables as DataFrames, each loaded when it is first used.
 
     ``source`` decides where they come from, so the same plans run on a Parquet folder, on catalog
-    tables (``lambda table: spark.table(table.name)``) or over JDBC.
+    tables (``lambda table: spark.table(table.name)``) or over JDBC. Only tables that are
+    exactly those of a folder have a ``snapshot``, through which its buckets and index are found.
     """
 
-    def __init__(self, spark: SparkSession, source: Callable[[Table], DataFrame]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Callable[[Table], DataFrame],
+        snapshot: Snapshot | None = None,
+    ):
         warn_if_hot_keys_stay_whole(spark)
-        self.spark = spark
+        self.spark, self.snapshot = spark, snapshot
         self._source = source
         self._loaded: dict[Table, DataFrame] = {}
         self._loading: dict[Table, Lock] = {}
 
+    @classmethod
+    def of(cls, snapshot: Snapshot, verify: bool = False) -> Database:
+        """The tables of one version, as in ``open_database``."""
+
+        def read(table: Table) -> DataFrame:
+            if verify:
+                files = snapshot.spark.read.parquet(*snapshot.locations(table.name), mergeSchema=True)
+                require_schema(table, files.schema)
+            return snapshot.read(table.name, table.schema)
+
+        return cls(snapshot.spark, read, snapshot)
+
     def __getitem__(self, table: Table) -> DataFrame:
         with self._loading.setdefault(table, Lock()):
             if table not in self._loaded:
@@ -47,6 +60,18 @@ class Database:
         """Load ``tables`` now, side by side."""
         return run_concurrently(self.spark, self.__getitem__, tables)
 
+    def with_tables(self, tables: Mapping[Table, DataFrame]) -> Database:
+        """These ``tables`` in the place of their namesakes, and all others as they are."""
+        return Database(self.spark, lambda table: tables[table] if table in tables else self[table])
+
+    @cached_property
+    def bucketed_lines(self) -> BucketedLines | None:
+        return self.snapshot and open_buckets(self.snapshot)
+
+    @cached_property
+    def name_index(self) -> DataFrame | None:
+        return self.snapshot and open_index(self.snapshot)
+
     @property
     def regions(self) -> DataFrame:
         return self[schema.REGION]
@@ -72,85 +97,49 @@ class Database:
         return self[schema.ORDER_DETAIL]
 
 
-def table_path(folder: str, name: str) -> str:
-    """Where the table ``name`` lies in ``folder``. It may be one file or a folder of files."""
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
-def open_database(spark: SparkSession, folder: str, verify: bool = False) -> Database:
-    """Read the tables in ``folder`` with their declared schemas.
+def open_database(
+    spark: SparkSession, folder: str, verify: bool = False, version: int | None = None
+) -> Database:
+    """Read the tables in ``folder`` with their declared schemas, all of one ``version``.
 
-    With ``verify``, the footers of all files are compared with the declaration first, because
-    Parquet would quietly read a missing column as nulls.
+    By default that is the current one. With ``verify``, the footers of all files are compared with
+    the declaration first, because Parquet would quietly read a missing column as nulls.
     """
-
-    def read(table: Table) -> DataFrame:
-        path = table_path(folder, table.name)
-        if verify:
-            require_schema(table, spark.read.parquet(path, mergeSchema=True).schema)
-        return spark.read.schema(table.schema).parquet(path)
-
-    return Database(spark, read)
-
-
-def database_version(spark: SparkSession, folder: str) -> str:
-    """A digest of the names, sizes and times of the six tables' files. No file is opened."""
-    paths = [table_path(folder, table.name) for table in STORED_TABLES]
-    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
+    return Database.of(open_snapshot(spark, folder, version), verify)
 
 
 def write_table(
     rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the table ``name`` in ``folder``, leave the others alone, and read it back."""
-    path = table_path(folder, name)
-    _writer(rows, name).parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    """Publish a derived table in ``folder``, leave the others alone, and read it back."""
+    with Draft(rows.sparkSession, folder) as draft:
+        return draft.write(name, rows, partition_by)
 
 
-def append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Add ``rows`` to the table ``name``, which must be a folder of files."""
-    _writer(rows, name).parquet(table_path(folder, name), mode="append")
+def file_identity() -> Column:
+    """The ``file`` that a scanned row comes from: its path, its size and when it was written."""
+    path, size, time = (F.col(f"_metadata.file_{x}") for x in ("path", "size", "modification_time"))
+    return F.concat_ws(" ", path, size, F.unix_micros(time)).alias("file")
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str, values: Sequence[int]) -> None:
-    """Rewrite the partitions of ``path`` where ``column`` has one of ``values``, from ``rows``.
+def table_files(snapshot: Snapshot, *tables: Table) -> DataFrame:
+    """The ``path`` and the ``file_identity`` of each file of ``tables``. No file is opened."""
+    paths = [path for table in tables for path in snapshot.locations(table.name)]
+    files = snapshot.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", file_identity())
 
-    ``rows`` may be derived from the table itself, because they are copied before any is replaced.
-    """
-    copy = materialize(rows.where(F.col(column).isin(list(values))).hint("rebalance", column))
 
-    def replace(value: int) -> None:
-        partition = copy.where(F.col(column) == value).drop(column)
-        partition.write.parquet(f"{path}/{column}={value}", mode="overwrite")
+def files_digest(files: DataFrame) -> str:
+    """A short text that changes when any of these ``table_files`` comes, goes or is rewritten."""
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("file"))))).first()[0]
 
-    with rewriting(rows.sparkSession, path):
-        run_concurrently(rows.sparkSession, replace, values)
 
-
-def write_database(
-    db: Database, folder: str, tables: Iterable[Table] = STORED_TABLES, afresh: bool = False
-) -> Database:
-    """Replace ``tables`` in ``folder`` with those of ``db`` and open the result.
-
-    All sources are opened before anything is written, so a bad one leaves the target as it was.
-    ``afresh`` then empties all six target tables, so no old row is ever seen beside a new one.
-    """
-    spark, tables = db.spark, list(tables)
-    db.load(*tables)
-    if afresh:
-        write_database(Database(spark, lambda table: no_rows(spark, table.schema)), folder)
-    run_concurrently(spark, lambda table: write_table(db[table], folder, table.name), tables)
-    return open_database(spark, folder)
+def database_state(db: Database, tables: Iterable[Table] = STORED_TABLES) -> str:
+    """The ``files_digest`` of the tables of a folder."""
+    return files_digest(table_files(db.snapshot, *tables))
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """An empty table, built without starting a Python worker."""
+    """A table that Spark knows to be empty, built without starting a Python worker."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
-    return spark.range(0).select(*nulls)
-
-
-def _writer(rows: DataFrame, name: str) -> DataFrameWriter:
-    return rows.write.options(**_WRITE_OPTIONS.get(name, {}))
+    return spark.range(0).select(*nulls).limit(0)

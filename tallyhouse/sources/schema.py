@@ -4,7 +4,7 @@ Six of them form the stored database::
 
     dim_region <- dim_country <- dim_customer <- order_detail -> dim_product -> dim_category
 
-The others feed it or record its use.
+The others feed it, hold what has left it, or record its use.
 """
 
 from __future__ import annotations
@@ -40,6 +40,7 @@ class Table:
     types: Mapping[str, DataType]
     named_by: tuple[str, ...] = ()
     parents: tuple[Table, ...] = field(default=(), repr=False)
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -54,6 +55,11 @@ class Table:
     def attributes(self) -> list[str]:
         return self.columns[1:]
 
+    @property
+    def required(self) -> list[str]:
+        """The columns that a published table never leaves null."""
+        return [column for column in self.columns if column not in self.optional]
+
     @property
     def schema(self) -> StructType:
         return StructType([StructField(name, kind) for name, kind in self.types.items()])
@@ -112,6 +118,13 @@ ORDER_DETAIL = Table(
     parents=(CUSTOMER, PRODUCT),
 )
 
+ORDER_ARCHIVE = Table(
+    "order_archive",
+    {**ORDER_DETAIL.types, "unit_price": PRICE, "country_id": _LONG},
+    optional=("customer_id", "unit_price", "country_id"),
+)
+CUSTOMER_MERGES = Table("customer_merges", {"customer_id": _LONG, "survivor_id": _LONG})
+
 STAGED_ORDERS = Table(
     "staged_orders", {**ORDER_DETAIL.types, "changed_at": _MOMENT}, parents=ORDER_DETAIL.parents
 )
@@ -137,6 +150,16 @@ DIMENSIONS = (REGION, COUNTRY, CUSTOMER, CATEGORY, PRODUCT)
 STORED_TABLES = (*DIMENSIONS, ORDER_DETAIL)
 STAGED_TABLES = (STAGED_ORDERS, STAGED_CUSTOMERS)
 
+# Ids are handed out by name, so a customer's lines can lie anywhere. With a Bloom filter per row
+# group, the one-customer reports skip nearly all of the table all the same.
+WRITE_OPTIONS = {
+    ORDER_DETAIL: {
+        "parquet.bloom.filter.enabled#customer_id": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2 * 2**20),
+    }
+}
+
 # The six tables and their columns, in declared order, as reports and SQLite files spell them.
 BUSINESS_NAMES = {
     REGION: ("Region", ("RegionID", "Region")),

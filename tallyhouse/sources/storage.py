@@ -18,7 +18,6 @@ from tallyhouse.session import runs_on_one_machine
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_REWRITING = "_REWRITING"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -93,19 +92,7 @@ def same_folder(spark: SparkSession, one: str, other: str) -> bool:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to ``folder`` ran to its end."""
-    file_system, success = locate(spark, f"{folder}/_SUCCESS")
-    _, unfinished = locate(spark, f"{folder}/{_REWRITING}")
-    return file_system.exists(success) and not file_system.exists(unfinished)
-
-
-@contextmanager
-def rewriting(spark: SparkSession, folder: str) -> Iterator[None]:
-    """Mark ``folder`` as incomplete until the block has run to its end."""
-    file_system, marker = locate(spark, f"{folder}/{_REWRITING}")
-    if not file_system.createNewFile(marker):
-        raise RuntimeError(f"{folder} is already being rewritten.")
-    yield
-    file_system.delete(marker, False)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

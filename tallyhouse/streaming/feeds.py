@@ -6,10 +6,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallyhouse.sources.database import table_path
 from tallyhouse.sources.export_files import parse_records
 from tallyhouse.sources.schema import Table
-from tallyhouse.sources.storage import locate
+from tallyhouse.sources.storage import create_once, entry_names, glob_literal, locate
+from tallyhouse.sources.versions import Snapshot, open_snapshot, plain_path
 from tallyhouse.streaming.deliveries import Deliveries, WatchedQuery
 
 BYTES_PER_BATCH = 64 * 2**30
@@ -18,9 +18,33 @@ BYTES_PER_BATCH = 64 * 2**30
 def follow_table(
     spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The rows of ``table`` in ``folder``, with its declared schema, as its files arrive."""
+    """The rows of a plain ``table`` in ``folder``, with its declared schema, as its files arrive."""
+    if table.name in open_snapshot(spark, folder).tables:
+        raise ValueError(f"{table.name} is published in versions; see Destination.after_each_version.")
     # A stream only accepts a table that is a single file if it is named by a pattern.
-    pattern = table_path(folder, f"{{{table.name}}}")
+    pattern = plain_path(folder, f"{{{table.name}}}")
+    return _reader(spark, bytes_per_batch).schema(table.schema).parquet(pattern)
+
+
+def follow_up_to(
+    snapshot: Snapshot, table: Table, target: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
+    """The rows of ``table`` up to one version, for a stream in ``target`` that catches up.
+
+    Only committed parts are read. Raises if the table has lost a part that the stream was given
+    before, as its results would then count rows twice or keep rows that are gone.
+    """
+    spark, followed = snapshot.spark, f"{target}/_followed/{table.name}"
+    is_plain = table.name not in snapshot.tables
+    parts = [location.rpartition("/")[2] for location in snapshot.locations(table.name)]
+    known = set(entry_names(spark, followed, "[^.]*"))
+    if not known.issubset(parts):
+        raise ValueError(f"{table.name} was replaced, so its streams need a new target.")
+    for part in set(parts) - known:
+        create_once(spark, f"{followed}/{part}", "")
+    if is_plain:
+        return follow_table(spark, snapshot.folder, table, bytes_per_batch)
+    pattern = f"{glob_literal(snapshot.folder)}/tables/{table.name}/{{{','.join(parts)}}}"
     return _reader(spark, bytes_per_batch).schema(table.schema).parquet(pattern)
 
 
@@ -83,6 +107,17 @@ class Destination:
         triggers = stream.sparkSession._jvm.org.apache.spark.sql.streaming.Trigger
         return WatchedQuery(query, look, triggers.ProcessingTime(self.interval).intervalMs() / 1000)
 
+    def after_each_version(
+        self, spark: SparkSession, folder: str, job: Callable[[SparkSession, str, str], object]
+    ) -> StreamingQuery:
+        """Keep a stream ``job`` current on a published database: run it whenever a version appears.
+
+        Each run reads only the parts that were appended, and joins them to that version's tables.
+        """
+        manifests = _reader(spark, BYTES_PER_BATCH).text(f"{glob_literal(folder)}/versions")
+        name = f"versions_for_{job.__name__}"
+        return self.start(name, manifests, lambda *_: job(spark, folder, self.folder))
+
     def write(self, rows: DataFrame, subfolder: str) -> None:
         """Write ``rows`` as Parquet, in place of an earlier attempt at the same ``subfolder``."""
         rows.write.parquet(f"{self.folder}/{subfolder}", mode="overwrite")

@@ -1,11 +1,13 @@
 """Helpers that write test input and compare results."""
 
+import json
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -68,12 +70,24 @@ def rows(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def table_files(folder: str) -> dict[str, list[Path]]:
+    """The files of each table in ``folder``, found as a reader without this library would."""
+    places = {path.stem: [path] for path in Path(folder).glob("*.parquet")}
+    for newest in sorted(Path(folder).glob("versions/*.json"))[-1:]:
+        for name, entry in json.loads(newest.read_text())["tables"].items():
+            places[name] = [Path(folder, part) for part in entry["parts"]]
+    return {
+        name: [file for path in paths for file in sorted(path.rglob("*.parquet")) or [path]]
+        for name, paths in places.items()
+    }
+
+
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql``, run by DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
-        for path in Path(folder).glob("*.parquet"):
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        for name, files in table_files(folder).items():
+            if name in sql:
+                connection.read_parquet(list(map(str, files))).create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 
@@ -133,6 +147,19 @@ def before_each_write(inspect: Callable[[DataFrame], None]) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the ids of the Spark jobs that it ran."""
+    jobs, tag = [], uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(spark._jsc.sc().statusTracker().getJobIdsForTag(tag))
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changes}

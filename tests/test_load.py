@@ -7,10 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse import open_database
 from tallyhouse.jobs import audits, load, load_sql, streams
 from tallyhouse.plans import normalize
-from tallyhouse.plans.integrity import IntegrityError, require_sound
+from tallyhouse.plans.integrity import IntegrityError
 from tallyhouse.sources import export_files
 from tests.samples import DIRTY_EXPORT, HEADER, SHOP, awkward_tables
 from tests.support import (
@@ -161,15 +160,6 @@ def test_an_unsound_load_publishes_nothing(spark, dirty_files, tmp_path, monkeyp
     assert stored(target) == SHOP
 
 
-def test_repeated_keys_and_nulls_are_violations(spark, tmp_path):
-    regions = [*SHOP["dim_region"], (1, None)]
-    folder = write_tables(tmp_path, **{**SHOP, "dim_region": regions})
-    with pytest.raises(IntegrityError) as raised:
-        require_sound(open_database(spark, folder))
-    assert "dim_region.region_id has 1 repeated keys" in str(raised.value)
-    assert "dim_region.region_name has 1 nulls" in str(raised.value)
-
-
 def test_resuming_replaces_a_half_written_table_and_nothing_else(spark, tmp_path):
     stopped = {**LOADED, "order_detail": LOADED["order_detail"][2:4]}
     folder = write_tables(tmp_path, export_lines=numbered("export.tsv", DIRTY_EXPORT), **stopped)

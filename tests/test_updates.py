@@ -1,14 +1,13 @@
 """Merges store what they report, and applying the same changes twice equals applying them once."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
 from tallyhouse.jobs import reports_sql, transfer, updates, updates_sql
-from tallyhouse.sources import database
+from tallyhouse.sources import versions
 from tests.samples import HEADER, SHOP, awkward_tables
-from tests.support import assert_same_rows, numbered, rows, sql_rows, write_tables
+from tests.support import assert_same_rows, numbered, rows, sql_rows, table_files, write_tables
 
 NOON = datetime(2025, 1, 1, 12)
 STORED_REPORT = "SELECT Quarter, Year, CustomerID, Total FROM quarterly_sales"
@@ -52,12 +51,15 @@ def test_a_refused_row_is_quarantined_and_hides_no_earlier_one(spark, tmp_path,
     ]
 
 
-@pytest.mark.parametrize("in_place", [False, True])
+@pytest.mark.parametrize("in_place", [None, "published", "plain"])
 def test_only_copies_beyond_the_stored_ones_are_appended(spark, shop, tmp_path, in_place):
     lists = [";".join([entry] * 5) for entry in ("Pin", "Parts", "", "0.5", "4", "20200401")]
     record = "\t".join(["Cy Cox", "3 St", "C", "Corin", "West", *lists])
     folder = write_tables(tmp_path / "db", export_lines=numbered("a.tsv", [HEADER, record]), **SHOP)
-    transfer.replace_table(spark, shop, folder)
+    if in_place == "plain":
+        transfer.read_table(spark, shop).write.parquet(f"{folder}/order_detail.parquet", "overwrite")
+    else:
+        transfer.replace_table(spark, shop, folder)
     target = folder if in_place else str(tmp_path / "target")
     new = [(order_id, 3, 2, date(2020, 4, 1), 4) for order_id in (10, 11)]
 
@@ -86,28 +88,27 @@ def test_a_refreshed_report_equals_a_full_recomputation(spark, tmp_path, target)
 
 def test_a_correction_can_empty_a_year_and_leaves_other_years_alone(spark, tmp_path, target):
     updates.refresh_quarterly_sales(spark, write_tables(tmp_path / "db", **SHOP), target)
-    untouched = Path(target, "quarterly_sales.parquet", "Year=2020")
-    files = sorted(untouched.iterdir())
+    untouched = [f for f in table_files(target)["quarterly_sales"] if f.parent.name.endswith("2020")]
 
     tables = {**SHOP, "staged_orders": [(9, 4, 2, date(2022, 5, 1), 0, NOON)]}
     folder = write_tables(tmp_path / "db", **tables)
     changed = updates.refresh_quarterly_sales(spark, folder, target)
     assert sorted(rows(changed)) == [("Q1", 2021, 4, 3.0, None), ("Q2", 2022, 4, None, 0.0)]
     assert_same_rows(sql_rows(target, STORED_REPORT), recomputed_report(tables, tmp_path))
-    assert sorted(untouched.iterdir()) == files
+    assert untouched and set(untouched) < set(table_files(target)["quarterly_sales"])
 
 
 def test_a_refresh_that_stopped_within_a_year_is_made_good(spark, tmp_path, target, monkeypatch):
     tables = {**SHOP, "staged_orders": [(1, 1, 2, date(2020, 1, 1), 50, NOON)]}
+    updates.refresh_quarterly_sales(spark, write_tables(tmp_path / "db", **SHOP), target)
     folder = write_tables(tmp_path / "db", **tables)
 
-    def clear_the_year_and_stop(*_):
-        for file in Path(target, "quarterly_sales.parquet", "Year=2020").iterdir():
-            file.unlink()
+    def stop(*_):
         raise OSError("stopped by the test")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by"):
-        patch.setattr(database, "run_concurrently", clear_the_year_and_stop)
+        patch.setattr(versions, "create_once", stop)
         updates.refresh_quarterly_sales(spark, folder, target)
+    assert_same_rows(sql_rows(target, STORED_REPORT), recomputed_report(SHOP, tmp_path))
     updates.refresh_quarterly_sales(spark, folder, target)
     assert_same_rows(sql_rows(target, STORED_REPORT), recomputed_report(tables, tmp_path))

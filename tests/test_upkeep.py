@@ -1,5 +1,6 @@
 """Whole-database jobs on tables small enough to work out by hand. All rows are made up."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -58,6 +59,13 @@ def test_an_export_is_merged_into_all_tables_once(spark, folder, tmp_path):
     assert_same_rows(again, [(*row[:3], "unchanged") for row in merged])
 
 
+def test_a_merge_never_joins_the_stored_lines_by_their_id(spark, as_on_a_cluster, folder):
+    steps = []
+    with before_each_write(lambda written: steps.append(plan(written))):
+        steps.append(plan(upkeep.load_export_incrementally(spark, folder)))
+    assert not re.findall(r"Join \[order_id|hashpartitioning\(order_id", "".join(steps))
+
+
 def test_middle_steps_resolve_against_the_stored_parents(spark, folder):
     assert_same_rows(
         rows(load.resume_dimension_load(spark, folder)),
