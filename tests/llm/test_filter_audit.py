@@ -18,6 +18,7 @@ PARTS = ["en", "de", None, ""]
 TEXTS = [(100 + n, junk(n % 40, 120) if n % 3 else prose(0, 200)) for n in range(300)]
 TEXTS += [(500 + n, " ".join(map(str, range(n, 100 + 2 * n - 3)))) for n in range(8)]
 DOCS = [(*row, PARTS[at % len(PARTS)]) for at, row in enumerate(ODD_ROWS + TEXTS)]
+DOCS += [(2**62 + 1, prose(1), "a part of its own")]
 LABELS = [(n, n % 2, int(n % 7 == 0)) for n in range(400)] + [(None, 1, 1), (2, 1, None)]
 
 
