@@ -6,10 +6,13 @@ the shuffles that they have in common.
 
 A text's status is recorded only after its result is complete, and names the *part* that holds it.
 Rows that no status names are never read, so a run that stopped can be resumed.
+
+With a deadline, a union that overruns it is cancelled. The fault may lie with any text that had
+the cluster at that time, so a text only fails once it has overrun the deadline all by itself.
 """
 
 from dataclasses import dataclass, replace
-from itertools import islice
+from itertools import chain, islice
 from uuid import uuid4
 
 import pyarrow as pa
@@ -20,13 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole, first_line
+from tallyhouse.adhoc.deadlines import DeadlineExceeded, raise_if_overdue, within
 from tallyhouse.functions.sql_text import may_vary
 from tallyhouse.operators.lookups import join_lookup, last_per_key
 from tallyhouse.operators.reshaping import union_all
-from tallyhouse.session import MAX_CONCURRENT_JOBS, run_concurrently
-from tallyhouse.sources.storage import locate, scratch_folder
+from tallyhouse.session import run_concurrently
+from tallyhouse.sources.storage import make_folder, scratch_folder
 
-TEXTS_PER_JOB = 16
+# Their product is the number of plans, with their broadcasts, that the application holds at once.
+TEXTS_PER_JOB = 8
+JOBS_AT_ONCE = 3
 
 _QUERY_ERRORS = (RefusedQuery, PySparkException, Py4JJavaError)
 _RESULTS = pa.schema(
@@ -68,31 +74,35 @@ class _Attempt:
         return _Attempt(self.text_id, message=first_line(error), settled=settled)
 
 
-def run_batch(console: SqlConsole, requests: DataFrame, folder: str | None = None) -> BatchResult:
+def run_batch(
+    console: SqlConsole,
+    requests: DataFrame,
+    folder: str | None = None,
+    deadline: float | None = None,
+) -> BatchResult:
     """Run each distinct text in the ``sql`` column of ``requests`` once, to its last row.
 
     Outcomes are kept in ``folder``, and texts that an earlier run settled there are not planned
-    again. It must therefore serve only one state of the tables. A text that may read the clock or
-    a random number gets a new id in each run, so it is always run.
+    again. It must therefore serve only one state of the tables. A text has another id under other SQL
+    settings, and one that may read the clock or a random number gets a new id in each run.
+    ``deadline`` is the number of seconds that a text may take.
     """
     spark, folder = console.spark, folder or scratch_folder(console.spark)
     results_path, statuses_path = f"{folder}/results", f"{folder}/statuses"
     this_run = F.when(may_vary(F.col("sql")), uuid4().hex)
-    requests = requests.withColumn("text_id", F.sha2(F.concat_ws("", "sql", this_run), 256))
+    identity = F.concat_ws("", F.lit(console.settings_digest()), "sql", this_run)
+    requests = requests.withColumn("text_id", F.sha2(identity, 256))
     settled = _read(spark, statuses_path, _STATUSES).where("settled")
     distinct = requests.select("text_id", "sql").fillna("").distinct()
     texts = distinct.join(settled, "text_id", "left_anti").orderBy("sql").toLocalIterator()
     jobs = iter(lambda: list(islice(texts, TEXTS_PER_JOB)), [])
-
-    def run_job(job: list[Row]) -> list[_Attempt]:
-        return _execute([_plan(console, *text) for text in job], results_path)
-
-    while page := list(islice(jobs, MAX_CONCURRENT_JOBS)):
-        done = [vars(attempt) for job in run_concurrently(spark, run_job, page) for attempt in job]
+    while page := list(islice(jobs, JOBS_AT_ONCE)):
+        done = list(map(vars, _run_page(console, page, results_path, deadline)))
         recorded = spark.createDataFrame(pa.Table.from_pylist(done, _STATUSES))
         recorded.coalesce(1).write.parquet(statuses_path, mode="append")
 
-    statuses = last_per_key(_read(spark, statuses_path, _STATUSES), ["text_id"], ["settled"])
+    of_requests = _read(spark, statuses_path, _STATUSES).join(distinct, "text_id", "left_semi")
+    statuses = last_per_key(of_requests, ["text_id"], ["settled"])
     results, named = _read(spark, results_path, _RESULTS), ["text_id", "part"]
     succeeded = F.isnull("message")
     totals = statuses.join(results.groupBy(named).count(), named, "left").select(
@@ -106,9 +116,34 @@ def run_batch(console: SqlConsole, requests: DataFrame, folder: str | None = Non
     return BatchResult(join_lookup(requests, totals, "text_id"), rows)
 
 
+def _run_page(
+    console: SqlConsole, page: list[list[Row]], folder: str, deadline: float | None
+) -> list[_Attempt]:
+    """Run some jobs side by side, and then the texts of those that overran one after another."""
+    overrun = []
+
+    def run(job: list[Row]) -> list[_Attempt]:
+        return within(console.spark, deadline, lambda: _execute([_plan(console, *t) for t in job], folder))
+
+    def in_company(job: list[Row]) -> list[_Attempt]:
+        try:
+            return run(job)
+        except DeadlineExceeded:
+            overrun.extend(job)
+            return []
+
+    def alone(text: Row) -> list[_Attempt]:
+        try:
+            return run([text])
+        except DeadlineExceeded as error:
+            return [_Attempt(text.text_id).failed(error)]
+
+    in_time = run_concurrently(console.spark, in_company, page)
+    return list(chain(*in_time, *map(alone, overrun)))
+
+
 def _read(spark: SparkSession, folder: str, columns: pa.Schema) -> DataFrame:
-    file_system, path = locate(spark, folder)
-    file_system.mkdirs(path)
+    make_folder(spark, folder)
     return spark.read.schema(from_arrow_schema(columns)).parquet(folder, recursiveFileLookup=True)
 
 
@@ -135,6 +170,7 @@ def _execute(attempts: list[_Attempt], folder: str) -> list[_Attempt]:
         rows = union_all(results).hint("rebalance", "text_id")
         rows.withColumn("part", F.lit(part)).write.parquet(f"{folder}/{part}")
     except _QUERY_ERRORS as error:
+        raise_if_overdue()
         if len(attempts) == 1:
             return [attempts[0].failed(error)]
         return [done for attempt in attempts for done in _execute([attempt], folder)]

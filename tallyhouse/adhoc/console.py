@@ -6,12 +6,15 @@ Spark's own parser and analyzer decide what a text is; nothing here parses SQL.
 import json
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import pairwise
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import BUSINESS_NAMES, STORED_TABLES
 
@@ -30,6 +33,8 @@ _SELF_CONTAINED = {
     "CTERelationRef",
     "UnionLoopRef",
 }
+# Settings whose defaults differ from one machine to the next.
+_FROM_THE_ENVIRONMENT = ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")
 
 
 class RefusedQuery(ValueError):
@@ -43,13 +48,17 @@ class SqlConsole:
     """
 
     def __init__(self, db: Database, business_names: bool = False):
-        self.spark = _private_session(db.spark)
-        self._views = {table.name: db[table] for table in STORED_TABLES}
+        self.spark, self._db = _private_session(db.spark), db
+        self._views = {table.name: table for table in STORED_TABLES}
         if business_names:
-            for table, (name, columns) in BUSINESS_NAMES.items():
-                self._views[name] = db[table].select(table.columns).toDF(*columns)
-        for name, rows in self._views.items():
-            _moved_to(self.spark, rows).createTempView(name)
+            self._views |= {name: table for table, (name, _) in BUSINESS_NAMES.items()}
+        self._waiting, self._handing_over = set(self._views), Lock()
+
+    def settings_digest(self) -> str:
+        """A short text that changes with any SQL setting, since many of them change results."""
+        settings = {name: self.spark.conf.get(name) for name in _FROM_THE_ENVIRONMENT}
+        settings |= {k: v for k, v in self.spark.conf.getAll.items() if k.startswith("spark.sql.")}
+        return sha256(json.dumps([self.spark.version, settings], sort_keys=True).encode()).hexdigest()
 
     def query(self, text: str | None) -> DataFrame:
         """The lazy result of ``text``, in Spark SQL. Comments and a closing semicolon may stay.
@@ -62,6 +71,7 @@ class SqlConsole:
         _require_plain_names(parsed)
         _require_no_foreign_code(parsed)
 
+        self._hand_over_views(text)
         try:
             result = self.spark.sql(text)
         except AnalysisException as error:
@@ -73,6 +83,21 @@ class SqlConsole:
         self._require_own_views_only(analyzed)
         return result
 
+    def _hand_over_views(self, text: str) -> None:
+        """Open the tables that ``text`` may name. Only IDENTIFIER can do so without spelling one."""
+        lowered = text.lower()
+        with self._handing_over:
+            wanted = [n for n in self._waiting if n.lower() in lowered or "identifier" in lowered]
+            run_concurrently(self.spark, self._hand_over, wanted)
+
+    def _hand_over(self, name: str) -> None:
+        table = self._views[name]
+        rows = self._db[table]
+        if name != table.name:
+            rows = rows.select(table.columns).toDF(*BUSINESS_NAMES[table][1])
+        _moved_to(self.spark, rows).createTempView(name)
+        self._waiting.remove(name)
+
     def _parse_single_query(self, text: str) -> list[dict]:
         """One grammar rule admits any single statement, the other only a query but no semicolon."""
         parser = self.spark._jsparkSession.sessionState().sqlParser()

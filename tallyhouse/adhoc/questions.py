@@ -74,16 +74,21 @@ def logged_replies(questions: DataFrame) -> DataFrame:
     return latest.select("question", "reply", failure.alias("failure"))
 
 
-def answer(console: SqlConsole, replies: DataFrame, folder: str | None = None) -> DataFrame:
+def answer(
+    console: SqlConsole,
+    replies: DataFrame,
+    folder: str | None = None,
+    deadline: float | None = None,
+) -> DataFrame:
     """Clean and run each reply. Gives a row per result row, or one row if there are none.
 
-    ``folder`` keeps the outcomes between runs, as in ``run_batch``. Replies that are plainly
+    ``folder`` and ``deadline`` are as in ``run_batch``. Replies that are plainly
     not queries are refused on the executors and never fetched.
     """
     cleaned = replies.withColumn("sql", unfence(F.col("reply"))).drop("reply")
     screened = materialize(cleaned.withColumn("message", plain_refusal(F.col("sql"))))
     refused = screened.where(F.isnotnull("message")).withColumn("succeeded", F.lit(False))
-    batch = run_batch(console, screened.where(F.isnull("message")).drop("message"), folder)
+    batch = run_batch(console, screened.where(F.isnull("message")).drop("message"), folder, deadline)
     outcomes = materialize(batch.outcomes)
     answered = batch.rows.join(outcomes, "text_id")
     rowless = outcomes.where(F.nvl("row_count", F.lit(0)) == 0)

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.adhoc import questions
 from tallyhouse.adhoc.batch import run_batch
 from tallyhouse.adhoc.console import SqlConsole
+from tallyhouse.adhoc.deadlines import computed_within
 from tallyhouse.adhoc.questions import LanguageModel
 from tallyhouse.functions.sql_text import is_fenced, runnable_sql, unfence, verdict
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.plans.listings import column_profiles
 from tallyhouse.sources.database import database_state, open_database, write_table
 from tallyhouse.sources.schema import BUSINESS_NAMES, SAVED_QUERIES, SQL_REQUESTS
-from tallyhouse.sources.storage import output_folder, shared_folder
+from tallyhouse.sources.storage import output_folder
 
 # The query that runs when the caller gives none. It shows how the six tables join.
 SALES_BY_REGION_AND_CATEGORY = """
@@ -38,12 +39,15 @@ def adhoc_sql(
     folder: str,
     sql: str = SALES_BY_REGION_AND_CATEGORY,
     business_names: bool = False,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Run one read-only Spark SQL query over the six stored tables. Anything else is refused.
 
     ``business_names`` also allows names in the style of the reports, as in ``Customer.FirstName``.
+    With a ``deadline`` in seconds, the query is run at once, and cancelled if it takes longer.
     """
-    return SqlConsole(open_database(spark, folder), business_names).query(sql)
+    result = SqlConsole(open_database(spark, folder), business_names).query(sql)
+    return result if deadline is None else computed_within(result, deadline)
 
 
 def describe_business_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,38 +58,45 @@ def describe_business_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_saved_queries(
-    spark: SparkSession, folder: str, target: str | None = None, business_names: bool = False
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    business_names: bool = False,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Run every saved query that only reads, and report the size of its result or its error.
 
     The result rows are stored in ``target`` as JSON, by ``query_id``. ``business_names`` is as
-    in ``adhoc_sql``.
+    in ``adhoc_sql``. A query that takes more than ``deadline`` seconds is cancelled and has failed.
     """
     db = open_database(spark, folder)
     sql = runnable_sql(F.col("sql_text"), F.col("from_model"))
     saved = db[SAVED_QUERIES].select("query_id", sql.alias("sql"))
-    batch = run_batch(SqlConsole(db, business_names), saved)
+    batch = run_batch(SqlConsole(db, business_names), saved, deadline=deadline)
     rows = batch.rows.join(batch.outcomes, "text_id").select("query_id", "row_order", "row_json")
     write_table(rows, output_folder(spark, target), "saved_query_results")
     return batch.outcomes.select("query_id", "succeeded", "row_count", "column_count", "message")
 
 
 def answer_questions(
-    spark: SparkSession, folder: str, model: LanguageModel | None = None, keep_in: str | None = None
+    spark: SparkSession,
+    folder: str,
+    model: LanguageModel | None = None,
+    keep_in: str | None = None,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Answer each distinct question of the request log from the tables as they are now.
 
     ``model`` writes the SQL; without one, the reply that the log holds is used. Returns the
-    result rows as JSON, or the reason why there are none. Results are kept in ``keep_in``, by
-    default a folder in shared storage, so that for the rest of the day only new texts are run,
-    unless a table changes.
+    result rows as JSON, or the reason why there are none. With a folder to ``keep_in``, later runs of
+    that day run only new texts, unless a table or a setting changes. Without one, nothing outlives
+    the application. ``deadline`` is as in ``run_saved_queries``.
     """
     db = open_database(spark, folder)
     asked = questions.asked_questions(db[SQL_REQUESTS])
     replies = questions.ask_model(asked, model) if model else questions.logged_replies(asked)
-    keep_in = keep_in or f"{shared_folder(spark).rstrip('/')}/tallyhouse-kept"
-    kept = f"{keep_in}/answers/{date.today()}-{database_state(db)}"
-    return questions.answer(SqlConsole(db), replies, kept)
+    kept = keep_in and f"{keep_in}/answers/{date.today()}-{database_state(db)}"
+    return questions.answer(SqlConsole(db), replies, kept, deadline)
 
 
 def strip_code_fence(spark: SparkSession, folder: str) -> DataFrame:

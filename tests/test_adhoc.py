@@ -1,6 +1,8 @@
 """Ad hoc SQL. The hostile texts, questions and model replies here are made up for the tests."""
 
 import json
+import time
+from concurrent.futures import Future
 from datetime import datetime
 from unittest.mock import patch
 
@@ -9,12 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse import open_database
-from tallyhouse.adhoc.batch import TEXTS_PER_JOB
+from tallyhouse.adhoc.batch import JOBS_AT_ONCE, TEXTS_PER_JOB, run_batch
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole
+from tallyhouse.adhoc.deadlines import DeadlineExceeded, within
 from tallyhouse.jobs import adhoc
-from tallyhouse.session import MAX_CONCURRENT_JOBS
 from tests.samples import SHOP
-from tests.support import rows, sql_result, sql_rows, write_tables
+from tests.support import frame, rows, settings, sql_result, sql_rows, write_tables
 
 
 @pytest.fixture
@@ -178,7 +180,7 @@ def test_hundreds_of_questions_get_as_many_rows_as_in_another_engine(spark, gene
 
     answered = [row for row in found if row[2] is not None]
     counts = ", ".join(f"(SELECT count(*) FROM ({row[1].rstrip('; ')}\n))" for row in answered)
-    assert len(answered) > TEXTS_PER_JOB * MAX_CONCURRENT_JOBS
+    assert len(answered) > TEXTS_PER_JOB * JOBS_AT_ONCE
     (expected,) = sql_rows(generated, f"SELECT {counts}")
     assert [row[2:] for row in answered] == [(count, count) for count in expected]
 
@@ -229,15 +231,16 @@ def test_a_model_sees_the_schema_and_is_asked_once_per_question(spark, asked, tm
     assert len(calls.read_text().split()) == 3
 
 
-def test_by_default_only_new_or_varying_texts_that_may_be_queries_are_planned(spark, tmp_path):
+def test_only_new_or_varying_texts_that_may_be_queries_are_planned(spark, tmp_path, target):
     varying = "SELECT uuid()"
     queries = [varying, "(select 1)", "/* drop */ VALUES 1", "TABLE dim_region", "from dim_region"]
     others = ["DROP TABLE t", "Sorry, I cannot select that.", " ", None]
     log = [(n, datetime(2025, 1, 1), True, f"Q{n}", sql) for n, sql in enumerate(queries + others)]
     folder = write_tables(tmp_path, sql_requests=log, **SHOP)
-    for expected in (queries, [varying]):
+    for keep_in, expected in ((target, queries), (target, [varying]), (None, queries)):
         with patch.object(SqlConsole, "query", autospec=True, side_effect=SqlConsole.query) as spy:
-            found = rows(adhoc.answer_questions(spark, folder).select("question", "succeeded"))
+            result = adhoc.answer_questions(spark, folder, keep_in=keep_in)
+        found = rows(result.select("question", "succeeded"))
         assert {call.args[1] for call in spy.call_args_list} == set(expected)
         assert dict(found) == {question: sql in queries for *_, question, sql in log}
 
@@ -267,3 +270,72 @@ def test_a_rerun_plans_only_new_texts_until_a_table_changes(spark, tmp_path, tar
     assert run() == ({failing}, answers)
     write_tables(tmp_path / "db", sql_requests=log)
     assert run() == ({counting, refused}, {counting: '{"n":0}', refused: None})
+
+
+def test_a_kept_result_serves_only_the_settings_that_made_it(spark, shop, target):
+    texts = ["SELECT CAST(TIMESTAMP '2019-01-01' AS BIGINT) n", "SELECT CAST('1.5' AS INT) n"]
+
+    def run(zone: str, ansi: str) -> set[str]:
+        with settings(spark, {"spark.sql.session.timeZone": zone, "spark.sql.ansi.enabled": ansi}):
+            console = SqlConsole(open_database(spark, shop))
+            batch = run_batch(console, frame(spark, "sql string", zip(texts)), target)
+            return {json.loads(row)["n"] for (row,) in rows(batch.rows.select("row_json"))}
+
+    assert run("UTC", "false") == {1546300800, 1}
+    assert run("Asia/Tokyo", "false") == {1546268400, 1}
+    assert run("UTC", "true") == {1546300800}
+
+
+ENDLESS = "SELECT max(hash(id)) FROM range(1000000000000000)"
+
+
+def assert_falls_idle(spark):
+    give_up = time.monotonic() + 30
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        assert time.monotonic() < give_up
+        time.sleep(0.1)
+
+
+def test_an_endless_text_fails_and_the_others_finish(spark, tmp_path, monkeypatch):
+    # One text shares its union with the endless one, and one is starved by it in another job.
+    monkeypatch.setattr("tallyhouse.adhoc.batch.TEXTS_PER_JOB", 2)
+    saved = [(1, False, "FROM dim_region"), (2, False, ENDLESS), (3, False, "TABLE order_detail")]
+    folder = write_tables(tmp_path, saved_queries=saved, **SHOP)
+    assert sorted(rows(adhoc.run_saved_queries(spark, folder, deadline=10))) == [
+        (1, True, 2, 2, None),
+        (2, False, None, None, "The query was cancelled after 10 seconds."),
+        (3, True, 9, 5, None),
+    ]
+    assert_falls_idle(spark)
+
+
+def test_one_query_with_a_deadline(spark, shop):
+    text = "SELECT order_id, -order_id AS order_id, NULL FROM order_detail ORDER BY 2"
+    result = adhoc.adhoc_sql(spark, shop, text, deadline=300)
+    assert result.columns == ["order_id", "order_id", "NULL"]
+    assert rows(result) == [(n, -n, None) for n in range(9, 0, -1)]
+    with pytest.raises(DeadlineExceeded):
+        adhoc.adhoc_sql(spark, shop, ENDLESS, deadline=1)
+    assert_falls_idle(spark)
+
+
+def test_a_job_that_starts_after_the_deadline_is_cancelled_too(spark):
+    ended = Future()
+
+    def dawdle():
+        time.sleep(1)
+        try:
+            spark.sql(ENDLESS).collect()
+        except Exception as error:
+            ended.set_result(str(error))
+
+    with pytest.raises(DeadlineExceeded):
+        within(spark, 0.1, dawdle)
+    assert "cancelled" in ended.result(60)
+    assert not spark.sparkContext.getJobTags() and spark.range(3).count() == 3
+
+
+def test_only_the_tables_that_a_text_names_are_opened(spark, tmp_path):
+    folder = write_tables(tmp_path, **SHOP)
+    (tmp_path / "order_detail.parquet").unlink()
+    assert adhoc.adhoc_sql(spark, folder, "FROM `DIM_Region`").count() == 2
