@@ -94,7 +94,7 @@ class Reports:
     def top_country_per_region(self) -> DataFrame:
         """The best-selling country of each region. Exact ties all stay."""
         totals = total_by(with_region(self._db, self._by_customer), "region_name", "country_name")
-        leaders = top_ranked(totals, ["region_name"], "amount", places=1)
+        leaders = rank_small_groups(totals, ["region_name"], "amount").where("rank = 1")
         return _country_ranking(leaders, "CountryRegionalRank")
 
     def quarterly_customer_sales(self) -> DataFrame:
