@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import export_audits, integrity, reference_ledger, table_audits
+from tallyhouse.plans import (
+    export_audits,
+    histories,
+    integrity,
+    name_matches,
+    reference_ledger,
+    table_audits,
+)
 from tallyhouse.sources.database import open_database, write_table
 from tallyhouse.sources.export_files import landed_records, parse_records
 from tallyhouse.sources.schema import EXPORT_LINES, STAGED_TABLES, STORED_TABLES
@@ -55,6 +62,20 @@ def repricing_effect(spark: SparkSession, folder: str) -> DataFrame:
     return export_audits.repricing_effect(materialize(landed_records(spark, folder)))
 
 
+def relocation_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how sales shift between countries because reports know only a customer's latest one."""
+    return histories.relocation_effect(open_database(spark, folder))
+
+
+def suggest_name_matches(spark: SparkSession, folder: str, max_distance: int = 1) -> DataFrame:
+    """Find the stored customer or product that an unknown export name probably means.
+
+    A name may differ in the case of A to Z, and by ``max_distance`` edits, which is 0 or 1.
+    """
+    db = open_database(spark, folder)
+    return name_matches.suggestions(db, landed_records(spark, folder), max_distance)
+
+
 def country_region_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find countries that the export lists under several regions, and which region wins."""
     return export_audits.country_region_conflicts(landed_records(spark, folder))

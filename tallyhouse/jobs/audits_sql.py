@@ -1,6 +1,7 @@
 """What the audit jobs return by default, in DuckDB SQL."""
 
-from tallyhouse.jobs.load_sql import WITH_EXPORT
+from tallyhouse.jobs.load_sql import NATURAL_KEYS, WITH_EXPORT
+from tallyhouse.jobs.updates_sql import CUSTOMER_VERSIONS, MERGED_LINES
 from tallyhouse.sources.schema import STAGED_TABLES, STORED_TABLES
 
 MISSING_PARENTS = " UNION ALL ".join(
@@ -159,3 +160,46 @@ WITH RECURSIVE folded AS (
 )
 SELECT customer_id, min(member) AS group_id, count(*) AS group_size FROM reached GROUP BY ALL
 """
+
+RELOCATED_SALES = f"""
+WITH history AS ({CUSTOMER_VERSIONS}), located AS (
+    SELECT year(order_date) AS order_year, customer_id,
+           unit_price::DECIMAL(38, 4) * quantity AS amount,
+           arg_max(country_id, version) FILTER (version = 1 OR valid_from::DATE <= order_date)
+               AS country_id_then,
+           arg_max(country_id, version) AS country_id_now
+    FROM ({MERGED_LINES}) JOIN dim_product USING (product_id) JOIN history USING (customer_id)
+    GROUP BY order_id, order_year, customer_id, amount
+)
+SELECT order_year, country_id_then, country_id_now, count(*) AS line_count,
+       count(DISTINCT customer_id) AS customer_count, round(sum(amount), 2)::DOUBLE AS total
+FROM located GROUP BY ALL
+"""
+
+# DuckDB's own edit distance counts bytes, so it only narrows the pairs down.
+SUGGESTED_NAMES = f"""{WITH_EXPORT}, stored AS ({NATURAL_KEYS}), unknown AS (
+    (SELECT 'customer' AS dimension, full_name AS export_name FROM named WHERE field_count >= 4
+     UNION SELECT 'product', product FROM items WHERE product <> '')
+    EXCEPT SELECT dimension, natural_key FROM stored
+), pairs AS MATERIALIZED (
+    SELECT * FROM (
+        SELECT *, translate(export_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                  AS a FROM unknown
+    ) JOIN (
+        SELECT *, translate(natural_key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                  AS b FROM stored
+    ) USING (dimension)
+    WHERE abs(length(a) - length(b)) <= 1 AND levenshtein(a, b) <= 4
+), near AS (
+    SELECT *, (a <> b)::BIGINT AS distance FROM pairs
+    WHERE list_bool_or([
+        left(a, n) = left(b, n)
+        AND (substr(a, n + 2) IN (substr(b, n + 1), substr(b, n + 2))
+             OR substr(a, n + 1) = substr(b, n + 2))
+        FOR n IN range(length(a) + 1)])
+    QUALIFY distance = min(distance) OVER (PARTITION BY dimension, export_name)
+)
+SELECT dimension, export_name, distance, count(*) AS candidates, max(resolved_id) AS matched_id,
+       arg_max(natural_key, resolved_id) AS matched_name
+FROM near GROUP BY ALL
+"""

@@ -1,17 +1,27 @@
-"""Jobs that work on the whole database: merge an export, repair it, or review a reload."""
+"""Jobs that work on the whole database: refresh, repair, consolidate and archive it."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merging import INSERTED, UNCHANGED, with_actions
 from tallyhouse.operators.reshaping import union_all
-from tallyhouse.plans import changes, upkeep
-from tallyhouse.plans.listings import as_text
+from tallyhouse.plans import changes, retention, upkeep
+from tallyhouse.plans.listings import all_rows, as_text, table_summaries
 from tallyhouse.plans.normalize import normalize
 from tallyhouse.plans.publishing import Publication, publish
-from tallyhouse.sources.database import open_database, write_table
+from tallyhouse.plans.reports import write_reports
+from tallyhouse.sources.database import Database, no_rows, open_database, write_table
 from tallyhouse.sources.export_files import landed_records, read_records
-from tallyhouse.sources.schema import DIMENSIONS, ORDER_DETAIL, STORED_TABLES, Table
+from tallyhouse.sources.schema import (
+    CUSTOMER_MERGES,
+    DIMENSIONS,
+    ORDER_ARCHIVE,
+    ORDER_DETAIL,
+    STORED_TABLES,
+    Table,
+)
 from tallyhouse.sources.storage import materialize, output_folder, scratch_scope
 
 
@@ -68,6 +78,73 @@ def review_reload(
         return write_table(review, target, "reload_review")
 
 
+def refresh_database_and_reports(
+    spark: SparkSession, folder: str, target: str | None = None, export_folder: str | None = None
+) -> DataFrame:
+    """Apply the staged changes, merge the export, set orphans aside, and report on the result.
+
+    The six tables, the refused and the quarantined rows and the ten reports become one version of
+    ``target``. The export is as in ``load_export_incrementally``. Returns a summary of each output.
+    """
+    db, target = open_database(spark, folder), output_folder(spark, target, folder)
+    with scratch_scope(spark), Publication(spark, target, "refresh") as publication:
+        updated, refused = changes.apply_staged(db)
+        for table, rows in refused.items():
+            publication.write(f"{table.name}_refused", rows)
+        # The merge reads both changed tables several times.
+        updated = db.with_tables({table: materialize(updated[table]) for table in refused})
+        merged, _ = changes.merge_export(updated, _records(spark, folder, export_folder))
+        quarantine = upkeep.write_repaired(merged, publication)
+        reports = write_reports(publication.database, publication)
+    set_aside = [
+        rows.agg(F.lit(table.name).alias("name"), F.count("*").alias("row_count"))
+        for table, rows in quarantine.items()
+    ]
+    kinds = {
+        "table": table_summaries(publication.database).withColumnRenamed("table_name", "name"),
+        "quarantine": union_all(set_aside),
+        "report": reports.withColumnRenamed("report", "name"),
+    }
+    summary = union_all(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items())
+    return summary.select("kind", "name", "row_count", "max_id", "text_length", "control_total")
+
+
+def consolidate_customers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge customers who are stored more than once, and move their lines to the row that stays.
+
+    ``customer_merges`` in ``target`` tells where each removed id went. Returns it, the customers
+    and the order lines as text.
+    """
+    db, target = open_database(spark, folder), output_folder(spark, target, folder)
+    with scratch_scope(spark):
+        return _publish_copy(db, retention.merge_duplicates(db, _so_far(db, CUSTOMER_MERGES)), target)
+
+
+def archive_old_orders(
+    spark: SparkSession, folder: str, target: str | None = None, before: date = date(2022, 1, 1)
+) -> DataFrame:
+    """Move the order lines dated ``before`` a day to an archive, and erase customers left with none.
+
+    ``folder`` still holds the erased customers, and so do earlier versions of ``target``, so give
+    a new target and retire the old folder. Returns customers, lines and ``order_archive`` as text.
+    """
+    db, target = open_database(spark, folder), output_folder(spark, target, folder)
+    with scratch_scope(spark):
+        tables = retention.archive_before(db, _so_far(db, ORDER_ARCHIVE), before)
+        return _publish_copy(db, tables, target)
+
+
+def _so_far(db: Database, table: Table) -> DataFrame:
+    """What earlier runs have left in ``table``."""
+    return db[table] if db.snapshot.holds(table.name) else no_rows(db.spark, table.schema)
+
+
+def _publish_copy(db: Database, changed: dict[Table, DataFrame], target: str) -> DataFrame:
+    """The other tables go along, so that ``target`` can take the place of the database."""
+    others = [t for t in STORED_TABLES if t not in changed and db.snapshot.holds(t.name)]
+    return all_rows(publish(db.with_tables(changed), target, [*changed, *others]), changed)
+
+
 def _records(spark: SparkSession, folder: str, export_folder: str | None) -> DataFrame:
     if export_folder:
         return read_records(spark, export_folder)

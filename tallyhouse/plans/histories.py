@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import calendar_year
+from tallyhouse.functions.money import round_money
 from tallyhouse.operators.lookups import last_per_key
+from tallyhouse.operators.merging import merge_rows
 from tallyhouse.operators.ordered import SortedGroups, following, previous, row_number
-from tallyhouse.plans.changes import accepted, validate_staged
+from tallyhouse.operators.reshaping import union_all
+from tallyhouse.plans.changes import accepted, latest_versions, validate_staged
 from tallyhouse.plans.normalize import listed_items
+from tallyhouse.plans.sales import valued_lines
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import EXPORT_ORDER
-from tallyhouse.sources.schema import CUSTOMER, STAGED_CUSTOMERS
+from tallyhouse.sources.schema import CUSTOMER, ORDER_DETAIL, STAGED_CUSTOMERS, STAGED_ORDERS
 
 
 def customer_history(db: Database) -> DataFrame:
@@ -34,6 +39,45 @@ def customer_history(db: Database) -> DataFrame:
     )
 
 
+def relocation_effect(db: Database) -> DataFrame:
+    """Sales per year, by the customer's country on the order's day and by their latest one.
+
+    The lines are the stored ones with the staged ones merged in. Lines and versions both shrink to
+    one row per customer and day before they meet, so the calendar bounds each customer's window.
+    """
+    staged = latest_versions(accepted(validate_staged(db, STAGED_ORDERS, db[STAGED_ORDERS])))
+    sales = valued_lines(db, merge_rows(db.lines, staged, ORDER_DETAIL.key))
+    order_days = sales.groupBy("customer_id", F.col("order_date").alias("day")).agg(
+        F.count("*").alias("lines"), F.sum("amount").alias("amount")
+    )
+    placed = F.struct("version", "country_id")
+    moving_days = (
+        customer_history(db)
+        .groupBy("customer_id", F.col("valid_from").cast("date").alias("day"))
+        .agg(F.min(placed).alias("first"), F.max(placed).alias("last"))
+    )
+    # The frame takes in all rows of the day, so a move counts for the orders of its own day.
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    then = F.coalesce(F.max("last").over(so_far), F.min("first").over(ever))
+    keys = {
+        "order_year": calendar_year("day"),
+        "country_id_then": then["country_id"],
+        "country_id_now": F.max("last").over(ever)["country_id"],
+    }
+    return (
+        union_all([order_days, moving_days])
+        .withColumns(keys)
+        .dropna(subset=["lines", "country_id_now"])
+        .groupBy(*keys)
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            round_money(F.sum("amount")).alias("total"),
+        )
+    )
+
+
 def product_price_history(records: DataFrame) -> DataFrame:
     """One row per unbroken run of a product's price. A day's last listing sets its price.
 
