@@ -1,15 +1,27 @@
 """Shuffle tables of whole numbers in compressed buckets, at a few bytes an entry.
 
 A *table* is an ``int64`` array with one line per column. Its first line holds the keys.
+
+A table is cut into at most ``fan_out`` rows. Where there are more buckets than that, entries reach
+theirs in several hops, each of which narrows down the range. The number of rows therefore follows
+the number of entries, and neither that of the buckets nor that of the partitions.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.arrays import Batches, mix, rows_of, run_starts
 
-from tallyhouse.llm.arrays import mix, run_starts
+FAN_OUT = 512
+SCHEMA = "bucket long, packed binary"
 
 _VALUES_AT_ONCE = 2**21
 
@@ -27,15 +39,53 @@ def gather(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending, axis=-1)
 
 
-def deal(table: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row per ``bucket`` that any key falls into, with its entries ``packed``."""
-    order = np.argsort(table[0])
-    buckets = mix(table[0, order].view(np.uint64)) % np.uint64(n_buckets)
-    by_bucket = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    order, buckets = order[by_bucket], buckets[by_bucket].view(np.int64)
-    starts = run_starts(buckets)
-    packed = [pack(table.take(part, axis=1)) for part in np.split(order, starts)[1:]]
-    return pa.record_batch([buckets[starts], pa.array(packed, pa.binary())], ["bucket", "packed"])
+@dataclass(frozen=True)
+class Route:
+    """The way of entries to the one of ``n_buckets`` that their key falls into."""
+
+    n_buckets: int
+    fan_out: int = FAN_OUT
+
+    def deal(self, table: np.ndarray) -> pa.RecordBatch:
+        """The first hop: rows of ``SCHEMA``, which ``relay`` takes further."""
+        return self._deal(table, self._spans[0])
+
+    def relay(self, dealt: DataFrame, n_columns: int) -> DataFrame:
+        """The same entries, with one ``bucket`` per row. Rows with a negative one stay as they are."""
+        for span in self._spans[:-1]:
+            lane = F.pmod(F.xxhash64("packed"), F.lit(span))
+            spread = dealt.repartition("bucket", lane).sortWithinPartitions("bucket")
+            dealt = spread.mapInArrow(self._hop(span // self.fan_out, n_columns), SCHEMA)
+        return dealt
+
+    @property
+    def _spans(self) -> list[int]:
+        """How many buckets a row covers after each hop."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.n_buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _hop(self, span: int, n_columns: int):
+        def deal_again(batches: Batches) -> Batches:
+            for bucket, rows in groupby(rows_of(batches), itemgetter(0)):
+                if bucket < 0:
+                    yield from (pa.record_batch({"bucket": [n], "packed": [p]}) for n, p in rows)
+                else:
+                    tables = gather(unpack(packed, n_columns) for _, packed in rows)
+                    yield from (self._deal(table, span) for table in tables)
+
+        return deal_again
+
+    def _deal(self, table: np.ndarray, span: int) -> pa.RecordBatch:
+        order = np.argsort(table[0])
+        buckets = (mix(table[0, order].view(np.uint64)) % np.uint64(self.n_buckets)).view(np.int64)
+        buckets -= buckets % span
+        by_bucket = np.argsort(buckets.astype(np.min_scalar_type(self.n_buckets)), kind="stable")
+        order, buckets = order[by_bucket], buckets[by_bucket]
+        starts = run_starts(buckets)
+        packed = [pack(table.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+        return pa.record_batch({"bucket": buckets[starts], "packed": pa.array(packed, pa.binary())})
 
 
 def pack(table: np.ndarray) -> bytes:

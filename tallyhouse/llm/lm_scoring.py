@@ -14,7 +14,8 @@ counted and kept in a distributed table. The most frequent ones are broadcast, a
 keys, and all others are joined by a shuffle. Where that line is drawn changes no result.
 
 A null or blank text consists of the end token alone. Rows with the same id, or without one, are
-scored as one document. A model of an empty corpus finds all tokens equally likely.
+scored as one document. A model of an empty corpus finds all tokens equally likely. Long texts
+are counted and scored whole. Other columns are not read, whatever their names.
 """
 
 from collections.abc import Iterator
@@ -35,23 +36,24 @@ from tallyhouse.llm.arrays import (
     Lists,
     hash_tokens,
     offsets_of,
-    release_memory,
+    rows_of,
     run_starts,
     text_blocks,
 )
-from tallyhouse.llm.buckets import deal, gather, pack, unpack
+from tallyhouse.llm.buckets import FAN_OUT, SCHEMA, Route, gather, pack, unpack
 from tallyhouse.llm.frames import among_most_frequent, frugal_jobs, store, whole_text
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.reshaping import union_all
 
 FREQUENT_WORDS = 2**19
 FREQUENT_PAIRS = 2**19
+# The buckets that pairs are counted in, and those in which their bits return to the documents.
+TOKENS_PER_BUCKET = 2**20
+DOCUMENTS_PER_BUCKET = 2**12
 
 MODELS = ("target", "background")
 
 _OTHER, _END, _FIRST_WORD = range(3)
-_TOKENS_PER_BUCKET = 2**20
-_BUCKETS_PER_PARTITION = 4
 _STEPS_PER_BIT = 2**17
 # Documents are scored one share after the other, so that only one share's shuffles are on disk.
 _SHARES = 2
@@ -95,7 +97,7 @@ class ModelPair:
     smoothing: list[Smoothing]
     pairs: DataFrame
     """Per ``bucket``, the keys of its pairs of tokens and their two counts, ``packed``."""
-    n_buckets: int
+    route: Route
 
 
 def train_models(
@@ -129,9 +131,8 @@ def train_models(
         Smoothing(total + scale * (n_known + _FIRST_WORD), prior * scale, scale)
         for total, scale in zip(totals, scales)
     ]
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(int(totals.sum()) // _TOKENS_PER_BUCKET, _BUCKETS_PER_PARTITION * partitions)
-    return ModelPair(vocabulary, smoothing, _count_pairs(corpora, vocabulary, n_buckets), n_buckets)
+    route = Route(int(totals.sum()) // TOKENS_PER_BUCKET + 1, FAN_OUT)
+    return ModelPair(vocabulary, smoothing, _count_pairs(corpora, vocabulary, route), route)
 
 
 def score_documents(
@@ -153,10 +154,11 @@ def score_documents(
         for name, flag in zip(MODELS, (in_target, in_background))
     ]
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *trained_on)
+    back = Route(docs.count() // DOCUMENTS_PER_BUCKET + 1, FAN_OUT)
 
     def losses(share: int) -> DataFrame:
         some = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SHARES)) == share)
-        steps = _sum_per_document(_score_rare(_score_frequent(some, models, head), models))
+        steps = _sum_per_document(_score_rare(_score_frequent(some, models, head), models, back))
         means = [(F.col(m) / _STEPS_PER_BIT / F.col("n_tokens")).alias(f"{m}_loss") for m in MODELS]
         return store(steps.select("doc_id", "n_tokens", *means))
 
@@ -168,7 +170,7 @@ def _frequent_pairs(pairs: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]
     """An index of the keys of the most frequent pairs, and their counts in each model."""
 
     def repeated(batches: Batches) -> Batches:
-        for (packed,) in _rows(batches):
+        for (packed,) in rows_of(batches):
             table = unpack(packed, _N_COLUMNS[_COUNTS])
             yield pa.record_batch(list(table[:, table[1:].sum(axis=0) > 1]), ["key", *MODELS])
 
@@ -181,10 +183,7 @@ def _frequent_pairs(pairs: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]
 
 def _score_frequent(texts: DataFrame, models: ModelPair, head: Broadcast) -> DataFrame:
     """Two kinds of packed tables: the bits that are settled per text, and its rare pairs."""
-    words, smoothing, n_buckets = models.vocabulary.head, models.smoothing, models.n_buckets
-
-    def of_kind(kind: int, rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.append_column("kind", pa.array(np.full(len(rows), kind)))
+    words, smoothing, route = models.vocabulary.head, models.smoothing, models.route
 
     def score(batches: Batches) -> Batches:
         done = []
@@ -192,19 +191,20 @@ def _score_frequent(texts: DataFrame, models: ModelPair, head: Broadcast) -> Dat
         def rare_pairs() -> Iterator[np.ndarray]:
             for block in text_blocks(batches):
                 settled, rare = _score_block(block, smoothing, words, *head.value)
-                # These need no counts, so any bucket will do that spreads them over the tasks.
-                row = {"bucket": [block["text_key"][0].as_py()], "packed": [pack(settled)]}
-                done.append(of_kind(_SETTLED, pa.record_batch(row)))
+                # These need no counts, so they take a negative bucket that spreads them over tasks.
+                bucket = -1 - block["text_key"][0].as_py() % 2**62
+                done.append(pa.record_batch({"bucket": [bucket], "packed": [pack(settled)]}))
                 yield rare
 
         for table in gather(rare_pairs()):
-            yield of_kind(_RARE_PAIRS, deal(table, n_buckets))
+            yield route.deal(table)
             yield from done
             done.clear()
         yield from done
 
-    schema = "bucket long, packed binary, kind long"
-    return _with_tail_words(texts, models.vocabulary).mapInArrow(score, schema)
+    dealt = _with_tail_words(texts, models.vocabulary).mapInArrow(score, SCHEMA)
+    kind = F.when(F.col("bucket") < 0, _SETTLED).otherwise(_RARE_PAIRS)
+    return route.relay(dealt, _N_COLUMNS[_RARE_PAIRS]).withColumn("kind", kind)
 
 
 def _score_block(
@@ -242,12 +242,12 @@ def _score_block(
     return settled, entries.take(rare, axis=1)
 
 
-def _score_rare(parts: DataFrame, models: ModelPair) -> DataFrame:
+def _score_rare(parts: DataFrame, models: ModelPair, back: Route) -> DataFrame:
     """Bring rare pairs to their counts. Gives ``_SETTLED`` entries in buckets of documents."""
-    smoothing, n_buckets = models.smoothing, models.n_buckets
+    smoothing = models.smoothing
 
     def settle(batches: Batches) -> Iterator[np.ndarray]:
-        for _, rows in groupby(_rows(batches), itemgetter(0)):
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
             counted = np.zeros((_N_COLUMNS[_COUNTS], 1), np.int64)
             for _, packed, kind in rows:
                 table = unpack(packed, _N_COLUMNS[kind])
@@ -258,21 +258,22 @@ def _score_rare(parts: DataFrame, models: ModelPair) -> DataFrame:
 
     def score(batches: Batches) -> Batches:
         for table in gather(settle(batches)):
-            yield deal(_add_up_settled(table), n_buckets)
+            yield back.deal(_add_up_settled(table))
 
-    return (
+    dealt = (
         parts.unionByName(models.pairs.withColumn("kind", F.lit(_COUNTS)))
         .repartition("bucket")
         .sortWithinPartitions("bucket", "kind")
-        .mapInArrow(score, "bucket long, packed binary")
+        .mapInArrow(score, SCHEMA)
     )
+    return back.relay(dealt, _N_COLUMNS[_SETTLED])
 
 
 def _sum_per_document(settled: DataFrame) -> DataFrame:
     """Each ``doc_id`` with its ``n_tokens`` and its steps in each model."""
 
     def add_up(batches: Batches) -> Batches:
-        for _, rows in groupby(_rows(batches), itemgetter(0)):
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
             totals = np.zeros((_N_COLUMNS[_SETTLED], 0), np.int64)
             for table in gather(unpack(packed, len(totals)) for _, packed in rows):
                 totals = _add_up_settled(np.hstack([totals, table]))
@@ -370,9 +371,7 @@ def _count_words(corpora: dict[str, DataFrame]) -> DataFrame:
     return store(counts).withColumn("uses", F.col("target") + F.col("background"))
 
 
-def _count_pairs(
-    corpora: dict[str, DataFrame], vocabulary: Vocabulary, n_buckets: int
-) -> DataFrame:
+def _count_pairs(corpora: dict[str, DataFrame], vocabulary: Vocabulary, route: Route) -> DataFrame:
     """Per ``bucket``, a ``packed`` table of ``_COUNTS`` in the order of its keys."""
     head = vocabulary.head
 
@@ -385,25 +384,19 @@ def _count_pairs(
         def count(batches: Batches) -> Batches:
             for keys in gather(map(keys_of, text_blocks(batches))):
                 keys, counts = np.unique(keys, return_counts=True)
-                yield deal(np.stack([keys, *(counts * (name == m) for m in MODELS)]), n_buckets)
+                yield route.deal(np.stack([keys, *(counts * (name == m) for m in MODELS)]))
 
         texts = docs.select(*{"doc_id"} & {*docs.columns}, whole_text().alias("text"))
-        return _with_tail_words(texts, vocabulary).mapInArrow(count, schema)
+        return _with_tail_words(texts, vocabulary).mapInArrow(count, SCHEMA)
 
     def add_up(batches: Batches) -> Batches:
-        for bucket, rows in groupby(_rows(batches), itemgetter(0)):
+        for bucket, rows in groupby(rows_of(batches), itemgetter(0)):
             table = np.hstack([unpack(packed, _N_COLUMNS[_COUNTS]) for _, packed in rows])
             table = table.take(np.argsort(table[0]), axis=1)
             runs = run_starts(table[0])
             table = np.vstack([table[0, runs], np.add.reduceat(table[1:], runs, axis=1)])
             yield pa.record_batch({"bucket": [bucket], "packed": [pack(table)]})
 
-    schema = "bucket long, packed binary"
-    parts = union_all(tallies(name, docs) for name, docs in corpora.items()).repartition("bucket")
-    return store(parts.sortWithinPartitions("bucket").mapInArrow(add_up, schema))
-
-
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
-    release_memory()
+    dealt = union_all(tallies(name, docs) for name, docs in corpora.items())
+    parts = route.relay(dealt, _N_COLUMNS[_COUNTS]).repartition("bucket")
+    return store(parts.sortWithinPartitions("bucket").mapInArrow(add_up, SCHEMA))

@@ -11,13 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jobs, lm_scoring
+from tallyhouse.llm.buckets import Route
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.labels import resample_towards_good
 from tallyhouse.llm.lm_scoring import score_documents, train_models
 from tallyhouse.llm.resampling import keep_sampled, resample
 from tests.llm.corpora import ODD_ROWS, corpus, junk, label_table, prose
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, settings
 
 MIXED = [(100 + n, junk(n) if n % 5 == 0 else prose(n)) for n in range(400)]
 
@@ -135,6 +136,34 @@ def test_losses_are_the_same_however_many_words_are_broadcast(spark, frequent_wo
     assert_exact_losses(spark, training, ODD_ROWS + MIXED[50:150], frequent_words=frequent_words)
 
 
+def test_losses_are_the_same_when_entries_take_several_hops(spark, monkeypatch):
+    for name, value in {"TOKENS_PER_BUCKET": 500, "DOCUMENTS_PER_BUCKET": 20, "FAN_OUT": 3}.items():
+        monkeypatch.setattr(lm_scoring, name, value)
+    assert_exact_losses(spark, MIXED[:100], ODD_ROWS[:12] + MIXED[50:150])
+
+
+def test_a_table_is_cut_into_few_rows_however_many_buckets_there_are():
+    table = np.arange(200_000).reshape(2, -1)
+    assert [len(Route(n, fan_out=100).deal(table)) for n in (7, 100, 10**8)] == [7, 100, 100]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_partial_sums_do_not_grow_with_the_square_of_the_partitions(spark, monkeypatch):
+    sizes, add_up = Counter(), lm_scoring._sum_per_document
+
+    def measure_and_add_up(settled):
+        n_rows, n_bytes = settled.agg(F.count("*"), F.sum(F.length("packed"))).first()
+        sizes.update({(width, "rows"): n_rows, (width, "bytes"): n_bytes})
+        return add_up(settled)
+
+    monkeypatch.setattr(lm_scoring, "_sum_per_document", measure_and_add_up)
+    for width in (2, 12):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            docs = corpus(spark, MIXED)
+            score_documents(docs, train_models(docs, docs), frequent=0)
+    assert sizes[12, "rows"] <= 6 * sizes[2, "rows"] and sizes[12, "bytes"] < 2 * sizes[2, "bytes"]
+
+
 def test_unseen_junk_scores_worse_than_unseen_prose(spark):
     target = corpus(spark, [(n, prose(n)) for n in range(1000, 1300)])
     models = train_models(target, corpus(spark, MIXED[:300]), frequent_words=500)
