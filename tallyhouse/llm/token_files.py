@@ -7,6 +7,7 @@ never touches the ids. ``manifest`` has one row per file, and is written last.
 
 A null text is encoded like an empty one, so it holds just the end id. Null ids come last, and rows
 with the same id all stay, in an order that reruns repeat. An empty table gives an empty dataset.
+Long texts are encoded whole. Other columns are not read, whatever their names.
 """
 
 import json
@@ -103,8 +104,9 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     Filters on ``doc_id`` and the choice of columns reach the files.
     """
-    manifest = spark.read.parquet(f"{folder}/manifest").select("part", "start")
-    placed = _token_table(spark, folder).join(F.broadcast(manifest), "part")
+    files = spark.read.parquet(f"{folder}/manifest")
+    parts = files.groupBy("part").agg(F.min("start").alias("start"))
+    placed = _token_table(spark, folder).join(F.broadcast(parts), "part")
     start = (F.col("start") + F.col("offset")).alias("start")
     return placed.select("doc_id", start, "n_tokens", "ids")
 
@@ -114,15 +116,16 @@ def _token_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _manifest(tokens: DataFrame) -> DataFrame:
-    """The window sees one row per file."""
+    """The window sees one row per file. The task that writes a ``part`` may write several."""
     files = tokens.groupBy("part", F.col("_metadata.file_name").alias("file")).agg(
         F.min("doc_id").alias("first_doc_id"),
         F.max("doc_id").alias("last_doc_id"),
         F.count("*").alias("n_docs"),
         F.sum("n_tokens").alias("n_tokens"),
+        F.min("offset").alias("offset"),
     )
-    through = F.sum("n_tokens").over(Window.orderBy("part"))
-    return files.withColumn("start", through - F.col("n_tokens"))
+    through = F.sum("n_tokens").over(Window.orderBy("part", "offset"))
+    return files.withColumn("start", through - F.col("n_tokens")).drop("offset")
 
 
 class _Encoder:

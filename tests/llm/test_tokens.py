@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from tallyhouse.llm import byte_bpe, jobs, pre_tokens
 from tallyhouse.llm.corpus import RANK_FILE, TOKENIZER_FILE, tokenizer_path
 from tallyhouse.llm.token_files import Layout, read_tokens, write_tokens
+from tests import support
 from tests.llm.brute_force import library_ids, rank_encoding, sha256
 from tests.llm.corpora import ODD_ROWS, corpus, prose
 from tests.support import assert_same_rows, frame, plan, rows
@@ -102,6 +103,16 @@ def test_the_layout_allows_selective_reads(spark, target, encoding, stored_as):
         write_tokens(docs, target, tokenizer_path(TOKENIZER_FILE), 2)
 
 
+def test_tasks_that_write_several_files_give_the_same_rows(spark, as_on_a_cluster, tmp_path):
+    docs, found = corpus(spark, [(n, prose(n, n % 9)) for n in range(100)]), []
+    for limit in ("0", "5"):
+        with support.settings(spark, {"spark.sql.files.maxRecordsPerFile": limit}):
+            write_tokens(docs, f"{tmp_path}/{limit}", tokenizer_path(TOKENIZER_FILE), 2)
+        found.append(sorted(rows(read_tokens(spark, f"{tmp_path}/{limit}"))))
+    assert len(list(tmp_path.glob("5/tokens/*.parquet"))) >= 20
+    assert len(found[0]) == 100 and found[0] == found[1]
+
+
 def test_an_empty_dataset(spark, target):
     write_tokens(corpus(spark, []), target, tokenizer_path(TOKENIZER_FILE), 2)
     assert rows(read_tokens(spark, target)) == []
