@@ -8,6 +8,8 @@ Decoding joins the ids to the table of each token's bytes.
 
 The ids are those of tiktoken with ``pre_tokens.PATTERN`` and no special tokens. A null text is
 encoded like an empty one. Every input row gives one output row, also with a null or repeated id.
+Long texts and words are encoded whole, and an empty table gives no rows. Encoding reads no other
+columns, and decoding replaces one that is called ``decoded``.
 """
 
 from __future__ import annotations
@@ -47,6 +49,8 @@ from tallyhouse.llm.frames import (
 from tallyhouse.llm.pre_tokens import character_classes, split
 
 FREQUENT_WORDS = 2**19
+# Longer words are never broadcast, which bounds the broadcast in bytes as well.
+FREQUENT_WORD_BYTES = 64
 
 # A frequent word's slot is its place in the broadcast, from 1. This slot stands for all others.
 _RARE = 0
@@ -77,7 +81,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: int = FREQUENT_WOR
     broadcast = docs.sparkSession.sparkContext.broadcast
     texts, classes = keyed_texts(docs), broadcast(_character_classes())
     lexicon = store(_encode_words(_count_words(texts, classes), vocabulary))
-    is_frequent = among_most_frequent(lexicon, "uses", frequent)
+    is_short = F.length("word") <= FREQUENT_WORD_BYTES
+    is_frequent = is_short & among_most_frequent(lexicon.where(is_short), "uses", frequent)
     head = lexicon.where(is_frequent).toArrow().sort_by([("uses", "descending")])
     slots, ids_by_slot = (
         broadcast(pa.concat_arrays([pa.array([b""]), *head[column].chunks]))

@@ -49,6 +49,16 @@ def test_ids_are_those_of_tiktoken_however_many_words_are_broadcast(spark, name,
     assert_same_rows(rows(decoded), [(doc_id, (text or "").encode()) for doc_id, text in DOCS])
 
 
+def test_a_long_word_is_not_fetched_however_frequent_it_is(spark, monkeypatch):
+    text, fetched = "some " + "x" * 5_000, []
+    docs = corpus(spark, [(n, text) for n in range(5)])
+    to_arrow = type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda t: fetched.append(to_arrow(t)) or fetched[-1])
+    encoded = byte_bpe.encode(docs, vocabulary())
+    assert [table["word"].to_pylist() for table in fetched] == [[b"some"]]
+    assert rows(encoded.select("ids")) == [(rank_encoding().encode_ordinary(text),)] * 5
+
+
 def test_lists_that_cannot_be_decoded_give_null(spark):
     lists = [[64, 65], None, [], [64, None], [-1], [50_256], [10**9], [127]]
     values = [(n, ids, 0) for n, ids in enumerate(lists)]
