@@ -7,8 +7,9 @@ For the fraction that remains, documents are taken in a seeded order for as long
 then the one that best fills the gap. No document is ever cut.
 
 Null is a source like any other. A source without a positive weight gets nothing. Documents
-without words, null texts among them, have size 0 and are never taken. Rows that agree in source,
-id and size are taken equally often. An empty table gives an empty result.
+without words, null texts among them, have size 0 and are never taken. Long texts count whole. Rows
+that agree in source, id and text follow each other in the seeded order, and are taken one by one
+like any others. Other columns pass through, whatever their names. An empty table gives no rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import carry, join_null_safe, store, whole_text, words_of
-from tallyhouse.operators.ordered import number_rows
+from tallyhouse.operators.ordered import SortedGroups, number_rows, row_number
 from tallyhouse.operators.reshaping import compute_once
 
 Weights = Callable[[DataFrame], DataFrame]
@@ -65,18 +66,19 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``target`` is that of the row's source. The ``source`` and the number of ``copies`` follow.
     """
-    sizes = store(docs.select("doc_id", "source", _size().alias("size")))
-    planned = _with_copies(sizes, _source_plans(sizes, recipe), recipe.seed)
+    sizes = _sizes(docs, recipe)
+    planned = _with_copies(sizes, sizes, recipe, F.lit(0))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
-    plans = _source_plans(store(docs.select("doc_id", "source", _size().alias("size"))), recipe)
-    sized = compute_once(carry(docs, "doc_id", "source", "text"), size=_size()).drop("text")
+    carried = carry(docs, "source", "text", _draw(recipe.seed))
+    sized = compute_once(carried, size=_size()).drop("text")
+    planned = _with_copies(sized, _sizes(docs, recipe), recipe, F.xxhash64(F.col("row").cast("string")))
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return _with_copies(sized, plans, recipe.seed).select("row", repeats).select("row.*")
+    return planned.select("row", repeats).select("row.*")
 
 
 def fill_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
@@ -106,40 +108,60 @@ def _source_plans(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)))
     sources = fill_targets(sources, recipe.budget, recipe.max_epochs).withColumn("epochs", epochs)
     room = F.col("target") - F.col("epochs") * F.col("source_size")
-    draws = sizes.where("size > 0").select("source", "size", _draw(recipe.seed).alias("draw"))
+    draws = sizes.where("size > 0").select("source", "size", "draw")
     extras = _fractional_epoch(draws, sources.select("source", room.alias("room")))
     return store(_by_source(sources, extras, "left"))
 
 
 def _fractional_epoch(draws: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Per source, the first draw that does not fit its ``room`` (``stop``), and the ``filler``."""
+    """Per source, the first draw that does not fit its ``room`` (``stop``), and the ``filler``.
+
+    Equal rows share a draw, and ``spare`` is the number of those at the stop that still fit.
+    """
     bucketed = draws.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
     full_bucket = _first_misfit(_by_source(_totals(bucketed, "bucket"), rooms), "bucket")
     inside = join_null_safe(bucketed, full_bucket, ["source", "bucket"], "inner")
-    misfits = _first_misfit(_totals(inside, "draw", "room"), "draw")
-    stops = store(misfits.withColumnRenamed("draw", "stop"))
-    later = _by_source(draws, stops).where("draw >= stop AND size < 2 * room")
+    misfits = _first_misfit(_totals(inside, "draw", "size", "room"), "draw")
+    spare, left = F.floor(F.col("room") / F.col("size")), F.col("room") % F.col("size")
+    stops = store(misfits.select("source", "draw", spare, left).toDF("source", "stop", "spare", "room"))
+    fitting = _by_source(draws, stops).where("draw >= stop AND size < 2 * room")
     best = F.min_by("draw", F.struct(F.abs(F.col("size") - F.col("room")), "draw"))
-    fitting = _totals(later, "draw", "room").where("size < 2 * room")
     return _by_source(stops, fitting.groupBy("source").agg(best.alias("filler")), "left")
 
 
 def _totals(draws: DataFrame, *keys: str) -> DataFrame:
-    return draws.groupBy("source", *keys).agg(F.sum("size").alias("size"))
+    return draws.groupBy("source", *keys).agg(F.sum("size").alias("total"))
 
 
 def _first_misfit(totals: DataFrame, order: str) -> DataFrame:
     """The first value of ``order`` that overflows the source's ``room``, and the room before it."""
-    used = F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
+    used = F.sum("total").over(Window.partitionBy("source").orderBy(order)) - F.col("total")
     left = totals.withColumn("room", F.col("room") - used)
-    return left.where("room >= 0 AND room < size").select("source", order, "room")
+    return left.where("room >= 0 AND room < total").drop("total")
+
+
+def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe, tie_break: Column) -> DataFrame:
+    """Of the rows with one draw, a ``quota`` is taken once more. They are numbered if need be."""
+    plans = _source_plans(sizes, recipe)
+
+    def with_quota(sized: DataFrame) -> DataFrame:
+        quota = F.expr("if(draw = stop, spare, 0) + if(draw = filler, 1, 0)")
+        return _by_source(sized, plans, "left").withColumns({"quota": quota, "nth": F.lit(1)})
+
+    planned = with_quota(rows)
+    groups = with_quota(sizes).where("quota > 0").groupBy("source", "draw", "quota").count()
+    if not groups.where("count > quota").isEmpty():
+        order = {"tie_break": tie_break, "arrival": F.monotonically_increasing_id()}
+        tied = planned.where("quota > 0").drop("nth").withColumns(order)
+        tied = SortedGroups.of(tied.withColumn("group", F.xxhash64("source", "draw")), ["group"], order)
+        numbered = tied.scan(nth=row_number()).rows.select(planned.columns)
+        planned = planned.where("quota = 0").unionByName(numbered)
+    copies = F.expr("if(size > 0, epochs + if(draw < stop OR nth <= quota, 1, 0), 0)")
+    return planned.withColumn("copies", copies)
 
 
-def _with_copies(sized: DataFrame, plans: DataFrame, seed: int) -> DataFrame:
-    once_more = (_draw(seed) < F.col("stop")) | (_draw(seed) == F.col("filler"))
-    copies = F.col("epochs") + F.when(once_more, 1).otherwise(0)
-    planned = _by_source(sized, plans, "left")
-    return planned.withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
+def _sizes(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    return store(docs.select("doc_id", "source", _size().alias("size"), _draw(recipe.seed)))
 
 
 def _by_source(rows: DataFrame, per_source: DataFrame, how: str = "inner") -> DataFrame:
@@ -151,4 +173,4 @@ def _size() -> Column:
 
 
 def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), "doc_id", "size")
+    return F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")
