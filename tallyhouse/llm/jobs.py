@@ -85,10 +85,15 @@ def quality_sample(
 
 
 def similar_documents(
-    spark: SparkSession, corpus: str, words: int = 3, threshold: Fraction = Fraction(9, 10)
+    spark: SparkSession,
+    corpus: str,
+    words: int = 3,
+    threshold: Fraction = Fraction(9, 10),
+    count_links: bool = False,
 ) -> DataFrame:
-    """Give every document its number of similar documents and the group that they lead to."""
-    return similarity_join(read_table(spark, corpus, "documents"), Similarity(words, threshold))
+    """Give every document the group that similar ones lead to, and on request their number."""
+    docs = read_table(spark, corpus, "documents")
+    return similarity_join(docs, Similarity(words, threshold), count_links=count_links)
 
 
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
