@@ -3,18 +3,21 @@
 Two texts are equal if they are identical once every run of ASCII white space is one space.
 A Misra-Gries summary names the digests that may be frequent. These are counted exactly, and
 their winners are broadcast, so their copies are settled by the tasks that read them. All other
-digests belong to small groups and are shuffled as usual. Only built-in functions are used.
+digests are aggregated and joined back by a shuffle. Only built-in functions are used.
 
 A null text counts as empty. The smallest ``doc_id`` of a group wins, and a null id loses against
-any other. An empty table gives an empty result.
+any other. Long texts are compared whole. Other columns never clash, whatever their names. An empty
+table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.frames import carry, first_of_each, store, whole_text
+from tallyhouse.operators.lookups import join_lookup
 
 COUNTERS = 8192
+BITMAP_WORDS = 2**20
 
 _MERGE_GROUPS = 64
 # Any run of ASCII white space other than a lone space, which needs no replacing.
@@ -26,32 +29,48 @@ def find_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Exactly one row of each group is ``kept``, even if several rows have the winning id.
     """
-    digests = store(_digests(docs))
+    digests = _digests(docs)
     marked = digests.join(F.broadcast(heavy_hitters(digests, counters)), "digest", "left")
-    settled = marked.where(_has_lost()).withColumn("kept", F.lit(False))
-    in_order = Window.partitionBy("digest").orderBy(F.col("doc_id").asc_nulls_last())
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = marked.where(~_has_lost()).withColumns(
-        {
-            "keep_id": F.min("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
-            "kept": F.row_number().over(in_order) == 1,
-        }
-    )
-    return settled.unionByName(shuffled).select(
-        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
+    others = marked.where(F.isnull("group_size")).select(digests.columns)
+    shuffled = join_lookup(others, _winners(others), "digest")
+    return (
+        marked.where(F.isnotnull("group_size"))
+        .unionByName(shuffled)
+        .select(
+            "doc_id",
+            F.col("winner.doc_id").alias("keep_id"),
+            "group_size",
+            (F.col("row_no") == F.col("winner.row_no")).alias("kept"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
+        )
     )
 
 
 def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """One row of each group of equal texts, with all the columns of ``docs``."""
-    winners = F.broadcast(heavy_hitters(store(_digests(docs)), counters))
-    marked = carry(docs, "doc_id", _digest()).join(winners, "digest", "left")
-    return first_of_each(marked.where(~_has_lost()), ["digest"]).select("row.*")
+    """One row of each group of equal texts, with all the columns of ``docs``.
+
+    The ids of all texts that occur twice are marked in a bitmap of bounded size. Rows without
+    a mark are neither hashed again nor shuffled, and a false mark costs only that.
+    """
+    digests = _digests(docs)
+    repeated = digests.groupBy("digest").count().where("count > 1")
+    slot = F.xxhash64("doc_id")
+    word = F.pmod(F.shiftright(slot, 6), F.lit(BITMAP_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+    contested = join_lookup(digests, repeated, "digest", "left_semi")
+    bitmap = store(contested.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    rows = carry(docs, "doc_id", "text", word).join(F.broadcast(bitmap), "word", "left")
+    is_marked = F.zeroifnull("bits").bitwiseAND(bit) != 0
+
+    winners = F.broadcast(heavy_hitters(digests, counters))
+    marked = rows.where(is_marked).select("row", "doc_id", _digest()).join(winners, "digest", "left")
+    has_lost = F.isnotnull("group_size") & ~F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))
+    firsts = first_of_each(marked.where(~has_lost), ["digest"])
+    return rows.where(~is_marked).select("row").union(firsts.select("row")).select("row.*")
 
 
 def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
-    """At most ``counters`` frequent digests, each with its exact ``keep_id`` and ``group_size``.
+    """At most ``counters`` frequent digests, each with its exact ``winner`` and ``group_size``.
 
     Spark's top-k sketch is a mergeable Misra-Gries summary. It misses no digest that has more
     than ``6 / counters`` of all rows. The tasks' summaries are merged in two steps.
@@ -67,12 +86,14 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
         .select(F.explode("top.item").alias("item"))
         .select(F.unhex("item").alias("digest"))
     )
-    return store(
-        digests.join(F.broadcast(candidates), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
-    )
+    frequent = digests.join(F.broadcast(candidates), "digest", "left_semi")
+    return store(_winners(frequent).where("group_size > 1"))
+
+
+def _winners(digests: DataFrame) -> DataFrame:
+    """An aggregate, so a large group that the summary missed shrinks before its shuffle too."""
+    place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_no")
+    return digests.groupBy("digest").agg(F.min(place).alias("winner"), F.count("*").alias("group_size"))
 
 
 def _digest() -> Column:
@@ -81,8 +102,4 @@ def _digest() -> Column:
 
 
 def _digests(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", _digest())
-
-
-def _has_lost() -> Column:
-    return F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    return store(docs.select("doc_id", _digest(), F.monotonically_increasing_id().alias("row_no")))

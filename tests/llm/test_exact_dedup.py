@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs, jobs_sql
+from tallyhouse.llm import exact_dedup, jobs, jobs_sql
 from tallyhouse.llm.exact_dedup import drop_copies, find_copies, heavy_hitters
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, corpus
@@ -35,10 +35,26 @@ def test_one_whole_row_of_each_group_stays(spark, counters):
 
 def test_few_counters_find_the_hot_digest_and_count_it_exactly(spark):
     digests = corpus(spark, HOT).select("doc_id", F.encode("text", "utf-8").alias("digest"))
-    found = rows(heavy_hitters(digests, counters=32))
+    hitters = heavy_hitters(digests.withColumn("row_no", F.col("doc_id")), counters=32)
+    found = rows(hitters.select("digest", "winner.doc_id", "group_size"))
     assert (b"the hot  text", 100, 1000) in found and len(found) <= 32
 
 
+@pytest.mark.parametrize(("words", "most_shuffled"), [(2**20, 6), (1, 100)])
+def test_unique_texts_bypass_the_shuffle(spark, monkeypatch, words, most_shuffled):
+    shuffled, first_of_each = [], exact_dedup.first_of_each
+
+    def count_and_settle(marked, keys):
+        shuffled.append(marked.count())
+        return first_of_each(marked, keys)
+
+    monkeypatch.setattr(exact_dedup, "BITMAP_WORDS", words)
+    monkeypatch.setattr(exact_dedup, "first_of_each", count_and_settle)
+    kept = drop_copies(corpus(spark, [(n, f"text {n % 500}") for n in range(503)]))
+    assert sorted(rows(kept.select("doc_id"))) == [(n,) for n in range(500)]
+    assert shuffled[0] <= most_shuffled
+
+
 def test_an_empty_table(spark):
     assert rows(find_copies(corpus(spark, []))) == []
     assert drop_copies(corpus(spark, [])).isEmpty()
