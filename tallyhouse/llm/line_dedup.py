@@ -11,21 +11,31 @@ The index is a folder with one subfolder per change, each holding only what that
 - ``filters``: per shard of the keys, one cuckoo filter of those with a count of at least 1 and one
   of those with at least 2. Only keys that pass a filter are looked up in the counts, which weed
   out false positives. The counts in turn tell when a key enters or leaves a filter.
+- ``sizing.json``: how many keys the filters hold, and how many they have room for.
+
+Filters that run out of room are built anew from the counts, with room for twice their keys and in
+as many shards as that takes. A task's keys and the share of false positives thus stay bounded.
 
 The index stores no text and changes none. Deleting a document hands its lines to the next owner,
 and the index then gives the results of one that never saw it.
 
 A null or empty text is one empty line. Rows with the same id count as one document. All rows
-without an id count as one document, which comes after all others.
+without an id count as one document, which comes after all others. Long texts and lines are taken
+whole. Other columns are not read, whatever their names. An empty table changes and gives nothing.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from math import ceil, sqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import Batches, ranges, text_blocks
@@ -35,20 +45,21 @@ from tallyhouse.llm.frames import (
     ROW_KEY_SCHEMA,
     broadcast_if_small,
     frugal_jobs,
+    id_or_last,
     join_null_safe,
     keyed_texts,
     let,
     store,
 )
 from tallyhouse.operators.lookups import join_lookup, last_per_key, rows_at_maximum
-from tallyhouse.sources.storage import entry_names, is_complete
+from tallyhouse.sources.storage import create_once, entry_names, is_complete, read_text
 
 MIN_KEY_LENGTH = 10
+KEYS_PER_SHARD = 2**18
 
 _KEY = ["high", "low"]
 _SHARD = ["at_least", "shard"]
-_SEEN, _SHARED = 1, 2
-_NO_ID = 2**63 - 1
+_LEVELS = _SEEN, _SHARED = 1, 2
 _SCHEMAS = {
     "references": "high long, low long, holder long, step int",
     "counts": "high long, low long, n_docs long, n_before long, owner long",
@@ -56,23 +67,38 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class _Sizing:
+    """The filters of one version. Each list has one number per level."""
+
+    n_keys: list[int]
+    room: list[int]
+    shards: int = 1
+    built: int = 0
+    """The version in which all filters were last built anew."""
+
+    def room_per_filter(self, at_least: int) -> int:
+        """With a margin for the chance that a shard gets more than its share."""
+        share = self.room[_LEVELS.index(at_least)] / self.shards
+        return ceil(share + 4 * sqrt(share))
+
+
 class LineIndex:
     """The index in ``folder``, which need not exist yet. Only one writer may change it at a time.
 
-    ``shards`` applies to a new index. The keys of one shard must fit in a task's memory, and the
-    default follows the session's shuffle width. A change that stopped halfway is ignored.
+    A task works on about ``keys_per_shard`` keys at most. A change that stopped halfway is ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards: int | None = None):
-        self._spark, self._folder = spark, folder
+    def __init__(self, spark: SparkSession, folder: str, keys_per_shard: int = KEYS_PER_SHARD):
+        self._spark, self._folder, self._keys_per_shard = spark, folder, keys_per_shard
         self._versions = [
             version
             for version in self._begun_versions()
             if is_complete(spark, self._path(version, "filters"))
         ]
-        stored = self._versions and self._read("filters").select("shards").first()
-        default = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._shards = stored.shards if stored else shards or default
+        self._sizing = _Sizing([0, 0], [0, 0])
+        for version in self._versions[-1:]:
+            self._sizing = _Sizing(**json.loads(read_text(spark, self._path(version, "sizing.json"))))
 
     def insert(self, docs: DataFrame) -> None:
         """Add the lines of ``docs``. Inserting a document again changes nothing."""
@@ -98,7 +124,7 @@ class LineIndex:
         Lines are numbered from 0. Only inserted documents count towards a key.
         """
         lines = store(_keyed_lines(docs))
-        shared = self._look_up(lines.select(_KEY).distinct(), _SHARED)
+        shared = self._look_up(lines.select(_KEY).distinct(), _SHARED, lines.count())
         drops = (
             join_lookup(lines, shared, _KEY)
             .where(_holder() != F.col("owner"))
@@ -116,9 +142,9 @@ class LineIndex:
         marked = join_null_safe(keyed_texts(docs), store(drops), ROW_KEY, "left")
         return marked.select("doc_id", cleaned, dropped.alias("dropped_lines"))
 
-    def compact(self, folder: str, shards: int | None = None) -> LineIndex:
+    def compact(self, folder: str) -> LineIndex:
         """A copy in a new ``folder`` without the history, and with filters of the right size."""
-        copy = LineIndex(self._spark, folder, shards)
+        copy = LineIndex(self._spark, folder, self._keys_per_shard)
         if copy._versions:
             raise ValueError(f"{folder} already holds an index.")
         copy._add(_live(self._read("references")))
@@ -135,26 +161,50 @@ class LineIndex:
         lowest = F.min("holder").alias("lowest")
         moves = changes.groupBy(_KEY).agg(F.sum("step").alias("step"), lowest)
         before = F.coalesce("n_docs", F.lit(0))
-        counts = moves.join(self._look_up(moves.select(_KEY), _SEEN), _KEY, "left")
+        counts = moves.join(self._look_up(moves.select(_KEY), _SEEN, changes.count()), _KEY, "left")
         return version, counts.withColumns({"n_before": before, "n_docs": before + F.col("step")})
 
     def _commit(self, version: int, counts: DataFrame) -> None:
         """Write the counts, and then the filters that they change, which completes the version."""
         counts = self._write(version, "counts", counts.select(*_KEY, "n_docs", "n_before", "owner"))
+        sizing = self._sized_for(counts, version)
+        create_once(self._spark, self._path(version, "sizing.json"), json.dumps(asdict(sizing)))
+        if sizing.built == version and self._versions:
+            every_key = last_per_key(self._read("counts", version), _KEY, ["version"])
+            counts = every_key.withColumn("n_before", F.lit(0))
         is_in, was_in = (F.col(count) >= F.col("at_least") for count in ("n_docs", "n_before"))
-        levels = counts.withColumn("at_least", F.explode(F.lit([_SEEN, _SHARED])))
-        changes = self._by_shard(levels.where(is_in != was_in), "low", is_in.alias("enters"))
-        filters = changes.cogroup(self._filters(_SEEN, _SHARED))
-        self._write(version, "filters", filters.applyInArrow(_update_filter, _SCHEMAS["filters"]))
+        levels = counts.withColumn("at_least", F.explode(F.lit(list(_LEVELS))))
+        moved = levels.where(is_in != was_in)
+        changes = moved.select("at_least", _shard(sizing), "low", is_in.alias("enters"))
+        both = changes.groupBy(_SHARD).cogroup(self._filters(sizing, *_LEVELS).groupBy(_SHARD))
+        filters = both.applyInArrow(_updating(sizing), _SCHEMAS["filters"])
+        self._write(version, "filters", filters)
         self._versions.append(version)
+        self._sizing = sizing
 
-    def _look_up(self, keys: DataFrame, at_least: int) -> DataFrame:
-        """The ``n_docs`` and ``owner`` of those distinct keys that enough documents hold."""
-        counts = self._read("counts").select(*_KEY, "n_docs", "owner", "version")
+    def _sized_for(self, counts: DataFrame, version: int) -> _Sizing:
+        """The sizing after a change of these ``counts``."""
+        gains = [f"count_if(n_docs >= {level}) - count_if(n_before >= {level})" for level in _LEVELS]
+        n_keys = list(map(sum, zip(self._sizing.n_keys, counts.selectExpr(*gains).first())))
+        if all(n <= room for n, room in zip(n_keys, self._sizing.room)):
+            return replace(self._sizing, n_keys=n_keys)
+        room = [max(2 * n, room) for n, room in zip(n_keys, self._sizing.room)]
+        return _Sizing(n_keys, room, ceil(room[0] / self._keys_per_shard), version)
+
+    def _look_up(self, keys: DataFrame, at_least: int, most_keys: int) -> DataFrame:
+        """The ``n_docs`` and ``owner`` of those distinct keys that enough documents hold.
+
+        Where there are far more keys than the index has, each filter is copied to several *lanes*.
+        """
+        counts, sizing = self._read("counts").drop("n_before"), self._sizing
         if not self._versions:
             return counts.drop("version").limit(0)
-        probes = self._by_shard(keys.withColumn("at_least", F.lit(at_least)), *_KEY)
-        hits = probes.cogroup(self._filters(at_least)).applyInArrow(_probe, "high long, low long")
+        lanes = most_keys // (sizing.shards * self._keys_per_shard) + 1
+        probes = keys.select(_shard(sizing), F.pmod(F.hash("low"), F.lit(lanes)).alias("lane"), *_KEY)
+        every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+        filters = self._filters(sizing, at_least).withColumn("lane", every_lane)
+        both = probes.groupBy("shard", "lane").cogroup(filters.groupBy("shard", "lane"))
+        hits = both.applyInArrow(_probe, "high long, low long")
         found = counts.join(broadcast_if_small(store(hits)), _KEY, "left_semi")
         latest = last_per_key(found, _KEY, ["version"]).drop("version")
         return latest.where(F.col("n_docs") >= at_least)
@@ -163,23 +213,19 @@ class LineIndex:
         holders = broadcast_if_small(docs.select(_holder()))
         return _live(self._read("references").join(holders, "holder", "left_semi"))
 
-    def _by_shard(self, keys: DataFrame, *columns: Column | str) -> GroupedData:
-        shard = F.pmod("high", F.lit(self._shards)).alias("shard")
-        return keys.select("at_least", shard, *columns).groupBy(_SHARD)
-
-    def _filters(self, *levels: int) -> GroupedData:
-        filters = self._read("filters").where(F.col("at_least").isin(*levels))
-        return rows_at_maximum(filters, _SHARD, "version").groupBy(_SHARD)
+    def _filters(self, sizing: _Sizing, *levels: int) -> DataFrame:
+        current = F.col("at_least").isin(*levels) & (F.col("version") >= sizing.built)
+        return rows_at_maximum(self._read("filters").where(current), _SHARD, "version")
 
     def _read(self, table: str, *unfinished: int) -> DataFrame:
         return self._read_versions(table, [*self._versions, *unfinished])
 
     def _read_versions(self, table: str, versions: list[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{_SCHEMAS[table]}, version int, shards int")
+        reader = self._spark.read.schema(f"{_SCHEMAS[table]}, version int")
         return reader.parquet(*(self._path(version, table) for version in versions))
 
     def _write(self, version: int, table: str, rows: DataFrame) -> DataFrame:
-        stamped = rows.withColumns({"version": F.lit(version), "shards": F.lit(self._shards)})
+        stamped = rows.withColumn("version", F.lit(version))
         with frugal_jobs(self._spark):
             stamped.write.parquet(self._path(version, table))
         return self._read_versions(table, [version])
@@ -193,7 +239,11 @@ class LineIndex:
 
 
 def _holder() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("holder")
+    return id_or_last("holder")
+
+
+def _shard(sizing: _Sizing) -> Column:
+    return F.pmod("high", F.lit(sizing.shards)).alias("shard")
 
 
 def _live(references: DataFrame) -> DataFrame:
@@ -231,14 +281,17 @@ def _probe(keys: pa.Table, stored: pa.Table) -> pa.Table:
     return keys.select(_KEY).filter(_load_filter(stored).contains(keys["low"].to_numpy()))
 
 
-def _update_filter(changes: pa.Table, stored: pa.Table) -> pa.Table:
-    """The shard's new filter, or no row if nothing changes in it."""
-    hashes, enters = changes["low"].to_numpy(), changes["enters"].to_numpy()
-    cuckoo = _load_filter(stored, room=len(hashes))
-    cuckoo.remove(hashes[~enters])
-    cuckoo.insert(np.sort(hashes[enters]))
-    shard = changes.select(_SHARD).slice(0, 1)
-    contents = {"buckets": len(cuckoo.table), "fingerprints": cuckoo.table.tobytes()}
-    for name, value in contents.items():
-        shard = shard.append_column(name, pa.repeat(value, shard.num_rows))
-    return shard
+def _updating(sizing: _Sizing) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    def update_filter(key: tuple, changes: pa.Table, stored: pa.Table) -> pa.Table:
+        """The shard's new filter, or no row if nothing changes in it."""
+        hashes, enters = changes["low"].to_numpy(), changes["enters"].to_numpy()
+        cuckoo = _load_filter(stored, sizing.room_per_filter(key[0].as_py()))
+        cuckoo.remove(hashes[~enters])
+        cuckoo.insert(np.sort(hashes[enters]))
+        shard = changes.select(_SHARD).slice(0, 1)
+        contents = {"buckets": len(cuckoo.table), "fingerprints": cuckoo.table.tobytes()}
+        for name, value in contents.items():
+            shard = shard.append_column(name, pa.repeat(value, shard.num_rows))
+        return shard
+
+    return update_filter

@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tallyhouse.llm import jobs, jobs_sql
+from tallyhouse.llm import jobs, jobs_sql, line_dedup
 from tallyhouse.llm.cuckoo import CuckooFilter
 from tallyhouse.llm.line_dedup import LineIndex
 from tests.llm.brute_force import sha256, without_shared_lines
@@ -57,8 +57,8 @@ def test_insertions_and_deletions_leave_no_trace(spark, tmp_path):
         assert_same_rows(found, without_shared_lines(DOCS, docs))
 
     folder = str(tmp_path / "index")
-    LineIndex(spark, folder, shards=3).insert(corpus(spark, DOCS[:51]))
-    index = LineIndex(spark, folder, shards=99)
+    LineIndex(spark, folder, keys_per_shard=70).insert(corpus(spark, DOCS[:51]))
+    index = LineIndex(spark, folder, keys_per_shard=20)
     index.insert(corpus(spark, DOCS[45:]))
     assert_knows(index, DOCS)
 
@@ -66,11 +66,38 @@ def test_insertions_and_deletions_leave_no_trace(spark, tmp_path):
     staying = [row for row in DOCS if row not in leaving]
     index.delete(frame(spark, "doc_id long", [row[:1] for row in leaving * 2] + [(999,)]))
     assert_knows(index, staying)
-    assert_knows(index.compact(str(tmp_path / "compact"), shards=2), staying)
+    assert_knows(index.compact(str(tmp_path / "compact")), staying)
     index.insert(corpus(spark, leaving))
     assert_knows(LineIndex(spark, folder), DOCS)
 
 
+def test_the_index_grows_with_an_insertion_a_thousand_times_its_size(spark, target, monkeypatch):
+    probe = line_dedup._probe
+
+    def probe_few(keys, stored):
+        if len(keys) > 2200:
+            raise MemoryError(f"{len(keys)} keys in one task")
+        return probe(keys, stored)
+
+    monkeypatch.setattr(line_dedup, "_probe", probe_few)
+    docs = [(n, "\n".join(f"this is line {9 * n + at}" for at in range(10))) for n in range(2002)]
+    index = LineIndex(spark, target, keys_per_shard=2000)
+    index.insert(corpus(spark, docs[:2]))
+    index.insert(corpus(spark, docs[2:]))
+
+    stored = spark.read.parquet(f"{target}/change-000002/filters").where("at_least = 1")
+    filters = [CuckooFilter.from_bytes(*row) for row in rows(stored["fingerprints", "buckets"])]
+    sizes = [np.count_nonzero(cuckoo.table) for cuckoo in filters]
+    assert sum(sizes) == 9 * len(docs) + 1 and max(sizes) <= 2000
+    assert {cuckoo.table.shape[1] for cuckoo in filters} == {4}
+    assert max(cuckoo.contains(hashes(4, 200_000)).mean() for cuckoo in filters) < 0.0003
+
+    index.delete(corpus(spark, docs[::3]))
+    staying = [row for row in docs if row[0] % 3]
+    found = rows(index.deduplicate(corpus(spark, docs)))
+    assert_same_rows(found, without_shared_lines(docs, staying))
+
+
 def test_a_change_that_stopped_halfway_is_ignored(spark, target):
     def stop_before_the_filters(written):
         if "fingerprints" in written.columns:
