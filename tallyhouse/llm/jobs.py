@@ -26,22 +26,16 @@ from tallyhouse.llm.exact_dedup import find_copies
 from tallyhouse.llm.filter_audit import Filters, count_masks, interactions
 from tallyhouse.llm.frames import store, with_marks
 from tallyhouse.llm.jaccard_join import similarity_join
-from tallyhouse.llm.labels import MAX_TARGET_DOCS, resample_towards_good
+from tallyhouse.llm.labels import MAX_TARGET_DOCS, labelled_texts, resample_towards_good
 from tallyhouse.llm.line_dedup import LineIndex
 from tallyhouse.llm.lm_scoring import score_documents, train_models
 from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.page_labels import fit_classifier, label_pages
 from tallyhouse.llm.prefix_trie import BLOCK_TURNS, build_trie
 from tallyhouse.llm.quality_rules import Guarantee, judge_quality
 from tallyhouse.llm.set_relations import Similarity
 from tallyhouse.llm.substring_dedup import WINDOW_WORDS, remove_repeats
-from tallyhouse.llm.url_filter import (
-    ALLOW,
-    BLOCK,
-    Rule,
-    judge_urls,
-    learn_templates,
-    reads_like_prose,
-)
+from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, learn_templates
 from tallyhouse.sources.storage import output_folder
 
 URL_RULES = (
@@ -64,13 +58,25 @@ AUDITED_FILTERS = Filters(
 )
 
 
-def url_verdicts(spark: SparkSession, corpus: str, min_purity: float = 0.5) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession,
+    corpus: str,
+    min_purity: float = 0.5,
+    url_labels: str | None = None,
+    max_training_docs: int = MAX_TARGET_DOCS,
+) -> DataFrame:
     """Allow or block the URL of every page, by rule or else by the purity of its path template.
 
-    Pages carry no labels, so each fetched page is labelled by whether it reads like prose.
+    ``url_labels`` is a Parquet table with a ``url`` and a boolean ``good``. Without one, all pages
+    are labelled by a classifier that is fitted to up to ``max_training_docs`` labelled documents.
     """
     pages = read_table(spark, corpus, "pages")
-    labelled = store(pages.select("url", reads_like_prose(F.col("html")).alias("good")))
+    if url_labels:
+        labelled = spark.read.parquet(url_labels)
+    else:
+        docs, labels = read_table(spark, corpus, "documents"), read_table(spark, corpus, "labels")
+        classifier = fit_classifier(labelled_texts(docs, labels, max_training_docs))
+        labelled = store(label_pages(pages, classifier))
     urls = pages.select("page_id", "url")
     return judge_urls(urls, learn_templates(labelled), URL_RULES, min_purity).drop("url")
 

@@ -24,17 +24,33 @@ def resample_towards_good(
     and the raw model to all of ``docs``. As many rows are kept as the labels suggest are good,
     erring upwards. Without a good label there is nothing to aim at, and all rows are kept.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good")).dropna()
-    verdicts = store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+    verdicts = _verdicts(docs, labels)
     n_good, n_labelled = verdicts.agg(F.count_if("good"), F.count("*")).first()
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    good = number_rows(verdicts.where("good").select("doc_id"), [draw, "doc_id"], "place")
-    sample = good.where(F.col("place") <= max_target_docs).select("doc_id")
-    log_ratios = fit_log_ratios(docs.join(F.broadcast(sample), "doc_id", "left_semi"), docs)
+    sample = _sample(verdicts.where("good").select("doc_id"), max_target_docs, seed)
+    log_ratios = fit_log_ratios(docs.join(sample, "doc_id", "left_semi"), docs)
     share = _upper_bound(n_good, n_labelled) if n_good else 1.0
     return resample(docs, log_ratios, math.ceil(share * docs.count()), seed)
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TARGET_DOCS, seed: int = 0
+) -> DataFrame:
+    """A seeded sample of at most ``max_docs`` labelled documents: ``text``, and if it is ``good``."""
+    sample = _sample(_verdicts(docs, labels), max_docs, seed)
+    return docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id")
+
+
+def _verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("quality") == 1).alias("good")).dropna()
+    return store(verdicts.join(docs.select("doc_id").distinct(), "doc_id"))
+
+
+def _sample(verdicts: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows, which can therefore be broadcast."""
+    drawn = number_rows(verdicts, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "place")
+    return F.broadcast(drawn.where(F.col("place") <= size).drop("place"))
+
+
 def _upper_bound(hits: int, trials: int, z: float = 1.0) -> float:
     """Wilson's upper bound on a share, ``z`` standard errors above it."""
     spread = z * math.sqrt(hits * (trials - hits) / trials + z * z / 4)

@@ -10,7 +10,8 @@ the rest of its host, which is smoothed towards that of all pages. Only built-in
 
 A null URL, or one without ``://``, has an empty host and path. Null labels are ignored, and
 repeated rows count as often as they occur. A URL under no known template gets the purity of its
-host, or else that of all pages. Without any labels, the tree allows everything.
+host, or else that of all pages. Without any labels, the tree allows everything. Long URLs are read
+whole, and an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,14 +24,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import carry, let, store, words_of
+from tallyhouse.llm.frames import carry, store
 from tallyhouse.operators.lookups import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _HEXADECIMAL_ID = r"\b[0-9a-fA-F][0-9a-fA-F-]{15,}+\b"
-_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
 # The chi-squared value with one degree of freedom that chance exceeds once in a thousand times.
 _CRITICAL_G = 10.83
 
@@ -128,21 +128,6 @@ def judge_urls(
     )
 
 
-def reads_like_prose(html: Column) -> Column:
-    """A label for pages that nobody has judged; null for a page that was not fetched.
-
-    The visible text must have 20 words, a varied vocabulary, and under one symbol in five words.
-    """
-
-    def judge(text: Column, words: Column) -> Column:
-        count = F.size(words)
-        varied = F.size(F.array_distinct(words)) >= 3 * F.sqrt(count)
-        return (count >= 20) & varied & (5 * F.regexp_count(text, F.lit(r"[#*$%|!]")) < count)
-
-    visible = F.regexp_replace(html, _MARKUP, " ")
-    return let(visible, lambda text: let(words_of(text), lambda words: judge(text, words)))
-
-
 def _host_and_path() -> list[Column]:
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
