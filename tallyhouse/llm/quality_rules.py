@@ -10,6 +10,8 @@ that the labels are a random sample. Only built-in functions are used.
 A null text has no words and fails the base rules. Null is a stratum like any other. A stratum
 with too few labels to certify anything gets no cutoffs. Null labels are ignored, and a document
 is good if any of its labels says so. Repeated rows are judged alike and count as one label.
+Of sets of cutoffs that tie, the one with the fewest rules wins, and then the first by name. Long
+texts count whole. Other columns are not read, whatever their names. An empty table gives no rows.
 """
 
 import math

@@ -8,7 +8,8 @@ weights and taking the top k samples k documents in proportion to weight, withou
 
 The noise depends only on the seed, the id and the text, so reruns agree. Rows that share id and
 text are therefore selected together, even where that exceeds k. Null and blank texts come last.
-If either corpus is empty, all weights are 1 and the sample is uniform.
+If either corpus is empty, all weights are 1 and the sample is uniform. A tie at place k goes to
+the greater id. Long texts count whole. Other columns never clash, whatever their names.
 """
 
 import numpy as np

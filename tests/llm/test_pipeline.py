@@ -10,7 +10,7 @@ import corpus_pipeline
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.frames import store
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_ROWS, corpus, label_table
+from tests.llm.corpora import ODD_ROWS, corpus, junk, label_table, prose, words_in
 from tests.support import assert_same_rows, rows
 
 
@@ -31,11 +31,30 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, generated, gener
     assert_same_rows(rows(tables[-1]), [(n, encode(text), len(encode(text))) for n, text in mixed])
 
 
-@pytest.mark.parametrize("docs", [ODD_ROWS, []], ids=["odd", "empty"])
-def test_odd_and_empty_corpora_run_through(spark, tmp_path, docs):
-    table = corpus(spark, [(*row, None) for row in docs], "source string")
-    table.write.parquet(str(tmp_path / "documents.parquet"))
+def test_each_stage_settles_odd_rows(spark, tmp_path):
+    mixed = [(100 + n, junk(n) if n % 5 == 0 else prose(n)) for n in range(200)]
+    labels = label_table(spark, [(n, int(n % 5 > 0)) for n, _ in mixed] + [(None, 1), (1, None)])
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    tables = [corpus(spark, [(*row, None) for row in ODD_ROWS + mixed], "source string")]
+    for _, stage in corpus_pipeline.STAGES:
+        tables.append(store(stage(spark, tables[-1], str(tmp_path))))
+    assert all(table.columns == tables[0].columns for table in tables[:-1])
+    _, good, distinct, apart, taken = (rows(each["doc_id", "text"]) for each in tables[:-1])
+
+    assert all(words_in(text) for _, text in good) and good.count((None, prose(19))) == 2
+    assert all(row in good for row in mixed if row[0] % 5)
+    assert mean(row in good for row in mixed if row[0] % 5 == 0) < 0.3
+    winners = [(row[0], row[4]) for row in brute_force.copies(good) if row[3]]
+    assert_same_rows([(row[0], row[4]) for row in brute_force.copies(distinct)], winners)
+    classes = brute_force.jaccard_classes(distinct, 5, Fraction(4, 5))
+    assert {row[0] for row in apart} == {row[2] for row in classes}
+    sizes = [[len(words_in(text)) for _, text in docs] for docs in (apart, taken)]
+    assert abs(sum(sizes[1]) - 1.5 * sum(sizes[0])) <= max(sizes[0]) / 2
+    encode = brute_force.rank_encoding().encode_ordinary
+    assert_same_rows(rows(tables[-1]["doc_id", "ids"]), [(n, encode(text)) for n, text in taken])
+
+
+def test_an_empty_corpus_runs_through(spark, tmp_path):
+    corpus(spark, [], "source string").write.parquet(str(tmp_path / "documents.parquet"))
     label_table(spark, []).write.parquet(str(tmp_path / "labels.parquet"))
-    found = rows(corpus_pipeline.run(spark, str(tmp_path)))
-    assert bool(found) == bool(docs)
-    assert {(n, brute_force.rank_encoding().decode(ids)) for n, ids, _ in found} <= set(docs)
+    assert rows(corpus_pipeline.run(spark, str(tmp_path))) == []

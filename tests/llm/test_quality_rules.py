@@ -3,13 +3,14 @@
 import math
 import random
 from fractions import Fraction
+from itertools import pairwise
 from statistics import mean
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.quality_rules import binomial_cdf, judge_quality
+from tallyhouse.llm.quality_rules import binomial_cdf, calibrate, judge_quality
 from tests.llm.brute_force import quality_counts
 from tests.llm.corpora import ODD_ROWS, corpus, label_table, prose
 from tests.support import assert_same_rows, assert_scalable, before_each_write, frame, rows
@@ -59,6 +60,48 @@ def test_each_stratum_gets_a_cutoff_that_keeps_its_guarantee(spark):
     assert share_kept("few", False) == 1
 
 
+def slow_cutoffs(proposing: list[dict], holdout: list[dict], level: float) -> list[tuple]:
+    """Try every cutoff of both rules, and certify the proposed sets with exact fractions."""
+
+    def rejected(docs: list[dict], limits: list[tuple]) -> tuple[int, int]:
+        labels = [doc["quality"] for doc in docs if any(doc[rule] > x for rule, x in limits)]
+        return labels.count(1), labels.count(0)
+
+    def best(rule: str, price: int) -> tuple:
+        steps = sorted({math.ceil(doc[rule] * 1000) for doc in proposing})
+        limits = [(rule, (low + high - 1) / 2000) for low, high in pairwise(steps)]
+        losses = [(*rejected(proposing, [limit]), limit) for limit in limits]
+        return min((price * good - bad, good, limit) for good, bad, limit in losses)
+
+    n, certified = sum(doc["quality"] for doc in holdout), []
+    for price in (2, 16, 128):
+        limits = [limit for loss, _, limit in sorted(best(rule, price) for rule in "xy") if loss < 0]
+        for length in range(1, len(limits) + 1):
+            good, bad = rejected(holdout, limits[:length])
+            if Fraction(sum(math.comb(n, j) * 19 ** (n - j) for j in range(good + 1)), 20**n) <= level:
+                certified.append((good - bad, length, limits[:length]))
+    return min(certified)[2] if certified else []
+
+
+def test_the_chosen_cutoffs_are_those_of_an_exhaustive_search(spark):
+    chance, values = random.Random(2), []
+    for n, stratum in enumerate(["apart"] * 900 + ["close"] * 900 + ["few"] * 60):
+        shifts = [(0.5 if stratum != "close" else 0.25) * (n % 6 == kind) for kind in (0, 3)]
+        signals = [round(64 * (chance.betavariate(2, 12) + shift)) / 64 for shift in shifts]
+        values.append((n, stratum, False, *signals, int(n % 3 > 0)))
+    columns = "doc_id long, stratum string, base_failed boolean, x double, y double, quality int"
+    table = frame(spark, columns, values).withColumn("held", F.expr("pmod(xxhash64(doc_id), 3) > 0"))
+    docs, expected = table.toArrow().to_pylist(), {}
+    for stratum in ("apart", "close", "few"):
+        own = [doc for doc in docs if doc["stratum"] == stratum]
+        folds = ([doc for doc in own if doc["held"] == held] for held in (False, True))
+        expected[stratum] = slow_cutoffs(*folds, level=0.05 / 9)
+
+    chosen = calibrate(table.drop("quality"), table["doc_id", "quality"], signals={"x": "x", "y": "y"})
+    found = {row.stratum: list(map(tuple, row.cutoffs)) for row in chosen.collect()}
+    assert expected.pop("few") == [] and all(expected.values()) and found == expected
+
+
 def test_binomial_tails_are_exact(spark):
     cases = [(0, 0), (0, 59), (3, 100), (100, 100), (900, 20_000)]
     tails = frame(spark, "k long, n long", cases).select(binomial_cdf(F.col("k"), F.col("n"), 0.05))

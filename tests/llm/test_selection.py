@@ -1,6 +1,7 @@
 """Importance resampling and cross-entropy difference: brute force and held-out accuracy."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -16,7 +17,7 @@ from tallyhouse.llm.buckets import Route
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.labels import resample_towards_good
 from tallyhouse.llm.lm_scoring import score_documents, train_models
-from tallyhouse.llm.resampling import keep_sampled, resample
+from tallyhouse.llm.resampling import fit_log_ratios, keep_sampled, resample
 from tests.llm.corpora import ODD_ROWS, corpus, junk, label_table, prose
 from tests.support import assert_same_rows, rows, settings
 
@@ -36,6 +37,26 @@ def test_documents_are_drawn_in_proportion_to_their_weight(spark):
     assert drawn.total() == 2000 and drawn[2] / drawn[1] == pytest.approx(2, rel=0.12)
 
 
+def test_weights_and_the_top_k_are_those_of_plain_counts(spark):
+    def features(text: str) -> list[tuple]:
+        return [*zip(terms(text)), *pairwise(terms(text))]
+
+    # So few features that no two share a bucket.
+    chance = random.Random(0)
+    raw = [(n, " ".join(chance.choices("abcd,", [1, 2, 3, 1 + n % 9, 1], k=9))) for n in range(200)]
+    target = raw[::9]
+    in_target, in_raw = (Counter(f for _, text in docs for f in features(text)) for docs in (target, raw))
+    scale = in_target.total() / in_raw.total()
+    ratios = {f: math.log((in_target[f] + 20) / (scale * n + 20)) for f, n in in_raw.items()}
+
+    fitted = fit_log_ratios(corpus(spark, target), corpus(spark, raw))
+    assert sorted(fitted[fitted != 0]) == pytest.approx(sorted(filter(None, ratios.values())))
+    found = rows(resample(corpus(spark, raw), fitted, k=37)["gumbel_key", "doc_id", "log_weight", "kept"])
+    weights = {n: math.fsum(map(ratios.get, features(text))) for n, text in raw}
+    assert {row[1]: row[2] for row in found} == pytest.approx(weights)
+    assert [row[3] for row in sorted(found, reverse=True)] == [True] * 37 + [False] * 163
+
+
 def test_the_sample_depends_on_the_seed_alone(spark):
     def drawn(docs, seed: int) -> set:
         return set(rows(resample(docs, np.zeros(4), 50, seed).where("kept").select("doc_id")))
