@@ -1,8 +1,9 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the corpus
-folder. All but the last return the columns that they were given. What a stage does with nulls,
-empty texts and repeated rows is stated by the operator that it calls.
+folder. All but the last return the columns that they were given. Those pass through whatever their
+names, long texts are taken whole, and an empty table stays empty. What a stage does with nulls,
+empty texts, ties and repeated rows is stated by the operator that it calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
