@@ -160,7 +160,7 @@ def test_losses_are_the_same_however_many_words_are_broadcast(spark, frequent_wo
 def test_losses_are_the_same_when_entries_take_several_hops(spark, monkeypatch):
     for name, value in {"TOKENS_PER_BUCKET": 500, "DOCUMENTS_PER_BUCKET": 20, "FAN_OUT": 3}.items():
         monkeypatch.setattr(lm_scoring, name, value)
-    assert_exact_losses(spark, MIXED[:100], ODD_ROWS[:12] + MIXED[50:150])
+    assert_exact_losses(spark, MIXED[:100], ODD_ROWS[:12] + MIXED[100:200])
 
 
 def test_a_table_is_cut_into_few_rows_however_many_buckets_there_are():
