@@ -51,7 +51,7 @@ class Route:
         return self._deal(table, self._spans[0])
 
     def relay(self, dealt: DataFrame, n_columns: int) -> DataFrame:
-        """The same entries, with one ``bucket`` per row. Rows with a negative one stay as they are."""
+        """The same entries, with one ``bucket`` per row. Rows with a negative one pass as is."""
         for span in self._spans[:-1]:
             lane = F.pmod(F.xxhash64("packed"), F.lit(span))
             spread = dealt.repartition("bucket", lane).sortWithinPartitions("bucket")

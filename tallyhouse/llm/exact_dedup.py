@@ -63,7 +63,8 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     is_marked = F.zeroifnull("bits").bitwiseAND(bit) != 0
 
     winners = F.broadcast(heavy_hitters(digests, counters))
-    marked = rows.where(is_marked).select("row", "doc_id", _digest()).join(winners, "digest", "left")
+    marked = rows.where(is_marked).select("row", "doc_id", _digest())
+    marked = marked.join(winners, "digest", "left")
     has_lost = F.isnotnull("group_size") & ~F.col("doc_id").eqNullSafe(F.col("winner.doc_id"))
     firsts = first_of_each(marked.where(~has_lost), ["digest"])
     return rows.where(~is_marked).select("row").union(firsts.select("row")).select("row.*")
@@ -93,7 +94,8 @@ def heavy_hitters(digests: DataFrame, counters: int) -> DataFrame:
 def _winners(digests: DataFrame) -> DataFrame:
     """An aggregate, so a large group that the summary missed shrinks before its shuffle too."""
     place = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_no")
-    return digests.groupBy("digest").agg(F.min(place).alias("winner"), F.count("*").alias("group_size"))
+    winner, size = F.min(place).alias("winner"), F.count("*").alias("group_size")
+    return digests.groupBy("digest").agg(winner, size)
 
 
 def _digest() -> Column:

@@ -189,7 +189,9 @@ def filter_interactions(spark: SparkSession, corpus: str, target: str | None = N
     return interactions(counters, AUDITED_FILTERS.names)
 
 
-def conversation_trie(spark: SparkSession, corpus: str, block_turns: int = BLOCK_TURNS) -> DataFrame:
+def conversation_trie(
+    spark: SparkSession, corpus: str, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
     """List every opening of any conversation, with those that share it and what that saves."""
     return build_trie(read_table(spark, corpus, "conversations"), block_turns=block_turns).nodes
 

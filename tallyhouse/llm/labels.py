@@ -35,7 +35,7 @@ def resample_towards_good(
 def labelled_texts(
     docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TARGET_DOCS, seed: int = 0
 ) -> DataFrame:
-    """A seeded sample of at most ``max_docs`` labelled documents: ``text``, and if it is ``good``."""
+    """A seeded sample of at most ``max_docs`` labelled documents: ``text`` and ``good``."""
     sample = _sample(_verdicts(docs, labels), max_docs, seed)
     return docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id")
 

@@ -98,7 +98,8 @@ class LineIndex:
         ]
         self._sizing = _Sizing([0, 0], [0, 0])
         for version in self._versions[-1:]:
-            self._sizing = _Sizing(**json.loads(read_text(spark, self._path(version, "sizing.json"))))
+            stored = read_text(spark, self._path(version, "sizing.json"))
+            self._sizing = _Sizing(**json.loads(stored))
 
     def insert(self, docs: DataFrame) -> None:
         """Add the lines of ``docs``. Inserting a document again changes nothing."""
@@ -184,7 +185,7 @@ class LineIndex:
 
     def _sized_for(self, counts: DataFrame, version: int) -> _Sizing:
         """The sizing after a change of these ``counts``."""
-        gains = [f"count_if(n_docs >= {level}) - count_if(n_before >= {level})" for level in _LEVELS]
+        gains = [f"count_if(n_docs >= {n}) - count_if(n_before >= {n})" for n in _LEVELS]
         n_keys = list(map(sum, zip(self._sizing.n_keys, counts.selectExpr(*gains).first())))
         if all(n <= room for n, room in zip(n_keys, self._sizing.room)):
             return replace(self._sizing, n_keys=n_keys)
@@ -200,7 +201,8 @@ class LineIndex:
         if not self._versions:
             return counts.drop("version").limit(0)
         lanes = most_keys // (sizing.shards * self._keys_per_shard) + 1
-        probes = keys.select(_shard(sizing), F.pmod(F.hash("low"), F.lit(lanes)).alias("lane"), *_KEY)
+        lane = F.pmod(F.hash("low"), F.lit(lanes)).alias("lane")
+        probes = keys.select(_shard(sizing), lane, *_KEY)
         every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
         filters = self._filters(sizing, at_least).withColumn("lane", every_lane)
         both = probes.groupBy("shard", "lane").cogroup(filters.groupBy("shard", "lane"))

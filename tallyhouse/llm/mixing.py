@@ -76,7 +76,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as ``plan_mix`` takes it."""
     carried = carry(docs, "source", "text", _draw(recipe.seed))
     sized = compute_once(carried, size=_size()).drop("text")
-    planned = _with_copies(sized, _sizes(docs, recipe), recipe, F.xxhash64(F.col("row").cast("string")))
+    whole_row = F.xxhash64(F.col("row").cast("string"))
+    planned = _with_copies(sized, _sizes(docs, recipe), recipe, whole_row)
     repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return planned.select("row", repeats).select("row.*")
 
@@ -123,7 +124,8 @@ def _fractional_epoch(draws: DataFrame, rooms: DataFrame) -> DataFrame:
     inside = join_null_safe(bucketed, full_bucket, ["source", "bucket"], "inner")
     misfits = _first_misfit(_totals(inside, "draw", "size", "room"), "draw")
     spare, left = F.floor(F.col("room") / F.col("size")), F.col("room") % F.col("size")
-    stops = store(misfits.select("source", "draw", spare, left).toDF("source", "stop", "spare", "room"))
+    stops = misfits.select("source", "draw", spare, left)
+    stops = store(stops.toDF("source", "stop", "spare", "room"))
     fitting = _by_source(draws, stops).where("draw >= stop AND size < 2 * room")
     best = F.min_by("draw", F.struct(F.abs(F.col("size") - F.col("room")), "draw"))
     return _by_source(stops, fitting.groupBy("source").agg(best.alias("filler")), "left")
@@ -153,9 +155,9 @@ def _with_copies(rows: DataFrame, sizes: DataFrame, recipe: Recipe, tie_break: C
     if not groups.where("count > quota").isEmpty():
         order = {"tie_break": tie_break, "arrival": F.monotonically_increasing_id()}
         tied = planned.where("quota > 0").drop("nth").withColumns(order)
-        tied = SortedGroups.of(tied.withColumn("group", F.xxhash64("source", "draw")), ["group"], order)
-        numbered = tied.scan(nth=row_number()).rows.select(planned.columns)
-        planned = planned.where("quota = 0").unionByName(numbered)
+        tied = tied.withColumn("group", F.xxhash64("source", "draw"))
+        numbered = SortedGroups.of(tied, ["group"], list(order)).scan(nth=row_number()).rows
+        planned = planned.where("quota = 0").union(numbered.select(planned.columns))
     copies = F.expr("if(size > 0, epochs + if(draw < stop OR nth <= quota, 1, 0), 0)")
     return planned.withColumn("copies", copies)
 

@@ -104,7 +104,8 @@ def _blocks(turns: DataFrame, members: DataFrame | None, block_turns: int) -> Da
     """Per conversation and block, its ``steps``. The root is a block of one step, at depth 0."""
     steps = store(_steps(turns))
     number = F.expr(f"(step.depth - 1) div {block_turns}")
-    blocks = steps.groupBy("conv_id", number).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    in_order = F.sort_array(F.collect_list("step")).alias("steps")
+    blocks = steps.groupBy("conv_id", number).agg(in_order)
     ids = steps.where("step.depth = 1").select("conv_id")
     if members is not None:
         ids = ids.union(members.select(F.col("conv_id").cast("long")).dropna()).distinct()
@@ -134,7 +135,8 @@ def _steps(turns: DataFrame) -> DataFrame:
     hashed = numbered.scan(**{lane: _running_xor(value) for lane, value in zip(_LANES, own)}).rows
     digest = list(map(F.col, _LANES))
     parent = [lane.bitwiseXOR(value) for lane, value in zip(digest, own)]
-    step = _step(F.col("depth"), F.col("through") - F.col("chars"), F.col("through"), digest, parent)
+    through = F.col("through")
+    step = _step(F.col("depth"), through - F.col("chars"), through, digest, parent)
     return hashed.select("conv_id", step.alias("step"))
 
 
@@ -176,7 +178,8 @@ def _segments(blocks: DataFrame, merges: list[Column]) -> DataFrame:
     forks = shared.groupBy("opening").agg(F.count("*").alias("siblings")).where("siblings > 1")
     whole = join_lookup(shared, forks, "opening", "left_anti").drop("opening")
     diverging = join_lookup(shared, forks, "opening", "left_semi")
-    return whole.unionByName(merged(diverging.withColumn("step", F.explode("steps")), F.array("step")))
+    turn_by_turn = diverging.withColumn("step", F.explode("steps"))
+    return whole.unionByName(merged(turn_by_turn, F.array("step")))
 
 
 def _link(segments: DataFrame) -> DataFrame:
@@ -214,12 +217,13 @@ def _nodes(segments: DataFrame) -> DataFrame:
     """Within a segment, a node has the owner of its parent and one child."""
     steps = segments.select("*", F.posexplode("steps").alias("place", "step"))
     is_first, is_last = F.col("place") == 0, F.col("step.digest") == F.col("digest")
+    parent = F.when(is_first, F.col("parent_conv_id")).otherwise(F.col("conv_id"))
     # All members but the owner reuse this node, and what lies above it is not in its subtree.
     above = (F.col("n_convs") - 1) * F.col("step.before")
     return steps.select(
         "conv_id",
         "step.depth",
-        F.when(is_first, F.col("parent_conv_id")).otherwise(F.col("conv_id")).alias("parent_conv_id"),
+        parent.alias("parent_conv_id"),
         "n_convs",
         F.when(is_last, F.col("n_children")).otherwise(1).alias("n_children"),
         "n_leaves",

@@ -159,14 +159,16 @@ def _pieces(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
         for block in text_blocks(batches):
             words = WordBlock(block["text"], size)
             rows, (starts, counts) = _entries(block)
-            windows = np.flatnonzero(covered(words.offsets[rows] + starts, counts, words.offsets[-1]))
+            is_shared = covered(words.offsets[rows] + starts, counts, words.offsets[-1])
+            windows = np.flatnonzero(is_shared)
             is_cut = (np.diff(windows, prepend=-2) > 1) | (words.hashes(windows) % _CUT_EVERY == 0)
             is_cut |= np.isin(windows, words.offsets)
             since_cut = ranges(0, np.diff(np.flatnonzero(is_cut), append=len(windows))).values
             firsts = np.flatnonzero(since_cut % 2**_PIECE_BITS == 0)
             lengths = np.diff(firsts, append=len(windows)) + size - 1
             for some in even_slices(lengths, _WORDS_AT_ONCE):
-                yield pa.record_batch([words.join(ranges(windows[firsts[some]], lengths[some]))], ["text"])
+                pieces = words.join(ranges(windows[firsts[some]], lengths[some]))
+                yield pa.record_batch({"text": pieces})
 
     marked = join_null_safe(texts, store(_per_row(runs, "start", "n_windows")), ROW_KEY, "inner")
     return marked.select("text", "entries").mapInArrow(cut, "text string")
@@ -217,8 +219,9 @@ def _merge_windows(pieces: DataFrame, size: int) -> DataFrame:
             goes_on = is_bound[:-1] & (np.diff(offsets) == 1) & (np.diff(counts) == 0)
             firsts = np.flatnonzero(np.append(True, ~goes_on | (np.diff(rows) > 0)))
             lengths = np.diff(firsts, append=len(windows)) + size - 1
+            pieces = block["piece"].to_numpy()[rows[firsts]]
             columns = {
-                "phrase": (block["piece"].to_numpy()[rows[firsts]] << _PIECE_BITS) + offsets[firsts],
+                "phrase": (pieces << _PIECE_BITS) + offsets[firsts],
                 "text": words.join(ranges(windows[firsts], lengths)),
                 "n_words": lengths.astype(np.int32),
                 "n_occurrences": counts[firsts],
@@ -234,7 +237,7 @@ def _merge_windows(pieces: DataFrame, size: int) -> DataFrame:
 def _locate(
     texts: DataFrame, runs: DataFrame, phrases: DataFrame, size: int, shard_bytes: int
 ) -> DataFrame:
-    """The row key, ``phrase``, ``start`` and ``n_words`` of each occurrence that starts in ``runs``.
+    """The row key, ``phrase``, ``start`` and ``n_words`` of each occurrence from one of ``runs``.
 
     Phrases are sharded by anchor. Those of a *crowded* anchor would overfill a shard, and are
     sharded by their whole first window.
@@ -261,9 +264,10 @@ def _locate(
         .withColumn("task", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tasks") - 1)))
     )
     visits = stretches.join(loads, "shard").withColumn("task", F.pmod("draw", "n_tasks"))
-    sides = (side.drop("n_tasks", "route", "draw").groupBy("shard", "task") for side in (patterns, visits))
+    patterns, visits = (side.drop("n_tasks", "route", "draw") for side in (patterns, visits))
+    both = patterns.groupBy("shard", "task").cogroup(visits.groupBy("shard", "task"))
     schema = f"{ROW_KEY_SCHEMA}, phrase long, start int, n_words int"
-    return next(sides).cogroup(next(sides)).applyInArrow(_scan, schema)
+    return both.applyInArrow(_scan, schema)
 
 
 def _stretches(texts: DataFrame, runs: DataFrame, size: int) -> DataFrame:
@@ -334,13 +338,12 @@ def _cut(marked: DataFrame, size: int) -> DataFrame:
             rows, (starts, lengths) = _entries(block)
             goes = covered(words.offsets[rows] + starts, lengths, words.offsets[-1])
             kept, gone = np.flatnonzero(~goes), np.flatnonzero(goes)
-            kept, gone = (Lists(each, np.searchsorted(each, words.offsets)) for each in (kept, gone))
+            kept, gone = (Lists(at, np.searchsorted(at, words.offsets)) for at in (kept, gone))
             rows = gone.rows
             firsts = run_starts(rows, gone.values - np.arange(len(rows)))
-            gaps = pa.StructArray.from_arrays(
-                [gone.values[firsts] - words.offsets[rows[firsts]], np.diff(firsts, append=len(rows))],
-                ["start", "n_words"],
-            )
+            starts = gone.values[firsts] - words.offsets[rows[firsts]]
+            lengths = np.diff(firsts, append=len(rows))
+            gaps = pa.StructArray.from_arrays([starts, lengths], ["start", "n_words"])
             columns = {
                 "doc_id": block["doc_id"],
                 "text": words.join(kept),

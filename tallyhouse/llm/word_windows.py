@@ -46,7 +46,9 @@ class WordBlock:
             least, seen = np.minimum(least[:-step], least[step:]), seen + step
         return least[windows]
 
-    def holds_twice(self, firsts: np.ndarray, counts: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    def holds_twice(
+        self, firsts: np.ndarray, counts: np.ndarray, anchors: np.ndarray
+    ) -> np.ndarray:
         """For each run of ``counts`` windows, whether its anchor lies at two places within it."""
         places = ranges(firsts, counts + self._per_window - 1)
         is_anchor = self._candidates[places.values] == np.repeat(anchors, places.lengths)
@@ -85,5 +87,5 @@ class WordBlock:
 
 def covered(starts: np.ndarray, lengths: np.ndarray, total: int) -> np.ndarray:
     """Which of ``total`` places lie in any of these spans."""
-    depth = np.bincount(starts, minlength=total + 1) - np.bincount(starts + lengths, None, total + 1)
-    return np.cumsum(depth[:-1]) > 0
+    opened, closed = (np.bincount(at, minlength=total + 1) for at in (starts, starts + lengths))
+    return np.cumsum(opened - closed)[:-1] > 0

@@ -54,7 +54,8 @@ def slow_audit(docs: list[tuple], labels: list[tuple]) -> list[tuple]:
                 removed = [doc_id for doc_id, failed in left if name in failed]
                 left = [row for row in left if name not in row[1]]
                 failing = [failed for _, failed in own if name in failed]
-                counts = [len(left), len(removed), len(failing) - len(removed), failing.count({name})]
+                counts = [len(left), len(removed), len(failing) - len(removed)]
+                counts += [failing.count({name})]
                 counts += [sum(doc_id in ids for doc_id in removed) for ids in (good, toxic)]
                 steps.append(((part, "".join(order), step, *counts), name))
                 shapley[name] += len(removed)

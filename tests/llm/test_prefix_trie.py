@@ -61,7 +61,7 @@ def branching_conversations() -> dict[int, list[tuple]]:
 @pytest.mark.parametrize("block_turns", [1, 4])
 def test_conversations_that_part_within_and_between_blocks(spark, block_turns):
     conversations = branching_conversations()
-    values = [(n, 3 * at, *turn) for n, path in conversations.items() for at, turn in enumerate(path)]
+    values = [(n, 3 * at, *turn) for n in conversations for at, turn in enumerate(conversations[n])]
     found = trie_rows(frame(spark, COLUMNS, values).repartition(5), block_turns=block_turns)
     assert_same_rows(found, slow_trie(conversations))
 

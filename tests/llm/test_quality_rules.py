@@ -75,10 +75,12 @@ def slow_cutoffs(proposing: list[dict], holdout: list[dict], level: float) -> li
 
     n, certified = sum(doc["quality"] for doc in holdout), []
     for price in (2, 16, 128):
-        limits = [limit for loss, _, limit in sorted(best(rule, price) for rule in "xy") if loss < 0]
+        by_merit = sorted(best(rule, price) for rule in "xy")
+        limits = [limit for loss, _, limit in by_merit if loss < 0]
         for length in range(1, len(limits) + 1):
             good, bad = rejected(holdout, limits[:length])
-            if Fraction(sum(math.comb(n, j) * 19 ** (n - j) for j in range(good + 1)), 20**n) <= level:
+            ways = sum(math.comb(n, j) * 19 ** (n - j) for j in range(good + 1))
+            if Fraction(ways, 20**n) <= level:
                 certified.append((good - bad, length, limits[:length]))
     return min(certified)[2] if certified else []
 
@@ -90,14 +92,16 @@ def test_the_chosen_cutoffs_are_those_of_an_exhaustive_search(spark):
         signals = [round(64 * (chance.betavariate(2, 12) + shift)) / 64 for shift in shifts]
         values.append((n, stratum, False, *signals, int(n % 3 > 0)))
     columns = "doc_id long, stratum string, base_failed boolean, x double, y double, quality int"
-    table = frame(spark, columns, values).withColumn("held", F.expr("pmod(xxhash64(doc_id), 3) > 0"))
+    is_held_out = F.expr("pmod(xxhash64(doc_id), 3) > 0")
+    table = frame(spark, columns, values).withColumn("held", is_held_out)
     docs, expected = table.toArrow().to_pylist(), {}
     for stratum in ("apart", "close", "few"):
         own = [doc for doc in docs if doc["stratum"] == stratum]
         folds = ([doc for doc in own if doc["held"] == held] for held in (False, True))
         expected[stratum] = slow_cutoffs(*folds, level=0.05 / 9)
 
-    chosen = calibrate(table.drop("quality"), table["doc_id", "quality"], signals={"x": "x", "y": "y"})
+    labels = table["doc_id", "quality"]
+    chosen = calibrate(table.drop("quality"), labels, signals={"x": "x", "y": "y"})
     found = {row.stratum: list(map(tuple, row.cutoffs)) for row in chosen.collect()}
     assert expected.pop("few") == [] and all(expected.values()) and found == expected
 

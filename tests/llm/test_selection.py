@@ -45,13 +45,16 @@ def test_weights_and_the_top_k_are_those_of_plain_counts(spark):
     chance = random.Random(0)
     raw = [(n, " ".join(chance.choices("abcd,", [1, 2, 3, 1 + n % 9, 1], k=9))) for n in range(200)]
     target = raw[::9]
-    in_target, in_raw = (Counter(f for _, text in docs for f in features(text)) for docs in (target, raw))
+    in_target, in_raw = (
+        Counter(f for _, text in docs for f in features(text)) for docs in (target, raw)
+    )
     scale = in_target.total() / in_raw.total()
     ratios = {f: math.log((in_target[f] + 20) / (scale * n + 20)) for f, n in in_raw.items()}
 
     fitted = fit_log_ratios(corpus(spark, target), corpus(spark, raw))
     assert sorted(fitted[fitted != 0]) == pytest.approx(sorted(filter(None, ratios.values())))
-    found = rows(resample(corpus(spark, raw), fitted, k=37)["gumbel_key", "doc_id", "log_weight", "kept"])
+    sample = resample(corpus(spark, raw), fitted, k=37)
+    found = rows(sample["gumbel_key", "doc_id", "log_weight", "kept"])
     weights = {n: math.fsum(map(ratios.get, features(text))) for n, text in raw}
     assert {row[1]: row[2] for row in found} == pytest.approx(weights)
     assert [row[3] for row in sorted(found, reverse=True)] == [True] * 37 + [False] * 163

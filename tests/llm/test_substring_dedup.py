@@ -27,7 +27,8 @@ def windows_of(words: list[str], size: int) -> list[tuple]:
 
 def without_repeats(docs: list[tuple], size: int = 20) -> list[tuple]:
     def places(doc_id: int | None, words: list[str]) -> list[tuple]:
-        return [((doc_id is None, doc_id, at), run) for at, run in enumerate(windows_of(words, size))]
+        windows = enumerate(windows_of(words, size))
+        return [((doc_id is None, doc_id, at), window) for at, window in windows]
 
     first, result = {}, []
     for doc_id, text in docs:
