@@ -83,8 +83,8 @@ def run_batch(
     """Run each distinct text in the ``sql`` column of ``requests`` once, to its last row.
 
     Outcomes are kept in ``folder``, and texts that an earlier run settled there are not planned
-    again. It must therefore serve only one state of the tables. A text has another id under other SQL
-    settings, and one that may read the clock or a random number gets a new id in each run.
+    again. It must therefore serve only one state of the tables. A text has another id under other
+    SQL settings, and one that may read the clock or a random number gets a new id in each run.
     ``deadline`` is the number of seconds that a text may take.
     """
     spark, folder = console.spark, folder or scratch_folder(console.spark)
@@ -123,7 +123,10 @@ def _run_page(
     overrun = []
 
     def run(job: list[Row]) -> list[_Attempt]:
-        return within(console.spark, deadline, lambda: _execute([_plan(console, *t) for t in job], folder))
+        def plan_and_execute() -> list[_Attempt]:
+            return _execute([_plan(console, *text) for text in job], folder)
+
+        return within(console.spark, deadline, plan_and_execute)
 
     def in_company(job: list[Row]) -> list[_Attempt]:
         try:

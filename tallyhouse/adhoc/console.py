@@ -58,7 +58,8 @@ class SqlConsole:
         """A short text that changes with any SQL setting, since many of them change results."""
         settings = {name: self.spark.conf.get(name) for name in _FROM_THE_ENVIRONMENT}
         settings |= {k: v for k, v in self.spark.conf.getAll.items() if k.startswith("spark.sql.")}
-        return sha256(json.dumps([self.spark.version, settings], sort_keys=True).encode()).hexdigest()
+        described = json.dumps([self.spark.version, settings], sort_keys=True)
+        return sha256(described.encode()).hexdigest()
 
     def query(self, text: str | None) -> DataFrame:
         """The lazy result of ``text``, in Spark SQL. Comments and a closing semicolon may stay.
@@ -84,7 +85,7 @@ class SqlConsole:
         return result
 
     def _hand_over_views(self, text: str) -> None:
-        """Open the tables that ``text`` may name. Only IDENTIFIER can do so without spelling one."""
+        """Open the tables that ``text`` may name. Only IDENTIFIER need not spell one out."""
         lowered = text.lower()
         with self._handing_over:
             wanted = [n for n in self._waiting if n.lower() in lowered or "identifier" in lowered]

@@ -88,7 +88,8 @@ def answer(
     cleaned = replies.withColumn("sql", unfence(F.col("reply"))).drop("reply")
     screened = materialize(cleaned.withColumn("message", plain_refusal(F.col("sql"))))
     refused = screened.where(F.isnotnull("message")).withColumn("succeeded", F.lit(False))
-    batch = run_batch(console, screened.where(F.isnull("message")).drop("message"), folder, deadline)
+    runnable = screened.where(F.isnull("message")).drop("message")
+    batch = run_batch(console, runnable, folder, deadline)
     outcomes = materialize(batch.outcomes)
     answered = batch.rows.join(outcomes, "text_id")
     rowless = outcomes.where(F.nvl("row_count", F.lit(0)) == 0)

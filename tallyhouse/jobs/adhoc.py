@@ -88,9 +88,9 @@ def answer_questions(
     """Answer each distinct question of the request log from the tables as they are now.
 
     ``model`` writes the SQL; without one, the reply that the log holds is used. Returns the
-    result rows as JSON, or the reason why there are none. With a folder to ``keep_in``, later runs of
-    that day run only new texts, unless a table or a setting changes. Without one, nothing outlives
-    the application. ``deadline`` is as in ``run_saved_queries``.
+    result rows as JSON, or the reason why there are none. With a folder to ``keep_in``, later runs
+    of that day run only new texts, unless a table or a setting changes. Without one, nothing
+    outlives the application. ``deadline`` is as in ``run_saved_queries``.
     """
     db = open_database(spark, folder)
     asked = questions.asked_questions(db[SQL_REQUESTS])

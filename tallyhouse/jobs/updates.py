@@ -73,7 +73,8 @@ def upsert_staged_orders(spark: SparkSession, folder: str, target: str | None =
     merged = materialize(merge_rows(db.lines, winners, ORDER_DETAIL.key))
     with Publication(spark, target) as publication:
         publication.write("refused_orders", changes.refused(validated))
-        publication.write(f"{ORDER_DETAIL.name}_changes", merged.where(F.col("action") != UNCHANGED))
+        changed = merged.where(F.col("action") != UNCHANGED)
+        publication.write(f"{ORDER_DETAIL.name}_changes", changed)
         publication.replace(db.with_tables({ORDER_DETAIL: merged}), [ORDER_DETAIL])
     return merged
 

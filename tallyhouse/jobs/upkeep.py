@@ -117,13 +117,14 @@ def consolidate_customers(spark: SparkSession, folder: str, target: str | None =
     """
     db, target = open_database(spark, folder), output_folder(spark, target, folder)
     with scratch_scope(spark):
-        return _publish_copy(db, retention.merge_duplicates(db, _so_far(db, CUSTOMER_MERGES)), target)
+        tables = retention.merge_duplicates(db, _so_far(db, CUSTOMER_MERGES))
+        return _publish_copy(db, tables, target)
 
 
 def archive_old_orders(
     spark: SparkSession, folder: str, target: str | None = None, before: date = date(2022, 1, 1)
 ) -> DataFrame:
-    """Move the order lines dated ``before`` a day to an archive, and erase customers left with none.
+    """Move the order lines dated ``before`` a day to an archive; erase customers left with none.
 
     ``folder`` still holds the erased customers, and so do earlier versions of ``target``, so give
     a new target and retire the old folder. Returns customers, lines and ``order_archive`` as text.

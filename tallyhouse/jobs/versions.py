@@ -63,7 +63,9 @@ def publish_staged_changes(
     return _listing(spark, target, publication.snapshot.version)
 
 
-def roll_back(spark: SparkSession, folder: str, version: int, label: str | None = None) -> DataFrame:
+def roll_back(
+    spark: SparkSession, folder: str, version: int, label: str | None = None
+) -> DataFrame:
     """Publish the tables of an earlier ``version`` again, as the next one, and list that.
 
     Nothing but ``folder`` is needed, and no row is copied. Reruns are as in ``publish_database``.

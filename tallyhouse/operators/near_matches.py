@@ -37,7 +37,8 @@ def nearest_texts(wanted: DataFrame, known: DataFrame, max_distance: int = 1) ->
     others = wanted.where(F.isnull("matches"))
     lengths = F.explode(F.sequence(F.length("text") - 1, F.length("text") + 1)).alias("length")
     in_reach = F.length("text") == F.col("length")
-    reachable = known.join(others.select(lengths).distinct().hint("rebalance"), in_reach, "left_semi")
+    near_lengths = others.select(lengths).distinct().hint("rebalance")
+    reachable = known.join(near_lengths, in_reach, "left_semi")
     offers = _keys(reachable, 1, "matches", "id").groupBy(_KEY).agg(*tally)
     found = join_lookup(_keys(others, -1), offers, _KEY).groupBy("digest").agg(*tally)
     near = others.select("text", _digest()).join(found, "digest").drop("digest")
@@ -57,12 +58,13 @@ def _keys(texts: DataFrame, side: int, *keep: str) -> DataFrame:
         .select("digest", "length", *keep, F.posexplode(ended).alias("place", "letter"))
     )
     letter, place = F.col("letter"), F.col("place")
+    from_end = place - F.col("length")
     in_order = Window.partitionBy("digest").orderBy(place)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     gap, dropped = [], []
     for lane in _LANES:
-        ahead, behind = (F.xxhash64(F.lit(lane), letter, at) for at in (place, place - F.col("length")))
+        ahead, behind = (F.xxhash64(F.lit(lane), letter, at) for at in (place, from_end))
         passed = F.zeroifnull(F.bit_xor(ahead.bitwiseXOR(behind)).over(earlier))
         places = places.withColumn(lane, F.bit_xor(behind).over(whole).bitwiseXOR(passed))
         gap.append(F.col(lane))

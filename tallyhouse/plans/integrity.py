@@ -51,7 +51,8 @@ def require_keys_and_references(
         return
     # At most two findings per declared column.
     flaws = union_all(rows.toDF("table", "column", "n", "flaw") for rows in findings).where("n > 0")
-    if messages := [f"{table}.{column} has {n} {flaw}" for table, column, n, flaw in flaws.collect()]:
+    messages = [f"{table}.{column} has {n} {flaw}" for table, column, n, flaw in flaws.collect()]
+    if messages:
         raise IntegrityError("; ".join(sorted(messages)))
 
 

@@ -25,8 +25,9 @@ def suggestions(db: Database, records: DataFrame, max_distance: int) -> DataFram
 
     def suggest(table: Table) -> DataFrame:
         stored = materialize(ids_by_name(table, db[table], "name").toDF("name", "id"))
-        unknown = materialize(listed[table].toDF("name").distinct().join(stored, "name", "left_anti"))
-        wanted, known = (names.withColumn("text", ascii_lower("name")) for names in (unknown, stored))
+        names = listed[table].toDF("name").distinct()
+        unknown = materialize(names.join(stored, "name", "left_anti"))
+        wanted, known = (rows.withColumn("text", ascii_lower("name")) for rows in (unknown, stored))
         return (
             wanted.join(nearest_texts(wanted, known, max_distance), "text")
             .join(stored.toDF("matched_name", "id"), "id")

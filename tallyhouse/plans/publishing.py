@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.merging import differences
+from tallyhouse.operators.merging import INSERTED, differences
 from tallyhouse.plans.integrity import IntegrityError, require_keys_and_references
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources import buckets, name_index
@@ -140,8 +140,7 @@ def changed_rows(old: Snapshot, new: Snapshot, table: Table) -> DataFrame:
         set(snapshot.tables[table.name].parts) if table.name in snapshot.tables else set()
         for snapshot in (old, new)
     )
-    sides = (
-        new.read_parts(parts, table.schema) if parts else no_rows(new.spark, table.schema)
-        for parts in (before - after, after - before)
-    )
-    return differences(*sides, table.key)
+    gone, added = (new.read_parts(p, table.schema) for p in (before - after, after - before))
+    if before <= after:
+        return added.withColumn("action", F.lit(INSERTED))
+    return differences(gone, added, table.key)

@@ -23,7 +23,8 @@ def merge_duplicates(db: Database, earlier_merges: DataFrame) -> dict[Table, Dat
         "customer_id", ascii_lower(full_name()), ascii_lower("city"), "country_id"
     )
     people = people.toDF("customer_id", *same)
-    sets = people.groupBy(same).agg(F.max("customer_id").alias("survivor_id"), F.count("*").alias("n"))
+    survivor = F.max("customer_id").alias("survivor_id")
+    sets = people.groupBy(same).agg(survivor, F.count("*").alias("n"))
     removed = join_lookup(people, sets.where("n > 1"), same).where("customer_id != survivor_id")
     merges = materialize(removed.select(CUSTOMER_MERGES.columns))
 
@@ -47,7 +48,7 @@ def archive_before(db: Database, earlier_archive: DataFrame, day: date) -> dict[
     """
     cutoff = F.lit(day.isoformat()).cast("date")
     latest = db.lines.groupBy("customer_id").agg(F.max("order_date").alias("latest"))
-    silent = latest.where(F.col("latest") < cutoff).select("customer_id", F.lit(True).alias("erased"))
+    silent = latest.where(F.col("latest") < cutoff).withColumn("erased", F.lit(True))
     judged = materialize(db.customers.join(silent, "customer_id", "left"))
     moving = (
         db.lines.where(F.col("order_date") < cutoff)
@@ -56,8 +57,9 @@ def archive_before(db: Database, earlier_archive: DataFrame, day: date) -> dict[
     )
     erased = judged.where("erased").select("customer_id", "erased")
     archive = moving.unionByName(earlier_archive.join(erased, "customer_id", "left"))
+    unless_erased = F.when(F.isnull("erased"), F.col("customer_id"))
     return {
         CUSTOMER: judged.where(F.isnull("erased")),
         ORDER_DETAIL: db.lines.where(F.col("order_date") >= cutoff),
-        ORDER_ARCHIVE: archive.withColumn("customer_id", F.when(F.isnull("erased"), F.col("customer_id"))),
+        ORDER_ARCHIVE: archive.withColumn("customer_id", unless_erased),
     }

@@ -75,7 +75,7 @@ def open_buckets(snapshot: Snapshot) -> BucketedLines | None:
 
 
 def bucket_lines(draft: Draft, buckets: int | None = None) -> None:
-    """Store the draft's lines and products in ``buckets``; by default as many as their sizes need."""
+    """Store the draft's lines and products in ``buckets``; by default as many as they need."""
     lines, products = (draft.snapshot.read(t.name, t.schema) for t in (ORDER_DETAIL, PRODUCT))
     n_lines = lines.count()
     buckets = buckets or _enough_buckets(draft, n_lines, products.count())

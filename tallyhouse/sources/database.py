@@ -1,4 +1,4 @@
-"""A database is a folder of Parquet tables: published in versions, or plain as ``<name>.parquet``."""
+"""A database is a folder of Parquet tables, published in versions or plain (``<name>.parquet``)."""
 
 from __future__ import annotations
 
@@ -44,7 +44,8 @@ class Database:
 
         def read(table: Table) -> DataFrame:
             if verify:
-                files = snapshot.spark.read.parquet(*snapshot.locations(table.name), mergeSchema=True)
+                reader = snapshot.spark.read.option("mergeSchema", True)
+                files = reader.parquet(*snapshot.locations(table.name))
                 require_schema(table, files.schema)
             return snapshot.read(table.name, table.schema)
 
@@ -140,6 +141,6 @@ def database_state(db: Database, tables: Iterable[Table] = STORED_TABLES) -> str
 
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """A table that Spark knows to be empty, built without starting a Python worker."""
+    """An empty table, built without starting a Python worker."""
     nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
     return spark.range(0).select(*nulls).limit(0)

@@ -60,7 +60,8 @@ def is_called(name: str) -> Column:
     if len(cuts) > _MAX_SPACES:
         return full_name() == F.lit(name)
     first, last = map(F.col, CUSTOMER.named_by)
-    return reduce(or_, ((first == name[:at]) & (last == name[at + 1 :]) for at in cuts), F.lit(False))
+    ways = [(first == name[:at]) & (last == name[at + 1 :]) for at in cuts]
+    return reduce(or_, ways, F.lit(False))
 
 
 def _entries(customers: DataFrame) -> DataFrame:

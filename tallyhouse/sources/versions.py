@@ -113,7 +113,8 @@ class Draft:
     @property
     def snapshot(self) -> Snapshot:
         """The tables as they will be published, or as they were."""
-        tables = {name: entry for name, entry in {**self.base.tables, **self._changed}.items() if entry}
+        merged = {**self.base.tables, **self._changed}
+        tables = {name: entry for name, entry in merged.items() if entry}
         return replace(self.base, version=self.base.version + 1, tables=tables, label=self._label)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -134,7 +135,8 @@ class Draft:
         if values is not None:
             rows = rows.where(F.col(column).isin(list(values)))
             replaced = tuple(f"/{_SLICE}={value}" for value in values)
-            kept = [part for part in self.snapshot.tables[name].parts if not part.endswith(replaced)]
+            earlier = self.snapshot.tables[name].parts
+            kept = [part for part in earlier if not part.endswith(replaced)]
         sliced = rows.withColumn(_SLICE, F.col(column)).hint("rebalance", _SLICE)
         sliced.write.parquet(self.base.path(folder), partitionBy=_SLICE)
         written = entry_names(self.spark, self.base.path(folder), f"{_SLICE}=*")

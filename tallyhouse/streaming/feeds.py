@@ -18,9 +18,9 @@ BYTES_PER_BATCH = 64 * 2**30
 def follow_table(
     spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """The rows of a plain ``table`` in ``folder``, with its declared schema, as its files arrive."""
+    """The rows of a plain ``table`` in ``folder``, with its declared schema, as files arrive."""
     if table.name in open_snapshot(spark, folder).tables:
-        raise ValueError(f"{table.name} is published in versions; see Destination.after_each_version.")
+        raise ValueError(f"{table.name} has versions; use Destination.after_each_version.")
     # A stream only accepts a table that is a single file if it is named by a pattern.
     pattern = plain_path(folder, f"{{{table.name}}}")
     return _reader(spark, bytes_per_batch).schema(table.schema).parquet(pattern)

@@ -86,7 +86,7 @@ def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql``, run by DuckDB over the tables in ``folder``."""
     with duckdb.connect() as connection:
         for name, files in table_files(folder).items():
-            if name in sql:
+            if name in sql.lower():
                 connection.read_parquet(list(map(str, files))).create_view(name)
         result = connection.sql(sql)
         return result.columns, result.fetchall()

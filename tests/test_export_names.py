@@ -156,6 +156,7 @@ def test_a_backlog_is_cut_by_size_and_shared_without_repeats(spark, inbox, deliv
 
 
 def test_a_file_is_created_only_once(spark, inbox, export):
-    assert [create_once(spark, f"{export}/new/1", text) for text in ("é", "later")] == [True, False]
+    created = [create_once(spark, f"{export}/new/1", text) for text in ("é", "later")]
+    assert created == [True, False]
     assert read_text(spark, f"{export}/new/1") == "é"
     assert [path.name for path in (inbox / "new").iterdir() if path.suffix != ".crc"] == ["1"]

@@ -41,7 +41,8 @@ def bucketed(spark, tmp_path):
     """A third of the lines have one product, and some have none that exists."""
     lines = [(n, 1 + n % 5, 0 if n % 3 == 0 else n % 1010, DAY, n % 7) for n in range(LINES)]
     products = [(n, f"Part {n}", Decimal(n) / 8, 1) for n in range(1000)]
-    folder = write_tables(tmp_path / "o'db", **{**SHOP, "order_detail": lines, "dim_product": products})
+    tables = {**SHOP, "order_detail": lines, "dim_product": products}
+    folder = write_tables(tmp_path / "o'db", **tables)
     versions.bucket_order_lines(spark, folder, folder, BUCKETS)
     return folder
 
@@ -66,7 +67,8 @@ def test_buckets_outlive_appended_lines_and_new_prices(spark, bucketed):
 
     append_lines(spark, bucketed, [(LINES, 1, 0, DAY, 5), (LINES + 1, 2, 7, DAY, 5)])
     assert plan(valued_lines(open_database(spark, bucketed))).count("Exchange hash") == 1
-    assert_matches_sql(drilldown.line_amounts(spark, bucketed), bucketed, drilldown_sql.LINE_AMOUNTS)
+    amounts = drilldown.line_amounts(spark, bucketed)
+    assert_matches_sql(amounts, bucketed, drilldown_sql.LINE_AMOUNTS)
 
 
 def test_a_replaced_database_gets_its_buckets_and_index_again(spark, tmp_path, awkward):

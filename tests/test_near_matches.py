@@ -22,8 +22,9 @@ def edit_distance(one: str, other: str) -> int:
 
 
 def nearest(spark, wanted, known):
-    tables = frame(spark, "text string", zip(wanted)), frame(spark, "id long, text string", enumerate(known))
-    return rows(nearest_texts(*tables).select("text", "distance", "matches", "id"))
+    wanted = frame(spark, "text string", zip(wanted))
+    known = frame(spark, "id long, text string", enumerate(known))
+    return rows(nearest_texts(wanted, known).select("text", "distance", "matches", "id"))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -41,7 +42,8 @@ def test_all_short_texts_of_a_small_alphabet(spark):
 def test_a_very_long_text_and_a_huge_group_cost_no_pairs(spark):
     long, letters = "éa" * 30_000, [chr(0x4E00 + n) for n in range(20_000)]
     found = nearest(spark, [long[:-1], *letters[10_000:]], [long, *letters[:10_000]])
-    assert_same_rows(found, [(long[:-1], 1, 1, 0), *((x, 1, 10_000, 10_000) for x in letters[10_000:])])
+    of_letters = [(letter, 1, 10_000, 10_000) for letter in letters[10_000:]]
+    assert_same_rows(found, [(long[:-1], 1, 1, 0), *of_letters])
 
 
 def test_suggestions_for_export_names(spark, tmp_path):

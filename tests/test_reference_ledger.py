@@ -60,7 +60,8 @@ def test_after_an_append_only_the_new_file_is_read(spark, feed, target):
     with unreadable(list(feed.files.iterdir())):
         feed.deliver([(13, 77, 99, DAY, 1)])
         expected = [("customer_id", 77, 3), ("product_id", 88, 1), ("product_id", 99, 1)]
-        assert orphans(spark, feed.folder, target) == orphans(spark, feed.folder, target) == expected
+        for _ in range(2):
+            assert orphans(spark, feed.folder, target) == expected
     assert version_numbers(spark, target) == [1, 2]
 
 

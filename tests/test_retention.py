@@ -1,4 +1,4 @@
-"""Merged and erased customers, and the whole refresh, on rows worked out by hand. All are made up."""
+"""Merged, moved and erased customers and the whole refresh, by hand. All rows are made up."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -44,7 +44,8 @@ def test_duplicates_give_way_to_their_highest_id(spark, tmp_path, target):
     found = rows(upkeep.consolidate_customers(spark, folder, target))
     assert texts_of(found, "customer_merges") == {1: "2"}
     assert sql_rows(target, "FROM dim_customer ORDER BY 1") == people[1:]
-    assert sql_rows(target, "SELECT customer_id FROM order_detail ORDER BY 1") == [(2,), (2,), (99,)]
+    buyers = sql_rows(target, "SELECT customer_id FROM order_detail ORDER BY 1")
+    assert buyers == [(2,), (2,), (99,)]
     assert_same_rows(rows(upkeep.consolidate_customers(spark, target)), found)
 
 
@@ -72,7 +73,8 @@ def test_old_lines_move_and_silent_customers_vanish(spark, tmp_path, target):
 
 
 def test_a_line_counts_where_its_customer_lived_that_day(spark, tmp_path):
-    moves = [(1, "Al", "Ash", "", "", country, NOON.replace(hour=hour)) for country, hour in [(3, 1), (2, 23)]]
+    countries_by_hour = {1: 3, 23: 2}.items()
+    moves = [(1, "Al", "Ash", "", "", to, NOON.replace(hour=at)) for at, to in countries_by_hour]
     days = [date(2025, 1, 9), date(2025, 1, 10), date(2025, 1, 10)]
     folder = write_tables(
         tmp_path,
@@ -107,7 +109,8 @@ def test_tables_and_reports_appear_together_or_not_at_all(spark, tmp_path, targe
         upkeep.refresh_database_and_reports(spark, folder, target)
     assert table_files(target) == {}
 
-    found = {row[:2]: row[2:] for row in rows(upkeep.refresh_database_and_reports(spark, folder, target))}
+    summary = upkeep.refresh_database_and_reports(spark, folder, target)
+    found = {row[:2]: row[2:] for row in rows(summary)}
     assert len(found) == 22 and versions.version_numbers(spark, target) == [1]
     assert {report.__name__ for report in PUBLISHED_REPORTS} < table_files(target).keys()
     assert found["table", "dim_customer"] == (3, 21, 25, None)

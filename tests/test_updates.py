@@ -57,7 +57,8 @@ def test_only_copies_beyond_the_stored_ones_are_appended(spark, shop, tmp_path,
     record = "\t".join(["Cy Cox", "3 St", "C", "Corin", "West", *lists])
     folder = write_tables(tmp_path / "db", export_lines=numbered("a.tsv", [HEADER, record]), **SHOP)
     if in_place == "plain":
-        transfer.read_table(spark, shop).write.parquet(f"{folder}/order_detail.parquet", "overwrite")
+        lines = transfer.read_table(spark, shop)
+        lines.write.parquet(f"{folder}/order_detail.parquet", "overwrite")
     else:
         transfer.replace_table(spark, shop, folder)
     target = folder if in_place else str(tmp_path / "target")
@@ -88,7 +89,8 @@ def test_a_refreshed_report_equals_a_full_recomputation(spark, tmp_path, target)
 
 def test_a_correction_can_empty_a_year_and_leaves_other_years_alone(spark, tmp_path, target):
     updates.refresh_quarterly_sales(spark, write_tables(tmp_path / "db", **SHOP), target)
-    untouched = [f for f in table_files(target)["quarterly_sales"] if f.parent.name.endswith("2020")]
+    files = table_files(target)["quarterly_sales"]
+    untouched = [file for file in files if file.parent.name.endswith("2020")]
 
     tables = {**SHOP, "staged_orders": [(9, 4, 2, date(2022, 5, 1), 0, NOON)]}
     folder = write_tables(tmp_path / "db", **tables)
