@@ -234,7 +234,9 @@ def _update_smallest_ids(
         held = rows[leads]
         if not held["digest"].is_unique:
             held = held.groupby(list(_ENTRY)[:-1], as_index=False)["n"].sum()
-    state.update(tuple(held[name].tolist() for name in _ENTRY))
+    # Empty lists would come back without their types.
+    if len(held):
+        state.update(tuple(held[name].tolist() for name in _ENTRY))
 
 
 def _leads(rows: pd.DataFrame) -> pd.Series:
