@@ -1,7 +1,8 @@
 """Entry points. Each takes a session and a folder, does one job and returns a DataFrame.
 
 ``folder`` holds the Parquet tables that the job reads. Jobs that write also take ``target``;
-without one they write to a scratch folder that lasts as long as the Spark application.
+without one they write to a scratch folder that lasts as long as the Spark application. All tables
+that a batch job writes become visible together, as one version of the target.
 
 Beside each module, a ``*_sql`` module states the same results in DuckDB SQL. It is written
 for clarity, not for scale, and the tests compare the jobs with it.

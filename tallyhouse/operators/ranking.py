@@ -15,13 +15,18 @@ def rank_small_groups(rows: DataFrame, keys: Sequence[str], measure: str) -> Dat
     return rows.withColumn("rank", F.rank().over(by_measure).cast("bigint"))
 
 
-def top_ranked(rows: DataFrame, keys: Sequence[str], measure: str, places: int) -> DataFrame:
+def top_ranked(
+    rows: DataFrame, keys: Sequence[str], measure: str, places: int, few_groups: bool = False
+) -> DataFrame:
     """The rows of each group whose ``rank`` is ``places`` or better.
 
     Groups may be large, and any number of rows may tie. A first pass finds the measures that make
     the cut, from just ``places`` rows of each group: Spark applies that limit in each task before
     it shuffles, by default for up to 1,000 places. A second pass joins the rows to those measures,
     so tied rows never meet. ``rows`` is read twice, and must give the same measures both times.
+
+    A caller who knows that there are ``few_groups`` has the measures broadcast, so that ``rows``
+    is not shuffled at all.
     """
     by_measure, on = Window.partitionBy(*keys).orderBy(F.desc(measure)), [*keys, measure]
     placed = rows.select(on).withColumn("rank", F.row_number().over(by_measure))
@@ -30,7 +35,8 @@ def top_ranked(rows: DataFrame, keys: Sequence[str], measure: str, places: int)
     ranks = leaders.groupBy(on).agg(F.min("rank").cast("bigint"))
     names = [f"_leading_{place}" for place in range(len(on))]
     same = [F.col(column).eqNullSafe(F.col(name)) for column, name in zip(on, names)]
-    return rows.join(ranks.toDF(*names, "rank").hint("rebalance"), same).drop(*names)
+    ranks = ranks.toDF(*names, "rank").hint("broadcast" if few_groups else "rebalance")
+    return rows.join(ranks, same).drop(*names)
 
 
 def rank_large_groups(rows: DataFrame, keys: Sequence[str], measure: str) -> DataFrame:

@@ -230,7 +230,9 @@ def quarterly_columns() -> list[Column]:
 def quarterly_leaders(totals: DataFrame, places: int) -> DataFrame:
     """The ``quarterly_totals`` that rank ``places`` or better once rounded to whole units."""
     rounded = totals.withColumn("whole_units", F.round("amount", 0))
-    return top_ranked(rounded, ["order_date"], "whole_units", places).drop("whole_units")
+    # The calendar bounds the number of quarters.
+    leaders = top_ranked(rounded, ["order_date"], "whole_units", places, few_groups=True)
+    return leaders.drop("whole_units")
 
 
 def leader_board(leaders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 lines are totalled per customer before customers are joined; a customer with a third of all
 lines then reaches that join as one row.
 
-No join here is hinted. Customers and products grow with the data, so Spark broadcasts a table
+No plain join is hinted. Customers and products grow with the data, so Spark broadcasts a table
 only where it measures small, and otherwise shuffles and splits the hot keys. Stored tables are
 joined one at a time, because Spark knows the size of a table but not that of a join. Lines that
 are stored in buckets meet their products without any shuffle.

@@ -106,7 +106,9 @@ def test_lines_by_recency(spark, shop):
 
 def test_publishing_replaces_an_earlier_and_a_half_written_set(spark, shop, awkward, target):
     reports.publish_reports(spark, awkward, target)
-    Path(target, "sales_by_region.parquet", "part-99.parquet").write_text("cut off by a stop")
+    unfinished = Path(target, "tables", "sales_by_region", "unfinished")
+    unfinished.mkdir()
+    (unfinished / "part-99.parquet").write_text("cut off by a stop")
     reports.publish_reports(spark, shop, target)
     for job, expected in EXPECTED.items():
         assert_same_rows(sql_rows(target, f"FROM {job.__name__}"), expected)
