@@ -41,7 +41,8 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_folder(unconfigured_session(master))
 
 
-def test_a_cluster_session_that_cannot_split_hot_keys_is_pointed_out():
+def test_a_cluster_session_that_cannot_split_hot_keys_is_pointed_out(monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.versions.version_numbers", lambda *_: [])
     with pytest.warns(UserWarning, match="accurateBlockSkewedFactor"):
         open_database(unconfigured_session("yarn"), "hdfs:///sales")
 
