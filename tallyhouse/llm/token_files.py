@@ -13,8 +13,8 @@ Long texts are encoded whole. Other columns are not read, whatever their names.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache
-from itertools import chain
+from functools import cache, partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +27,9 @@ from tallyhouse.llm.arrays import (
     Batches,
     Lists,
     binary_array,
+    bytes_of,
     concatenate,
     offsets_of,
-    run_starts,
     text_blocks,
 )
 from tallyhouse.llm.frames import frugal_jobs, keyed_texts
@@ -38,7 +38,9 @@ from tallyhouse.llm.pre_tokens import character_classes, split
 REMEMBERED_WORDS = 2**20
 
 _TOKENS_SCHEMA = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 64
+# A byte-level vocabulary spells no byte with this letter, so no merge can reach across it.
+_PARTING = " "
 
 
 @dataclass(frozen=True)
@@ -128,72 +130,104 @@ def _manifest(tokens: DataFrame) -> DataFrame:
     return files.withColumn("start", through - F.col("n_tokens")).drop("offset")
 
 
-class _Encoder:
-    """Encodes blocks of texts. Given character classes, it does so word by word, with a memory."""
+class _TextEncoder:
+    """Encodes a block text by text, with any tokenizer."""
 
-    def __init__(self, definition: str, classes: bytes | None):
+    def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._classes = classes
-        self._memory: dict[bytes, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> Lists:
-        return self._by_word(texts) if self._classes else self._by_text(texts)
-
-    def _by_text(self, texts: pa.Array) -> Lists:
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return Lists(np.fromiter(chain(*ids), np.int32), offsets_of([len(each) for each in ids]))
 
-    def _by_word(self, texts: pa.Array) -> Lists:
+
+class _WordEncoder:
+    """Encodes a block word by word, with a memory, where ``_encodes_words_apart``.
+
+    The words are cut already, so they go straight to the tokenizer's model, many in one string.
+    """
+
+    def __init__(self, definition: str, classes: bytes):
+        model = json.loads(definition)["model"]
+        self._parting_id = model["vocab"][_PARTING] = max(model["vocab"].values()) + 1
+        self._tokenizer = Tokenizer.from_str(json.dumps({"model": model}))
+        self._classes = classes
+        self._memory: dict[bytes, bytes] = {}
+
+    def __call__(self, texts: pa.Array) -> Lists:
         distinct, picks = split(texts, self._classes)
         words = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._memory.get, words), object, len(words))
         new = np.flatnonzero(~ids.astype(bool))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids[some] = self._encode_words(words[some])
+        ids[new] = self._encode_words(distinct.take(new)).to_numpy(zero_copy_only=False)
         new = new[: REMEMBERED_WORDS - len(self._memory)]
         self._memory.update(zip(words[new], ids[new]))
         data, offsets = concatenate(pa.array(ids, pa.binary()), picks)
         return Lists(np.frombuffer(data, np.int32), offsets // 4)
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.append(run_starts(np.array(encoded.word_ids)), len(encoded))
-        packed = binary_array(np.array(encoded.ids, np.int32).tobytes(), 4 * offsets)
-        return packed.to_numpy(zero_copy_only=False)
-
-
-def _encoder(spark: SparkSession, definition: str) -> Callable[[], _Encoder]:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, as the bytes of 32-bit numbers."""
+        data, offsets = bytes_of(words)
+        letters = _byte_letters()[np.frombuffer(data, np.uint8)]
+        text = np.insert(letters, offsets[1:], ord(_PARTING)).tobytes().decode("utf-16-le")
+        starts = (offsets[:-1] + np.arange(len(words)))[::_WORDS_PER_CALL].tolist()
+        # A batch of one string starts no threads, and the fast call tracks no offsets.
+        encode = self._tokenizer.encode_batch_fast
+        calls = (
+            encode([text[start:end]], add_special_tokens=False)[0].ids
+            for start, end in pairwise([*starts, len(text)])
+        )
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        partings = np.flatnonzero(ids == self._parting_id)
+        ends = partings - np.arange(len(words))
+        return binary_array(np.delete(ids, partings).tobytes(), 4 * np.append(0, ends))
+
+
+def _encoder(spark: SparkSession, definition: str) -> Callable[[], _TextEncoder | _WordEncoder]:
     """One encoder per Python worker: a broadcast's value stays there from one task to the next."""
-    classes = _character_classes() if _encodes_words_apart(json.loads(definition)) else None
-    shared = spark.sparkContext.broadcast({"settings": (definition, classes)})
+    if _encodes_words_apart(json.loads(definition)):
+        build = partial(_WordEncoder, definition, _character_classes())
+    else:
+        build = partial(_TextEncoder, definition)
+    shared = spark.sparkContext.broadcast({"build": build})
 
-    def of_this_worker() -> _Encoder:
+    def of_this_worker() -> _TextEncoder | _WordEncoder:
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(*shared.value["settings"])
+            shared.value["encoder"] = shared.value["build"]()
         return shared.value["encoder"]
 
     return of_this_worker
 
 
 def _encodes_words_apart(definition: dict) -> bool:
-    """Whether the ids of a text are just those of its byte-level pre-tokens, one after another."""
+    """Whether the ids of a text come from nothing but merges within its byte-level pre-tokens."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not (definition.get("normalizer") or model.get("dropout"))
+        and model.get("type") == "BPE"
+        and not (definition.get("normalizer") or any(map(model.get, extras)))
         and all(token["special"] for token in definition["added_tokens"])
         and all(byte in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and _PARTING not in model["vocab"]
     )
 
 
+@cache
+def _byte_letters() -> np.ndarray:
+    """The code point that spells each byte: its own if it is visible, or else the next from 256."""
+    alphabet = np.sort([ord(letter) for letter in pre_tokenizers.ByteLevel.alphabet()])
+    letters = np.arange(256, dtype="<u2")
+    letters[~np.isin(letters, alphabet)] = alphabet[alphabet >= 256]
+    return letters
+
+
 @cache
 def _character_classes() -> bytes:
     return character_classes(

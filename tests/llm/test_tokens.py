@@ -1,5 +1,6 @@
 """Pre-tokens, byte-level BPE and token files against the tokenizer libraries."""
 
+import json
 import zlib
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import byte_bpe, jobs, pre_tokens
 from tallyhouse.llm.corpus import RANK_FILE, TOKENIZER_FILE, tokenizer_path
@@ -123,6 +125,17 @@ def test_tasks_that_write_several_files_give_the_same_rows(spark, as_on_a_cluste
     assert len(found[0]) == 100 and found[0] == found[1]
 
 
+def test_a_model_that_looks_up_whole_words_first_keeps_its_ids(spark, tmp_path, target):
+    definition = json.loads(Path(tokenizer_path(TOKENIZER_FILE)).read_text(encoding="utf-8"))
+    definition["model"]["ignore_merges"] = True
+    definition["model"]["vocab"]["zqxj"] = whole = len(definition["model"]["vocab"])
+    file, text = tmp_path / "tokenizer.json", "zqxj and more"
+    file.write_text(json.dumps(definition))
+    ids = Tokenizer.from_file(str(file)).encode(text).ids
+    write_tokens(corpus(spark, [(1, text)]), target, str(file), 2)
+    assert ids[0] == whole and rows(read_tokens(spark, target).select("ids")) == [([*ids, 2],)]
+
+
 def test_an_empty_dataset(spark, target):
     write_tokens(corpus(spark, []), target, tokenizer_path(TOKENIZER_FILE), 2)
     assert rows(read_tokens(spark, target)) == []
