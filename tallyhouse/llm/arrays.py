@@ -147,6 +147,12 @@ def hash_tokens(texts: pa.Array, kinds: bytes, lower: bool = False) -> Lists:
     return Lists(hashes, np.searchsorted(starts, offsets))
 
 
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each row of a string or binary array without nulls."""
+    data, offsets = bytes_of(strings)
+    return _hash_spans(data, offsets[:-1], np.diff(offsets))
+
+
 def windows(tokens: Lists, size: int) -> tuple[list[np.ndarray], Lists]:
     """All runs of ``size`` tokens: one column per place in a run, and each text's rows in them.
 

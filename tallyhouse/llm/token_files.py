@@ -34,6 +34,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.frames import frugal_jobs, keyed_texts
 from tallyhouse.llm.pre_tokens import character_classes, split
+from tallyhouse.llm.word_memory import WordMemory
 
 REMEMBERED_WORDS = 2**20
 
@@ -156,17 +157,11 @@ class _WordEncoder:
         self._parting_id = model["vocab"][_PARTING] = max(model["vocab"].values()) + 1
         self._tokenizer = Tokenizer.from_str(json.dumps({"model": model}))
         self._classes = classes
-        self._memory: dict[bytes, bytes] = {}
+        self._ids_of = WordMemory(self._encode_words, REMEMBERED_WORDS)
 
     def __call__(self, texts: pa.Array) -> Lists:
         distinct, picks = split(texts, self._classes)
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._memory.get, words), object, len(words))
-        new = np.flatnonzero(~ids.astype(bool))
-        ids[new] = self._encode_words(distinct.take(new)).to_numpy(zero_copy_only=False)
-        new = new[: REMEMBERED_WORDS - len(self._memory)]
-        self._memory.update(zip(words[new], ids[new]))
-        data, offsets = concatenate(pa.array(ids, pa.binary()), picks)
+        data, offsets = concatenate(self._ids_of(distinct), picks)
         return Lists(np.frombuffer(data, np.int32), offsets // 4)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
