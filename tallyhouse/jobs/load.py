@@ -88,7 +88,8 @@ def resume_dimension_load(
     with scratch_scope(spark):
         stored, records = open_database(spark, folder), materialize(landed_records(spark, folder))
         rebuilt = Database(spark, lambda table: build_table(table, records, stored))
-        return listings.all_rows(publish(rebuilt, target, chosen, generated_keys=True), chosen)
+        written = publish(rebuilt, target, chosen, generated_keys=True, source=stored.snapshot)
+        return listings.all_rows(written, chosen)
 
 
 def resume_order_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -99,7 +100,7 @@ def resume_order_load(spark: SparkSession, folder: str, target: str | None = Non
     db = open_database(spark, folder)
     lines = build_order_lines(landed_records(spark, folder), db.customers, db.products)
     target = output_folder(spark, target)
-    return publish_rows(lines, target, schema.ORDER_DETAIL, generated_keys=True)
+    return publish_rows(lines, target, schema.ORDER_DETAIL, generated_keys=True, source=db.snapshot)
 
 
 def key_lookup(spark: SparkSession, folder: str) -> DataFrame:

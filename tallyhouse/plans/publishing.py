@@ -52,6 +52,7 @@ class Publication(Draft):
         All sources are opened before anything is written.
         """
         tables = list(tables)
+        self.depend_on(db.snapshot)
         db.load(*tables)
         entries = run_concurrently(
             self.spark, lambda table: self._stage(table, db[table], generated_keys), tables
@@ -109,19 +110,28 @@ def publish(
     label: str | None = None,
     references: Database | bool = False,
     generated_keys: bool = False,
+    source: Snapshot | None = None,
 ) -> Database:
-    """Replace ``tables`` in ``folder`` in one version, as ``Publication.replace``, and open it."""
+    """Replace ``tables`` in ``folder`` in one version, as ``Publication.replace``, and open it.
+
+    ``source`` is the version that they were computed from, as in ``Draft.depend_on``.
+    """
     with Publication(db.spark, folder, label) as publication:
+        publication.depend_on(source)
         publication.replace(db, tables, references, generated_keys)
     return publication.database
 
 
 def publish_rows(
-    rows: DataFrame, folder: str, table: Table, generated_keys: bool = False
+    rows: DataFrame,
+    folder: str,
+    table: Table,
+    generated_keys: bool = False,
+    source: Snapshot | None = None,
 ) -> DataFrame:
     """Like ``publish``, for one table. The others stay as they are. Returns it as read back."""
     db = Database(rows.sparkSession, lambda _: rows)
-    return publish(db, folder, [table], generated_keys=generated_keys)[table]
+    return publish(db, folder, [table], generated_keys=generated_keys, source=source)[table]
 
 
 def only(db: Database, tables: Iterable[Table]) -> Database:

@@ -10,6 +10,9 @@ readers can see::
 A stop at any moment thus leaves the last version whole, a reader keeps the version that it
 opened, and versions share the parts that they have in common. A table that no manifest names is
 read from ``<name>.parquet``, so a plain folder of tables is version 0.
+
+A version is refused if another writer has meanwhile changed a table that it writes or was computed
+from. Writers that work side by side therefore leave what they would have left one after the other.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ from tallyhouse.sources.storage import (
     listed_names,
     locate,
     read_text,
+    same_folder,
 )
 
 _MANIFEST = re.compile(r"\d{10}\.json")
@@ -40,7 +44,7 @@ _SLICE = "slice"
 
 
 class VersionConflict(ValueError):
-    """Another writer published a table that this one also changes."""
+    """Another writer published a table that this one changes or has read."""
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,15 @@ class Snapshot:
     version: int = 0
     tables: Mapping[str, Entry] = field(default_factory=dict)
     label: str | None = None
+    used: set[str] = field(default_factory=set, repr=False, compare=False)
+    """The tables whose files have been asked for."""
 
     def holds(self, name: str) -> bool:
         return name in self.tables or exists(self.spark, plain_path(self.folder, name))
 
     def locations(self, name: str) -> list[str]:
         """The files or folders that hold the rows of the table ``name``."""
+        self.used.add(name)
         if name not in self.tables:
             return [plain_path(self.folder, name)]
         return [self.path(part) for part in self.tables[name].parts]
@@ -85,6 +92,8 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*map(self.path, parts))
 
     def path(self, part: str) -> str:
+        _, name, *_ = part.split("/")
+        self.used.add(name)
         return f"{self.folder}/{part}"
 
 
@@ -100,6 +109,7 @@ class Draft:
         self._label = label
         self._changed: dict[str, Entry | None] = {}
         self._own_parts: list[str] = []
+        self._sources = [self.base]
 
     def __enter__(self) -> Self:
         return self
@@ -117,6 +127,14 @@ class Draft:
         tables = {name: entry for name, entry in merged.items() if entry}
         return replace(self.base, version=self.base.version + 1, tables=tables, label=self._label)
 
+    def depend_on(self, source: Snapshot | None) -> None:
+        """Commit only while all that is read through ``source`` is current, as for ``base``.
+
+        A snapshot of another folder is no concern of this one, and is ignored.
+        """
+        if source and same_folder(self.spark, source.folder, self.base.folder):
+            self._sources.append(source)
+
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Put ``rows`` in the place of the table ``name``, and read them back."""
         part = self.new_part(name)
@@ -161,13 +179,22 @@ class Draft:
 
     def _commit(self) -> None:
         """Where another writer takes the number first, the draft moves on top of their version."""
-        while not _create_manifest(self.snapshot):
-            newest = open_snapshot(self.spark, self.base.folder)
-            for name in self._changed:
-                if newest.tables.get(name) != self.base.tables.get(name):
-                    self._discard()
-                    raise VersionConflict(f"Version {newest.version} has changed {name} meanwhile.")
-            self.base = newest
+        self.base.used.update(self._changed)
+        while not (outdated := self._outdated()):
+            if _create_manifest(self.snapshot):
+                return
+            self.base = open_snapshot(self.spark, self.base.folder)
+        self._discard()
+        names = ", ".join(sorted(outdated))
+        raise VersionConflict(f"By version {self.base.version}, another writer changed {names}.")
+
+    def _outdated(self) -> set[str]:
+        return {
+            name
+            for source in self._sources
+            for name in source.used
+            if source.tables.get(name) != self.base.tables.get(name)
+        }
 
     def _discard(self) -> None:
         for part in self._own_parts:

@@ -14,7 +14,7 @@ from tallyhouse.jobs import load, reports, reports_sql, streams, streams_sql, tr
 from tallyhouse.plans.integrity import IntegrityError
 from tallyhouse.plans.publishing import Publication, publish, publish_rows
 from tallyhouse.sources import versions as manifests
-from tallyhouse.sources.schema import CATEGORY, ORDER_DETAIL, REGION
+from tallyhouse.sources.schema import CATEGORY, CUSTOMER, ORDER_DETAIL, REGION
 from tallyhouse.sources.versions import Draft, VersionConflict, version_numbers
 from tallyhouse.streaming.feeds import Destination, follow_table
 from tallyhouse.streaming.live_reports import LONGEST_GAPS
@@ -218,6 +218,30 @@ def test_of_two_writers_of_one_table_the_slower_is_refused(spark, published):
     assert rows(versions.unneeded_folders(spark, published)) == []
 
 
+def test_lines_checked_against_customers_that_have_gone_since_are_refused(spark, shop, published):
+    db = open_database(spark, shop)
+    with pytest.raises(VersionConflict, match="customer"), Publication(spark, published) as slower:
+        slower.replace(db, [ORDER_DETAIL], references=True)
+        publish_rows(db.customers.limit(0), published, CUSTOMER)
+    assert version_numbers(spark, published) == [1, 2]
+    assert rows(versions.unneeded_folders(spark, published)) == []
+
+
+def test_a_resumed_load_is_refused_if_its_customers_were_renumbered(spark, tmp_path):
+    folder = write_tables(tmp_path, **SHOP, export_lines=numbered("a.tsv", DIRTY_EXPORT))
+    build = load.build_order_lines
+
+    def build_then_renumber(records, customers, products):
+        lines = build(records, customers, products)
+        publish_rows(customers.withColumn(CUSTOMER.key, -F.col(CUSTOMER.key)), folder, CUSTOMER)
+        return lines
+
+    with patch.object(load, "build_order_lines", build_then_renumber):
+        with pytest.raises(VersionConflict, match="dim_customer"):
+            load.resume_order_load(spark, folder, folder)
+    assert stored(folder)["order_detail"] == SHOP["order_detail"]
+
+
 def test_only_what_no_kept_version_reads_is_called_unneeded(spark, tmp_path):
     folder = write_tables(tmp_path, **SHOP)
     written = [publish_rows(regions(spark, [(n, "")]), folder, REGION) for n in range(3)]
