@@ -63,6 +63,27 @@ def publish_staged_changes(
     return _listing(spark, target, publication.snapshot.version)
 
 
+def append_table(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    table: str = ORDER_DETAIL.name,
+    label: str | None = None,
+) -> DataFrame:
+    """Add the rows of one table in ``folder`` to that table in ``target``, as its next version.
+
+    A null, a key that is taken or a reference that finds no row refuses all of them. Reruns are as
+    in ``publish_database``. Lists the version.
+    """
+    offered, chosen = open_database(spark, folder, verify=True), stored_table(table)
+    origin = f"rows of {database_state(offered, [chosen])}"
+    if version := _published_as(spark, target, label, origin):
+        return _listing(spark, target, version)
+    with Publication(spark, target, label or origin) as publication:
+        publication.append(chosen, offered[chosen], references=True)
+    return _listing(spark, target, publication.snapshot.version)
+
+
 def roll_back(
     spark: SparkSession, folder: str, version: int, label: str | None = None
 ) -> DataFrame:

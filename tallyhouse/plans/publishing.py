@@ -3,10 +3,12 @@
 Each table is computed once. Its rows and nulls are counted by the tasks that write it, so those
 checks read nothing. Keys and references are checked on the written files, of which they read
 one column each. A violation is raised before the commit, and no reader ever sees the rows.
+
+The range of a table's keys is observed in the same way. Appended keys beyond it, as those of new
+order lines are, need no look at the stored rows. Others meet only the stored keys in their range.
 """
 
 from collections.abc import Iterable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -66,21 +68,28 @@ class Publication(Draft):
         )
         self._keep_layouts(tables)
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows``, whose keys must be new, to a published table. Only they are written."""
-        added = self._stage(table, rows)
-
-        def extended(entry: Entry) -> Entry:
-            count = None if entry.rows is None else entry.rows + added.rows
-            return replace(entry, parts=[*entry.parts, *added.parts], rows=count)
+    def append(self, table: Table, rows: DataFrame, references: bool = False) -> None:
+        """Add ``rows`` to a published table, and raise unless they have new keys and no nulls.
 
-        self.amend(table.name, extended)
+        Only they are written. With ``references``, all of theirs must find a row.
+        """
+        before, stored = self.database, self.snapshot.tables.get(table.name)
+        if stored is None:
+            raise ValueError(f"Publish {table.name} before appending to it.")
+        added = self._stage(table, rows)
+        new = rivals = self.base.read_parts(added.parts, table.schema)
+        if stored.may_hold_keys(*added.key_range):
+            rivals = new.union(before[table].where(F.col(table.key).between(*added.key_range)))
+        keyed, referring = (before.with_tables({table: some}) for some in (rivals, new))
+        require_keys_and_references(keyed, [table], [table] if references else [], referring)
+        self.put(table.name, stored.followed_by(added))
 
     def _stage(self, table: Table, rows: DataFrame, generated_keys: bool = False) -> Entry:
         part, observation = self.new_part(table.name), Observation()
         counted = rows.select(table.columns).observe(
             observation,
             F.count("*").alias("*"),
+            F.zeroifnull(F.min(table.key)).alias("lowest key"),
             F.zeroifnull(F.max(table.key)).alias("highest key"),
             *(F.count(column).alias(column) for column in table.required),
         )
@@ -92,7 +101,8 @@ class Publication(Draft):
             flaws.append(f"{table.name}.{table.key} does not run from 1 to {counts['*']}")
         if flaws:
             raise IntegrityError("; ".join(flaws))
-        return Entry(table.schema.toDDL(), [part], counts["*"])
+        key_range = [counts["lowest key"], counts["highest key"]]
+        return Entry(table.schema.toDDL(), [part], counts["*"], key_range=key_range)
 
     def _keep_layouts(self, replaced: list[Table]) -> None:
         if buckets.bucket_count(self.base) and ORDER_DETAIL in replaced:

@@ -59,6 +59,21 @@ class Entry:
     """What a reader may rely on, such as a number of buckets. They end with a replacement."""
     aids: Mapping[str, str] = field(default_factory=dict)
     """Folders that are derived from the table, such as an index. They also end with it."""
+    key_range: Sequence[int] | None = None
+    """Bounds of all keys, if they were observed while the rows were written."""
+
+    def may_hold_keys(self, lowest: int, highest: int) -> bool:
+        return not self.key_range or (lowest <= self.key_range[1] and highest >= self.key_range[0])
+
+    def followed_by(self, added: Entry) -> Entry:
+        """This table with the parts of ``added``, whose rows and keys were observed, at its end."""
+        bounds = self.key_range and sorted([*self.key_range, *added.key_range])
+        return replace(
+            self,
+            parts=[*self.parts, *added.parts],
+            rows=None if self.rows is None else self.rows + added.rows,
+            key_range=bounds and [bounds[0], bounds[-1]],
+        )
 
 
 @dataclass(frozen=True)
