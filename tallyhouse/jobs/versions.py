@@ -12,7 +12,7 @@ from tallyhouse.plans import changes
 from tallyhouse.plans.listings import as_text
 from tallyhouse.plans.publishing import Publication, changed_rows, publish
 from tallyhouse.plans.sales import valued_lines
-from tallyhouse.sources import buckets, name_index, versions
+from tallyhouse.sources import buckets, compaction, name_index, versions
 from tallyhouse.sources.database import Database, database_state, open_database
 from tallyhouse.sources.schema import (
     CUSTOMER,
@@ -144,10 +144,22 @@ def publish_database_versions(
     return union_all(version_changes(spark, target, version) for version in (1, 2, 3))
 
 
+def compact_database(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+    """Merge the small parts that appends have left in ``folder``, and list its newest version.
+
+    Large old parts stay as they are. With ``whole``, every table that was appended to is rewritten,
+    so that its buckets or its index cover all rows. If nothing is due, no version is published.
+    """
+    with Draft(spark, folder, "compaction") as draft:
+        compaction.compact_tables(draft, whole)
+    return _listing(spark, folder, open_snapshot(spark, folder).version)
+
+
 def unneeded_folders(spark: SparkSession, folder: str, keep: int = 10) -> DataFrame:
     """List the folders that none of the newest ``keep`` versions reads, for you to remove.
 
-    Run it while nothing is being published, as unfinished parts are listed too.
+    Run it while nothing is being published, as unfinished parts are listed too. Streams that began
+    before a compaction need a new target once the parts that it merged are removed.
     """
     paths = versions.unneeded_folders(spark, folder, keep)
     return spark.range(1).select(F.explode(F.lit(paths).cast("array<string>")).alias("path"))

@@ -6,7 +6,7 @@ and meet their few products by broadcast. A product is hot if it would fill half
 bucket. There are thus at most two hot products per bucket, whatever the data.
 
 The first part of the order lines is the bucketed one, and the second holds the hot lines. Parts
-that were appended since are joined like any table, until the lines are next arranged.
+that were appended since are joined like any table, until a compaction arranges the lines anew.
 """
 
 from dataclasses import dataclass, replace
@@ -56,6 +56,13 @@ def bucket_count(snapshot: Snapshot, table: Table = ORDER_DETAIL) -> int:
     return entry.facts.get(_COUNT, 0) if entry else 0
 
 
+def arranged_parts(snapshot: Snapshot, table: Table) -> int:
+    """How many of the first parts of ``table`` make up its layout; 0 if it is not bucketed."""
+    if not bucket_count(snapshot, table):
+        return 0
+    return 2 if table is ORDER_DETAIL else 1
+
+
 def open_buckets(snapshot: Snapshot) -> BucketedLines | None:
     """The lines of ``snapshot``, if they and the products are bucketed alike."""
     buckets = bucket_count(snapshot)
@@ -90,8 +97,8 @@ def bucket_lines(draft: Draft, buckets: int | None = None) -> None:
     hot_lines = lines.join(hot_ids, _KEY, "left_semi").select(lines.columns).hint("rebalance")
     hot_lines.write.options(**WRITE_OPTIONS[ORDER_DETAIL]).parquet(draft.base.path(hot))
 
-    entry = Entry(lines.schema.toDDL(), [cold, hot], n_lines, {_COUNT: buckets}, {_HOT_IDS: ids})
-    draft.put(ORDER_DETAIL.name, entry)
+    entry = _moved(draft.snapshot, ORDER_DETAIL, [cold, hot], buckets)
+    draft.put(ORDER_DETAIL.name, replace(entry, rows=n_lines, aids={_HOT_IDS: ids}))
     bucket_products(draft)
 
 
@@ -100,8 +107,12 @@ def bucket_products(draft: Draft) -> None:
     staged, part = draft.snapshot, draft.new_part(PRODUCT.name)
     buckets = bucket_count(staged)
     _write(staged.read(PRODUCT.name, PRODUCT.schema), PRODUCT, staged.path(part), buckets)
-    entry = staged.tables.get(PRODUCT.name, Entry(PRODUCT.schema.toDDL(), []))
-    draft.put(PRODUCT.name, replace(entry, parts=[part], facts={_COUNT: buckets}))
+    draft.put(PRODUCT.name, _moved(staged, PRODUCT, [part], buckets))
+
+
+def _moved(snapshot: Snapshot, table: Table, parts: list[str], buckets: int) -> Entry:
+    entry = snapshot.tables.get(table.name, Entry(table.schema.toDDL(), []))
+    return replace(entry.rewritten(entry.parts, parts), facts={_COUNT: buckets})
 
 
 def _enough_buckets(draft: Draft, n_lines: int, n_products: int) -> int:

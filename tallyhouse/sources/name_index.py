@@ -29,6 +29,11 @@ def is_indexed(snapshot: Snapshot) -> bool:
     return CUSTOMER.name in snapshot.tables and _INDEX in snapshot.tables[CUSTOMER.name].aids
 
 
+def indexed_parts(snapshot: Snapshot) -> int:
+    """How many of the customers' first parts the index covers; 0 if there is none."""
+    return snapshot.tables[CUSTOMER.name].facts[_COVERED] if is_indexed(snapshot) else 0
+
+
 def index_names(draft: Draft) -> None:
     """Index the draft's customers. The index is published with them, so it is never stale."""
     part = draft.new_part(CUSTOMER.name)

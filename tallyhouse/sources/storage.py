@@ -137,6 +137,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``."""
+    file_system, path = locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def listed_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of everything directly under ``folder``, hidden ones and those with a colon too."""
     file_system, path = locate_raw(spark, folder)

@@ -61,6 +61,8 @@ class Entry:
     """Folders that are derived from the table, such as an index. They also end with it."""
     key_range: Sequence[int] | None = None
     """Bounds of all keys, if they were observed while the rows were written."""
+    rewrites: Sequence[Mapping[str, Sequence[str]]] = field(default_factory=list)
+    """Oldest first, the ``old`` parts that gave way to ``new`` ones with the same rows."""
 
     def may_hold_keys(self, lowest: int, highest: int) -> bool:
         return not self.key_range or (lowest <= self.key_range[1] and highest >= self.key_range[0])
@@ -75,6 +77,25 @@ class Entry:
             key_range=bounds and [bounds[0], bounds[-1]],
         )
 
+    def rewritten(self, old: Sequence[str], new: Sequence[str]) -> Entry:
+        """This table with the rows of its ``old`` parts in ``new`` ones."""
+        parts = [*(part for part in self.parts if part not in old), *new]
+        rewrite = {"old": list(old), "new": list(new)}
+        return replace(self, parts=parts, rewrites=[*self.rewrites, rewrite])
+
+    def parts_continuing(self, read: Collection[str]) -> set[str]:
+        """Parts that hold every row once, as they were before any of ``read`` was rewritten."""
+        begun, parts = set(read), set(self.parts)
+        undone = []
+        for rewrite in self.rewrites:
+            if begun.intersection(rewrite["old"]):
+                begun.update(rewrite["new"])
+                undone.append(rewrite)
+        for rewrite in reversed(undone):
+            if parts.issuperset(rewrite["new"]):
+                parts = parts.difference(rewrite["new"]).union(rewrite["old"])
+        return parts
+
 
 @dataclass(frozen=True)
 class Snapshot:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.sources.export_files import parse_records
 from tallyhouse.sources.schema import Table
-from tallyhouse.sources.storage import create_once, entry_names, glob_literal, locate
+from tallyhouse.sources.storage import create_once, entry_names, exists, glob_literal, locate
 from tallyhouse.sources.versions import Snapshot, open_snapshot, plain_path
 from tallyhouse.streaming.deliveries import Deliveries, WatchedQuery
 
@@ -31,13 +31,15 @@ def follow_up_to(
 ) -> DataFrame:
     """The rows of ``table`` up to one version, for a stream in ``target`` that catches up.
 
-    Only committed parts are read. Raises if the table has lost a part that the stream was given
-    before, as its results would then count rows twice or keep rows that are gone.
+    Only committed parts are read. Where parts that the stream was given have been compacted or
+    bucketed, it keeps to the old ones. Raises if those are removed or the table was replaced, as
+    its results would then count rows twice, miss some or keep rows that are gone.
     """
     spark, followed = snapshot.spark, f"{target}/_followed/{table.name}"
     is_plain = table.name not in snapshot.tables
-    parts = [location.rpartition("/")[2] for location in snapshot.locations(table.name)]
     known = set(entry_names(spark, followed, "[^.]*"))
+    locations = snapshot.locations(table.name) if is_plain else _continued(snapshot, table, known)
+    parts = [location.rpartition("/")[2] for location in locations]
     if not known.issubset(parts):
         raise ValueError(f"{table.name} was replaced, so its streams need a new target.")
     for part in set(parts) - known:
@@ -131,6 +133,15 @@ class Destination:
             self._written.remove(subfolder)
 
 
+def _continued(snapshot: Snapshot, table: Table, known: set[str]) -> list[str]:
+    """The parts that continue those ``known`` by name, or the current ones if some are gone."""
+    entry = snapshot.tables[table.name]
+    parts = entry.parts_continuing([f"tables/{table.name}/{name}" for name in known])
+    if all(exists(snapshot.spark, snapshot.path(part)) for part in parts.difference(entry.parts)):
+        return sorted(parts)
+    return list(entry.parts)
+
+
 def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
     """A backlog is worked off in bounded batches, and no file is skipped for its age."""
     return spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")

@@ -76,10 +76,11 @@ def table_files(folder: str) -> dict[str, list[Path]]:
     for newest in sorted(Path(folder).glob("versions/*.json"))[-1:]:
         for name, entry in json.loads(newest.read_text())["tables"].items():
             places[name] = [Path(folder, part) for part in entry["parts"]]
-    return {
-        name: [file for path in paths for file in sorted(path.rglob("*.parquet")) or [path]]
-        for name, paths in places.items()
-    }
+
+    def files(path: Path) -> list[Path]:
+        return sorted(path.rglob("*.parquet")) if path.is_dir() else [path]
+
+    return {name: sum(map(files, paths), []) for name, paths in places.items()}
 
 
 def sql_result(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
