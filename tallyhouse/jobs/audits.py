@@ -20,7 +20,7 @@ def check_foreign_keys(spark: SparkSession, folder: str, ledger: str | None = No
     """Find stored and staged references that point at no stored row.
 
     With a ``ledger`` folder, what each file held is recorded there, and later runs read only new
-    files for as long as no parent loses an id.
+    files. Old ones are searched only for the ids that a parent has lost.
     """
     db, tables = open_database(spark, folder), STORED_TABLES + STAGED_TABLES
     if ledger is None:

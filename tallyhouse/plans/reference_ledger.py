@@ -7,7 +7,8 @@ ids. The next check then depends on what has changed:
 - A new or rewritten file is read, and a file that is gone takes its orphans with it.
 - If the parent has only gained ids, old orphans may be healed but no new ones arise. The recorded
   orphans are looked up again, and no old file is read.
-- If the parent has lost an id, any file may refer to it, so all are read.
+- If the parent has lost ids, the old files are searched for just those. The filter reaches the
+  scan, where statistics and Bloom filters skip row groups, and only what it lets pass is shuffled.
 
 The ledger changes in one version, so a check that stops leaves it as it was.
 """
@@ -15,23 +16,27 @@ The ledger changes in one version, so a check that stops leaves it as it was.
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.database import Database, file_identity, files_digest, table_files
 from tallyhouse.sources.schema import Table
-from tallyhouse.sources.storage import glob_literal
+from tallyhouse.sources.storage import glob_literal, materialize
 from tallyhouse.sources.versions import Draft
 
+MAX_IDS_IN_FILTER = 1_000
+
 
 @dataclass(frozen=True)
 class _Parent:
     state: str
     """A digest of the parent's files as they are now."""
-    grown_from: str | None
-    """An earlier state, all of whose ids the parent still has."""
+    earlier: str | None = None
+    """The state in which the last check found it, if that was another."""
+    lost: DataFrame | None = None
+    """The ids that it had then and has no more, as ``missing_id``, if there are any."""
 
 
 def missing_parents(db: Database, tables: Iterable[Table], ledger: str) -> DataFrame:
@@ -51,11 +56,14 @@ def _record_ids(db: Database, parent: Table, draft: Draft) -> _Parent:
     name, state = f"{parent.name}_ids", files_digest(table_files(db.snapshot, parent))
     before = draft.base.tables[name].facts["state"] if name in draft.base.tables else None
     if before == state:
-        return _Parent(state, None)
+        return _Parent(state)
     ids = draft.write(name, db[parent].select(parent.key))
     draft.amend(name, lambda entry: replace(entry, facts={"state": state}))
-    has_all = before and draft.base.read(name).join(ids, parent.key, "left_anti").isEmpty()
-    return _Parent(state, before if has_all else None)
+    if before is None:
+        return _Parent(state)
+    gone = draft.base.read(name).dropna().join(ids, parent.key, "left_anti")
+    lost = materialize(gone.toDF("missing_id"))
+    return _Parent(state, before, None if lost.isEmpty() else lost)
 
 
 def _check(db: Database, child: Table, parent: Table, now: _Parent, draft: Draft) -> DataFrame:
@@ -64,7 +72,7 @@ def _check(db: Database, child: Table, parent: Table, now: _Parent, draft: Draft
     if name not in draft.base.tables:
         record = draft.write(name, _fresh_record(db, db[child], files, parent, now))
     elif draft.base.tables[name].facts != facts:
-        valid = draft.base.read(name).where(F.col("parent_state").isin(now.state, now.grown_from))
+        valid = draft.base.read(name).where(F.col("parent_state").isin(now.state, now.earlier))
         record = draft.write(name, _updated_record(db, valid, files, child, parent, now))
     else:
         return _totals(draft.base.read(name), child, parent)
@@ -78,8 +86,12 @@ def _updated_record(
     """Only the names of the unchecked files are fetched, which Spark needs to plan their scan."""
     unchecked = files.join(valid.where(F.isnull("missing_id")), "file", "left_anti")
     paths = [row.path for row in unchecked.select("path").collect()]
-    kept = valid.join(files, "file", "left_semi").withColumn("parent_state", F.lit(now.state))
-    still_missing = _without_parent(kept, db, parent)
+    kept = _without_parent(valid.join(files, "file", "left_semi"), db, parent)
+    if now.lost is not None:
+        checked_before = valid.where(F.isnull("missing_id") & (valid.parent_state == now.earlier))
+        orphaned = _references_to(now.lost, db[child], parent)
+        kept = union_all([kept, orphaned.join(checked_before, "file", "left_semi")])
+    still_missing = kept.withColumn("parent_state", F.lit(now.state))
     if not paths:
         return still_missing
     rows = db.spark.read.schema(child.schema).parquet(*map(glob_literal, paths))
@@ -89,18 +101,28 @@ def _updated_record(
 def _fresh_record(
     db: Database, rows: DataFrame, files: DataFrame, parent: Table, now: _Parent
 ) -> DataFrame:
-    """One row per file that says it was checked, and one more per id that the file misses.
-
-    References are counted per file first, so a hot one joins as one row per file.
-    """
-    references = (
-        rows.select(file_identity(), F.col(parent.key).alias("missing_id"))
-        .dropna()
-        .groupBy("file", "missing_id")
-        .agg(F.count("*").alias("orphan_rows"))
-    )
-    record = union_all([_without_parent(references, db, parent), files.select("file")])
-    return record.withColumn("parent_state", F.lit(now.state))
+    """One row per file that says it was checked, and one more per id that the file misses."""
+    orphans = _without_parent(_references(rows, parent), db, parent)
+    return union_all([orphans, files.select("file")]).withColumn("parent_state", F.lit(now.state))
+
+
+def _references(rows: DataFrame, parent: Table) -> DataFrame:
+    """References are counted per file first, so a hot one joins as one row per file."""
+    references = rows.select(file_identity(), F.col(parent.key).alias("missing_id")).dropna()
+    return references.groupBy("file", "missing_id").agg(F.count("*").alias("orphan_rows"))
+
+
+def _references_to(ids: DataFrame, rows: DataFrame, parent: Table) -> DataFrame:
+    candidates = rows.where(_may_be_among(F.col(parent.key), ids))
+    return _references(candidates, parent).join(ids, "missing_id", "left_semi")
+
+
+def _may_be_among(key: Column, ids: DataFrame) -> Column:
+    """A filter for the scan: the ``ids`` themselves if they are few, or else their range."""
+    some = [row.missing_id for row in ids.take(MAX_IDS_IN_FILTER + 1)]
+    if len(some) <= MAX_IDS_IN_FILTER:
+        return key.isin(some)
+    return key.between(*ids.agg(F.min("missing_id"), F.max("missing_id")).first())
 
 
 def _without_parent(record: DataFrame, db: Database, parent: Table) -> DataFrame:

@@ -9,12 +9,13 @@ import pytest
 
 from tallyhouse import open_database
 from tallyhouse.jobs import audits, audits_sql
+from tallyhouse.plans import reference_ledger
 from tallyhouse.plans.publishing import publish
 from tallyhouse.plans.reference_ledger import missing_parents
 from tallyhouse.sources.schema import ORDER_DETAIL
 from tallyhouse.sources.versions import version_numbers
 from tests.samples import SHOP
-from tests.support import assert_matches_sql, before_each_write, rows, write_tables
+from tests.support import assert_matches_sql, before_each_write, rows, sql_rows, write_tables
 from tests.test_streaming import Feed
 from tests.test_versions import append_lines
 
@@ -22,7 +23,7 @@ DAY = date(2024, 1, 1)
 
 
 @contextmanager
-def unreadable(files):
+def unreadable(files, blank=lambda data: bytes(len(data))):
     """Blank out files but keep their size and time, so that any read of one fails."""
     originals = {file: (file.read_bytes(), file.stat()) for file in files}
 
@@ -31,11 +32,16 @@ def unreadable(files):
             file.write_bytes(content(data))
             os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
 
-    fill(lambda data: bytes(len(data)))
+    fill(blank)
     yield
     fill(lambda data: data)
 
 
+def only_the_footer(data):
+    """A Parquet file, damaged for the test, whose statistics can be read and whose rows cannot."""
+    return data[-8 - int.from_bytes(data[-8:-4], "little") :].rjust(len(data), b"\0")
+
+
 def orphans(spark, folder, ledger):
     found = missing_parents(open_database(spark, folder), [ORDER_DETAIL], ledger)
     return sorted(row[1:] for row in rows(found))
@@ -75,6 +81,20 @@ def test_a_new_parent_heals_orphans_and_a_lost_one_makes_some(spark, feed, tmp_p
     assert_matches_sql(found, feed.folder, audits_sql.MISSING_PARENTS)
 
 
+@pytest.mark.parametrize("in_filter", [1, 1000])
+def test_lost_ids_decode_no_file_that_cannot_hold_them(
+    spark, feed, tmp_path, target, monkeypatch, in_filter
+):
+    monkeypatch.setattr(reference_ledger, "MAX_IDS_IN_FILTER", in_filter)
+    replace_customers(feed, tmp_path, [row for row in SHOP["dim_customer"] if row[0] not in (1, 3)])
+    feed.deliver([(13, 1, 1, DAY, 1)])
+    with unreadable([feed.files / "1.parquet"], only_the_footer):
+        found = orphans(spark, feed.folder, target)
+    expected = sql_rows(feed.folder, audits_sql.MISSING_PARENTS)
+    assert found == sorted(row[1:] for row in expected if row[0] == ORDER_DETAIL.name)
+    assert {1, 77, 88} <= {missing_id for _, missing_id, _ in found}
+
+
 def test_a_rewritten_file_is_checked_anew_even_after_a_stop(spark, feed, target):
     (feed.files / "1.parquet").unlink()
     feed.deliver([(10, 1, 66, DAY, 1)])
