@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyhouse.llm.frames import id_or_last, store, whole_text, with_settings, words_of
-from tallyhouse.operators.reshaping import compute_once
+from tallyhouse.llm.text_counts import text_counts
 from tallyhouse.sources.storage import entry_names, glob_literal
 from tallyhouse.streaming.feeds import Destination
 from tallyhouse.streaming.running_table import RunningTable, summed_per_key
@@ -65,7 +65,8 @@ class Filters:
     """The filters under audit, each named by one letter."""
 
     failures: Mapping[str, str]
-    """When each of them fails a document, in SQL over its ``text`` and its array of ``words``."""
+    """When each of them fails a document, in SQL over its ``text``, its array of ``words`` and
+    the ``COUNTS`` of ``text_counts``. Words and counts are only computed if a filter names them."""
     copies: str
     """The name of the filter that fails a text which a smaller id has too."""
 
@@ -198,8 +199,9 @@ def _judge(docs: DataFrame, filters: Filters, part: str) -> DataFrame:
     failures = enumerate(filters.failures.values())
     mask = sum((F.when(F.expr(sql), 1 << bit).otherwise(0) for bit, sql in failures), F.lit(0))
     digest = F.substring(F.sha2("text", 256), 1, 32)
-    split = compute_once(texts, words=words_of(F.col("text")))
-    return split.select("doc_id", "part", digest.alias("digest"), mask.alias("mask"))
+    split = texts.withColumns({"words": words_of(texts.text), "counts": text_counts(texts.text)})
+    measured = split.select("*", "counts.*")
+    return measured.select("doc_id", "part", digest.alias("digest"), mask.alias("mask"))
 
 
 def _with_labels(judged: DataFrame, labels: DataFrame) -> DataFrame:

@@ -49,9 +49,9 @@ URL_RULES = (
 # Too short, repetitive, shouting, holding markup symbols, and copies.
 AUDITED_FILTERS = Filters(
     {
-        "A": "size(words) < 100",
-        "B": "100L * size(array_distinct(words)) < 80L * size(words)",
-        "C": "100L * regexp_count(text, '[A-Z]') > 10L * length(text)",
+        "A": "n_words < 100",
+        "B": "100 * n_distinct_words < 80 * n_words",
+        "C": "100 * n_capitals > 10L * length(text)",
         "D": "text RLIKE '[#$%&*|]'",
     },
     copies="E",

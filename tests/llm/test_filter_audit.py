@@ -6,6 +6,7 @@ from itertools import permutations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import filter_audit, jobs
 from tallyhouse.llm.filter_audit import Filters, count_masks, interactions
@@ -107,6 +108,16 @@ def test_a_state_that_the_corpus_outgrows_is_built_anew(spark, tmp_path, monkeyp
     assert {path.name for path in growing.state.glob("*/*")} == {"keys-1", "keys-42"}
 
 
+def test_filters_over_words_agree_with_those_over_counts(spark, tmp_path):
+    growing = Corpus(spark, tmp_path)
+    growing.deliver(DOCS)
+    twins = Filters({"W": "size(words) < 100", "N": "n_words < 100"}, copies="E")
+    counters = count_masks(growing.table, growing.labels, twins, str(growing.state))
+    short = sum(len(words_in(text)) < 100 for _, text, _ in DOCS)
+    by_verdict = counters.groupBy(F.col("mask") % 4).sum("n_docs")
+    assert dict(rows(by_verdict)) == {0: len(DOCS) - short, 3: short}
+
+
 @pytest.mark.parametrize("names", [["A", "E"], ["AB"], list("ABCDFGH")])
 def test_filters_need_few_and_distinct_letters(names):
     with pytest.raises(ValueError):
