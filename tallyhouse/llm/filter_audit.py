@@ -50,13 +50,17 @@ _CELL = {"part": "string", "mask": "int", "good": "boolean", "toxic": "boolean"}
 _ENTRY = {"digest": "string", "holder": "long", **_CELL, "n": "long"}
 # The digest of rows that are known to be copies, and need no state.
 _SETTLED = ""
-_STATE_ON_DISK = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Otherwise each partition reserves megabytes of disk, however little state it has.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # An executor then holds the state of its running tasks, not of every partition that it has had.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+    # Texts lie outside the heap on their way to be counted.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
@@ -114,7 +118,7 @@ def count_masks(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         COUNTERS.add(_counter_changes(batch, 1 << len(filters.failures)), state, batch_id)
 
-    with with_settings(spark, _STATE_ON_DISK):
+    with with_settings(spark, _STREAM_SETTINGS):
         query = state.start(COUNTERS.name, moves, write_batch)
     query.awaitTermination()
     return COUNTERS.read(spark, state.folder).where("n_docs > 0")

@@ -11,12 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import even_slices
+from tallyhouse.llm.arrays import text_blocks
 
 COUNTS = ["n_words", "n_distinct_words", "n_capitals"]
 
-_BYTES_AT_ONCE = 2**20
-
 
 def text_counts(text: Column) -> Column:
     """A struct of the ``COUNTS`` of ``text``."""
@@ -24,9 +22,8 @@ def text_counts(text: Column) -> Column:
 
 
 def _count_batch(texts: pa.Array) -> pa.Array:
-    texts = texts.fill_null("")
-    blocks = even_slices(pc.binary_length(texts).to_numpy() + 1, _BYTES_AT_ONCE)
-    return pa.concat_arrays([_count_block(texts[block]) for block in blocks])
+    blocks = text_blocks([pa.record_batch({"text": texts.fill_null("")})])
+    return pa.concat_arrays([_count_block(block["text"]) for block in blocks])
 
 
 def _count_block(texts: pa.Array) -> pa.Array:
