@@ -7,16 +7,20 @@ common with it. A key that a million texts share is still one row.
 
 A key is the XOR of one 128-bit hash per code point, placed from the start for those before and
 from the end for those after. All keys of a text thus cost time in proportion to its length.
+
+Spark takes the keys of a table to be as small as its compressed texts, and would broadcast them.
+So texts and keys meet in merge joins, whose tasks are sized by the number of keys.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookups import join_lookup
+from tallyhouse.operators.sizing import tasks_for
 from tallyhouse.sources.storage import materialize
 
 _LANES = ("high", "low")
 _KEY = ["growth", *_LANES]
+_KEYS_PER_PLACE = 3
 
 
 def nearest_texts(wanted: DataFrame, known: DataFrame, max_distance: int = 1) -> DataFrame:
@@ -29,7 +33,7 @@ def nearest_texts(wanted: DataFrame, known: DataFrame, max_distance: int = 1) ->
         raise ValueError("The distance is 0 or 1.")
     tally = [F.sum("matches").alias("matches"), F.max("id").alias("id")]
     known = materialize(known.withColumn("matches", F.lit(1)).groupBy("text").agg(*tally))
-    wanted = materialize(wanted.select("text").distinct().join(known, "text", "left"))
+    wanted = materialize(wanted.select("text").distinct().join(known.hint("merge"), "text", "left"))
     equal = wanted.where(F.isnotnull("matches")).withColumn("distance", F.lit(0))
     if max_distance == 0:
         return equal
@@ -39,22 +43,26 @@ def nearest_texts(wanted: DataFrame, known: DataFrame, max_distance: int = 1) ->
     in_reach = F.length("text") == F.col("length")
     near_lengths = others.select(lengths).distinct().hint("rebalance")
     reachable = known.join(near_lengths, in_reach, "left_semi")
-    offers = _keys(reachable, 1, "matches", "id").groupBy(_KEY).agg(*tally)
-    found = join_lookup(_keys(others, -1), offers, _KEY).groupBy("digest").agg(*tally)
-    near = others.select("text", _digest()).join(found, "digest").drop("digest")
+    texts = reachable.select("text").union(others.select("text"))
+    places = texts.agg(F.zeroifnull(F.sum(F.length("text") + 1))).first()[0]
+    tasks = tasks_for(known.sparkSession, _KEYS_PER_PLACE * places)
+    offers = _keys(reachable, 1, tasks, "matches", "id").groupBy(_KEY).agg(*tally)
+    found = _keys(others, -1, tasks).join(offers.hint("merge"), _KEY).groupBy("digest").agg(*tally)
+    near = others.select("text", _digest()).join(found.hint("merge"), "digest").drop("digest")
     return equal.unionByName(near.withColumn("distance", F.lit(1)))
 
 
-def _keys(texts: DataFrame, side: int, *keep: str) -> DataFrame:
+def _keys(texts: DataFrame, side: int, tasks: int, *keep: str) -> DataFrame:
     """The keys of each text. Their ``growth`` is the known text's length less the wanted one's.
 
     ``side`` is the growth if these texts are the longer ones. Dropping any code point of a run of
-    equal ones gives the same text, so only the first of a run makes such a key.
+    equal ones gives the same text, so only the first of a run makes such a key. Distinct texts
+    with one key differ in one code point, so the alphabet bounds what a key adds to its task.
     """
     ended = F.concat(F.array_remove(F.split("text", ""), ""), F.array(F.lit(None)))
     places = (
         texts.select("text", _digest(), F.length("text").alias("length"), *keep)
-        .repartition("digest")
+        .repartition(tasks, "digest")
         .select("digest", "length", *keep, F.posexplode(ended).alias("place", "letter"))
     )
     letter, place = F.col("letter"), F.col("place")
@@ -79,7 +87,8 @@ def _keys(texts: DataFrame, side: int, *keep: str) -> DataFrame:
         F.when(letter.isNotNull(), key(0, dropped)),
         F.when(letter.isNotNull() & F.col("starts_run"), key(side, dropped)),
     )
-    return places.select("digest", *keep, F.inline(keys)).dropna(subset="growth")
+    keyed = places.select("digest", *keep, F.inline(keys)).dropna(subset="growth")
+    return keyed.repartition(tasks, *_KEY)
 
 
 def _digest() -> Column:

@@ -26,11 +26,12 @@ def suggestions(db: Database, records: DataFrame, max_distance: int) -> DataFram
     def suggest(table: Table) -> DataFrame:
         stored = materialize(ids_by_name(table, db[table], "name").toDF("name", "id"))
         names = listed[table].toDF("name").distinct()
-        unknown = materialize(names.join(stored, "name", "left_anti"))
+        # Names compress so well that Spark would broadcast more of them than fit in memory.
+        unknown = materialize(names.join(stored.hint("merge"), "name", "left_anti"))
         wanted, known = (rows.withColumn("text", ascii_lower("name")) for rows in (unknown, stored))
         return (
-            wanted.join(nearest_texts(wanted, known, max_distance), "text")
-            .join(stored.toDF("matched_name", "id"), "id")
+            wanted.join(nearest_texts(wanted, known, max_distance).hint("merge"), "text")
+            .join(stored.toDF("matched_name", "id").hint("merge"), "id")
             .select(
                 F.lit(table.name.removeprefix("dim_")).alias("dimension"),
                 F.col("name").alias("export_name"),
