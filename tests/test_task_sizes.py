@@ -52,6 +52,22 @@ def test_names_and_their_keys_are_never_broadcast(spark, tmp_path):
     assert rows(steps[-1]) == [("customer", "Al Ask1", 1, 1, 1, "Al Ash1")]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_typed_sql_splits_a_hot_customer_early_unless_the_caller_says_otherwise(spark):
+    line = ["xxhash64(id) order_id", "if(id % 4 > 0, 0, id) customer_id", "xxhash64(-id) quantity"]
+    tables = {
+        ORDER_DETAIL: spark.range(2_000_000, numPartitions=8).selectExpr(*line),
+        CUSTOMER: spark.range(100).toDF("customer_id"),
+    }
+    db = Database(spark, tables.__getitem__)
+    text = "SELECT max(order_id ^ quantity) FROM order_detail JOIN dim_customer USING (customer_id)"
+    assert "skew=true" in final_plan(SqlConsole(db).query(text))
+    limit = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    assert limit not in spark.conf.getAll
+    with settings(spark, {limit: "1g"}):
+        assert SqlConsole(db).spark.conf.get(limit) == "1g"
+
+
 @pytest.fixture
 def large_dimensions(as_on_a_cluster, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.sizing.BROADCAST_ROWS", 0)
