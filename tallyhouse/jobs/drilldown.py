@@ -108,8 +108,7 @@ def rounded_line_amounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def named_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every order line of a known customer and product with their names and its amount."""
-    db = open_database(spark, folder)
-    lines = sales.with_customer(db, valued_lines(db))
+    lines = sales.detailed_lines(open_database(spark, folder))
     return lines.select("order_id", "name", "product_name", "order_date", "quantity", "amount")
 
 

@@ -20,3 +20,14 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """The number of partitions that leaves each at most ``ROWS_PER_TASK`` of so many ``rows``."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // FEW_ROWS)
     return max(1, busy_cores, ceil(rows / ROWS_PER_TASK))
+
+
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a join hold its share of a stored ``lookup``, and stream the other side past it.
+
+    That side is then never sorted, so a hot key in it costs no memory. A lookup that is small
+    enough to broadcast or too large to hold is left to Spark.
+    """
+    partitions = int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = BROADCAST_ROWS < lookup.count() <= partitions * MAX_HASHED_ROWS
+    return lookup.hint("shuffle_hash") if fits else lookup

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_year, month_name, quarter_label
-from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import blank_out
 from tallyhouse.operators.ordered import SortedGroups, row_number
 from tallyhouse.operators.reshaping import repeat_rows, union_all
-from tallyhouse.plans.sales import named_customers, with_category, with_customer, with_region
+from tallyhouse.operators.sizing import tasks_for
+from tallyhouse.plans.sales import detailed_lines, named_customers, with_category, with_region
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.export_files import FIELD_SEPARATOR, LIST_FIELDS, LIST_SEPARATOR
 from tallyhouse.sources.schema import ORDER_DETAIL
@@ -23,8 +23,8 @@ def sales_mart(db: Database) -> DataFrame:
 
     No line is dropped. Where a reference finds no row, the columns behind it are null.
     """
-    located = with_region(db, with_customer(db, db.lines, "left"), "left")
-    return with_category(db, located.join(db.products, "product_id", "left"), "left").select(
+    located = with_region(db, detailed_lines(db, "left"), "left")
+    return with_category(db, located, "left").select(
         *ORDER_DETAIL.columns,
         calendar_year("order_date").alias("order_year"),
         quarter_label("order_date").alias("order_quarter"),
@@ -35,7 +35,7 @@ def sales_mart(db: Database) -> DataFrame:
         "product_name",
         "category_name",
         "unit_price",
-        line_amount().alias("amount"),
+        "amount",
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import year_and_all
 from tallyhouse.plans.sales import (
     valued_lines,
+    with_buyer,
     with_category,
     with_country,
     with_customer,
@@ -32,7 +33,7 @@ def distinct_buyers(db: Database) -> DataFrame:
     counted = {"customers": "customer_id", "products": "product_id"}
     sketches = [F.hll_sketch_agg(key, DISTINCT_SKETCH_BITS).alias(n) for n, key in counted.items()]
     return (
-        with_country(db, with_customer(db, db.lines))
+        with_country(db, with_buyer(db, db.lines))
         .groupBy("country_name", F.year("order_date").alias("year"))
         .agg(*sketches)
         .withColumn("period", F.explode(year_and_all("year")))

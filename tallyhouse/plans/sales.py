@@ -4,7 +4,7 @@
 lines are totalled per customer before customers are joined; a customer with a third of all
 lines then reaches that join as one row.
 
-No plain join is hinted. Customers and products grow with the data, so Spark broadcasts a table
+No broadcast is forced. Customers and products grow with the data, so Spark broadcasts a table
 only where it measures small, and otherwise shuffles and splits the hot keys. Stored tables are
 joined one at a time, because Spark knows the size of a table but not that of a join. Lines that
 are stored in buckets meet their products without any shuffle.
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import quarter_start
 from tallyhouse.functions.money import line_amount
 from tallyhouse.functions.text import full_name
+from tallyhouse.operators.sizing import hashed
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.name_index import is_called
 
@@ -32,6 +33,17 @@ def valued_lines(db: Database, lines: DataFrame | None = None) -> DataFrame:
     return joined.withColumn("amount", line_amount())
 
 
+def detailed_lines(db: Database, how: str = "inner") -> DataFrame:
+    """Order lines with the columns of their product and their customer, and their ``amount``.
+
+    For work that cannot total the lines per customer first. The lines are not sorted.
+    """
+    if how == "inner" and db.bucketed_lines:
+        return with_buyer(db, valued_lines(db))
+    joined = with_buyer(db, db.lines, how).join(hashed(db.products), "product_id", how)
+    return joined.withColumn("amount", line_amount())
+
+
 def purchases(db: Database) -> DataFrame:
     """Order lines with a positive quantity, which leaves out returns."""
     return db.lines.where(F.col("quantity") > 0)
@@ -80,6 +92,11 @@ def with_customer(db: Database, rows: DataFrame, how: str = "inner") -> DataFram
     return rows.join(named_customers(db), "customer_id", how)
 
 
+def with_buyer(db: Database, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """Like ``with_customer``, for single order lines, of which a customer may have any number."""
+    return lines.join(hashed(named_customers(db)), "customer_id", how)
+
+
 def with_country(db: Database, rows: DataFrame, how: str = "inner") -> DataFrame:
     """Add the country to rows that have a customer's columns."""
     return rows.join(db.countries, "country_id", how)

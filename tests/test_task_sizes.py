@@ -71,3 +71,15 @@ def test_typed_sql_splits_a_hot_customer_early_unless_the_caller_says_otherwise(
 @pytest.fixture
 def large_dimensions(as_on_a_cluster, monkeypatch):
     monkeypatch.setattr("tallyhouse.operators.sizing.BROADCAST_ROWS", 0)
+
+
+@pytest.mark.usefixtures("large_dimensions")
+def test_lines_get_their_names_unsorted_while_the_names_fit(spark, tmp_path, monkeypatch):
+    folder = store(tmp_path)
+    named = drilldown.named_lines(spark, folder)
+    assert "Sort" not in plan(named)
+    assert sorted(row[:3] for row in rows(named)) == [
+        (n, f"Al Ash{n}", f"Nut{n}") for n in range(3)
+    ]
+    monkeypatch.setattr("tallyhouse.operators.sizing.MAX_HASHED_ROWS", 0)
+    assert "ShuffledHashJoin" not in plan(drilldown.named_lines(spark, folder))
