@@ -46,25 +46,27 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
     or category are left out, and a customer without lines gets a record without lists.
     """
     products = materialize(_product_entries(db))
-    # Lines are numbered while they are still narrow; the text joins them afterwards.
-    listable = db.lines.join(products, "product_id", "left_semi")
-    in_order = SortedGroups.of(listable, ["customer_id"], ["order_id"])
-    numbered = in_order.scan(nth=row_number()).rows
-    items = numbered.join(products, "product_id").select(
-        "customer_id",
-        F.ceil(F.col("nth") / chunk_size).alias("chunk_no"),
-        F.struct(
-            "nth",
-            *products.columns[1:],
-            F.col("quantity").cast("string").alias("quantities"),
-            F.replace(F.col("order_date").cast("string"), F.lit("-")).alias("dates"),
-        ).alias("item"),
+    lines, of_large_buyers = _chunked_lines(db, products, chunk_size)
+    items = lines.join(products, "product_id")
+    item = F.struct(
+        "order_id",
+        "products",
+        "categories",
+        "descriptions",
+        F.col("unit_price").cast("string").alias("prices"),
+        F.col("quantity").cast("string").alias("quantities"),
+        F.replace(F.col("order_date").cast("string"), F.lit("-")).alias("dates"),
     )
+    listed = F.sort_array(F.collect_list(F.when(F.isnull("head"), item)))
+    tasks = tasks_for(db.spark, db.lines.count() + db.customers.count())
     # The customer's fields travel as one more row of the chunk, so the text is shuffled once.
+    # Categories, numbers and dates only become text after that.
     chunks = (
-        union_all([items, _chunk_heads(db, in_order.rows, chunk_size)])
+        union_all([items, _chunk_heads(db, of_large_buyers, chunk_size)])
+        .repartition(tasks, "customer_id", "chunk_no")
+        .join(_category_entries(db), "category_id", "left")
         .groupBy("customer_id", "chunk_no")
-        .agg(F.max("head").alias("head"), F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.max("head").alias("head"), listed.alias("items"))
     )
     lists = [
         F.when(F.size("items") > 0, F.array_join(F.col("items")[name], LIST_SEPARATOR))
@@ -75,13 +77,36 @@ def export_lines(db: Database, chunk_size: int) -> DataFrame:
     )
 
 
+def _chunked_lines(
+    db: Database, products: DataFrame, chunk_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The order lines with their ``chunk_no``, and those of them that had to be numbered for it.
+
+    Only customers with more lines than one chunk holds need numbers.
+    """
+    lines = db.lines.dropna(subset="customer_id")
+    large = materialize(lines.groupBy("customer_id").count().where(F.col("count") > chunk_size))
+    few = lines.join(large, "customer_id", "left_anti").withColumn("nth", F.lit(1))
+    many = lines.join(large, "customer_id", "left_semi").join(products, "product_id", "left_semi")
+    in_order = SortedGroups.of(many, ["customer_id"], ["order_id"])
+    numbered = few.unionByName(in_order.scan(nth=row_number()).rows)
+    return numbered.withColumn("chunk_no", F.ceil(F.col("nth") / chunk_size)), in_order.rows
+
+
 def _product_entries(db: Database) -> DataFrame:
-    return with_category(db, db.products).select(
+    return db.products.join(db.categories, "category_id", "left_semi").select(
         "product_id",
         blank_out("product_name", _ENDS_AN_ENTRY).alias("products"),
+        "unit_price",
+        "category_id",
+    )
+
+
+def _category_entries(db: Database) -> DataFrame:
+    return db.categories.select(
+        "category_id",
         blank_out("category_name", _ENDS_AN_ENTRY).alias("categories"),
         blank_out("category_description", _ENDS_AN_ENTRY).alias("descriptions"),
-        F.col("unit_price").cast("string").alias("prices"),
     )
 
 

@@ -83,3 +83,15 @@ def test_lines_get_their_names_unsorted_while_the_names_fit(spark, tmp_path, mon
     ]
     monkeypatch.setattr("tallyhouse.operators.sizing.MAX_HASHED_ROWS", 0)
     assert "ShuffledHashJoin" not in plan(drilldown.named_lines(spark, folder))
+
+
+def test_export_lists_are_built_after_the_last_shuffle(spark, tmp_path):
+    bought = [(1, 0), (1, 9), (1, 1), (1, 2), (2, 1), (None, 1)]
+    folder = store(tmp_path, order_detail=[(n, *pair, DAY, n) for n, pair in enumerate(bought)])
+    steps = []
+    with before_each_write(steps.append):
+        export = denormalize.export_lines(open_database(spark, folder), chunk_size=2)
+    assert plan(export).rindex("ObjectHashAggregate") < plan(export).index("Exchange")
+    assert [step.count() for step in steps if "order_id" in step.columns] == [3]
+    found = sorted((*key, text.split("\t")[5:6]) for *key, text in rows(export))
+    assert found == [(0, 1, []), (1, 1, ["Nut0;Nut1"]), (1, 2, ["Nut2"]), (2, 1, ["Nut1"])]
