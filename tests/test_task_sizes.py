@@ -95,3 +95,16 @@ def test_export_lists_are_built_after_the_last_shuffle(spark, tmp_path):
     assert [step.count() for step in steps if "order_id" in step.columns] == [3]
     found = sorted((*key, text.split("\t")[5:6]) for *key, text in rows(export))
     assert found == [(0, 1, []), (1, 1, ["Nut0;Nut1"]), (1, 2, ["Nut2"]), (2, 1, ["Nut1"])]
+
+
+def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
+    staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
+    db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
+    with (
+        patch.object(changes, "effective_changes", wraps=changes.effective_changes) as compared,
+        patch.object(changes, "apply_changes", wraps=changes.apply_changes) as replaced,
+    ):
+        updated, _ = changes.apply_staged(db)
+    assert all(10 <= spy.call_args.args[0].count() < 200 for spy in (compared, replaced))
+    untouched = [(n, n, n, DAY, 1) for n in range(1_990)]
+    assert sorted(rows(updated.lines)) == [*untouched, *(line[:-1] for line in staged)]
