@@ -97,6 +97,28 @@ def test_export_lists_are_built_after_the_last_shuffle(spark, tmp_path):
     assert found == [(0, 1, []), (1, 1, ["Nut0;Nut1"]), (1, 2, ["Nut2"]), (2, 1, ["Nut1"])]
 
 
+def test_lines_are_judged_against_large_parents_without_a_shuffle(spark, tmp_path):
+    bought = [(1, 1), (-5, 1), (1, None), (1, 0), (-5, 0)]
+    folder = store(
+        tmp_path,
+        5_000,
+        dim_product=[(n, f"Nut{n}", 2, min(n, 1)) for n in range(5_000)],
+        order_detail=[(n, *pair, DAY, 1) for n, pair in enumerate(bought)],
+    )
+    steps = []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        with before_each_write(steps.append):
+            steps.append(judge_references(open_database(spark, folder)).lines)
+        assert not any("hashpartitioning" in plan(s) for s in steps if "order_id" in s.columns)
+    assert [row[-2:] for row in sorted(rows(steps[-1]))] == [
+        ("kept", None),
+        ("missing_parent", "customer_id"),
+        ("missing_parent", "product_id"),
+        ("quarantined_parent", "product_id"),
+        ("missing_parent", "customer_id"),
+    ]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
