@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.ordered import SortedGroups, row_number
 from tallyhouse.operators.reshaping import repeat_rows
+from tallyhouse.operators.sizing import hashed, tasks_for
 from tallyhouse.plans.sales import purchases
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.storage import materialize
@@ -33,7 +34,7 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
     """
     bought = purchases(db).where(F.col("order_date") < cutoff).select("customer_id", "product_id")
     categories = db.products.select("product_id", "category_id")
-    history = materialize(bought.distinct().join(categories, "product_id"))
+    history = materialize(bought.distinct().join(hashed(categories), "product_id"))
     shelves = F.array(F.col("category_id").cast("string"), F.lit(WHOLE_RANGE))
     shelved = history.withColumn("shelf", F.explode(shelves))
 
@@ -41,10 +42,13 @@ def recommend_products(db: Database, cutoff: date, places: int) -> DataFrame:
     visits = shelved.groupBy("customer_id", "shelf").agg(
         pull.alias("pull"), (F.count("*") + places).alias("depth")
     )
+    # A pair occurs once per shelf, so pairs spread evenly over any number of tasks.
+    pair, tasks = ["customer_id", "product_id"], tasks_for(db.spark, 2 * history.count())
     scores = (
-        _candidates(visits, _arrange(shelved))
-        .join(history, ["customer_id", "product_id"], "left_anti")
-        .groupBy("customer_id", "product_id")
+        _candidates(visits, hashed(_arrange(shelved)))
+        .repartition(tasks, *pair)
+        .join(history.repartition(tasks, *pair).hint("merge"), pair, "left_anti")
+        .groupBy(pair)
         .agg(F.max("score").alias("score"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")

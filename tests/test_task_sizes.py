@@ -119,6 +119,15 @@ def test_lines_are_judged_against_large_parents_without_a_shuffle(spark, tmp_pat
     ]
 
 
+@pytest.mark.usefixtures("large_dimensions")
+def test_a_longer_history_is_scored_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.sizing.ROWS_PER_TASK", 2)
+    offers = predictions.recommend_products(spark, store(tmp_path, 11), places=1)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, product_id#\w+, 11\)", plan(offers))
+    assert "SortMergeJoin [shelf" not in plan(offers)
+    assert sorted(row[:3] for row in rows(offers)) == [(n, 1, int(n == 0)) for n in range(11)]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
