@@ -128,6 +128,17 @@ def test_a_longer_history_is_scored_by_more_tasks(spark, tmp_path, monkeypatch):
     assert sorted(row[:3] for row in rows(offers)) == [(n, 1, int(n == 0)) for n in range(11)]
 
 
+def test_columns_are_profiled_without_a_copy_of_each_row_per_column(spark):
+    numbers = [-(2**63), -65, -64, -1, 0, 63, 63, 64, 2**63 - 1, None]
+    table = frame(spark, "n long, s string", zip(numbers, [None, "", *"aabbccdd"]))
+    profiles = listings.column_profiles(table, "T")
+    assert "Expand" not in plan(profiles)
+    assert sorted(rows(profiles)) == [
+        ("T", "n", 1, 10, 8, str(-(2**63)), str(2**63 - 1)),
+        ("T", "s", 2, 10, 5, "", "d"),
+    ]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
