@@ -22,7 +22,7 @@ from tallyhouse.sources.schema import (
     STORED_TABLES,
     Table,
 )
-from tallyhouse.sources.storage import materialize, output_folder, scratch_scope
+from tallyhouse.sources.storage import TEXT_CODEC, materialize, output_folder, scratch_scope
 
 
 def load_export_incrementally(
@@ -75,7 +75,7 @@ def review_reload(
         reloaded = normalize(_records(spark, folder, export_folder))
         reloaded.load(*STORED_TABLES)
         review = upkeep.compare_loads(open_database(spark, folder), reloaded)
-        return write_table(review, target, "reload_review")
+        return write_table(review, target, "reload_review", compression=TEXT_CODEC)
 
 
 def refresh_database_and_reports(

@@ -70,11 +70,13 @@ def compare_loads(old: Database, new: Database) -> DataFrame:
 
 
 def _compare(old: Database, new: Database, table: Table) -> DataFrame:
-    # The null key of orphan lines needs no match, as a fresh load has no orphans.
-    both = _by_natural_key(old, table, "old").join(
-        _by_natural_key(new, table, "new"), "natural_key", "full"
-    )
-    differs = F.expr("old_rows != new_rows OR old.details != new.details")
+    if table is ORDER_DETAIL:
+        both, differs = _lines_of_both(old, new), F.expr("old_rows != new_rows")
+    else:
+        both = _by_natural_key(old, table, "old").join(
+            _by_natural_key(new, table, "new"), "natural_key", "full"
+        )
+        differs = F.expr("old_rows != new_rows OR old.details != new.details")
     outcome = (
         F.when(F.isnull("old_rows"), "added")
         .when(F.isnull("new_rows"), "dropped")
@@ -93,15 +95,60 @@ def _compare(old: Database, new: Database, table: Table) -> DataFrame:
 
 def _by_natural_key(db: Database, table: Table, side: str) -> DataFrame:
     """The count and the highest row of each key, with references replaced by their parent's key."""
+    rows, values = _with_parent_names(db, table)
+    highest = F.max(F.struct(F.col(table.key).alias("id"), F.struct(*values).alias("details")))
+    counted = [F.count("*").alias(f"{side}_rows"), highest.alias(side)]
+    return rows.groupBy(table.natural_key.alias("natural_key")).agg(*counted)
+
+
+def _lines_of_both(old: Database, new: Database) -> DataFrame:
+    """Per natural key of an order line, each side's count and highest id; null if it has none.
+
+    Keys are dealt out in ranges of their ``tail``, which starts with the product's name. The lines
+    of a product thus stay together, and its name compresses away in the shuffle and the result.
+    """
+    tasks = tasks_for(old.spark, old.lines.count() + new.lines.count())
+    lines = union_all([_keyed_lines(old, "old", tasks), _keyed_lines(new, "new", tasks)])
+    sides, key = ("old", "new"), ["tail", "head"]
+    tally = [F.sum(f"{side}_rows").alias(f"{side}_rows") for side in sides]
+    tally += [F.max(f"{side}_id").alias(f"{side}_id") for side in sides]
+    counted = (
+        lines.repartitionByRange(tasks, *key)
+        .withColumns({f"{side}_rows": F.when(F.col("side") == side, 1) for side in sides})
+        .withColumns({f"{side}_id": F.when(F.col("side") == side, F.col("id")) for side in sides})
+        .groupBy(key)
+        .agg(*tally, F.count("tail").alias("keyed"))
+    )
+    # A filter on an aggregate stays above the shuffle, so both parts share that.
+    keyed = counted.where("keyed > 0").sortWithinPartitions(key)
+    orphans = counted.where("keyed = 0").groupBy("tail").agg(*tally)
+    return union_all([keyed, orphans]).select(
+        F.concat("head", F.lit("\t"), "tail").alias("natural_key"),
+        *(f"{side}_rows" for side in sides),
+        *(F.struct(F.col(f"{side}_id").alias("id")).alias(side) for side in sides),
+    )
+
+
+def _keyed_lines(db: Database, side: str, tasks: int) -> DataFrame:
+    """Each line's natural key, cut at its first tab. Orphans get one of ``tasks`` heads instead."""
+    rows, (first, *others) = _with_parent_names(db, ORDER_DETAIL)
+    key = F.concat(first, *(F.concat(F.lit("\t"), each.cast("string")) for each in others))
+    head = F.substring_index(first, "\t", 1)
+    spread = F.pmod(F.hash(ORDER_DETAIL.key), F.lit(tasks)).cast("string")
+    return rows.withColumn("tail", F.substr(key, F.length(head) + 2)).select(
+        F.col(ORDER_DETAIL.key).alias("id"),
+        F.lit(side).alias("side"),
+        "tail",
+        F.when(F.isnull("tail"), spread).otherwise(head).alias("head"),
+    )
+
+
+def _with_parent_names(db: Database, table: Table) -> tuple[DataFrame, list[Column]]:
+    """The rows of ``table`` and their attributes, with each parent's natural key for its id."""
     rows, values = db[table], {name: F.col(name) for name in table.attributes}
     for parent in table.parents:
         names = db[parent].select(parent.key, parent.natural_key.alias(parent.name))
+        # One customer may have any share of the lines, and those must not be sorted in one task.
+        names = hashed(names) if parent is CUSTOMER else names
         rows, values[parent.key] = rows.join(names, parent.key, "left"), F.col(parent.name)
-    if table.named_by:
-        key, details = table.natural_key, F.struct(*values.values())
-    else:
-        first, *others = (value.cast("string") for value in values.values())
-        key, details = F.concat(first, *(F.concat(F.lit("\t"), each) for each in others)), F.lit(0)
-    highest = F.max(F.struct(F.col(table.key).alias("id"), details.alias("details")))
-    counted = [F.count("*").alias(f"{side}_rows"), highest.alias(side)]
-    return rows.groupBy(key.alias("natural_key")).agg(*counted)
+    return rows, list(values.values())

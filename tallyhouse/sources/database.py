@@ -110,11 +110,15 @@ def open_database(
 
 
 def write_table(
-    rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Publish a derived table in ``folder``, leave the others alone, and read it back."""
     with Draft(rows.sparkSession, folder) as draft:
-        return draft.write(name, rows, partition_by)
+        return draft.write(name, rows, partition_by, compression)
 
 
 def file_identity() -> Column:

@@ -171,10 +171,16 @@ class Draft:
         if source and same_folder(self.spark, source.folder, self.base.folder):
             self._sources.append(source)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        compression: str | None = None,
+    ) -> DataFrame:
         """Put ``rows`` in the place of the table ``name``, and read them back."""
-        part = self.new_part(name)
-        rows.write.parquet(self.base.path(part), partitionBy=list(partition_by) or None)
+        part, folders = self.new_part(name), list(partition_by) or None
+        rows.write.parquet(self.base.path(part), partitionBy=folders, compression=compression)
         self.put(name, Entry(rows.schema.toNullable().toDDL(), [part]))
         return self.base.read_parts([part], rows.schema).select(rows.columns)
 

@@ -139,6 +139,27 @@ def test_columns_are_profiled_without_a_copy_of_each_row_per_column(spark):
     ]
 
 
+def test_reviewed_lines_are_stored_by_product_and_compared_by_text(spark, tmp_path, target):
+    bought = [(1, 1), (2, 2), (1, 2), (9, 1), (1, 9), (8, 8)]
+    folder = store(
+        tmp_path / "db",
+        dim_customer=[(1, "Al", "Ash\tNut", "", "", 1), (2, "Al", "Ash", "", "", 1)],
+        dim_product=[(1, "Tin", 2, 1), (2, "Nut\tTin", 2, 1)],
+        order_detail=[(n, *pair, DAY, 1) for n, pair in enumerate(bought)],
+    )
+    steps = []
+    with before_each_write(steps.append), patch("tallyhouse.operators.sizing.ROWS_PER_TASK", 1):
+        review = upkeep.review_reload(spark, folder, target)
+    assert "rangepartitioning(tail" in plan(steps[-1])
+    assert all(".zstd." in file.name for file in table_files(target)["reload_review"])
+    expected = [
+        ("Al Ash\tNut\tTin\t2024-01-01\t1", 2, 0, 1, None, "dropped"),
+        ("Al Ash\tNut\tNut\tTin\t2024-01-01\t1", 1, 0, 2, None, "dropped"),
+        (None, 3, 0, 5, None, "dropped"),
+    ]
+    assert_same_rows((row[1:] for row in rows(review) if row[0] == "order_detail"), expected)
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
