@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import ALL_YEARS, calendar_year, month_number, y
 from tallyhouse.functions.money import ratio, round_money
 from tallyhouse.operators.ranking import top_ranked
 from tallyhouse.plans.sales import (
+    detailed_lines,
     product_totals,
     total_by,
     valued_lines,
@@ -98,7 +99,7 @@ def monthly_sales_growth(db: Database) -> DataFrame:
 
 def trailing_sales_by_country(db: Database, days: int) -> DataFrame:
     """Each country's daily sales, with its totals of the last ``days`` days and the year so far."""
-    sales = with_country(db, with_customer(db, valued_lines(db)))
+    sales = with_country(db, detailed_lines(db))
     daily = total_by(sales, "country_name", "order_date")
     day = F.unix_date("order_date")
     trailing = Window.partitionBy("country_name").orderBy(day).rangeBetween(1 - days, 0)

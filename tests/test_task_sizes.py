@@ -160,6 +160,13 @@ def test_reviewed_lines_are_stored_by_product_and_compared_by_text(spark, tmp_pa
     assert_same_rows((row[1:] for row in rows(review) if row[0] == "order_detail"), expected)
 
 
+@pytest.mark.usefixtures("large_dimensions")
+def test_daily_sales_are_summed_from_lines_that_are_not_sorted_by_customer(spark, tmp_path):
+    sales = analysis.trailing_sales_by_country(spark, store(tmp_path))
+    assert not re.findall(r"Sort \[(?:customer|product)_id", plan(sales))
+    assert rows(sales) == [("Aland", DAY, 6.0, 6.0, 6.0)]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
