@@ -167,6 +167,16 @@ def test_daily_sales_are_summed_from_lines_that_are_not_sorted_by_customer(spark
     assert rows(sales) == [("Aland", DAY, 6.0, 6.0, 6.0)]
 
 
+def test_saved_queries_shuffle_wider_as_the_stored_lines_grow(spark, tmp_path, monkeypatch):
+    text = "SELECT customer_id, sum(quantity) FROM order_detail GROUP BY 1"
+    folder, steps = store(tmp_path, saved_queries=[(1, False, text)]), []
+    share = (tmp_path / "order_detail.parquet").stat().st_size // 20
+    monkeypatch.setattr("tallyhouse.adhoc.console._STORED_BYTES_PER_PARTITION", share)
+    with before_each_write(steps.append):
+        assert rows(adhoc.run_saved_queries(spark, folder)) == [(1, True, 3, 2, None)]
+    assert re.search(r"hashpartitioning\(customer_id#\w+, 20\)", plan(steps[0]))
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
