@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.bitmaps import distinct_in_word, word_of
+from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.reshaping import union_all
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.schema import STORED_TABLES, Table
@@ -30,7 +32,10 @@ def missing_parents(
 
 def key_and_null_counts(db: Database, tables: Iterable[Table]) -> DataFrame:
     """Per column of ``tables``: its nulls and, for the key, how far it is from being unique."""
-    return union_all(_column_counts(db[table], table) for table in tables)
+    counts = union_all(_column_counts(db[table], table) for table in tables)
+    figures = ("row_count", "null_rows", "repeated_keys", "surplus_rows")
+    totals = (F.zeroifnull(F.sum(figure)).alias(figure) for figure in figures)
+    return counts.groupBy("table_name", "column_name").agg(*totals)
 
 
 def require_keys_and_references(
@@ -56,12 +61,15 @@ def require_keys_and_references(
         raise IntegrityError("; ".join(sorted(messages)))
 
 
-def _surplus_rows(rows: DataFrame, table: Table) -> DataFrame:
+def _surplus_per_word(rows: DataFrame, table: Table) -> DataFrame:
     """Neighbouring keys are shuffled as the bits of one number, so dense ids cost a 64th."""
     key = F.col(table.key)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key.bitwiseAND(63).cast("int"))
-    surplus = (F.count(key) - F.bit_count(F.bit_or(bit))).alias("surplus")
-    words = rows.groupBy(F.shiftright(key, 6)).agg(surplus)
+    surplus = (F.count(key) - distinct_in_word(key)).alias("surplus")
+    return rows.groupBy(word_of(key).alias("word")).agg(surplus)
+
+
+def _surplus_rows(rows: DataFrame, table: Table) -> DataFrame:
+    words = _surplus_per_word(rows, table)
     return words.agg(F.lit(table.name), F.lit(table.key), F.sum("surplus"), F.lit("repeated keys"))
 
 
@@ -76,19 +84,28 @@ def _orphans(rows: DataFrame, db: Database, child: Table, parent: Table) -> Data
     )
 
 
+def _repeated_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Each repeated key with its ``count``. Only words with a surplus are counted key by key."""
+    suspects = _surplus_per_word(rows, table).where("surplus > 0")
+    keys = rows.select(table.key, word_of(F.col(table.key)).alias("word"))
+    counted = join_lookup(keys, suspects, "word", "left_semi").groupBy(table.key).count()
+    return counted.where(F.col("count") > 1)
+
+
 def _column_counts(rows: DataFrame, table: Table) -> DataFrame:
-    filled = [F.count(column).alias(f"filled_{column}") for column in table.columns]
-    per_key = rows.groupBy(table.key).agg(F.count("*").alias("copies"), *filled)
-    repeats = {table.key: f"greatest(filled_{table.key} - 1, 0)"}
-    counts = ", ".join(
-        f"""named_struct(
-            'table_name', '{table.name}',
-            'column_name', '{column}',
-            'row_count', nvl(sum(copies), 0),
-            'null_rows', nvl(sum(copies - filled_{column}), 0),
-            'repeated_keys', count_if({repeats.get(column, 0)} > 0),
-            'surplus_rows', nvl(sum({repeats.get(column, 0)}), 0)
-        )"""
+    """One row per column with its nulls, and one more for the key with its repeats."""
+    counts = [
+        F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(column)).alias("null_rows"),
+        )
         for column in table.columns
+    ]
+    nulls = rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    repeats = _repeated_keys(rows, table).agg(
+        F.lit(table.key).alias("column_name"),
+        F.count("*").alias("repeated_keys"),
+        F.sum(F.col("count") - 1).alias("surplus_rows"),
     )
-    return per_key.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
+    return union_all([nulls, repeats]).withColumn("table_name", F.lit(table.name))

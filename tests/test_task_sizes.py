@@ -177,6 +177,17 @@ def test_saved_queries_shuffle_wider_as_the_stored_lines_grow(spark, tmp_path, m
     assert re.search(r"hashpartitioning\(customer_id#\w+, 20\)", plan(steps[0]))
 
 
+def test_only_keys_near_a_repeat_are_counted_one_by_one(spark):
+    keys = [-(2**63), -1, -1, -1, 0, 63, 64, 64, 200, None, None]
+    regions = frame(spark, "region_id long, region_name string", ((key, None) for key in keys))
+    counts = integrity.key_and_null_counts(Database(spark, lambda _: regions), [REGION])
+    assert plan(counts).rindex("HashAggregate(keys=[region_id") < plan(counts).find("LeftSemi")
+    assert sorted(rows(counts)) == [
+        ("dim_region", "region_id", 11, 2, 2, 3),
+        ("dim_region", "region_name", 11, 11, 0, 0),
+    ]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
