@@ -9,6 +9,7 @@ from tallyhouse.functions.text import ascii_lower
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.lookups import join_lookup
 from tallyhouse.operators.medians import histogram_medians
+from tallyhouse.operators.sizing import hashed
 from tallyhouse.plans.changes import accepted, validate_staged
 from tallyhouse.plans.sales import named_customers, total_quantity, with_customer, with_region
 from tallyhouse.sources.database import Database
@@ -106,15 +107,16 @@ def late_entries(db: Database, grace_days: int) -> DataFrame:
 def uncovered_returns(db: Database) -> DataFrame:
     """Days by whose end a customer had returned more of a product than they had ever bought.
 
-    Only days on which the balance fell are listed. The window sees one row per day.
+    Only days on which the balance fell are listed. Lines are only summed where the customer has
+    returned that product, and the window sees one row per day.
     """
     pair = ["customer_id", "product_id"]
-    returned = db.lines.where(F.col("quantity") < 0).select(pair).distinct()
-    daily = db.lines.groupBy(*pair, "order_date").agg(total_quantity())
+    returned = materialize(db.lines.where(F.col("quantity") < 0).select(pair).distinct())
+    concerned = db.lines.join(hashed(returned), pair, "left_semi")
+    daily = concerned.groupBy(*pair, "order_date").agg(total_quantity())
     balance = F.sum("quantity").over(Window.partitionBy(pair).orderBy("order_date"))
     return (
-        daily.join(returned, pair, "left_semi")
-        .withColumn("balance", balance)
+        daily.withColumn("balance", balance)
         .where((F.col("quantity") < 0) & (F.col("balance") < 0))
         .select(*pair, "order_date", *(F.col(n).cast("bigint") for n in ("quantity", "balance")))
     )

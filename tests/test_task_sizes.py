@@ -188,6 +188,14 @@ def test_only_keys_near_a_repeat_are_counted_one_by_one(spark):
     ]
 
 
+@pytest.mark.usefixtures("large_dimensions")
+def test_only_lines_of_returned_products_are_summed(spark, tmp_path):
+    lines = [(1, 1, 1, DAY, 2), (2, 1, 1, NEXT_DAY, -3), (3, 1, 2, DAY, 5), (4, 2, 1, DAY, 5)]
+    returns = audits.uncovered_returns(spark, store(tmp_path, order_detail=lines))
+    assert plan(returns).rindex("partial_sum") < plan(returns).find("ShuffledHashJoin")
+    assert rows(returns) == [(1, 1, NEXT_DAY, -3, -1)]
+
+
 def test_few_stored_lines_meet_the_staged_ones(spark, tmp_path):
     staged = [(n, 1, 1, DAY, 7, datetime(2024, 2, 1)) for n in range(1_990, 2_010)]
     db = open_database(spark, store(tmp_path, 2_000, staged_orders=staged))
