@@ -1,6 +1,7 @@
 """Run a column of SQL texts. One that is refused or fails does not stop the others.
 
-Only the application can plan a query, so the distinct texts are fetched, one page at a time.
+Texts that differ only in the keys they look up are answered first, by one join for each family.
+Only the application can plan a query, so the other distinct texts are fetched, one page at a time.
 Their results never leave the cluster. Neighbouring texts run as one union, in which Spark reuses
 the shuffles that they have in common.
 
@@ -18,12 +19,13 @@ from uuid import uuid4
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.adhoc.console import RefusedQuery, SqlConsole, first_line
 from tallyhouse.adhoc.deadlines import DeadlineExceeded, raise_if_overdue, within
+from tallyhouse.adhoc.key_lookups import Family, families
 from tallyhouse.functions.sql_text import may_vary
 from tallyhouse.operators.lookups import join_lookup, last_per_key
 from tallyhouse.operators.reshaping import union_all
@@ -33,6 +35,8 @@ from tallyhouse.sources.storage import make_folder, scratch_folder
 # Their product is the number of plans, with their broadcasts, that the application holds at once.
 TEXTS_PER_JOB = 8
 JOBS_AT_ONCE = 3
+# Fewer lookups than fill a page do not pay for the jobs of a join.
+MIN_FAMILY_SIZE = TEXTS_PER_JOB * JOBS_AT_ONCE
 
 _QUERY_ERRORS = (RefusedQuery, PySparkException, Py4JJavaError)
 _RESULTS = pa.schema(
@@ -92,9 +96,17 @@ def run_batch(
     this_run = F.when(may_vary(F.col("sql")), uuid4().hex)
     identity = F.concat_ws("", F.lit(console.settings_digest()), "sql", this_run)
     requests = requests.withColumn("text_id", F.sha2(identity, 256))
-    settled = _read(spark, statuses_path, _STATUSES).where("settled")
     distinct = requests.select("text_id", "sql").fillna("").distinct()
-    texts = distinct.join(settled, "text_id", "left_anti").orderBy("sql").toLocalIterator()
+
+    def unsettled() -> DataFrame:
+        settled = _read(spark, statuses_path, _STATUSES).where("settled")
+        return distinct.join(settled, "text_id", "left_anti")
+
+    for family in families(unsettled(), MIN_FAMILY_SIZE):
+        if (answered := _run_family(console, family, results_path, deadline)) is not None:
+            answered.write.parquet(statuses_path, mode="append")
+
+    texts = unsettled().orderBy("sql").toLocalIterator()
     jobs = iter(lambda: list(islice(texts, TEXTS_PER_JOB)), [])
     while page := list(islice(jobs, JOBS_AT_ONCE)):
         done = list(map(vars, _run_page(console, page, results_path, deadline)))
@@ -116,6 +128,34 @@ def run_batch(
     return BatchResult(join_lookup(requests, totals, "text_id"), rows)
 
 
+def _run_family(
+    console: SqlConsole, family: Family, folder: str, deadline: float | None
+) -> DataFrame | None:
+    """Write the results of a family as one part, and give its statuses.
+
+    None leaves its texts to run like any others, so that each gets its own rows or its own error.
+    """
+
+    def run() -> DataFrame | None:
+        if (found := family.look_up(console)) is None:
+            return None
+        part = uuid4().hex
+        rows = found.select("text_id", "row_order", _as_json(F.col("row")))
+        rows.withColumn("part", F.lit(part)).write.parquet(f"{folder}/{part}")
+        return family.members.select(
+            "text_id",
+            F.lit(part).alias("part"),
+            F.lit(len(found.schema["row"].dataType)).cast("long").alias("column_count"),
+            F.lit(None).cast("string").alias("message"),
+            F.lit(True).alias("settled"),
+        )
+
+    try:
+        return within(console.spark, deadline, run)
+    except (*_QUERY_ERRORS, DeadlineExceeded):
+        return None
+
+
 def _run_page(
     console: SqlConsole, page: list[list[Row]], folder: str, deadline: float | None
 ) -> list[_Attempt]:
@@ -150,13 +190,17 @@ def _read(spark: SparkSession, folder: str, columns: pa.Schema) -> DataFrame:
     return spark.read.schema(from_arrow_schema(columns)).parquet(folder, recursiveFileLookup=True)
 
 
+def _as_json(row: Column) -> Column:
+    return F.to_json(row, {"ignoreNullFields": "false"}).alias("row_json")
+
+
 def _plan(console: SqlConsole, text_id: str, text: str) -> _Attempt:
     try:
         result = console.query(text)
         rows = result.select(
             F.lit(text_id).alias("text_id"),
             F.monotonically_increasing_id().alias("row_order"),
-            F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"),
+            _as_json(F.struct("*")),
         )
     except _QUERY_ERRORS as error:
         return _Attempt(text_id).failed(error)
