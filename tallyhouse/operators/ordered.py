@@ -163,16 +163,17 @@ def _slice_bounds(stored: DataFrame, place: Column) -> list[str]:
     """Rising places, as JSON, that cut ``stored`` into a power of two of even slices.
 
     There is about one slice per file, up to the number of shuffle partitions. The bounds come
-    from a few sampled rows per slice, and affect only how evenly the work is spread.
+    from a few sampled rows per slice, and affect only how evenly the work is spread. Rows are
+    sampled by a hash of their place, as a seeded sample would vary with the order of the files.
     """
     partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(len(stored.inputFiles()), partitions)
     if wanted <= 1:
         return []
     slices = 2 ** (wanted - 1).bit_length()
-    share = min(1.0, _SAMPLES_PER_SLICE * slices / max(stored.count(), 1))
+    drawn = F.pmod(F.xxhash64(place), max(stored.count(), 1)) < _SAMPLES_PER_SLICE * slices
     in_order = F.transform(F.sort_array(F.collect_list(place)), lambda one: F.to_json(one))
-    sample = stored.sample(share, seed=0).agg(in_order).first()[0]
+    sample = stored.where(drawn).agg(in_order).first()[0]
     return [sample[n * len(sample) // slices] for n in range(1, slices)] if sample else []
 
 
